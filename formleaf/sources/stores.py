@@ -28,6 +28,10 @@ class CoreStore(ABC):
     def place(self, table: str) -> str:
         """Return the path or the catalog name of a table."""
 
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Tell whether a table has been created."""
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """Read a table in its declared schema. It is empty if nothing was written yet."""
@@ -65,6 +69,9 @@ class FolderStore(CoreStore):
     def place(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def has(self, table: str) -> bool:
+        return filesystem.exists(self.spark, self.place(table))
+
     def read(self, table: str) -> DataFrame:
         return filesystem.read_if_present(self.spark, self.place(table), TABLE_SCHEMAS[table])
 
@@ -93,9 +100,12 @@ class CatalogStore(CoreStore):
     def place(self, table: str) -> str:
         return f"{self.schema}.{table}"
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(dotted(self.place(table)))
+
     def read(self, table: str) -> DataFrame:
         name = dotted(self.place(table))
-        if not self.spark.catalog.tableExists(name):
+        if not self.has(table):
             return filesystem.no_rows(self.spark, TABLE_SCHEMAS[table])
         # Another session, such as that of a stream, may have added files since the last read.
         self.spark.catalog.refreshTable(name)
@@ -103,7 +113,7 @@ class CatalogStore(CoreStore):
 
     def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
         name = dotted(self.place(table))
-        if not self.spark.catalog.tableExists(name):
+        if not self.has(table):
             create_schema(self.spark, self.schema)
             self.spark.sql(
                 f"CREATE TABLE {name} ({TABLE_SCHEMAS[table].toDDL()}) "
@@ -111,3 +121,8 @@ class CatalogStore(CoreStore):
             )
         missing = self._not_yet_stored(table, rows, run_id)
         missing.select(self.spark.table(name).columns).write.insertInto(name)
+
+
+def open_store(spark: SparkSession, place: str, table_format: str = "parquet") -> CoreStore:
+    """Open the core tables in a folder (anything with a slash) or else in a catalog schema."""
+    return FolderStore(spark, place) if "/" in place else CatalogStore(spark, place, table_format)
