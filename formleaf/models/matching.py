@@ -30,7 +30,8 @@ LONGEST_NAME = 64
 class Habits:
     """How often two entries for one person agree in a detail, are a slip apart, or differ.
 
-    ``lookalikes`` is about how many real values lie within one slip of a value.
+    ``lookalikes`` is about how many real values lie within one slip of a value. Names run in
+    families, so a plainly different date of birth is never put down to a mistake.
     """
 
     same: float
@@ -42,7 +43,7 @@ class Habits:
 HABITS = {
     "forename": Habits(same=0.92, slip=0.07, different=0.01, lookalikes=4),
     "surname": Habits(same=0.88, slip=0.07, different=0.05, lookalikes=4),
-    "date_of_birth": Habits(same=0.99, slip=0.009, different=0.001, lookalikes=30),
+    "date_of_birth": Habits(same=0.99, slip=0.01, different=0.0, lookalikes=30),
     "sex": Habits(same=0.99, slip=0.005, different=0.005, lookalikes=1),
 }
 
@@ -108,7 +109,7 @@ def _evidence(detail: str, chance: float) -> Column:
         F.when(mine.isNull() | theirs.isNull(), 0.0)
         .when(mine == theirs, math.log(habits.same / chance))
         .when((edits == 1) | ((edits == 2) & same_letters), math.log(slip_ratio))
-        .otherwise(math.log(habits.different))
+        .otherwise(math.log(habits.different) if habits.different else -math.inf)
     )
 
 

@@ -1,14 +1,16 @@
 """The people named on current reports: who they are, and who appears with whom."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.functions.values import filled
+from formleaf.operators import reports
 from formleaf.operators.components import connected_components
 from formleaf.operators.pivot import Answer, only_fields, pivot_current
-from formleaf.operators.reports import PERSON, PERSON_FIELDS, ROLE_FIELDS, answers_by_id_sql
+from formleaf.operators.reports import PERSON, PERSON_FIELDS, ROLE_FIELDS
 from formleaf.operators.skew import lookup
 from formleaf.workspace import pin
 
@@ -39,8 +41,8 @@ def identified_people(
 
 def value_leaks(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """List the details in which the id-linked person views differ from the person's own."""
-    by_id = answers_by_id_sql(PERSON_FIELDS, 1, "{records}", "{leaves}")
-    shown = records.sparkSession.sql(by_id, records=records, leaves=leaves).select(
+    by_id = partial(reports.answers_by_id_sql, PERSON_FIELDS, 1)
+    shown = reports.run_over(by_id, records, leaves).select(
         F.col("linked_id").alias("person_record_id"), F.struct(*PERSON_FIELDS).alias("shown")
     )
     readings = [

@@ -6,8 +6,10 @@ can be published to a catalog. *Current* shows the same columns for each documen
 linked by place. Exposing another field takes one more line in a declaration.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,10 +179,17 @@ def linked_by_id_sql(report: Report, records: str, leaves: str) -> str:
         WHERE {kept}"""
 
 
+def run_over(sql_for: Callable[[str, str], str], records: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Run the SQL that ``sql_for`` writes for two relation names over two DataFrames."""
+    # Braces in field names must not be taken for placeholders.
+    text = sql_for("\0records\0", "\0leaves\0").replace("{", "{{").replace("}", "}}")
+    template = re.sub("\0(records|leaves)\0", r"{\1}", text)
+    return records.sparkSession.sql(template, records=records, leaves=leaves)
+
+
 def linked_by_id(report: Report, records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Evaluate a report over all loads, linking rows by ``record_id``."""
-    text = linked_by_id_sql(report, "{records}", "{leaves}")
-    return records.sparkSession.sql(text, records=records, leaves=leaves)
+    return run_over(partial(linked_by_id_sql, report), records, leaves)
 
 
 def _answer_name(report: Report, column: str) -> str:

@@ -5,12 +5,12 @@ from collections import Counter, defaultdict
 from functools import partial
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formleaf.operators.parse import parse, parseable
 from formleaf.operators.skew import collect_settings
-from formleaf.schemas import BASELINE_SCHEMA, DOCUMENT
+from formleaf.schemas import DOCUMENT
 
 ROOT_TAG = "StoredReport"
 
@@ -38,14 +38,14 @@ _OCCURRENCES = {"?": (0, 1), "*": (0, None), "+": (1, None)}
 _FINDING = ["rule", "parent_tag", "child_tag"]
 
 
-def known_baseline(spark: SparkSession) -> DataFrame:
-    """Return the known form shape as a baseline table, for teams that do not keep their own."""
+def known_baseline_rows() -> list[tuple]:
+    """Return the known shape as rows of ``BASELINE_SCHEMA``, to start a baseline table from."""
     rows = []
     for parent, children in KNOWN_SHAPE.items():
         for place, child in enumerate(children.split(), start=1):
-            tag = child.rstrip("?*+")
-            rows.append((parent, tag, place, *_OCCURRENCES.get(child[-1], (1, 1)), tag in OPEN_TAGS))
-    return spark.createDataFrame(rows, BASELINE_SCHEMA)
+            tag, bounds = child.rstrip("?*+"), _OCCURRENCES.get(child[-1], (1, 1))
+            rows.append((parent, tag, place, *bounds, tag in OPEN_TAGS))
+    return rows
 
 
 def _read_families(root: Element, root_tag: str, checked_pairs: frozenset) -> dict:

@@ -35,7 +35,8 @@ class CurrentDocuments:
     def start_from(self, records: DataFrame, leaves: DataFrame) -> None:
         """Fill the empty tables with the newest load of each document in a history, without copies."""
         with staged(current_records(records)) as current:
-            owned = lookup(leaves, current.select(NODE), NODE, "left_semi").distinct()
+            # A leaf belongs to its owner's document, and is replaced along with it.
+            owned = lookup(leaves.drop(*DOCUMENT), current.select(*NODE, *DOCUMENT), NODE).distinct()
             rows = {RECORDS: current, LEAVES: owned}
             concurrently(self.spark, lambda name: self.tables[name].create(rows[name]), rows)
 

@@ -1,6 +1,6 @@
 """Load payloads into the core tables: whole, incrementally, or as a Parquet export."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -50,11 +50,18 @@ def _describe_input(documents: DataFrame) -> dict:
     return documents.agg(*counts, digest.alias("digest")).first().asDict()
 
 
-def _write_tables(store: CoreStore, documents: DataFrame, run: Run, tables: list[str]) -> None:
+def _write_tables(
+    store: CoreStore, documents: DataFrame, run: Run, tables: Sequence[str], progress: dict
+) -> None:
+    """Write, side by side, those of ``tables`` that ``progress`` does not list as written."""
+
     def write(table: str) -> None:
         store.write_run(table, table_rows(documents, table, run), run.run_id)
 
-    concurrently(documents.sparkSession, write, tables)
+    if missing := [table for table in tables if table not in progress["written"]]:
+        store.save_note(_progress_name(run.run_id), progress)
+        concurrently(documents.sparkSession, write, missing)
+        progress["written"] += missing
 
 
 def load_documents(
@@ -63,24 +70,24 @@ def load_documents(
     """Write shredded documents to the core tables as one run, parsing each payload only once.
 
     Records go in after their leaves, so a load never counts as current while it lacks them.
-    Progress is noted in the store after each step. Started again under the same id, a finished
+    Progress is noted in the store between the steps. Started again under the same id, a finished
     run does nothing, and a stopped one keeps its load time and writes only the tables that are
     missing, or all of them if the source has changed in between.
     """
-    name = _progress_name(run.run_id)
-    progress = store.note(name)
+    steps = [[LEAVES, ERRORS], [RECORDS, SUBMISSIONS] if list_submissions else [RECORDS]]
+    progress = store.note(_progress_name(run.run_id))
     if not progress.get("finished"):
+        is_first_attempt = not progress
         loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
         run = replace(run, loaded_at=datetime.fromisoformat(loaded_at))
         with staged(documents) as parsed:
             if (found := _describe_input(parsed)) != progress.get("input"):
                 progress.update(input=found, written=[])
-            for step in ([LEAVES, ERRORS], [RECORDS, SUBMISSIONS] if list_submissions else [RECORDS]):
-                store.save_note(name, progress)
-                missing = [table for table in step if table not in progress["written"]]
-                _write_tables(store, parsed, run, missing)
-                progress["written"] += missing
-        store.save_note(name, {**progress, "finished": True})
+            # A run without input only has to see to it that the tables exist.
+            if found["digest"] or not is_first_attempt or not store.has(RECORDS):
+                for tables in steps:
+                    _write_tables(store, parsed, run, tables, progress)
+        store.save_note(_progress_name(run.run_id), {**progress, "finished": True})
     return LoadReport(run.run_id, progress["input"]["loaded"], progress["input"]["quarantined"])
 
 

@@ -19,7 +19,12 @@ from formleaf.sources import filesystem
 DEFAULT_SOURCE = "va"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_ORDINARY_NAMES = "[^._]*.xml"
+_READ_OPTIONS = {
+    "pathGlobFilter": "[^._]*.xml",
+    # Hadoop's usual local file system looks for checksum files and fails on names with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _ANY_AGE = "365000d"
 
 # Spark gives each few dozen small files a task, which is too little work for a Python worker.
@@ -35,7 +40,7 @@ def _as_payloads(files: DataFrame, source: str) -> DataFrame:
 
 
 def _ordinary_files(spark: SparkSession, reader, folder: str, source: str) -> DataFrame:
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=_ORDINARY_NAMES)
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS)
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     return _as_payloads(files, source).coalesce(tasks)
 
@@ -84,6 +89,10 @@ def read_xml_files(spark: SparkSession, folder: str, source: str = DEFAULT_SOURC
 def stream_xml_files(
     spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Stream each XML file once, however old it is, except for the :func:`overlooked_files`."""
+    """Stream each XML file in one batch, however old it is, except the :func:`overlooked_files`.
+
+    Spark repeats a batch's files for every name in it that has a glob character such as ``[``, so
+    each batch must be made distinct by key.
+    """
     reader = spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
     return _ordinary_files(spark, reader, folder, source)

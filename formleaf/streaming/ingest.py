@@ -73,10 +73,10 @@ def ingest_folder(
     def sweep() -> None:
         load_new_submissions(store, overlooked_files(store.spark, folder, source), rules=rules)
 
-    def load_and_sweep(payloads: DataFrame, batch_id: int) -> None:
-        load_batch(payloads, batch_id)
-        sweep()
+    def load_files(files: DataFrame, batch_id: int) -> None:
+        load_batch(files.dropDuplicates(["source_record_key"]), batch_id)
+        if interval:
+            sweep()
 
     sweep()
-    files = stream_xml_files(store.spark, folder, source)
-    return start(files, load_and_sweep if interval else load_batch, checkpoint, interval)
+    return start(stream_xml_files(store.spark, folder, source), load_files, checkpoint, interval)
