@@ -40,25 +40,27 @@ def outline(root: Element, rules: TagRules = DEFAULT_RULES) -> Iterator[Step]:
     holds the tags above the element and is valid only until the next step. There is no recursion,
     so any depth is fine.
     """
+    record_tags, leaf_tag, skipped_tags = rules.record_tags, rules.leaf_tag, rules.skipped_tags
     yield RECORD, root, None, []
     records_seen = 1
     trail, levels = [root.tag], [(iter(root), 1)]
     while levels:
         unread, owner = levels[-1]
-        element = next(unread, None)
-        if element is None:
-            levels.pop()
-            trail.pop()
-        elif (tag := element.tag) in rules.skipped_tags:
-            continue
-        elif tag == rules.leaf_tag:
-            yield LEAF, element, owner, trail
-        else:
-            is_record = tag in rules.record_tags
+        for element in unread:
+            if (tag := element.tag) in skipped_tags:
+                continue
+            if tag == leaf_tag:
+                yield LEAF, element, owner, trail
+                continue
+            is_record = tag in record_tags
             yield (RECORD if is_record else WRAPPER), element, owner, trail
             records_seen += is_record
             levels.append((iter(element), records_seen if is_record else owner))
             trail.append(tag)
+            break
+        else:
+            levels.pop()
+            trail.pop()
 
 
 def displayed_value(leaf: Element) -> str:

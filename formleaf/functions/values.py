@@ -36,7 +36,7 @@ def iso_date(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-ddTHH:mm:ss`` with ``Z``, an offset or no zone (UTC); anything else is null."""
+    """Read ``yyyy-MM-ddTHH:mm:ss`` with ``Z``, an offset or no zone (UTC); all else is null."""
     zoned = F.when(matches(text, _DAY + _TIME + _ZONE), text).when(
         matches(text, _DAY + _TIME), F.concat(text, F.lit("Z"))
     )

@@ -93,7 +93,8 @@ def _keys(profile: Column) -> Column:
 
 def _chance_of_agreeing(register: DataFrame) -> dict[str, float]:
     """Estimate, per detail, how likely two different people are to have the same value."""
-    held = register.unpivot([], DETAILS, "detail", "value").dropna().groupBy("detail", "value").count()
+    values = register.unpivot([], DETAILS, "detail", "value").dropna()
+    held = values.groupBy("detail", "value").count()
     count = F.col("count").cast("double")
     chance = (F.sum(count * (count - 1)) + 1) / (F.sum(count) * (F.sum(count) - 1) + 2)
     return dict(held.groupBy("detail").agg(chance).collect())
@@ -139,7 +140,8 @@ def match_people(people: DataFrame, is_known: Column, min_score: float = MIN_SCO
         .groupBy("key", "known_id")
         .agg(F.sum("count").alias("count"))
         .groupBy("key")
-        .agg(leader["known_id"].alias("known_id"), (leader["count"] / F.sum("count")).alias("share"))
+        .agg(leader.alias("leader"), F.sum("count").alias("total"))
+        .selectExpr("key", "leader.known_id", "leader.count / total AS share")
     )
     candidates = (
         lookup(unknown.select("profile", _keys(F.col("profile"))), index, ["key"])

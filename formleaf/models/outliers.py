@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formleaf.functions.values import matches
 from formleaf.operators.shred import shred
 from formleaf.operators.skew import lookup, number_in_order, pin_for_join, slice_in_order
-from formleaf.schemas import SUBMISSION
+from formleaf.schemas import SOURCE_ROW, SUBMISSION
 from formleaf.workspace import pin
 
 USUAL_SHARE = 0.9
@@ -95,7 +95,7 @@ def unusual_documents(payloads: DataFrame, records: DataFrame, leaves: DataFrame
     copies = F.count_if(F.col("place") == 0)
     forms = (
         lookup(incoming, known, ["source_table", "trait_id"], "left")
-        .groupBy(*SUBMISSION, "doc_id")
+        .groupBy("content_hash", *SOURCE_ROW, "doc_id")
         .agg(
             copies.alias("copies"),
             (F.sum(_bits(share) - _bits(1 - share)) / copies).alias("bits"),
@@ -116,4 +116,5 @@ def unusual_documents(payloads: DataFrame, records: DataFrame, leaves: DataFrame
     )
     order = ["ordinariness", *SUBMISSION]
     sliced = slice_in_order(scored.withColumn("ordinariness", -F.col("score")), [], order)
-    return number_in_order(sliced, [], order).select(F.col("position").alias("rank"), *scored.columns)
+    ranked = number_in_order(sliced, [], order)
+    return ranked.select(F.col("position").alias("rank"), *scored.columns)

@@ -28,7 +28,8 @@ def predict_section_fields(records: DataFrame, leaves: DataFrame) -> DataFrame:
     patterns = pin(sections.groupBy("names", taught).count())
     examples = patterns.where(F.isnotnull("predicted_field"))
     sizes = examples.groupBy("predicted_field").agg(F.sum("count").alias("count"))
-    most_common = sizes.agg(F.max(F.struct("count", "predicted_field"))["predicted_field"]).first()[0]
+    largest = F.max(F.struct("count", "predicted_field"))
+    most_common = sizes.agg(largest["predicted_field"]).first()[0]
 
     each_name = F.explode("names").alias("name")
     seen = examples.select(each_name, "predicted_field", "count")

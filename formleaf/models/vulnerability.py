@@ -1,4 +1,4 @@
-"""Estimate the vulnerability flag from a questionnaire's other answers, to rank those without it."""
+"""Estimate a questionnaire's vulnerability flag from its other answers, for those that lack it."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF

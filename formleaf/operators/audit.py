@@ -1,28 +1,17 @@
 """Checks on the loads themselves: row counts, run health, failures and broken loads."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.functions.times import utc_period
+from formleaf.operators.copies import leaf_tallies, record_tallies
 from formleaf.operators.pivot import current_records
-from formleaf.operators.skew import leaf_tallies, lookup
+from formleaf.operators.skew import add_up, lookup
 from formleaf.schemas import DOCUMENT, NODE, RUN, SOURCE_ROW, CoreTables
 
 
-def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
-    """Sum all other columns of ``parts`` per key; a part that lacks a column adds 0 to it.
-
-    This does the work of a chain of outer joins with one shuffle, and null keys form a group.
-    """
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    measures = [name for name in stacked.columns if name not in keys]
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    return stacked.groupBy(*keys).agg(*totals)
-
-
 def _one_if(condition: Column | bool, name: str) -> Column:
     return F.lit(condition).cast("long").alias(name)
 
@@ -84,15 +73,12 @@ def submission_outcomes(submissions: DataFrame, records: DataFrame, leaves: Data
 
 def run_health(tables: CoreTables, runs: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Reconcile every run and source, also those that failed, stopped, wrote twice or were idle."""
-    nodes = tables.records.groupBy(*NODE, *RUN, "doc_id").agg(F.count("*").alias("copies"))
-    loads = nodes.groupBy("doc_key", *RUN, "doc_id").agg(
-        F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows")
-    )
+    loads = record_tallies(tables.records, ["doc_key", *RUN, "doc_id"])
     record_side = loads.groupBy(RUN).agg(
         F.count_distinct("doc_key").alias("load_count"),
         F.count_distinct("doc_id").alias("documents_parsed"),
-        F.sum("rows").alias("record_rows"),
-        F.sum(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        F.sum("stored_rows").alias("record_rows"),
+        F.sum(F.col("stored_rows") - F.col("record_count")).alias("repeated_rows"),
     )
     owners = tables.records.select(NODE).distinct().withColumn("owned", F.lit(True))
     tallies = leaf_tallies(tables.leaves, [*NODE, *RUN]).join(owners, NODE, "left")

@@ -42,7 +42,8 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _both_ways(links: DataFrame, scope: list[str]) -> DataFrame:
-    return links.select(*scope, F.stack(F.lit(2), "node", "hub", "hub", "node").alias("at", "other"))
+    ends = F.stack(F.lit(2), "node", "hub", "hub", "node")
+    return links.select(*scope, ends.alias("at", "other"))
 
 
 def _star_steps(links: DataFrame, scope: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from formleaf.functions import values
 from formleaf.functions.outline import LEAF, outline
 from formleaf.functions.times import utc_period
+from formleaf.operators.copies import without_copies
 from formleaf.operators.parse import parse
 from formleaf.operators.skew import lookup, pin_for_join
 from formleaf.schemas import DOCUMENT, FIELD
@@ -138,9 +139,8 @@ def field_profile(leaves: DataFrame) -> DataFrame:
     """Build a field dictionary: how full, varied and long values are, and what they look like."""
     value = F.col("value")
     # Each distinct value is tested once, however many leaves hold it.
-    per_value = leaves.groupBy(*FIELD, "value").agg(
-        F.count_distinct("doc_key", "leaf_seq").alias("uses")
-    )
+    distinct = without_copies(leaves.select("run_id", "doc_key", "leaf_seq", *FIELD, "value"))
+    per_value = distinct.groupBy(*FIELD, "value").agg(F.count("*").alias("uses"))
 
     def leaves_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("uses")).otherwise(0))

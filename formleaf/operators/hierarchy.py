@@ -16,9 +16,9 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from formleaf.functions.outline import LEAF_TAG
 from formleaf.functions.transport import xml_attributes
+from formleaf.operators.copies import leaf_tallies
 from formleaf.operators.pivot import current_loads
 from formleaf.operators.reports import PERSON
-from formleaf.operators.skew import leaf_tallies
 from formleaf.schemas import DOCUMENT, NODE
 from formleaf.workspace import pin
 
@@ -75,7 +75,8 @@ def _join_across_blocks(chains: DataFrame, block_bits: int) -> DataFrame:
         )
         # array_union keeps the order and drops the steps that a looping chain takes twice.
         longer = F.coalesce(F.array_union("chain", "onward.chain"), "chain")
-        goes_on = F.col("onward.is_open") & ~F.array_contains(longer["node_seq"], F.col("onward.beyond"))
+        loops = F.array_contains(longer["node_seq"], F.col("onward.beyond"))
+        goes_on = F.col("onward.is_open") & ~loops
         extended = {
             "chain": longer,
             "beyond": F.when(F.isnull("onward"), F.col("beyond")).otherwise(F.col("onward.beyond")),
@@ -97,7 +98,8 @@ def with_ancestors(
     the stored table that ``nodes`` came from; a scan of two of its columns shows whether any link
     leaves its block.
     """
-    block, parent_block = (F.shiftright(name, block_bits) for name in ("node_seq", "parent_node_seq"))
+    block = F.shiftright("node_seq", block_bits)
+    parent_block = F.shiftright("parent_node_seq", block_bits)
     inherited = ["node_seq", *inherit]
     schema = (
         StructType(list(nodes.schema))
@@ -125,11 +127,15 @@ def record_ancestry(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFra
         "person_node_seq": F.get(F.array_compact("chain.person"), 0),
     }
     return with_ancestors(nodes, records, ["label", "person"], block_bits).select(
-        *NODE, "rooted", *[F.when(F.col("rooted"), it).alias(name) for name, it in described.items()]
+        *NODE,
+        "rooted",
+        *[F.when(F.col("rooted"), value).alias(name) for name, value in described.items()],
     )
 
 
-def subtree_totals(records: DataFrame, leaves: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def subtree_totals(
+    records: DataFrame, leaves: DataFrame, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Count the records, levels, leaves and non-empty leaves at and below every record."""
     marked = leaves.withColumn("is_filled", F.col("value") != "")
     links = records.select(*NODE, "parent_node_seq", F.lit(True).alias("is_stored"))

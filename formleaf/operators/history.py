@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.operators.skew import leaf_tallies, lookup, number_in_order, slice_in_order
+from formleaf.operators.copies import leaf_tallies, without_copies
+from formleaf.operators.skew import lookup, number_in_order, slice_in_order
 from formleaf.schemas import DOCUMENT, SOURCE_ROW
 
 
@@ -14,7 +15,7 @@ def leaves_per_load(leaves: DataFrame) -> DataFrame:
 
 
 def latest_loads(records: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Describe each document's newest load, and how many loads and contents the document has had."""
+    """Describe each document's newest load, and how many loads and contents it has had."""
     # Flipping the bits of node_seq reverses its order, so that the first record breaks a tie.
     stamps = records.groupBy(
         *DOCUMENT, "ingest_ts", "doc_key", "run_id", "source_record_key", "content_hash"
@@ -63,7 +64,7 @@ def _successive_loads(records: DataFrame, leaves: DataFrame, slices: int | None)
     )
     sliced = slice_in_order(loads, DOCUMENT, order, slices)
     numbered = number_in_order(sliced, DOCUMENT, order, peek=["doc_key"]).where("position > 1")
-    return numbered.select(*DOCUMENT, "doc_key", F.col("previous.doc_key").alias("previous_doc_key"))
+    return numbered.selectExpr(*DOCUMENT, "doc_key", "previous.doc_key AS previous_doc_key")
 
 
 def field_changes(records: DataFrame, leaves: DataFrame, slices: int | None = None) -> DataFrame:
@@ -72,19 +73,20 @@ def field_changes(records: DataFrame, leaves: DataFrame, slices: int | None = No
     sides = pairs.select(
         "*", F.posexplode(F.array("previous_doc_key", "doc_key")).alias("is_later", "load")
     )
-    answers = leaves.where(F.isnotnull("field")).select(
-        F.col("doc_key").alias("load"), "leaf_seq", "field", "value"
-    )
-    # Copies are gone after distinct(), so one field of two loads is small, and a single shuffle
-    # on it serves both aggregations.
-    compared = answers.join(sides, "load").drop("load").distinct().repartition("doc_key", "field")
+    named = leaves.where(F.isnotnull("field"))
+    answers = without_copies(named.select("run_id", "doc_key", "leaf_seq", "field", "value"))
+    # One field of two loads is small, so a single shuffle on it serves both aggregations.
+    compared = answers.withColumnRenamed("doc_key", "load").join(sides, "load")
+    compared = compared.repartition("doc_key", "field")
     per_value = compared.groupBy(*pairs.columns, "field", "value").agg(
         F.count_if(F.col("is_later") == 0).alias("before"),
         F.count_if(F.col("is_later") == 1).alias("after"),
     )
     gain = F.col("after") - F.col("before")
     change = (
-        F.when(F.sum("before") == 0, "added").when(F.sum("after") == 0, "removed").otherwise("changed")
+        F.when(F.sum("before") == 0, "added")
+        .when(F.sum("after") == 0, "removed")
+        .otherwise("changed")
     )
     per_field = per_value.groupBy("doc_key", "field", "previous_doc_key", *DOCUMENT).agg(
         change.alias("change"),
@@ -97,10 +99,36 @@ def field_changes(records: DataFrame, leaves: DataFrame, slices: int | None = No
     return per_field.where("values_added + values_removed > 0").select(*DOCUMENT, *details)
 
 
+def hidden_source_rows(records: DataFrame) -> DataFrame:
+    """List the source keys whose document is currently shown with another key's content.
+
+    Forms that keep a template's root id count as versions of one document, so all but the newest
+    vanish from every current report without an error. Plain copies under a new key hide nothing
+    and are left out.
+    """
+    load = F.struct("ingest_ts", "doc_key", "content_hash", "source_record_key")
+    per_key = records.groupBy(*DOCUMENT, "source_record_key").agg(F.max(load).alias("own"))
+    per_document = per_key.groupBy(DOCUMENT).agg(
+        F.max("own").alias("shown"), F.count("*").alias("key_count")
+    )
+    return (
+        lookup(per_key, per_document, DOCUMENT)
+        .where("own.content_hash != shown.content_hash")
+        .select(
+            *DOCUMENT,
+            "source_record_key",
+            "own.doc_key",
+            "own.ingest_ts",
+            F.col("shown.source_record_key").alias("shown_key"),
+            "key_count",
+        )
+    )
+
+
 def duplicate_submissions(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Find payloads that were loaded more than once, and the leaf rows that the repeats take up."""
     sizes = leaves_per_load(leaves)
-    stamps = records.select("content_hash", "doc_key", "run_id", "ingest_ts", *SOURCE_ROW).distinct()
+    stamps = records.select("content_hash", "doc_key", "run_id", *SOURCE_ROW).distinct()
     repeated = (
         stamps.groupBy("content_hash")
         .agg(

@@ -163,7 +163,8 @@ def repeat_locations(records: DataFrame, leaves: DataFrame) -> DataFrame:
         )
     )
     tidy = [compact_upper(F.coalesce(name, F.lit(""))).alias(name) for name in address]
-    visits = sections.where(_is(LOCATION)).select(*DOCUMENT, *tidy).where("postcode != ''").distinct()
+    places = sections.where(_is(LOCATION)).select(*DOCUMENT, *tidy)
+    visits = places.where("postcode != ''").distinct()
     dates = (
         sections.where(F.isnotnull("date_text"))
         .groupBy(DOCUMENT)

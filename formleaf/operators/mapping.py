@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from formleaf.functions import values
 from formleaf.functions.quoting import identifier
+from formleaf.operators.copies import without_copies
 from formleaf.operators.pivot import DEPTHS, Answer, current_records, pivot_current
-from formleaf.operators.skew import collect_settings, leaf_tallies, lookup
+from formleaf.operators.skew import collect_settings
 from formleaf.schemas import DOCUMENT, NODE
 
 ENTITY_KEY = [*DOCUMENT, "node_seq"]
 VALUE_COLUMNS = ["anchor_field", *ENTITY_KEY, "column_name", "value"]
-VALUE_SCHEMA = ", ".join(f"{it} {'bigint' if it == 'node_seq' else 'string'}" for it in VALUE_COLUMNS)
+VALUE_SCHEMA = """anchor_field string, source_table string, doc_id string, node_seq bigint,
+    column_name string, value string"""
 
 
 @dataclass(frozen=True)
@@ -126,44 +128,43 @@ def unmapped_fields(records: DataFrame, leaves: DataFrame, field_map: DataFrame)
         .join(parents, ["doc_key", "parent_node_seq"], "left")
         .select(*NODE, *DOCUMENT, F.col("field").alias("owner_field"), "parent_field")
     )
-    marked = leaves.withColumn("is_filled", F.col("value") != "")
+    is_filled = (F.col("value") != "").alias("is_filled")
     unmapped = (
-        leaf_tallies(marked, [*NODE, "field", "is_filled"])
+        without_copies(leaves.select("run_id", *NODE, "leaf_seq", "field", is_filled))
         .join(owners, NODE)
         .join(mapped_at(0, "owner_field"), ["owner_field", "field"], "left_anti")
         .join(under_parent, ["parent_field", "field"], "left_anti")
     )
     return unmapped.groupBy("source_table", "owner_field", "field").agg(
-        F.sum("leaf_count").alias("leaf_count"),
-        F.sum(F.when(F.col("is_filled"), F.col("leaf_count")).otherwise(0)).alias("filled_count"),
+        F.count("*").alias("leaf_count"),
+        F.count_if("is_filled").alias("filled_count"),
         F.count_distinct("doc_id").alias("document_count"),
     )
 
 
 def pivot_conflicts(records: DataFrame, leaves: DataFrame, field_map: DataFrame) -> DataFrame:
     """Find the entities with several different values for a column, which shows only one."""
-    mapped_fields = [row.field for row in collect_settings(field_map)]
-    answers = leaves.where(F.col("field").isin(mapped_fields)).select(
-        *NODE, "leaf_seq", "field", "value"
-    )
+    mapped = collect_settings(field_map)
+    listed = leaves.where(F.col("field").isin([row.field for row in mapped]))
+    answers = without_copies(listed.select("run_id", *NODE, "leaf_seq", "field", "value"))
     parents = records.groupBy(NODE).agg(F.max("parent_node_seq").alias("parent_node_seq"))
     anchor_seq = F.get(F.array("node_seq", "parent_node_seq"), F.col("leaf_depth"))
-    cell = [*NODE, "anchor_field", "column_name"]
-    # Copies are gone after distinct(), so one shuffle by record serves all the counts below.
-    offered = (
-        lookup(answers, parents, NODE)
+    measures = {
+        "leaf_count": F.count("*"),
+        "distinct_values": F.count_distinct("value"),
+        "shown_value": F.max("value"),
+        "first_value": F.min_by("value", "leaf_seq"),
+    }
+    # One record's answers are few, so a single shuffle on it serves all the counts.
+    cells = (
+        answers.join(parents, NODE)
         .join(field_map, "field")
         .withColumn("node_seq", anchor_seq)
-        .select(*cell, "leaf_seq", "value")
-        .distinct()
         .repartition(*NODE)
+        .groupBy(*NODE, "anchor_field", "column_name")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
-    cells = offered.groupBy(cell).agg(
-        F.count("*").alias("leaf_count"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.max("value").alias("shown_value"),
-        F.min_by("value", "leaf_seq").alias("first_value"),
-    )
-    anchors = current_records(records).select(*NODE, *DOCUMENT, F.col("field").alias("anchor_field"))
+    anchors = current_records(records, F.col("field").isin([row.anchor_field for row in mapped]))
+    anchors = anchors.select(*NODE, *DOCUMENT, F.col("field").alias("anchor_field"))
     conflicts = cells.where("distinct_values > 1").join(anchors, [*NODE, "anchor_field"])
-    return conflicts.select(*ENTITY_KEY, *cells.columns[len(cell) - 1 :])
+    return conflicts.select(*ENTITY_KEY, "column_name", *measures)

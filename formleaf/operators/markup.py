@@ -64,9 +64,8 @@ def markup_census(payloads: DataFrame) -> DataFrame:
 
 def report_headers(payloads: DataFrame) -> DataFrame:
     """Return each parseable payload's root attributes, with its two times as timestamps."""
-    documents = parse(payloads, lambda root: {"header": root.items()}, "header map<string, string>")
-    header = F.col("header")
-    return parseable(documents).select(
+    header = F.col("root_attributes")
+    return parseable(parse(payloads)).select(
         *SOURCE_ROW,
         "doc_id",
         *[header[attribute].alias(name) for name, attribute in HEADER_TEXTS.items()],
@@ -102,7 +101,8 @@ def pick_value_codes(payloads: DataFrame, pick_lists: DataFrame) -> DataFrame:
         .when(listed_label != F.col("value"), "label_differs")
         .otherwise("ok")
     )
-    return lookup(counted, lists, ["field"], "left").select(*counted.columns, status.alias("status"))
+    checked = lookup(counted, lists, ["field"], "left")
+    return checked.select(*counted.columns, status.alias("status"))
 
 
 def _read_sections(root: Element) -> dict:

@@ -6,6 +6,7 @@ tagged children and rewrite values such as ``007``. Everything after it is colum
 
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,19 +18,37 @@ from formleaf.functions import ids
 
 Reader = Callable[[ElementTree.Element], dict]
 
+ROOT_COLUMNS = "root_attributes map<string, string>"
+
 # Bounds the Python objects that are alive at once, however long Spark's input batches are.
 DOCUMENTS_PER_BATCH = 128
 
 
+def _childless_root(payload: bytes) -> ElementTree.Element:
+    """Check the whole payload but build only its root, in a third of the time that a tree takes."""
+    scanner, roots = expat.ParserCreate(namespace_separator="}"), []
+
+    def keep_root(tag: str, attributes: dict) -> None:
+        roots.append(ElementTree.Element(tag, attributes))
+        scanner.StartElementHandler = None
+
+    scanner.StartElementHandler = keep_root
+    # A bare scan is lenient about entities, which only a document type can bring in.
+    scanner.StartDoctypeDeclHandler = lambda *_: roots.append(ElementTree.fromstring(payload))
+    scanner.Parse(payload, True)
+    return roots[0]
+
+
 def _read_payload(payload: bytes | None, reader: Reader | None) -> dict:
     if payload is None:
         return {"error_message": "no payload: it is null or could not be unwrapped"}
     try:
-        root = ElementTree.fromstring(payload)
-    except (ElementTree.ParseError, LookupError, ValueError) as failure:
+        root = ElementTree.fromstring(payload) if reader else _childless_root(payload)
+    except (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError) as failure:
         # The last two are how the parser refuses an unknown or unsupported encoding.
         return {"error_message": str(failure) or type(failure).__name__}
-    return {"root_id": root.get("ID"), **(reader(root) if reader else {})}
+    found = reader(root) if reader else {"root_attributes": root.items()}
+    return {"root_id": root.get("ID"), **found}
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -40,13 +59,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def parse(payloads: DataFrame, reader: Reader | None = None, columns: str = "") -> DataFrame:
+def parse(
+    payloads: DataFrame, reader: Reader | None = None, columns: str = ROOT_COLUMNS
+) -> DataFrame:
     """Replace each row's ``payload`` with what ``reader`` finds in it, without a shuffle.
 
-    ``reader`` gets the root element and returns a dict that fits the DDL string ``columns``. Every
-    row also gets ``content_hash`` and ``byte_count``, and either a ``doc_id`` or, if it cannot be
-    parsed, an ``error_message``. Other input columns pass through. Text payloads count as their
-    UTF-8 bytes. External entities are never fetched. Works on streams too.
+    ``reader`` gets the root element and returns a dict that fits the DDL string ``columns``;
+    without one, just the root's attributes are read. Every row also gets ``content_hash`` and
+    ``byte_count``, and either a ``doc_id`` or, if it cannot be parsed, an ``error_message``. Other
+    input columns pass through. Text payloads count as their UTF-8 bytes. External entities are
+    never fetched. Works on streams too.
     """
     payload = F.col("payload").cast("binary")
     measured = payloads.withColumns(
@@ -57,7 +79,7 @@ def parse(payloads: DataFrame, reader: Reader | None = None, columns: str = "")
         }
     )
     carried = StructType([field for field in measured.schema if field.name != "payload"])
-    found = StructType.fromDDL(f"root_id string, error_message string, {columns}".rstrip(", "))
+    found = StructType.fromDDL(f"root_id string, error_message string, {columns}")
     carried_names, found_type = carried.names, to_arrow_type(found)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

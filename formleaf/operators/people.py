@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from formleaf.functions.values import filled
 from formleaf.operators import reports
 from formleaf.operators.components import connected_components
+from formleaf.operators.contacts import direct_contacts
 from formleaf.operators.pivot import Answer, only_fields, pivot_current
 from formleaf.operators.reports import PERSON, PERSON_FIELDS, ROLE_FIELDS
 from formleaf.operators.skew import lookup
@@ -85,44 +86,6 @@ def person_register(
     )
 
 
-def direct_contacts(mentions: DataFrame) -> DataFrame:
-    """Count, for each ``person_id`` in distinct ``mentions``, the others who share an ``incident``.
-
-    The count is exact, yet an incident's people are not all paired up. People with the very same
-    incidents form a *party* and are handled once. A party's largest incident, its *home*, is
-    counted by size alone; only parties met elsewhere and not at home are looked at one by one.
-    """
-    # An order-free 128-bit digest of a set of incidents, so that no set has to be collected.
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "incident")).alias(seed) for seed in ("a", "b")]
-    members = pin(mentions.groupBy("person_id").agg(F.struct(*digest).alias("party")))
-    visits = pin(
-        lookup(mentions, members, ["person_id"])
-        .groupBy("party", "incident")
-        .agg(F.count("*").alias("headcount"))
-    )
-    sizes = visits.groupBy("incident").agg(
-        F.count("*").alias("parties"), F.sum("headcount").alias("people")
-    )
-    homes = (
-        lookup(visits, sizes, ["incident"])
-        .groupBy("party")
-        .agg(F.max(F.struct("parties", "incident", "people")).alias("home"))
-    )
-    away = lookup(visits.drop("headcount"), homes, ["party"]).where("incident != home.incident")
-    others = visits.withColumnRenamed("party", "other")
-    met_away = lookup(away, others, ["incident"]).select(
-        "party", F.col("home.incident").alias("incident"), "other", "headcount"
-    )
-    met_only_away = lookup(met_away.distinct(), others, ["other", "incident"], "left_anti")
-    contacts = (
-        homes.select("party", (F.col("home.people") - 1).alias("headcount"))
-        .unionByName(met_only_away.select("party", "headcount"))
-        .groupBy("party")
-        .agg(F.sum("headcount").alias("direct_contacts"))
-    )
-    return lookup(members, contacts, ["party"]).drop("party")
-
-
 def person_networks(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Group the people who are connected through shared reports, by chains of any length."""
     people = identified_people(records, leaves, {"person_id": PERSON_FIELDS["person_id"]})

@@ -179,7 +179,9 @@ def linked_by_id_sql(report: Report, records: str, leaves: str) -> str:
         WHERE {kept}"""
 
 
-def run_over(sql_for: Callable[[str, str], str], records: DataFrame, leaves: DataFrame) -> DataFrame:
+def run_over(
+    sql_for: Callable[[str, str], str], records: DataFrame, leaves: DataFrame
+) -> DataFrame:
     """Run the SQL that ``sql_for`` writes for two relation names over two DataFrames."""
     # Braces in field names must not be taken for placeholders.
     text = sql_for("\0records\0", "\0leaves\0").replace("{", "{{").replace("}", "}}")

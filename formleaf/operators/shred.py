@@ -16,6 +16,7 @@ from formleaf.functions.outline import (
     DEFAULT_RULES,
     LEAF,
     RECORD,
+    WRAPPER,
     TagRules,
     displayed_value,
     outline,
@@ -48,25 +49,25 @@ class Run:
 
 
 def _read_tree(root: Element, rules: TagRules) -> dict:
-    records, leaves, leaf_counts, depths, siblings = [], [], [], [], Counter()
+    records, leaves, leaf_counts, depths, siblings = [], [], [], [], {}
     for role, element, owner, trail in outline(root, rules):
-        attribute = element.get
+        if role == WRAPPER:
+            continue
+        tag, name = element.tag, element.get("field")
+        path = f"{'/'.join(trail)}/{tag}" if trail else tag
         if role == LEAF:
-            path = "/".join([*trail, element.tag])
-            answer = (attribute("field"), displayed_value(element), attribute("kind"))
-            leaves.append((len(leaves) + 1, owner, *answer, path))
+            value, kind = displayed_value(element), element.get("kind")
+            leaves.append((len(leaves) + 1, owner, name, value, kind, path))
             leaf_counts[owner - 1] += 1
-        elif role == RECORD:
-            name = (element.tag, attribute("field"))
-            # Only the direct children of a record are numbered; under a wrapper all are first.
-            is_direct = owner is not None and depths[owner - 1] + 1 == len(trail)
-            siblings[owner, name] += is_direct
-            place = ("/".join([*trail, element.tag]), siblings[owner, name] if is_direct else 1)
-            records.append(
-                (len(records) + 1, owner, attribute("ID"), *name, attribute("type"), *place)
-            )
-            depths.append(len(trail))
-            leaf_counts.append(0)
+            continue
+        # Only the direct children of a record are numbered; under a wrapper all are first.
+        index = 1
+        if owner and depths[owner - 1] + 1 == len(trail):
+            index = siblings[owner, tag, name] = siblings.get((owner, tag, name), 0) + 1
+        own_id, record_type = element.get("ID"), element.get("type")
+        records.append((len(records) + 1, owner, own_id, tag, name, record_type, path, index))
+        depths.append(len(trail))
+        leaf_counts.append(0)
     return {"records": records, "leaves": leaves, "leaf_counts": leaf_counts}
 
 
@@ -131,6 +132,28 @@ def table_rows(documents: DataFrame, table: str, run: Run) -> DataFrame:
     return (unnest(stamped) if unnest else stamped).select(TABLE_SCHEMAS[table].names)
 
 
+def wrapped_leaves(documents: DataFrame) -> DataFrame:
+    """Count the leaves that reach their record through wrappers, by the outermost of them.
+
+    Such leaves pool with the record's own in every report, so their wrappers are the tags to
+    consider for ``record_tags`` or ``skipped_tags``.
+    """
+    owner = _of_record("records", "node_seq")
+    below_owner = F.substr("path", F.length(owner["path"]) + 2)
+    return (
+        documents.select("source_table", "records", F.inline("leaves"))
+        .where(below_owner.contains("/"))
+        .groupBy(
+            "source_table",
+            owner["tag"].alias("owner_tag"),
+            owner["field"].alias("owner_field"),
+            F.regexp_extract(below_owner, r"\A(\{[^}]*\})?[^/]*", 0).alias("wrapper"),
+            "field",
+        )
+        .agg(F.count("*").alias("leaf_count"))
+    )
+
+
 def check_transport(wrapped: DataFrame) -> DataFrame:
     """Unwrap each payload by its row's ``transport`` and tell what came out.
 

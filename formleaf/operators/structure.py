@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formleaf.operators.parse import parse, parseable
-from formleaf.operators.skew import collect_settings
+from formleaf.operators.skew import collect_settings, pin_for_join
 from formleaf.schemas import DOCUMENT
 
 ROOT_TAG = "StoredReport"
@@ -147,20 +147,23 @@ def structure_drift(records: DataFrame, leaves: DataFrame, baseline: DataFrame)
     pairs = collect_settings(baseline)
     known = [f"{pair.parent_tag}/{pair.child_tag}" for pair in pairs]
     open_tags = [pair.child_tag for pair in pairs if pair.child_open]
-    columns = [*DOCUMENT, "path"]
-    # A document repeats few paths many times, so they are made distinct before they are split.
-    paths = records.select(columns).unionByName(leaves.select(columns)).distinct()
+    rows = records.select(*DOCUMENT, "path").unionByName(leaves.select(*DOCUMENT, "path"))
     tags = F.col("tags")
     first_open = F.array_position(F.transform(tags, lambda tag: tag.isin(open_tags)), True)
     reach = F.when(first_open > 0, first_open.cast("int")).otherwise(F.size(tags))
     steps = F.transform(
         F.slice(tags, 2, reach - 1), lambda child, at: F.concat_ws("/", F.get(tags, at), child)
     )
-    unknown = paths.withColumn("tags", F.split("path", "/")).select(
-        *DOCUMENT, F.explode(F.filter(steps, lambda step: ~step.isin(known))).alias("step")
+    unknown_steps = F.array_distinct(F.filter(steps, lambda step: ~step.isin(known)))
+    # All rows share a few paths, so each is judged once and only drifting rows are shuffled.
+    paths = rows.select("path").distinct().withColumn("tags", F.split("path", "/"))
+    drifting = pin_for_join(paths.select("path", F.explode(unknown_steps).alias("step")))
+    return (
+        rows.join(drifting, "path")
+        .groupBy(
+            "source_table",
+            F.substring_index("step", "/", 1).alias("parent_tag"),
+            F.substring_index("step", "/", -1).alias("child_tag"),
+        )
+        .agg(F.count_distinct("doc_id").alias("document_count"))
     )
-    return unknown.groupBy(
-        "source_table",
-        F.substring_index("step", "/", 1).alias("parent_tag"),
-        F.substring_index("step", "/", -1).alias("child_tag"),
-    ).agg(F.count_distinct("doc_id").alias("document_count"))

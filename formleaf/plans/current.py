@@ -6,11 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formleaf.operators.copies import without_copies
+from formleaf.operators.parse import parseable
 from formleaf.operators.pivot import Answer, current_records, pivot_current
 from formleaf.operators.reports import LOCATION, LOCATION_FIELDS
-from formleaf.operators.shred import Run, shred, table_rows
-from formleaf.operators.skew import lookup
-from formleaf.plans.reporting import newest_versions
+from formleaf.operators.shred import Run, table_rows
+from formleaf.plans.versions import newest_versions
 from formleaf.schemas import DOCUMENT, ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS
 from formleaf.sources import filesystem
 from formleaf.sources.stores import FolderStore
@@ -33,10 +34,11 @@ class CurrentDocuments:
         self.quarantine = FolderStore(spark, f"{folder}/quarantine")
 
     def start_from(self, records: DataFrame, leaves: DataFrame) -> None:
-        """Fill the empty tables with the newest load of each document in a history, without copies."""
+        """Fill the empty tables with each document's newest load in a history, without copies."""
         with staged(current_records(records)) as current:
             # A leaf belongs to its owner's document, and is replaced along with it.
-            owned = lookup(leaves.drop(*DOCUMENT), current.select(*NODE, *DOCUMENT), NODE).distinct()
+            owners = current.select(*NODE, *DOCUMENT)
+            owned = without_copies(leaves).drop(*DOCUMENT).join(owners, NODE)
             rows = {RECORDS: current, LEAVES: owned}
             concurrently(self.spark, lambda name: self.tables[name].create(rows[name]), rows)
 
@@ -49,15 +51,16 @@ class CurrentDocuments:
         """
         run = run or Run()
         known = self.tables[RECORDS].read().select(*DOCUMENT, F.lit("replaced").alias("action"))
-        with staged(shred(payloads)) as documents, staged(newest_versions(documents)) as newest:
-            matched = newest.select(DOCUMENT).join(known.distinct(), DOCUMENT, "left")
+        with newest_versions(payloads) as documents:
+            matched = parseable(documents).select(DOCUMENT).join(known.distinct(), DOCUMENT, "left")
             actions = pin(matched.fillna("inserted", ["action"]))
 
             def write(name: str) -> None:
+                rows = table_rows(documents, name, run)
                 if name == ERRORS:
-                    self.quarantine.write_run(name, table_rows(documents, name, run), run.run_id)
+                    self.quarantine.write_run(name, rows, run.run_id)
                 else:
-                    self.tables[name].replace(actions, table_rows(newest, name, run))
+                    self.tables[name].replace(actions, rows)
 
             concurrently(self.spark, write, [RECORDS, LEAVES, ERRORS])
         return actions

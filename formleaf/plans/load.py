@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from formleaf.functions import ids
 from formleaf.functions.outline import DEFAULT_RULES, TagRules
-from formleaf.operators.audit import add_up, row_counts
+from formleaf.operators.audit import row_counts
 from formleaf.operators.parse import spread
 from formleaf.operators.shred import Run, shred, table_rows
+from formleaf.operators.skew import add_up
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN, SUBMISSION, SUBMISSIONS, CoreTables
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
 from formleaf.sources.stores import CoreStore
@@ -64,31 +65,42 @@ def _write_tables(
         progress["written"] += missing
 
 
-def load_documents(
+def _report(run: Run, progress: dict) -> LoadReport:
+    return LoadReport(run.run_id, progress["input"]["loaded"], progress["input"]["quarantined"])
+
+
+def store_run(
     store: CoreStore, documents: DataFrame, run: Run, list_submissions: bool = False
 ) -> LoadReport:
-    """Write shredded documents to the core tables as one run, parsing each payload only once.
+    """Write staged documents to the core tables as one run, noting progress between the steps.
 
-    Records go in after their leaves, so a load never counts as current while it lacks them.
-    Progress is noted in the store between the steps. Started again under the same id, a finished
-    run does nothing, and a stopped one keeps its load time and writes only the tables that are
-    missing, or all of them if the source has changed in between.
+    Records go in after their leaves, so a load never counts as current while it lacks them. A run
+    that was stopped keeps its load time and writes only the tables that are missing, or all of
+    them if its input has changed in between.
     """
     steps = [[LEAVES, ERRORS], [RECORDS, SUBMISSIONS] if list_submissions else [RECORDS]]
     progress = store.note(_progress_name(run.run_id))
-    if not progress.get("finished"):
-        is_first_attempt = not progress
-        loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
-        run = replace(run, loaded_at=datetime.fromisoformat(loaded_at))
-        with staged(documents) as parsed:
-            if (found := _describe_input(parsed)) != progress.get("input"):
-                progress.update(input=found, written=[])
-            # A run without input only has to see to it that the tables exist.
-            if found["digest"] or not is_first_attempt or not store.has(RECORDS):
-                for tables in steps:
-                    _write_tables(store, parsed, run, tables, progress)
-        store.save_note(_progress_name(run.run_id), {**progress, "finished": True})
-    return LoadReport(run.run_id, progress["input"]["loaded"], progress["input"]["quarantined"])
+    is_first_attempt = not progress
+    loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
+    run = replace(run, loaded_at=datetime.fromisoformat(loaded_at))
+    if (found := _describe_input(documents)) != progress.get("input"):
+        progress.update(input=found, written=[], finished=False)
+    # A run without input only has to see to it that the tables exist.
+    if found["digest"] or not is_first_attempt or not store.has(RECORDS):
+        for tables in steps:
+            _write_tables(store, documents, run, tables, progress)
+    store.save_note(_progress_name(run.run_id), {**progress, "finished": True})
+    return _report(run, progress)
+
+
+def load_documents(
+    store: CoreStore, documents: DataFrame, run: Run, list_submissions: bool = False
+) -> LoadReport:
+    """Store shredded documents, parsing each payload only once. A finished run does nothing."""
+    if (progress := store.note(_progress_name(run.run_id))).get("finished"):
+        return _report(run, progress)
+    with staged(documents) as parsed:
+        return store_run(store, parsed, run, list_submissions)
 
 
 def load(

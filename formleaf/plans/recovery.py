@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.operators.audit import add_up, broken_loads, stored_loads
+from formleaf.operators.audit import broken_loads, stored_loads
+from formleaf.operators.copies import without_copies
 from formleaf.operators.parse import parseable
 from formleaf.operators.shred import Run, shred
-from formleaf.operators.skew import greatest_row, pin_for_join
+from formleaf.operators.skew import add_up, greatest_row, pin_for_join
 from formleaf.plans.load import load_documents
 from formleaf.schemas import LEAVES, RECORDS, RUN, SOURCE_ROW
 from formleaf.sources.stores import CoreStore
@@ -52,7 +53,8 @@ def replay_quarantine(
         *SOURCE_ROW, "doc_id", "record_count", "leaf_count"
     )
     outcome = F.when(F.isnull("doc_id"), "still_failing").otherwise("recovered")
-    return cases.join(recovered, SOURCE_ROW, "left").withColumn("status", F.coalesce("status", outcome))
+    decided = cases.join(recovered, SOURCE_ROW, "left")
+    return decided.withColumn("status", F.coalesce("status", outcome))
 
 
 def repair_tables(records: DataFrame, leaves: DataFrame, folder: str) -> DataFrame:
@@ -63,6 +65,7 @@ def repair_tables(records: DataFrame, leaves: DataFrame, folder: str) -> DataFra
     """
     spark, inputs = records.sparkSession, {RECORDS: records, LEAVES: leaves}
     broken = pin_for_join(broken_loads(records, leaves))
+    distinct = dict(zip(inputs, concurrently(spark, without_copies, inputs.values())))
     areas = {"clean": ("left_anti", "rows_kept"), "quarantine": ("left_semi", "rows_set_aside")}
 
     def counted(rows: DataFrame, table: str, measure: str) -> DataFrame:
@@ -70,12 +73,13 @@ def repair_tables(records: DataFrame, leaves: DataFrame, folder: str) -> DataFra
 
     def write(target: tuple[str, str]) -> DataFrame:
         area, table = target
-        (how, measure), rows, path = areas[area], inputs[table], f"{folder}/{area}/{table}"
-        rows.join(broken, "doc_key", how).select(rows.columns).distinct().write.parquet(path)
+        (how, measure), rows, path = areas[area], distinct[table], f"{folder}/{area}/{table}"
+        rows.join(broken, "doc_key", how).select(rows.columns).write.parquet(path)
         return counted(spark.read.schema(rows.schema).parquet(path), table, measure)
 
     written = concurrently(spark, write, [(area, table) for area in areas for table in inputs])
     keys = ["table_name", *RUN]
-    totals = add_up(keys, *[counted(rows, name, "rows_in") for name, rows in inputs.items()], *written)
+    offered = [counted(rows, table, "rows_in") for table, rows in inputs.items()]
+    totals = add_up(keys, *offered, *written)
     dropped = F.expr("rows_in - rows_set_aside - rows_kept").alias("repeats_dropped")
     return totals.select(*keys, "rows_in", dropped, "rows_set_aside", "rows_kept")

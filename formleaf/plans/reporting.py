@@ -8,25 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formleaf.operators import mapping
-from formleaf.operators.parse import parseable
 from formleaf.operators.reports import REPORTS, Report, current_report_from, pivot_for_reports
-from formleaf.operators.shred import Run, shred
-from formleaf.operators.skew import greatest_row
-from formleaf.plans.load import check_complete, load, load_documents
+from formleaf.operators.shred import Run
+from formleaf.plans.load import check_complete, load, store_run
 from formleaf.plans.publish import DEFAULT_SCHEMAS, ViewSchemas, publish_views, read_views
-from formleaf.schemas import DOCUMENT, ERRORS, LEAVES, RECORDS
+from formleaf.plans.versions import newest_versions
+from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources.filesystem import no_rows
 from formleaf.sources.stores import CoreStore
 from formleaf.sources.tables import replace_table
 from formleaf.workspace import concurrently, staged
 
-VERSION_ORDER = ["submitted_at", "content_hash", "source_record_key"]
-
-
-def newest_versions(documents: DataFrame) -> DataFrame:
-    """Keep each document's last submitted parseable version. A missing time counts as oldest."""
-    return greatest_row(parseable(documents), DOCUMENT, VERSION_ORDER)
-
 
 def forms_to_views(
     payloads: DataFrame,
@@ -57,14 +49,13 @@ def forms_to_current_reports(
     payloads: DataFrame, store: CoreStore, folder: str, run: Run | None = None
 ) -> dict[str, DataFrame]:
     """Load each document's newest version, quarantine all failures, and store the reports."""
-    with staged(shred(payloads)) as documents:
-        failures = documents.where(F.isnotnull("error_message"))
-        load_documents(store, newest_versions(documents).unionByName(failures), run or Run())
+    with newest_versions(payloads) as documents:
+        store_run(store, documents, run or Run())
     return write_current_reports(store.read(RECORDS), store.read(LEAVES), folder)
 
 
 def report_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """List the rows of differently shaped reports as text, without load times, for comparing runs."""
+    """List the rows of differently shaped reports as text, without load times, to compare runs."""
 
     def lines(name: str, rows: DataFrame) -> DataFrame:
         cells = [F.coalesce(column, F.lit("<null>")) for column in rows.drop("ingest_ts").columns]
@@ -75,7 +66,7 @@ def report_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _folder_name(anchor_field: str) -> str:
-    """Spell out what is not a letter or digit, so that no field name can point to another folder."""
+    """Spell out all but letters and digits, so that no field name can point to another folder."""
     spelled = [c if c.isascii() and c.isalnum() else f"-{ord(c):x}-" for c in anchor_field]
     return "entity_" + "".join(spelled)
 

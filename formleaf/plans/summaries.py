@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.operators.audit import add_up
 from formleaf.operators.sketches import summarise_runs
-from formleaf.operators.skew import pin_for_join
+from formleaf.operators.skew import add_up, pin_for_join
 from formleaf.sources.tables import KeyedTable
 from formleaf.workspace import staged
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formleaf.operators import incidents, people
-from formleaf.plans.reporting import write_entity_tables
+from formleaf.plans.reporting import report_lines, write_current_reports, write_entity_tables
 from formleaf.sources.dataset import Dataset
 from formleaf.workspace import scratch_folder
 
@@ -15,6 +15,13 @@ def entity_pivot(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_entity_tables(data.records, data.leaves, data.table("field_map"), output)
 
 
+def current_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the seven reports of each stored document's newest load, and list their rows."""
+    data = Dataset(spark, data_dir)
+    output = output or scratch_folder(spark, "reports")
+    return report_lines(write_current_reports(data.records, data.leaves, output))
+
+
 def current_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who is named on each report's newest load, never mixing two people's details."""
     data = Dataset(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formleaf.plans import recovery, reporting
+from formleaf.operators.audit import row_counts
+from formleaf.plans import load, recovery, reporting
 from formleaf.plans.current import CurrentDocuments
 from formleaf.plans.publish import ViewSchemas
 from formleaf.sources.dataset import Dataset
@@ -10,6 +11,13 @@ from formleaf.sources.stores import FolderStore
 from formleaf.workspace import scratch_folder
 
 
+def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Shred the forms into three plain Parquet tables, replacing earlier ones, and count them."""
+    output = output or scratch_folder(spark, "export")
+    written = load.export_parquet(Dataset(spark, data_dir).payloads, output)
+    return row_counts(written, ["source_table"])
+
+
 def forms_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the forms through new core tables to published views, and list the reports' rows."""
     output = output or scratch_folder(spark, "reports")

@@ -31,6 +31,11 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.duplicate_submissions(data.records, data.leaves)
 
 
+def shared_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the source rows that no current report shows, since another key has their root id."""
+    return history.hidden_source_rows(Dataset(spark, data_dir).records)
+
+
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every run and source whether it was idle, failed, incomplete, doubled or fine."""
     data = Dataset(spark, data_dir)

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from formleaf.functions import ids
 from formleaf.functions.outline import DEFAULT_RULES, TagRules
 from formleaf.operators.shred import Run, shred
-from formleaf.plans.load import is_finished, load_documents, load_new_submissions
+from formleaf.plans.load import load_new_submissions, store_run
 from formleaf.schemas import SUBMISSION
 from formleaf.sources import filesystem
 from formleaf.sources.stores import CoreStore
 from formleaf.sources.xml_files import DEFAULT_SOURCE, overlooked_files, stream_xml_files
 from formleaf.streaming.base import first_arrivals, start
+from formleaf.workspace import staged
 
 
 def _batch_loader(
@@ -32,12 +33,9 @@ def _batch_loader(
         filesystem.write_note(store.spark, note_path, {"name": name})
 
     def load_batch(payloads: DataFrame, batch_id: int) -> None:
-        run = Run(f"{name}-{batch_id}")
-        if is_finished(store, run.run_id):
-            # Spark saves a batch's state only if the batch is read.
-            payloads.write.format("noop").mode("append").save()
-        else:
-            load_documents(store, shred(payloads, rules), run, list_submissions=True)
+        # Even a replayed batch is read in full, since Spark saves its state only then.
+        with staged(shred(payloads, rules)) as documents:
+            store_run(store, documents, Run(f"{name}-{batch_id}"), list_submissions=True)
 
     return load_batch
 

@@ -3,6 +3,7 @@
 It lists all elements with pointers to their parents, and answers each question by looking up.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
 from hashlib import md5, sha256
@@ -67,10 +68,13 @@ def elements(payload):
         if not open_nodes[-1].children:
             open_nodes[-1].text += chunk
 
+    def refuse(*_):
+        raise ValueError("entity declared elsewhere")
+
     parser = expat.ParserCreate(namespace_separator="}")
     parser.StartElementHandler, parser.CharacterDataHandler = start, text
     parser.EndElementHandler = lambda _: open_nodes.pop()
-    parser.ExternalEntityRefHandler = lambda *_: 0
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = refuse
     try:
         parser.Parse(payload or b"", True)
     except (expat.ExpatError, LookupError, ValueError):
@@ -172,3 +176,44 @@ def newest(forms):
     """Keep the last parseable version of each document."""
     ordered = sorted((form for form in forms if form.parsed), key=lambda form: form.version)
     return list({(form.source, form.facts["doc_id"]): form for form in ordered}.values())
+
+
+def files_in(data_dir):
+    """Return the forms in those uploaded files that count as XML files."""
+    return [
+        Form("va", file["file_name"], file["content"])
+        for file in stored_rows(data_dir, "upload_files")
+        if file["file_name"].endswith(".xml") and not file["file_name"].startswith(".")
+    ]
+
+
+def incidents_in(data_dir):
+    """Yield the incident of each document whose newest version has a date field."""
+    fields = {"incident_date": "IncidentDate", "storm_urn": "StormURN", "force": "IncidentForce"}
+    for form in newest(forms_in(data_dir)):
+        leaves = [leaf for leaf in form.leaves if leaf["owner_tag"] == "CompoundRecord"]
+        answers = {
+            name: max((leaf["value"] for leaf in leaves if leaf["field"] == wanted), default=None)
+            for name, wanted in fields.items()
+        }
+        if answers["incident_date"] is not None:
+            yield form.facts | {"incident_id": form.facts["doc_id"]} | answers
+
+
+def days_in(data_dir):
+    """Yield the figures of each source and day of submission."""
+    days = defaultdict(list)
+    for form in forms_in(data_dir):
+        moment = form.facts["submitted_at"]
+        days[form.source, moment and moment.date()].append(form)
+    for (source, day), forms in days.items():
+        failed = sum(not form.parsed for form in forms)
+        yield {
+            "source_table": source,
+            "day": day,
+            "source_rows": len(forms),
+            "parsed_rows": len(forms) - failed,
+            "errored_rows": failed,
+            "leaf_rows": sum(len(form.leaves) for form in forms),
+            "error_rate": failed / len(forms),
+        }

@@ -82,7 +82,8 @@ _PICKS = """<r>
     </StructuredPickItem></Primitive>
   <Primitive field="Sex"><StructuredPickItem><PickValue name="Code">?</PickValue>
     </StructuredPickItem></Primitive>
-  <Primitive><StructuredPickItem><PickValue name="Code">F</PickValue></StructuredPickItem></Primitive>
+  <Primitive><StructuredPickItem><PickValue name="Code">F</PickValue>
+    </StructuredPickItem></Primitive>
   <Primitive field="Sex"><StructuredPickItem/></Primitive></r>"""
 
 _MISSHAPEN = """<StoredReport ID="M" creationDate="2024-02-30T10:00:00Z"
@@ -100,15 +101,17 @@ WELL_FORMED = [
     _PICKS,
     _MISSHAPEN,
     '<r ID="" creationDate="2024-06-30T23:00:00" updatedDate="2024-06-30T24:00:00Z"/>',
-    '<Primitive creationDate="2024-06-30 23:00:00" updatedDate="2024-06-30T01:00:00.5Z">x</Primitive>',
+    '<Primitive creationDate="2024-06-30 23:00:00" updatedDate="2024-06-30T01:00:00.5Z">'
+    "x</Primitive>",
     '<r xmlns="urn:a/b" xmlns:q="urn:q" q:ID="1"><Primitive>x</Primitive></r>',
     '<r><Primitive text="">x</Primitive><Primitive text=" a ">x</Primitive></r>',
     "<r><Primitive>&#10;&#9;a&#160;</Primitive><Primitive>a<!-- c -->b<KCXML/>c</Primitive></r>",
-    "<r><Primitive><Primitive>x</Primitive><List/></Primitive><Primitive><![CDATA[<x>]]></Primitive></r>",
+    "<r><Primitive><Primitive>x</Primitive><List/></Primitive>"
+    "<Primitive><![CDATA[<x>]]></Primitive></r>",
     '<!DOCTYPE r [<!ENTITY e "é😀">]><r><Primitive>&e;</Primitive></r>',
     '<?xml version="1.0" encoding="ISO-8859-1"?><r><Primitive>é</Primitive></r>',
     "<r><List/><w><List/><List><List/><List/></List></w><List/><List field=''/></r>",
-    "<UserDetails>" + "<w>" * 1500 + "<Primitive>deep</Primitive>" + "</w>" * 1500 + "</UserDetails>",
+    f"<UserDetails>{'<w>' * 1500}<Primitive>deep</Primitive>{'</w>' * 1500}</UserDetails>",
     report("R1", person(Forename="Ann"), IncidentDate="2024-07-01", StormURN="9"),
     report("R1", section("Location", Town="Aville"), StormURN="10"),
     report("R2", section("VAQuestions", Other=""), IncidentDate=""),
@@ -123,6 +126,7 @@ MALFORMED = [
     "<a>&nbsp;</a>",
     "<q:a/>",
     '<!DOCTYPE a [<!ENTITY e SYSTEM "absent.txt">]><a>&e;</a>',
+    '<!DOCTYPE a SYSTEM "absent.dtd"><a>&e;</a>',
     '<?xml version="1.0" encoding="nope"?><a/>',
 ]
 OTHER_ENCODINGS = [
@@ -196,7 +200,7 @@ def _messy_history(pick):
     """Core tables that keep only what the keys demand: links loop or dangle, and lineage varies."""
     records, leaves = [], []
     sections = ["Person"] * 3 + ["Details", "Location", "VAQuestions", "mergedReportIDs", "", None]
-    paths = ["StoredReport", "StoredReport/Odd/List", "X/UserDetails/Y", "{urn:a/b}r/List/Z", "a//b/"]
+    paths = "StoredReport StoredReport/Odd/List X/UserDetails/Y {urn:a/b}r/List/Z a//b/".split()
 
     def lineage():
         return {
@@ -263,7 +267,8 @@ def messy_tables(seed=1):
         *[(transport, "<a/>") for transport in (None, "PLAIN")],
         *[(transport, None) for transport in ("plain", "escaped", "base64")],
     ]
-    names = ["a b%20+.xml", "_x.xml", "_y=1.xml", "[z]{1}*.xml", "é 10:30.xml", ".h.xml", "A.XML", "b.txt"]
+    names = ["a b%20+.xml", "_x.xml", "_y=1.xml", "[z]{1}*.xml", "é 10:30.xml"]
+    names += [".h.xml", "A.XML", "b.txt"]
     return {
         "va_forms": forms(texts),
         "vc_forms": forms(binary),

@@ -33,7 +33,9 @@ def test_upsert_current_documents(spark, data_dir):
             FROM ({plain_sql("current_records")}) GROUP BY ALL""",
         data_dir,
     )
-    expected = {document(it): it | {"leaf_count": leaves[document(it)]} for it in stored.to_pylist()}
+    expected = {
+        document(row): row | {"leaf_count": leaves[document(row)]} for row in stored.to_pylist()
+    }
     for form in by_hand.newest(by_hand.forms_in(data_dir)):
         action = "replaced" if document(form.facts) in expected else "inserted"
         expected[document(form.facts)] = form.facts | {"action": action}
@@ -77,7 +79,7 @@ def test_refreshing_locations_rewrites_only_what_changed(spark, tmp_path):
 
 def test_replay_quarantine(spark, data_dir, tmp_path):
     cases = run_sql(
-        """SELECT source_table, source_record_key, error_rows, last_error, last_load > last_error AS done
+        """SELECT *, last_load > last_error AS done
            FROM (SELECT source_table, source_record_key, count(*) AS error_rows,
                         max(processed_utc) AS last_error
                  FROM xml_parse_error WHERE source_record_key IS NOT NULL GROUP BY ALL)

@@ -22,7 +22,7 @@ def tangled_dir(tmp_path_factory):
     links = [("chain", n, n - 1 or None) for n in range(1, 150)]
     links += [("loop", n, (n + 7) % 40) for n in range(60)] + [("own", 1, 1), ("own", 9, 1)]
     records = [{"doc_key": k, "node_seq": n, "parent_node_seq": p, "tag": "t"} for k, n, p in links]
-    leaves = [{"doc_key": k, "node_seq": n, "leaf_seq": n, "value": "x" * (n % 2)} for k, n, _ in links]
+    leaves = [{**it, "leaf_seq": n, "value": "x" * (n % 2)} for n, it in enumerate(records)]
     tables = {"xml_record": records, "xml_attribute": leaves}
     return samples.write_folder(tmp_path_factory.mktemp("tangled"), tables)
 

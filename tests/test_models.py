@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formleaf.models import holdout, matching, outliers, sections, variants, vulnerability
 from formleaf.plans import load
 from formleaf.queries import learning, plain_sql
+from formleaf.schemas import SUBMISSION
 from formleaf.sources.dataset import Dataset
 from tests.support import by_hand
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -57,7 +58,8 @@ def test_every_questionnaire_gets_a_probability(spark, data_dir):
 
 def test_vulnerability_ranks_as_well_as_counting_yes(spark, realistic_dir):
     leaves = defined("current_leaves", realistic_dir)
-    yes = Counter(node_of(it) for it in leaves if it["value"] == "Yes" and it["field"] != "MoreVulnerable")
+    others = [leaf for leaf in leaves if leaf["field"] != "MoreVulnerable"]
+    yes = Counter(node_of(leaf) for leaf in others if leaf["value"] == "Yes")
     result = learning.predict_vulnerability_flag(spark, realistic_dir)
     rows = result.where("split = 'test' AND label IS NOT NULL").collect()
     labels = [row.label for row in rows]
@@ -69,12 +71,14 @@ def test_held_out_labels_affect_no_prediction(spark, given_dir):
     data, hidden = Dataset(spark, given_dir), holdout.is_held_out(F.col("doc_id"))
     flag = F.when(hidden & (F.col("field") == "MoreVulnerable"), "No").otherwise(F.col("value"))
     honest = vulnerability.predict_vulnerability(data.records, data.leaves)
-    tampered = vulnerability.predict_vulnerability(data.records, data.leaves.withColumn("value", flag))
+    reflagged = data.leaves.withColumn("value", flag)
+    tampered = vulnerability.predict_vulnerability(data.records, reflagged)
     assert_rows(tampered.drop("label"), rows_of(honest))
 
     renamed = data.records.withColumn("field", F.when(hidden, "Wrong").otherwise(F.col("field")))
     honest = sections.predict_section_fields(data.records, data.leaves)
-    assert_rows(sections.predict_section_fields(renamed, data.leaves).drop("field"), rows_of(honest))
+    tampered = sections.predict_section_fields(renamed, data.leaves)
+    assert_rows(tampered.drop("field"), rows_of(honest))
 
 
 def test_every_untyped_section_gets_a_known_field(spark, data_dir):
@@ -86,7 +90,8 @@ def test_every_untyped_section_gets_a_known_field(spark, data_dir):
     ]
     taught = list({row["field"] for row in expected if row["split"] == "train"} - {None})
     result = learning.predict_section_field(spark, data_dir)
-    assert_rows(result.where(F.col("predicted_field").isin(taught)).drop("predicted_field"), expected)
+    named = result.where(F.col("predicted_field").isin(taught))
+    assert_rows(named.drop("predicted_field"), expected)
 
 
 def test_sections_are_named_correctly(spark, realistic_dir):
@@ -106,7 +111,8 @@ def test_every_unknown_person_is_returned(spark, data_dir):
 def test_people_are_matched_precisely_and_completely(spark, realistic_dir):
     people = defined("current_person", realistic_dir)
     known = {it["person_id"] for it in people if split_of(it["incident_id"]) == "train"}
-    rows = learning.match_unreferenced_persons(spark, realistic_dir).where("person_id != ''").collect()
+    result = learning.match_unreferenced_persons(spark, realistic_dir)
+    rows = result.where("person_id != ''").collect()
     right = sum(row.person_id == row.matched_person_id for row in rows)
     assert right >= 0.95 * sum(row.matched_person_id is not None for row in rows)
     assert right >= 0.85 * sum(row.person_id in known for row in rows)
@@ -114,7 +120,9 @@ def test_people_are_matched_precisely_and_completely(spark, realistic_dir):
 
 def test_matching_sees_through_slips_but_does_not_guess(spark):
     # Made-up people.
-    known = [(f"x{n}", f"Fore{n}name", f"Sur{n}name", f"{1800 + n}-01-02", "Male") for n in range(99)]
+    known = [
+        (f"x{n}", f"Fore{n}name", f"Sur{n}name", f"{1800 + n}-01-02", "Male") for n in range(99)
+    ]
     known += [("1", "Wilma", "Stone", "1980-03-04", "Female"), ("2", "Fred", "Stone", None, "Male")]
     known += [(str(day), "Sam", "Common", f"1990-01-0{day}", "Male") for day in (3, 4, 5)]
     expected = {
@@ -129,7 +137,8 @@ def test_matching_sees_through_slips_but_does_not_guess(spark):
     }
     rows = [("va", "i", n, *row) for n, row in enumerate([(None, *it) for it in expected] + known)]
     texts = "person_id string, forename string, surname string, date_of_birth string, sex string"
-    people = spark.createDataFrame(rows, f"source_table string, incident_id string, node_seq int, {texts}")
+    columns = f"source_table string, incident_id string, node_seq int, {texts}"
+    people = spark.createDataFrame(rows, columns)
     matched = matching.match_people(people, F.lit(True)).orderBy("node_seq").collect()
     assert [row.matched_person_id for row in matched] == list(expected.values())
 
@@ -172,7 +181,7 @@ def test_too_many_field_names_are_hashed(spark, given_dir):
 def test_every_parseable_submission_is_ranked(spark, data_dir):
     result = learning.unusual_documents(spark, data_dir)
     expected = [it.facts for it in by_hand.submissions(by_hand.forms_in(data_dir)) if it.parsed]
-    assert_rows(result.select("source_table", "source_record_key", "content_hash", "doc_id"), expected)
+    assert_rows(result.select(*SUBMISSION, "doc_id"), expected)
     rows = result.orderBy("rank").collect()
     assert [row["rank"] for row in rows] == list(range(1, len(expected) + 1))
     assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
@@ -182,7 +191,8 @@ def test_broken_exports_rank_above_ordinary_forms(spark, tmp_path):
     def ordinary(number):
         people = [person(Forename="Zoé", DateOfBirth="1990-01-02")] * (1 + number % 3)
         places = [section("Location", Town="Aville")] * (number % 2)
-        return report(f"R{number}", *people, *places, IncidentDate="2024-05-06", StormURN=f"{number}")
+        answers = {"IncidentDate": "2024-05-06", "StormURN": str(number)}
+        return report(f"R{number}", *people, *places, **answers)
 
     history = payload_frame(spark, [(str(number), ordinary(number)) for number in range(60)])
     stored = load.export_parquet(history, str(tmp_path))
@@ -196,8 +206,10 @@ def test_broken_exports_rank_above_ordinary_forms(spark, tmp_path):
         "rewrapped": ordinary(1).replace("DocumentBody", "Body"),
     }
     incoming = [*broken.items(), *[(str(number), ordinary(number)) for number in range(100, 130)]]
-    ranked = outliers.unusual_documents(payload_frame(spark, incoming * 2), stored.records, stored.leaves)
+    payloads = payload_frame(spark, incoming * 2)
+    ranked = outliers.unusual_documents(payloads, stored.records, stored.leaves)
     top = {row.source_record_key: row for row in ranked.where(f"rank <= {len(broken)}").collect()}
     assert set(top) == set(broken)
     assert top["garbled"].rarest_trait == "field Forename is garbled text"
-    assert (top["renamed"].copies, top["renamed"].unseen_traits, top["renamed"].missing_traits) == (2, 2, 2)
+    renamed = top["renamed"]
+    assert (renamed.copies, renamed.unseen_traits, renamed.missing_traits) == (2, 2, 2)

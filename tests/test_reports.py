@@ -12,7 +12,7 @@ from formleaf.schemas import ERRORS, FIELD_MAP_SCHEMA, LEAVES, RECORDS
 from formleaf.sources.stores import FolderStore, open_store
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
-from tests.support.samples import JULY, TWO_PEOPLE, arrow_table, payload_frame
+from tests.support.samples import TWO_PEOPLE, arrow_table, payload_frame
 
 
 @pytest.fixture(scope="module")
@@ -41,14 +41,18 @@ def test_only_linking_by_id_mixes_people_and_versions(reloaded, evaluate, names,
 
 @pytest.mark.parametrize("evaluate", [reports.linked_by_id, reports.current_report])
 def test_a_report_of_ones_own(reloaded, evaluate):
-    report = reports.Report("officer", {"tag": "StoredReport"}, {"badge": "Badge", "x": "it's {odd}"})
-    assert evaluate(report, reloaded.records, reloaded.leaves).collect() == [("R1", "B7", None, "va")]
+    fields = {"badge": "Badge", "x": "it's {odd}"}
+    report = reports.Report("officer", {"tag": "StoredReport"}, fields)
+    rows = evaluate(report, reloaded.records, reloaded.leaves).collect()
+    assert rows == [("R1", "B7", None, "va")]
 
 
 def test_a_wholly_failed_run_is_shown_on_request(reloaded):
     usual = {("r1", "va", 1, 0), ("r2", "va", 1, 0)}
     assert set(validation.run_reconciliation(reloaded.records, reloaded.errors).collect()) == usual
-    every = validation.run_reconciliation(reloaded.records, reloaded.errors, include_failed_runs=True)
+    every = validation.run_reconciliation(
+        reloaded.records, reloaded.errors, include_failed_runs=True
+    )
     assert set(every.collect()) == usual | {("r3", "va", 0, 1)}
 
 
@@ -94,7 +98,10 @@ def test_materializing_does_not_drop_a_managed_table(spark, tmp_path):
 
 
 def test_one_wide_table_per_entity(spark, reloaded, tmp_path):
-    rows = [("name", "Person", 1, "Forename", "text", True), ("town", "Location", 0, "Town", "", True)]
+    rows = [
+        ("name", "Person", 1, "Forename", "text", True),
+        ("town", "Location", 0, "Town", "text", True),
+    ]
     field_map = spark.createDataFrame(rows, FIELD_MAP_SCHEMA)
     reporting.write_entity_tables(reloaded.records, reloaded.leaves, field_map, str(tmp_path))
     people = spark.read.parquet(f"{tmp_path}/entity_Person")
@@ -108,7 +115,8 @@ def expected_lines(forms, by_place):
 
     def linked(row, number):
         links = {"record_id": "node_seq", "parent_record_id": "parent_node_seq"} if by_place else {}
-        return row | {id_: f"{number}.{row[at]} {row[id_]}" for id_, at in links.items() if row.get(at)}
+        placed = {it: f"{number}.{row[at]} {row[it]}" for it, at in links.items() if row.get(at)}
+        return row | placed
 
     tables = {
         name: arrow_table(name, [linked(row, n) for n, it in enumerate(forms) for row in rows(it)])

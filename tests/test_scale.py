@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from formleaf import workspace
 from formleaf.operators import reports, skew
 from formleaf.operators.components import connected_components
-from formleaf.operators.people import direct_contacts
+from formleaf.operators.contacts import direct_contacts
+from formleaf.operators.copies import without_copies
 from formleaf.queries import cases, views
 from tests.support.compare import final_plan, settings
 
@@ -74,6 +75,13 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, max_bytes, broadcas
         assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
 
 
+@pytest.mark.parametrize("max_listed_runs", [0, 10])
+def test_copies_are_dropped_whether_few_or_many_runs_were_retried(spark, max_listed_runs):
+    rows = [(f"r{load % 4}", f"k{load}", seq) for load in range(12) for seq in (-1, 0, 63, 64, 127)]
+    table = spark.createDataFrame(rows + rows[3:8], ["run_id", "doc_key", "leaf_seq"])
+    assert sorted(without_copies(table, max_listed_runs).collect()) == sorted(rows)
+
+
 def test_an_oversized_configuration_table_is_refused(spark):
     assert len(skew.collect_settings(spark.range(5), limit=5)) == 5
     with pytest.raises(ValueError, match="at most 5"):
@@ -89,12 +97,13 @@ def test_components_of_chains_cycles_and_hubs(spark, links_per_task):
     groups += [("a", pair) for pair in zip(couples[::2], couples[1::2])]
     links = [(s, *pair) for s, group in groups if group is not spokes for pair in pairwise(group)]
     links += [("a", max(spokes), spoke) for spoke in spokes] + [("a", cycle[0], cycle[-1])] * 2
-    frame = spark.createDataFrame([*links, ("a", "alone", "alone")], "s string, one string, other string")
+    frame = spark.createDataFrame([*links, ("a", "alone", "alone")], ["s", "one", "other"])
     expected = [(scope, node, min(group)) for scope, group in groups for node in group]
     assert sorted(connected_components(frame, ["s"], links_per_task).collect()) == sorted(expected)
 
 
-def test_direct_contacts_are_exact(spark):
+@pytest.mark.parametrize("largest_ordinary", [0, 5, 100])
+def test_direct_contacts_are_exact(spark, largest_ordinary):
     pick = random.Random(4).randrange
     mentions = {(f"p{pick(60)}", f"i{pick(25)}") for _ in range(130)}
     members, contacts = defaultdict(set), defaultdict(set)
@@ -103,13 +112,15 @@ def test_direct_contacts_are_exact(spark):
     for person, incident in mentions:
         contacts[person] |= members[incident]
     frame = spark.createDataFrame(sorted(mentions), "person_id string, incident string")
-    assert dict(direct_contacts(frame).collect()) == {p: len(c) - 1 for p, c in contacts.items()}
+    counted = dict(direct_contacts(frame, largest_ordinary).collect())
+    assert counted == {person: len(met) - 1 for person, met in contacts.items()}
 
 
 def test_crowded_incidents_are_counted_without_pairing_their_people(spark):
     # Pairing these people up would take twenty billion rows.
     mentions = spark.range(100_000).selectExpr(
-        "string(id) AS person_id", "explode(array('crowd', 'same crowd', string(id DIV 2))) AS incident"
+        "string(id) AS person_id",
+        "explode(array('crowd', 'same crowd', string(id DIV 2))) AS incident",
     )
     counts = direct_contacts(mentions).groupBy("direct_contacts").count()
     assert counts.collect() == [(99_999, 100_000)]

@@ -1,5 +1,6 @@
 """The shred's rules, on hand-traced documents, on random trees and on whole tables."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -44,7 +45,7 @@ def test_records_and_leaves_of_a_traced_report(spark):
         ("k1", "<r/>", "b637b17af08aced8", ["ea576f240f788c12"]),
         ("k1", '<r ID=""/>', "b637b17af08aced8", ["ea576f240f788c12"]),
         (None, '<r ID=""/>', "6adf97f83acf6453", None),
-        ("k1", '<r ID="x"><w><SimpleRecord/><SimpleRecord/></w></r>', "x", ["8bcf2812feb36aeb"] * 2),
+        ("k1", f'<r ID="x"><w>{"<SimpleRecord/>" * 2}</w></r>', "x", ["8bcf2812feb36aeb"] * 2),
     ],
 )
 def test_generated_ids(spark, key, xml, doc_id, record_ids):
@@ -122,7 +123,7 @@ def test_unnesting_parses_once_and_does_not_shuffle(spark):
 def _element(children):
     return st.builds(
         lambda tag, attributes, text, inner: f"<{tag} {attributes}>{text}{''.join(inner)}</{tag}>",
-        st.sampled_from(["CompoundRecord", "SimpleList", "List", "Primitive", "Primitive", "Other"]),
+        st.sampled_from("CompoundRecord SimpleList List Primitive Primitive Other".split()),
         st.sampled_from(["", "ID='a'", "ID=''", "field='f'", "field='g' text=' t'", "xmlns='u'"]),
         st.sampled_from(["", " x ", "&amp;"]),
         children,
@@ -138,10 +139,27 @@ def test_random_trees(spark, trees):
     rows = [(str(number), xml) for number, xml in enumerate(trees)]
     documents = shred(payload_frame(spark, rows))
     expected = [by_hand.Form("va", *row) for row in rows]
-    assert_rows(record_rows(documents).drop("error_message"), [r for f in expected for r in f.records])
+    records = [row for form in expected for row in form.records]
+    assert_rows(record_rows(documents).drop("error_message"), records)
     assert_rows(leaf_rows(documents).drop("error_message"), [r for f in expected for r in f.leaves])
 
 
+def test_shred_documents(spark, data_dir):
+    result = forms.shred_documents(spark, data_dir).where("isnull(doc_id) != isnull(error_message)")
+    assert_rows(result.drop("error_message"), [form.facts for form in by_hand.forms_in(data_dir)])
+
+
+def test_shred_wrappers(spark, data_dir):
+    counts = Counter()
+    for form in by_hand.forms_in(data_dir):
+        for leaf in (leaf for leaf in form.leaf_nodes if leaf.parent not in form.numbers):
+            owner = form.owner(leaf)
+            wrapper = next(node for node in leaf.ancestors if node.parent is owner)
+            names = (owner.attributes.get("field"), wrapper.tag, leaf.attributes.get("field"))
+            counts[form.source, owner.tag, *names] += 1
+    assert {row[:-1]: row[-1] for row in forms.shred_wrappers(spark, data_dir).collect()} == counts
+
+
 def test_shred_records(spark, data_dir):
     expected = [row for form in by_hand.forms_in(data_dir) for row in form.records]
     assert_rows(forms.shred_records(spark, data_dir), expected)

@@ -47,7 +47,8 @@ def test_approx_document_sizes(spark, data_dir):
     rows = forms.approx_document_sizes(spark, data_dir).collect()
     assert len({row[:3] for row in rows}) == 9 * len({form["source_table"] for form in parsed})
     for row in rows:
-        sizes = [it[columns[row.measure]] for it in parsed if it["source_table"] == row.source_table]
+        of_source = [form for form in parsed if form["source_table"] == row.source_table]
+        sizes = [form[columns[row.measure]] for form in of_source]
         assert row.document_count == len(sizes) and row.value in sizes
         assert 100 * sum(size < row.value for size in sizes) / len(sizes) <= row.percentile + 0.5
         assert 100 * sum(size <= row.value for size in sizes) / len(sizes) >= row.percentile - 0.5

@@ -2,14 +2,13 @@
 
 import os
 import random
-from collections import defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from formleaf.operators.audit import submission_outcomes
-from formleaf.operators.reports import INCIDENT_FIELDS
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, SUBMISSIONS
 from formleaf.sources.stores import FolderStore
 from formleaf.streaming import base, incidents, ingest, monitors
@@ -32,7 +31,8 @@ def in_waves(data_dir, tmp_path, *tables):
         for table, rows in shuffled.items():
             (tmp_path / table).mkdir(exist_ok=True)
             for part in parts:
-                pq.write_table(arrow_table(table, rows[part::3]), tmp_path / table / f"{part}.parquet")
+                file = tmp_path / table / f"{part}.parquet"
+                pq.write_table(arrow_table(table, rows[part::3]), file)
         yield
 
 
@@ -44,7 +44,7 @@ def form_streams(spark, data_dir, tmp_path):
 
 @pytest.fixture
 def crash_once(monkeypatch):
-    """Run a stream that dies after writing its first batch but before recording it, then rerun it."""
+    """Run a stream that dies after writing a batch but before recording it, then run it again."""
 
     def run(module, start_stream):
         def start_doomed(stream, write_batch, *settings):
@@ -70,7 +70,7 @@ def outcomes(store):
 def test_each_submission_is_loaded_once(spark, filled_dir, tmp_path, crash_once):
     store = FolderStore(spark, tmp_path / "core")
     for forms in form_streams(spark, filled_dir, tmp_path):
-        crash_once(ingest, lambda it=forms: ingest.ingest_forms(it, store, f"{tmp_path}/progress"))
+        crash_once(ingest, partial(ingest.ingest_forms, forms, store, f"{tmp_path}/progress"))
     expected = by_hand.submissions(by_hand.forms_in(filled_dir))
     assert_rows(outcomes(store), [form.facts for form in expected])
     assert store.read(ERRORS).count() == sum(not form.parsed for form in expected)
@@ -85,11 +85,7 @@ def test_each_file_is_loaded_once(spark, filled_dir, tmp_path, crash_once):
             (drop / file["file_name"]).write_bytes(file["content"])
             os.utime(drop / file["file_name"], (file["modified_at"].timestamp(),) * 2)
         crash_once(ingest, lambda: ingest.ingest_folder(str(drop), store, f"{tmp_path}/progress"))
-    expected = [
-        by_hand.Form("va", file["file_name"], file["content"])
-        for file in files
-        if file["file_name"].endswith(".xml") and not file["file_name"].startswith(".")
-    ]
+    expected = by_hand.files_in(filled_dir)
     assert_rows(outcomes(store), [form.facts for form in expected])
     assert store.read(ERRORS).count() == sum(not form.parsed for form in expected)
 
@@ -109,25 +105,15 @@ def test_a_running_watcher_quarantines_an_empty_file(spark, tmp_path):
 def test_incident_table_follows_the_newest_versions(spark, filled_dir, tmp_path, crash_once):
     table = incidents.incident_table(spark, f"{tmp_path}/incidents")
     for forms in form_streams(spark, filled_dir, tmp_path):
-        crash_once(incidents, lambda it=forms: incidents.track_incidents(it, table, f"{tmp_path}/p"))
-
-    def greatest(form, field):
-        own = [it for it in form.leaves if (it["owner_tag"], it["field"]) == ("CompoundRecord", field)]
-        return max((leaf["value"] for leaf in own), default=None)
-
-    expected = [
-        form.facts
-        | {"incident_id": form.facts["doc_id"]}
-        | {name: greatest(form, field) for name, field in INCIDENT_FIELDS.items()}
-        for form in by_hand.newest(by_hand.forms_in(filled_dir))
-    ]
-    assert_rows(table.read(), [row for row in expected if row["incident_date"] is not None])
+        crash_once(incidents, partial(incidents.track_incidents, forms, table, f"{tmp_path}/p"))
+    assert_rows(table.read(), by_hand.incidents_in(filled_dir))
 
 
 def test_a_late_older_version_does_not_revive_a_removed_incident(spark, tmp_path):
     table, inbox = incidents.incident_table(spark, f"{tmp_path}/incidents"), tmp_path / "inbox"
     inbox.mkdir()
-    versions = [(1, {"IncidentDate": "a"}, 1), (3, {"StormURN": "1"}, 0), (2, {"IncidentDate": "b"}, 0)]
+    dated, undated = {"IncidentDate": "a"}, {"StormURN": "1"}
+    versions = [(1, dated, 1), (3, undated, 0), (2, dated, 0)]
     for day, answers, rows_left in versions:
         row = ("k", report("R", **answers), JULY.replace(day=day))
         pq.write_table(arrow_table("va_forms", [row]), inbox / f"{day}.parquet")
@@ -139,24 +125,8 @@ def test_a_late_older_version_does_not_revive_a_removed_incident(spark, tmp_path
 def test_daily_figures(spark, filled_dir, tmp_path, crash_once):
     folder = f"{tmp_path}/daily"
     for forms in form_streams(spark, filled_dir, tmp_path):
-        crash_once(monitors, lambda it=forms: monitors.reconcile_daily(it, folder, f"{tmp_path}/p"))
-    days = defaultdict(list)
-    for form in by_hand.forms_in(filled_dir):
-        moment = form.facts["submitted_at"]
-        days[form.source, moment and moment.date()].append(form)
-    expected = [
-        {
-            "source_table": source,
-            "day": day,
-            "source_rows": len(forms),
-            "parsed_rows": sum(form.parsed for form in forms),
-            "errored_rows": sum(not form.parsed for form in forms),
-            "leaf_rows": sum(len(form.leaves) for form in forms),
-            "error_rate": sum(not form.parsed for form in forms) / len(forms),
-        }
-        for (source, day), forms in days.items()
-    ]
-    assert_rows(monitors.daily_figures(spark, folder), expected)
+        crash_once(monitors, partial(monitors.reconcile_daily, forms, folder, f"{tmp_path}/p"))
+    assert_rows(monitors.daily_figures(spark, folder), by_hand.days_in(filled_dir))
 
 
 def test_field_coverage_and_notices(spark, filled_dir, tmp_path, crash_once):
@@ -169,7 +139,8 @@ def test_field_coverage_and_notices(spark, filled_dir, tmp_path, crash_once):
     for _ in in_waves(filled_dir, tmp_path, LEAVES):
         crash_once(monitors, start)
     coverage = """
-        SELECT source_table, field, count(*) AS field_count, count(DISTINCT doc_id) AS document_count,
+        SELECT source_table, field, count(*) AS field_count,
+               count(DISTINCT doc_id) AS document_count,
                min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen
         FROM xml_attribute GROUP BY ALL"""
     assert_matches_sql(monitors.field_coverage(spark, folder), coverage, filled_dir)
