@@ -14,7 +14,7 @@ from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.session import build_session
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
 from formleaf.sources.stores import open_store
-from formleaf.sources.xml_files import DEFAULT_SOURCE, read_xml_files
+from formleaf.sources.xml_files import DEFAULT_SOURCE
 from formleaf.streaming import base, ingest
 
 
@@ -52,9 +52,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = load.export_parquet(read_xml_files(spark, args.folder, args.source_name), args.output)
-    counts = [table.count() for table in (tables.records, tables.leaves, tables.errors)]
-    print("{} records, {} leaves, {} errors".format(*counts))
+    _, counts = load.export_folder(spark, args.folder, args.output, args.source_name)
+    print(f"{counts[RECORDS]} records, {counts[LEAVES]} leaves, {counts[ERRORS]} errors")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:

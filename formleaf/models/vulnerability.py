@@ -25,8 +25,10 @@ def _questionnaires(records: DataFrame, leaves: DataFrame) -> DataFrame:
     anchors = current_records(records, F.col("field") == QUESTIONNAIRE).select(*DOCUMENT, *NODE)
     is_flag = F.col("field").eqNullSafe(FLAG_FIELD)
     answer = F.struct("field", F.lower(F.trim("value")).alias("value"))
+    # The anchors are added once more, so that a questionnaire without answers keeps its row.
     grouped = (
-        lookup(anchors, leaves.select(*NODE, "field", "value"), NODE, "left")
+        lookup(leaves.select(*NODE, "field", "value"), anchors, NODE)
+        .unionByName(anchors, allowMissingColumns=True)
         .groupBy(*NODE, *DOCUMENT)
         .agg(
             F.max(F.when(is_flag, F.col("value"))).alias("flag"),

@@ -35,9 +35,7 @@ def row_counts(tables: CoreTables, keys: Sequence[str] = tuple(RUN)) -> DataFram
 
 def stored_loads(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Return one row per load, with its lineage and how many rows it has, copies included."""
-    loads = records.groupBy(
-        "doc_key", "run_id", *SOURCE_ROW, "doc_id", "content_hash"
-    ).agg(
+    loads = records.groupBy("doc_key", "run_id", *SOURCE_ROW, "doc_id", "content_hash").agg(
         F.count_if(F.isnull("parent_record_id")).alias("root_count"),
         F.count("*").alias("record_count"),
     )

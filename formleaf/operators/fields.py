@@ -86,51 +86,48 @@ def field_lifecycle(leaves: DataFrame) -> DataFrame:
 
 
 def _field_sets(leaves: DataFrame, shared: str) -> DataFrame:
-    """Return each distinct set of ``fields`` that share a ``shared``, and how often it occurs.
+    """List the members of each distinct set of fields that have a ``shared`` in common.
 
-    A set holds field names, not rows, and millions of values or loads fall into a few sets.
+    A set holds field names, not rows, and millions of values or loads fall into a few sets. Each
+    member comes with its ``set_id`` and the ``count`` of times that the set occurs.
     """
-    sets = leaves.groupBy("source_table", shared).agg(
+    sets = leaves.groupBy(shared, "source_table").agg(
         F.sort_array(F.collect_set("field")).alias("fields")
     )
-    return sets.where(F.size("fields") > 1).groupBy("source_table", "fields").count()
+    counted = sets.where(F.size("fields") > 1).groupBy("source_table", "fields").count()
+    set_id = F.md5(F.to_json("fields")).alias("set_id")
+    return counted.select("source_table", set_id, "count", F.explode("fields").alias("field"))
 
 
 def rename_candidates(leaves: DataFrame) -> DataFrame:
     """Pair old fields with later ones that share their values but never occur in the same load."""
     named = leaves.where(F.isnotnull("field"))
-    per_value = named.groupBy(*FIELD, "value").agg(
-        F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen")
-    )
     lives = pin(
-        per_value.groupBy(FIELD).agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.count_if(F.col("value") != "").alias("values"),
+        named.groupBy(FIELD).agg(
+            F.min("ingest_ts").alias("first_seen"),
+            F.max("ingest_ts").alias("last_seen"),
+            F.count_distinct(values.filled(F.col("value"))).alias("values"),
         )
     )
 
-    def with_life(rows: DataFrame, age: str) -> DataFrame:
-        life = lives.withColumnsRenamed({name: f"{age}_{name}" for name in lives.columns[1:]})
-        each_field = rows.withColumn(f"{age}_field", F.explode("fields"))
-        return each_field.join(life, ["source_table", f"{age}_field"])
+    def aged(members: DataFrame, age: str) -> DataFrame:
+        return members.withColumnsRenamed({name: f"{age}_{name}" for name in lives.columns[1:]})
 
-    pair = ["source_table", "old_field", "new_field"]
-    value_sets = _field_sets(named.where(F.col("value") != ""), "value")
-    candidates = (
-        with_life(with_life(value_sets, "old"), "new")
+    pair, same_set = ["source_table", "old_field", "new_field"], ["source_table", "set_id"]
+    by_value = _field_sets(named.where(F.col("value") != ""), "value").join(lives, FIELD)
+    candidates = pin(
+        aged(by_value, "old")
+        .join(aged(by_value, "new"), [*same_set, "count"])
         .where("new_first_seen > old_first_seen AND new_last_seen > old_last_seen")
         .groupBy(*pair, "old_last_seen", "new_first_seen", "old_values", "new_values")
         .agg(F.sum("count").alias("shared_values"))
     )
-    variants = _field_sets(named, "doc_key").select(
-        F.col("source_table").alias("source"), "fields", F.explode("fields").alias("member")
-    )
-    occur_together = F.expr(
-        "source = source_table AND member = old_field AND array_contains(fields, new_field)"
+    by_load = _field_sets(named, "doc_key")
+    together = lookup(aged(by_load, "old"), candidates, pair[:2]).join(
+        aged(by_load, "new"), [*same_set, "new_field"], "left_semi"
     )
     overlap = F.expr("shared_values / (old_values + new_values - shared_values)")
-    return candidates.join(variants, occur_together, "left_anti").select(
+    return candidates.join(together.select(pair).distinct(), pair, "left_anti").select(
         *pair, "shared_values", overlap.alias("overlap"), "old_last_seen", "new_first_seen"
     )
 

@@ -19,6 +19,7 @@ from formleaf.functions.transport import xml_attributes
 from formleaf.operators.copies import leaf_tallies
 from formleaf.operators.pivot import current_loads
 from formleaf.operators.reports import PERSON
+from formleaf.operators.skew import lookup
 from formleaf.schemas import DOCUMENT, NODE
 from formleaf.workspace import pin
 
@@ -177,11 +178,11 @@ def rebuild_documents(
     leaf_attributes = xml_attributes(field=F.col("field"), kind=F.col("kind"), text=F.col("value"))
     leaf_xml = F.concat(F.lit(f"<{LEAF_TAG}"), leaf_attributes, F.lit("/>"))
     contents = (
-        leaves.join(current, "doc_key", "left_semi")
+        lookup(leaves, current, ["doc_key"], "left_semi")
         .groupBy(NODE)
         .agg(_concatenated("leaf_seq", leaf_xml).alias("content"))
     )
-    stored = records.join(current, "doc_key", "left_semi").select(
+    stored = lookup(records, current, ["doc_key"], "left_semi").select(
         *NODE,
         "parent_node_seq",
         F.when(F.isnull("parent_node_seq"), F.struct(*DOCUMENT)).alias("document"),

@@ -51,6 +51,7 @@ class Report:
 
     @property
     def anchor_sql(self) -> str:
+        """The SQL condition that picks the anchors out of the records."""
         return " AND ".join(f"{identifier(c)} = {literal(v)}" for c, v in self.anchor.items())
 
 

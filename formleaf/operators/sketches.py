@@ -13,7 +13,7 @@ from formleaf.schemas import FIELD
 HLL_REGISTER_BITS = 14
 
 # A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
 
 # With this many counters, a value's count is off by at most 0.35% of its field's rows.
 TRACKED_VALUES = 768
@@ -69,8 +69,8 @@ def frequent_values(leaves: DataFrame, min_share: float = 0.045) -> DataFrame:
     if not 0.01 <= min_share <= 1:
         raise ValueError("min_share must be between 0.01 and 1.")
     answered = leaves.where(F.isnotnull("field") & (F.col("value") != ""))
-    group = F.pmod(F.xxhash64("run_id"), F.lit(MERGE_GROUPS))
-    partial = answered.groupBy(*FIELD, group).agg(
+    dealt = answered.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    partial = dealt.groupBy(*FIELD, "merge_group").agg(
         F.count("*").alias("field_rows"),
         F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch"),
     )

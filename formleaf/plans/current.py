@@ -34,13 +34,15 @@ class CurrentDocuments:
         self.quarantine = FolderStore(spark, f"{folder}/quarantine")
 
     def start_from(self, records: DataFrame, leaves: DataFrame) -> None:
-        """Fill the empty tables with each document's newest load in a history, without copies."""
+        """Fill the tables that do not exist yet with each document's newest load in a history."""
+        if not (missing := [name for name, table in self.tables.items() if not table.exists()]):
+            return
         with staged(current_records(records)) as current:
             # A leaf belongs to its owner's document, and is replaced along with it.
             owners = current.select(*NODE, *DOCUMENT)
             owned = without_copies(leaves).drop(*DOCUMENT).join(owners, NODE)
             rows = {RECORDS: current, LEAVES: owned}
-            concurrently(self.spark, lambda name: self.tables[name].create(rows[name]), rows)
+            concurrently(self.spark, lambda name: self.tables[name].create(rows[name]), missing)
 
     def merge(self, payloads: DataFrame, run: Run | None = None) -> DataFrame:
         """Put each document's newest parseable payload in place of all that the document had.
@@ -85,6 +87,14 @@ class CurrentDocuments:
         )
 
 
+def _splits_a_load(records: DataFrame, leaves: DataFrame, is_recent: Column) -> bool:
+    """Tell, from two narrow columns, whether some load has both recent and older rows."""
+    stamp = ["doc_key", is_recent.alias("recent")]
+    sides = records.select(stamp).union(leaves.select(stamp)).groupBy("doc_key")
+    loads = sides.agg((F.min("recent") != F.max("recent")).alias("split"))
+    return loads.where("split").count() > 0
+
+
 def refresh_pivot_table(
     records: DataFrame,
     leaves: DataFrame,
@@ -92,17 +102,21 @@ def refresh_pivot_table(
     anchor: Column,
     answers: Sequence[Answer],
     margin: timedelta = LATE_LOAD_MARGIN,
+    trust_load_times: bool = False,
 ) -> DataFrame:
     """Bring a stored pivot of the current documents up to date, and return the table.
 
-    All rows of a load carry its load time, so the newest load of a changed document lies wholly
-    among the rows since the last refresh, and older rows are not read at all. ``margin`` reaches
-    back a little further, for runs that finished after a run that began later.
+    Only the rows since the last refresh are pivoted, for the newest load of a changed document
+    lies among them. ``margin`` reaches back a little further, for runs that finished after a run
+    that began later. Should a load have rows on both sides of that line, everything is pivoted.
+    This library gives all rows of a load one time, so for tables that it alone has written,
+    ``trust_load_times`` can skip that check and leave the older rows unread.
     """
     spark, note_path = records.sparkSession, f"{folder}/_refreshed.json"
     if (reached := filesystem.read_note(spark, note_path).get("through_micros")) is not None:
         is_recent = F.col("ingest_ts") >= F.timestamp_micros(F.lit(reached)) - F.lit(margin)
-        records, leaves = records.where(is_recent), leaves.where(is_recent)
+        if trust_load_times or not _splits_a_load(records, leaves, is_recent):
+            records, leaves = records.where(is_recent), leaves.where(is_recent)
     key = ["source_table", F.col("doc_id").alias("incident_id")]
     pivoted = pivot_current(records, leaves, anchor, answers).select(
         *key, "node_seq", *[answer.name for answer in answers], "ingest_ts"
@@ -116,7 +130,12 @@ def refresh_pivot_table(
     return table.read()
 
 
-def refresh_locations(records: DataFrame, leaves: DataFrame, folder: str) -> DataFrame:
+def refresh_locations(
+    records: DataFrame, leaves: DataFrame, folder: str, trust_load_times: bool = False
+) -> DataFrame:
     """Bring the stored table of each current report's locations up to date, and return it."""
+    anchor = F.col("field") == LOCATION
     answers = [Answer(name, field) for name, field in LOCATION_FIELDS.items()]
-    return refresh_pivot_table(records, leaves, folder, F.col("field") == LOCATION, answers)
+    return refresh_pivot_table(
+        records, leaves, folder, anchor, answers, trust_load_times=trust_load_times
+    )

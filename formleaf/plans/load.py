@@ -1,10 +1,11 @@
 """Load payloads into the core tables: whole, incrementally, or as a Parquet export."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.functions import ids
@@ -17,10 +18,16 @@ from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN, SUBMISSION, SUBMISSIO
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
 from formleaf.sources.stores import CoreStore
 from formleaf.sources.tables import replace_table
+from formleaf.sources.xml_files import DEFAULT_SOURCE, read_xml_files
 from formleaf.workspace import concurrently, staged
 
+_log = logging.getLogger(__name__)
+
 _LAST_INCREMENTAL_RUN = "last-incremental-run"
 
+# Records go in after their leaves, so that a load never counts as current while it lacks them.
+_WRITE_STEPS = ((LEAVES, ERRORS), (RECORDS, SUBMISSIONS))
+
 
 class ReconciliationError(RuntimeError):
     """The stored rows do not account for every source row."""
@@ -63,22 +70,19 @@ def _write_tables(
         store.save_note(_progress_name(run.run_id), progress)
         concurrently(documents.sparkSession, write, missing)
         progress["written"] += missing
+        _log.info("Run %s wrote %s", run.run_id, ", ".join(missing))
 
 
 def _report(run: Run, progress: dict) -> LoadReport:
     return LoadReport(run.run_id, progress["input"]["loaded"], progress["input"]["quarantined"])
 
 
-def store_run(
-    store: CoreStore, documents: DataFrame, run: Run, list_submissions: bool = False
-) -> LoadReport:
+def store_run(store: CoreStore, documents: DataFrame, run: Run) -> LoadReport:
     """Write staged documents to the core tables as one run, noting progress between the steps.
 
-    Records go in after their leaves, so a load never counts as current while it lacks them. A run
-    that was stopped keeps its load time and writes only the tables that are missing, or all of
-    them if its input has changed in between.
+    A run that was stopped keeps its load time and writes only the tables that are missing, or all
+    of them if its input has changed in between.
     """
-    steps = [[LEAVES, ERRORS], [RECORDS, SUBMISSIONS] if list_submissions else [RECORDS]]
     progress = store.note(_progress_name(run.run_id))
     is_first_attempt = not progress
     loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
@@ -87,20 +91,18 @@ def store_run(
         progress.update(input=found, written=[], finished=False)
     # A run without input only has to see to it that the tables exist.
     if found["digest"] or not is_first_attempt or not store.has(RECORDS):
-        for tables in steps:
+        for tables in _WRITE_STEPS:
             _write_tables(store, documents, run, tables, progress)
     store.save_note(_progress_name(run.run_id), {**progress, "finished": True})
     return _report(run, progress)
 
 
-def load_documents(
-    store: CoreStore, documents: DataFrame, run: Run, list_submissions: bool = False
-) -> LoadReport:
+def load_documents(store: CoreStore, documents: DataFrame, run: Run) -> LoadReport:
     """Store shredded documents, parsing each payload only once. A finished run does nothing."""
     if (progress := store.note(_progress_name(run.run_id))).get("finished"):
         return _report(run, progress)
     with staged(documents) as parsed:
-        return store_run(store, parsed, run, list_submissions)
+        return store_run(store, parsed, run)
 
 
 def load(
@@ -126,8 +128,9 @@ def load_new_submissions(
 ) -> LoadReport:
     """Load or quarantine, once, each source, key and payload that no earlier run has handled.
 
-    Handled submissions are listed in a fourth table, and are skipped before any parsing. If the
-    last incremental run stopped halfway, this one takes over its id and finishes it.
+    Every run lists its submissions in a fourth table, and those are skipped before any parsing.
+    They are still read and hashed, so leave out rows that are surely old. If the last incremental
+    run stopped halfway, this one takes over its id and finishes it.
     """
     run = run or Run()
     last_run_id = store.note(_LAST_INCREMENTAL_RUN).get("run_id")
@@ -144,7 +147,7 @@ def load_new_submissions(
         .join(handled.select(ids.submission_key().alias("submission")), "submission", "left_anti")
         .drop("submission")
     )
-    return load_documents(store, shred(fresh, rules), run, list_submissions=True)
+    return load_documents(store, shred(fresh, rules), run)
 
 
 def reconcile(offered: DataFrame, tables: CoreTables) -> DataFrame:
@@ -185,3 +188,14 @@ def export_parquet(
             return replace_table(table_rows(parsed, table, run), f"{folder}/{table}")
 
         return CoreTables(*concurrently(payloads.sparkSession, write, [RECORDS, LEAVES, ERRORS]))
+
+
+def export_folder(
+    spark: SparkSession, folder: str, output: str, source: str = DEFAULT_SOURCE
+) -> tuple[CoreTables, dict[str, int]]:
+    """Export a folder of XML files as Parquet. Returns the tables and the row count of each."""
+    tables = export_parquet(read_xml_files(spark, folder, source), output)
+    written = {RECORDS: tables.records, LEAVES: tables.leaves, ERRORS: tables.errors}
+    counts = dict(zip(written, concurrently(spark, lambda rows: rows.count(), written.values())))
+    _log.info("Exported %s to %s: %s", folder, output, counts)
+    return tables, counts

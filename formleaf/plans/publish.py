@@ -41,6 +41,7 @@ class View:
 
     @property
     def sql_name(self) -> str:
+        """The quoted name under which the view is queried."""
         return f"{dotted(self.schema)}.{identifier(VIEW_PREFIX + self.name)}"
 
 

@@ -12,6 +12,7 @@ from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources.dataset import Dataset
 from formleaf.workspace import scratch_folder
 
+# A fixed stamp for the load that has not happened yet, so that two previews can be compared.
 PREVIEW_RUN = Run("run-1", datetime(2024, 8, 1, tzinfo=timezone.utc))
 
 
@@ -79,11 +80,10 @@ def risk_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views(
-    spark: SparkSession, data_dir: str, schemas: publish.ViewSchemas | None = None
+    spark: SparkSession, data_dir: str, schemas: publish.ViewSchemas = publish.DEFAULT_SCHEMAS
 ) -> DataFrame:
     """Publish all eleven views to the catalog, and query each for its columns and size."""
     paths = map(Dataset(spark, data_dir).path, (RECORDS, LEAVES, ERRORS))
-    schemas = schemas or publish.ViewSchemas(location=scratch_folder(spark, "schemas"))
     return publish.describe_views(spark, publish.publish_views(spark, *paths, schemas))
 
 

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Sketches for a few thousand fields fit in memory and need not be sorted first.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job of several steps has more distinct stages than the usual code cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

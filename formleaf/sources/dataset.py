@@ -25,9 +25,11 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Return where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """Read a table, with its declared schema if it has one."""
         reader = self.spark.read.schema(_DECLARED[name]) if name in _DECLARED else self.spark.read
         return reader.parquet(self.path(name))
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Without this, a stream ignores a file that is a week older than the newest that it has seen.
+ANY_FILE_AGE = "365000d"
+
 
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system and path objects for ``path``."""

@@ -50,6 +50,7 @@ class CoreStore(ABC):
         return filesystem.read_note(self.spark, f"{self.folder}/_progress/{name}.json")
 
     def save_note(self, name: str, note: dict) -> None:
+        """Keep a progress note beside the tables."""
         filesystem.write_note(self.spark, f"{self.folder}/_progress/{name}.json", note)
 
     def _not_yet_stored(self, table: str, rows: DataFrame, run_id: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -13,20 +13,33 @@ from formleaf.sources import filesystem
 PERIOD = "period"
 
 # Names of the files that Spark's writer leaves in a folder.
-_WRITER_FILES = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary,_started_*,_committed_*}"
+_WRITER_FILES = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}"
+
+
+class DamagedTableError(RuntimeError):
+    """A merge was cut off while it swapped partitions, and rows are missing."""
+
+
+def _claim(spark: SparkSession, folder: str) -> None:
+    """Mark an unused folder as a job's output, or raise unless it holds only such output."""
+    parent, _, name = filesystem.qualified(spark, folder).rpartition("/")
+    # The mark lies beside the folder, where an overwrite does not take it away.
+    mark = f"{parent}/.{name}.formleaf"
+    entries, is_marked = filesystem.count_entries(spark, folder), filesystem.exists(spark, mark)
+    if not entries and not is_marked:
+        filesystem.write_note(spark, mark, {})
+    elif not is_marked or entries != filesystem.count_entries(spark, folder, _WRITER_FILES):
+        raise FileExistsError(f"{folder} holds files that are not earlier output.")
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` in place of the earlier output in ``folder``, and return the written table.
 
-    A folder that holds anything else is refused, so that a mistyped path cannot cost data.
+    A folder that this function did not fill is refused, so that a mistyped path cannot cost data.
     """
-    spark = rows.sparkSession
-    entries = filesystem.count_entries(spark, folder)
-    if entries and entries != filesystem.count_entries(spark, folder, _WRITER_FILES):
-        raise FileExistsError(f"{folder} holds files that are not earlier output.")
+    _claim(rows.sparkSession, folder)
     rows.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -47,15 +60,18 @@ class KeyedTable:
     period: str = "month"
 
     def read(self) -> DataFrame:
+        """Read the table. It is empty until something is written."""
         return self._read_with_period().drop(PERIOD)
 
     def exists(self) -> bool:
+        """Tell whether any partition has been written."""
         return filesystem.count_entries(self.spark, self.folder, f"{PERIOD}=*") > 0
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first state."""
         if self.exists():
             raise FileExistsError(f"There is already a table at {self.folder}.")
+        self._check_last_merge([])
         self._write_periods(self._with_period(rows))
 
     def replace(self, changed: DataFrame, rows: DataFrame) -> None:
@@ -68,22 +84,39 @@ class KeyedTable:
             self.create(rows)
             return
         keys, stored, added = list(self.keys), self._read_with_period(), self._with_period(rows)
-        changed = changed.select(*keys, F.lit(True).alias("touched"))
-        fates = stored.join(changed, keys, "left").select(PERIOD, "touched", F.isnull("touched"))
+        changed = changed.select(*keys, F.lit("dropped").alias("fate"))
+        fates = stored.join(changed, keys, "left").select(PERIOD, F.nvl("fate", F.lit("kept")))
+        counts = [F.count_if(F.col("fate") == it).alias(it) for it in ("kept", "dropped", "added")]
         periods = (
-            fates.union(added.select(PERIOD, F.lit(True), F.lit(True)))
-            .toDF(PERIOD, "touched", "stays")
+            fates.union(added.select(PERIOD, F.lit("added")))
+            .toDF(PERIOD, "fate")
             .groupBy(PERIOD)
-            .agg(F.bool_or("touched").alias("touched"), F.bool_or("stays").alias("stays"))
-            .where("touched")
+            .agg(*counts)
             .collect()
         )
-        if rewritten := [row[PERIOD] for row in periods if row.stays]:
+        self._check_last_merge(periods)
+        touched = [it for it in periods if it.dropped or it.added]
+        sizes = {it[PERIOD]: [it.kept + it.dropped, it.kept + it.added] for it in touched}
+        filesystem.write_note(self.spark, self._note_path, sizes)
+
+        if rewritten := [it[PERIOD] for it in touched if it.kept or it.added]:
             kept = stored.where(F.col(PERIOD).isin(rewritten)).join(changed, keys, "left_anti")
             self._write_periods(added.unionByName(kept))
         # A dynamic overwrite passes over partitions that get no rows.
-        for emptied in (row[PERIOD] for row in periods if not row.stays):
-            replace_table(added.drop(PERIOD).limit(0), f"{self.folder}/{PERIOD}={emptied}")
+        for emptied in sizes.keys() - set(rewritten):
+            nothing = filesystem.no_rows(self.spark, self.schema)
+            nothing.write.mode("overwrite").parquet(f"{self.folder}/{PERIOD}={emptied}")
+
+    @property
+    def _note_path(self) -> str:
+        return f"{self.folder}/_last_merge.json"
+
+    def _check_last_merge(self, periods: list[Row]) -> None:
+        """Raise unless each partition of the last merge has its size from before or after it."""
+        stored = {it[PERIOD]: it.kept + it.dropped for it in periods}
+        for period, sizes in filesystem.read_note(self.spark, self._note_path).items():
+            if stored.get(period, 0) not in sizes:
+                raise DamagedTableError(f"Period {period} of {self.folder} lost rows; rebuild it.")
 
     def _read_with_period(self) -> DataFrame:
         schema = StructType(list(self.schema)).add(PERIOD, StringType())

@@ -25,7 +25,6 @@ _READ_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-_ANY_AGE = "365000d"
 
 # Spark gives each few dozen small files a task, which is too little work for a Python worker.
 _TASKS_PER_CORE = 2
@@ -94,5 +93,7 @@ def stream_xml_files(
     Spark repeats a batch's files for every name in it that has a glob character such as ``[``, so
     each batch must be made distinct by key.
     """
-    reader = spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(
+        maxFileAge=filesystem.ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
+    )
     return _ordinary_files(spark, reader, folder, source)

@@ -10,19 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from formleaf.schemas import FORM_SCHEMA, LEAVES, TABLE_SCHEMAS
+from formleaf.sources.filesystem import ANY_FILE_AGE
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, combine_forms
 
 FILES_PER_BATCH = 10_000
 
-# Spark would otherwise ignore a file that is a week older than the newest that it has seen.
-_ANY_AGE = "365000d"
-
 
 def _stream_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     reader = spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
     )
     return reader.parquet(folder)
 

@@ -35,7 +35,7 @@ def _batch_loader(
     def load_batch(payloads: DataFrame, batch_id: int) -> None:
         # Even a replayed batch is read in full, since Spark saves its state only then.
         with staged(shred(payloads, rules)) as documents:
-            store_run(store, documents, Run(f"{name}-{batch_id}"), list_submissions=True)
+            store_run(store, documents, Run(f"{name}-{batch_id}"))
 
     return load_batch
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from formleaf.operators.shred import Run
 from formleaf.plans import current, load, recovery
@@ -12,6 +13,7 @@ from formleaf.queries import loading, plain_sql
 from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
+from formleaf.sources.tables import DamagedTableError, KeyedTable
 from tests.support import by_hand
 from tests.support.compare import assert_rows, run_sql, stored_rows
 from tests.support.samples import JULY, payload_frame, report, section
@@ -56,6 +58,18 @@ def test_merging_replaces_whole_documents_and_can_be_repeated(spark, tmp_path):
         assert target.quarantine.read(ERRORS).count() == 1
 
 
+def test_a_merge_that_lost_rows_is_noticed_by_the_next(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("a", JULY), ("b", JULY)], "k string, at timestamp")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["k"], "at")
+    table.create(rows)
+    revised, write = rows.where("k = 'a'"), KeyedTable._write_periods
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_write_periods", lambda self, it: write(self, it.limit(1)))
+        table.replace(revised, revised)
+    with pytest.raises(DamagedTableError):
+        table.replace(revised, revised)
+
+
 def test_refreshing_locations_rewrites_only_what_changed(spark, tmp_path):
     store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
 
@@ -77,6 +91,16 @@ def test_refreshing_locations_rewrites_only_what_changed(spark, tmp_path):
     assert set((folder / "period=2024-07-01").iterdir()) == july_files
 
 
+def test_a_refresh_picks_up_leaves_that_are_stamped_later_than_their_records(spark, tmp_path):
+    payloads = payload_frame(spark, [("a", located("A", "late")), ("b", located("B", "b"))])
+    tables = load.export_parquet(payloads, f"{tmp_path}/core", Run("r1", JULY))
+    earlier = F.expr("if(doc_id = 'A', ingest_ts - INTERVAL 60 DAYS, ingest_ts)")
+    records, folder = tables.records.withColumn("ingest_ts", earlier), f"{tmp_path}/locations"
+    current.refresh_locations(records, tables.leaves.where("doc_id = 'B'"), folder)
+    table = current.refresh_locations(records, tables.leaves, folder)
+    assert sorted(table.select("incident_id", "town").collect()) == [("A", "late"), ("B", "b")]
+
+
 def test_replay_quarantine(spark, data_dir, tmp_path):
     cases = run_sql(
         """SELECT *, last_load > last_error AS done

@@ -71,7 +71,7 @@ def test_approx_frequent_values(spark, data_dir):
 def test_frequent_values_among_far_more_than_a_sketch_can_hold(spark):
     value = "CASE WHEN id % 1000 < 50 THEN 'in' WHEN id % 1000 < 89 THEN 'out' ELSE string(id) END"
     leaves = spark.range(0, 400_000, 1, 16).selectExpr(
-        "'va' AS source_table", "'F' AS field", "string(id % 7) AS run_id", f"{value} AS value"
+        "'va' AS source_table", "'F' AS field", f"{value} AS value"
     )
     (row,) = sketches.frequent_values(leaves).collect()
     assert (row.value, row.field_rows) == ("in", 400_000)
