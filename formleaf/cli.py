@@ -11,7 +11,7 @@ from formleaf.operators.shred import Run
 from formleaf.plans import current, load, publish
 from formleaf.queries import cases, forms, learning, loading, quality, views
 from formleaf.schemas import ERRORS, LEAVES, RECORDS
-from formleaf.session import build_session
+from formleaf.session import LARGE_STATE_SETTINGS, build_session
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
 from formleaf.sources.stores import open_store
 from formleaf.sources.xml_files import DEFAULT_SOURCE
@@ -150,4 +150,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in ready_made_jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        settings = LARGE_STATE_SETTINGS if args.command == "stream" else None
+        args.action(SparkSession.getActiveSession() or build_session(settings=settings), args)

@@ -8,6 +8,7 @@ its surprise in bits, both at the rare traits that it has and at the usual ones
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formleaf.functions.outline import RECORD_TAGS
 from formleaf.functions.values import matches
 from formleaf.operators.shred import shred
 from formleaf.operators.skew import lookup, number_in_order, pin_for_join, slice_in_order
@@ -15,6 +16,8 @@ from formleaf.schemas import SOURCE_ROW, SUBMISSION
 from formleaf.workspace import pin
 
 USUAL_SHARE = 0.9
+LARGE_FORM_RECORDS = 32
+LONG_ANSWER_BYTES = 5000
 PICK_KIND = "Structured"
 
 # The looks of a typed answer, tried in this order. Anything else is text.
@@ -31,17 +34,31 @@ _GARBLED = r"[ÂÃ][\u0080-¿]|�"
 
 
 def _record_traits(record: Column) -> Column:
-    return F.array(F.concat_ws(" ", F.lit("section"), record["field"], F.lit("at"), record["path"]))
+    """Name a section and its route, and mark each doubling of a large form's size.
+
+    A route lists each tag once, so that a long chain of follow-ups is one trait and not dozens.
+    """
+    route = F.array_join(F.array_distinct(F.split(record["path"], "/")), "/")
+    section = F.concat_ws(" ", F.lit("section"), record["field"], F.lit("at"), route)
+    number = record["node_seq"]
+    size = F.concat_ws(" ", number, F.lit("or more records"))
+    doubles = (number >= LARGE_FORM_RECORDS) & (F.bit_count(number) == 1)
+    return F.when(doubles, F.array(section, size)).otherwise(F.array(section))
 
 
 def _leaf_traits(leaf: Column) -> Column:
+    """Name a field, and say what its answer looks like and which wrapper it stands in, if any."""
     value = leaf["value"]
-    look = F.when(leaf["kind"] == PICK_KIND, F.concat(F.lit("'"), value, F.lit("'")))
+    look = F.when(F.octet_length(value) > LONG_ANSWER_BYTES, "very long").when(
+        leaf["kind"] == PICK_KIND, F.concat(F.lit("'"), value, F.lit("'"))
+    )
     for name, pattern in ANSWER_LOOKS.items():
         look = look.when(matches(value, pattern), name)
     look = look.when(value.rlike(_GARBLED), "garbled text").otherwise("text")
+    parent = F.substring_index(F.substring_index(leaf["path"], "/", -2), "/", 1)
+    wrapper = F.when(~parent.isin(sorted(RECORD_TAGS)), F.concat(F.lit("in "), parent))
     field = F.concat(F.lit("field "), F.coalesce(leaf["field"], F.lit("without a name")))
-    return F.array(field, F.concat(field, F.lit(" is "), look))
+    return F.array(field, F.concat_ws(" ", field, F.lit("is"), look, wrapper))
 
 
 def _trait_shares(records: DataFrame, leaves: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formleaf.workspace import pin
 
 MAX_SETTING_ROWS = 100_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 SLICE = "_slice"
 

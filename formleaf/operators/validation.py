@@ -16,10 +16,16 @@ FIELD_COVERAGE_SQL = """
     FROM (SELECT source_table, field, doc_id, count(*) AS uses FROM {leaves} GROUP BY ALL)
     GROUP BY ALL"""
 
-# All leaves of a run share one load time, so the other columns make the choice repeatable.
+# A scan of one column finds the oldest load time that makes the list, so that whole rows are read
+# and ranked for the last runs only. The other columns break ties, to make the choice repeatable.
 _SHOWN = "source_table, doc_id, record_id, path, field, value, kind"
 RECENT_LEAVES_SQL = f"""
+    WITH newest_times AS (
+        SELECT explode(array_repeat(ingest_ts, int(least(count(*), {RECENT_LEAF_COUNT})))) AS loaded
+        FROM {{leaves}} GROUP BY ingest_ts
+        ORDER BY loaded DESC LIMIT {RECENT_LEAF_COUNT})
     SELECT {_SHOWN}, ingest_ts FROM {{leaves}}
+    WHERE ingest_ts >= (SELECT min(loaded) FROM newest_times)
     ORDER BY ingest_ts DESC, {_SHOWN} LIMIT {RECENT_LEAF_COUNT}"""
 
 _RUN_TOTALS_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.functions.quoting import dotted, literal
-from formleaf.schemas import ERRORS, LEAVES, RECORDS, TABLE_SCHEMAS, CoreTables
+from formleaf.schemas import ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS, CoreTables
 from formleaf.sources import filesystem
 from formleaf.sources.tables import replace_table
 
@@ -87,11 +87,16 @@ class FolderStore(CoreStore):
 class CatalogStore(CoreStore):
     """Tables ``<schema>.<table>`` in any format that the session can write.
 
-    Existing tables keep their layout and format. New ones are partitioned by run.
+    Existing tables keep their layout and format. New ones are partitioned by run. With
+    ``buckets``, records and leaves are also bucketed by record: a load then shuffles its rows
+    once, and no pivot that links by place has to shuffle the leaves again.
     """
 
-    def __init__(self, spark: SparkSession, schema: str, table_format: str = "parquet"):
-        self.spark, self.schema, self.table_format = spark, schema, table_format
+    def __init__(
+        self, spark: SparkSession, schema: str, table_format: str = "parquet", buckets: int = 0
+    ):
+        self.spark, self.schema = spark, schema
+        self.table_format, self.buckets = table_format, buckets
 
     @cached_property
     def folder(self) -> str:
@@ -114,13 +119,17 @@ class CatalogStore(CoreStore):
 
     def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
         name = dotted(self.place(table))
+        buckets = self.buckets if table in (RECORDS, LEAVES) else 0
         if not self.has(table):
+            layout = "PARTITIONED BY (run_id)"
+            if buckets:
+                layout += f" CLUSTERED BY ({', '.join(NODE)}) INTO {buckets:d} BUCKETS"
             create_schema(self.spark, self.schema)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({TABLE_SCHEMAS[table].toDDL()}) "
-                f"USING {dotted(self.table_format)} PARTITIONED BY (run_id)"
-            )
+            columns, table_format = TABLE_SCHEMAS[table].toDDL(), dotted(self.table_format)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {table_format} {layout}")
         missing = self._not_yet_stored(table, rows, run_id)
+        if buckets:
+            missing = missing.repartition(buckets, *NODE)
         missing.select(self.spark.table(name).columns).write.insertInto(name)
 
 

@@ -15,8 +15,13 @@ from formleaf.operators import reports, skew
 from formleaf.operators.components import connected_components
 from formleaf.operators.contacts import direct_contacts
 from formleaf.operators.copies import without_copies
+from formleaf.operators.pivot import Answer, own_answers
+from formleaf.plans import load
 from formleaf.queries import cases, views
+from formleaf.schemas import NODE
+from formleaf.sources.stores import CatalogStore
 from tests.support.compare import final_plan, settings
+from tests.support.samples import TWO_PEOPLE, payload_frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = NO_BROADCAST | {
@@ -135,6 +140,17 @@ def test_pivots_scan_the_leaves_once_and_stay_in_the_jvm(spark, given_dir, job):
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "Broadcast"))
 
 
+def test_bucketed_tables_are_pivoted_without_shuffling_the_leaves(spark):
+    store = CatalogStore(spark, "bucketed_core", buckets=4)
+    load.load(store, payload_frame(spark, [("k", TWO_PEOPLE)]))
+    tables = store.tables()
+    with settings(spark, NO_BROADCAST):
+        answers = own_answers(tables.leaves, [Answer("town", "Town")])
+        assert "Exchange" not in final_plan(tables.records.join(answers, NODE))
+    people = reports.current_report(reports.VA_PERSON, tables.records, tables.leaves)
+    assert sorted(row.forename for row in people.collect()) == ["Ann", "Zed"]
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_staging_is_removed(spark):
     root = Path(urlparse(workspace.shared_root(spark)).path)
     with workspace.staged(spark.range(3).withColumn("r", F.rand())) as rows:

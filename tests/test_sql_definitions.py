@@ -7,7 +7,8 @@ import pytest
 
 from formleaf import queries
 from formleaf.queries import cases, loading, plain_sql, quality, views
-from tests.support.compare import assert_matches_sql
+from formleaf.workspace import concurrently
+from tests.support.compare import bag, run_sql
 
 JOBS = [
     job
@@ -18,5 +19,11 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), plain_sql(job.__name__), data_dir)
+def test_job_matches_its_sql(spark, given_dir, messy_dir, empty_dir, job):
+    folders = [given_dir, messy_dir, empty_dir]
+    results = concurrently(spark, lambda folder: job(spark, folder).toArrow(), folders)
+    for folder, result in zip(folders, results):
+        expected = run_sql(plain_sql(job.__name__), folder)
+        columns = expected.column_names
+        assert result.column_names == columns
+        assert bag(result.to_pylist(), columns) == bag(expected.to_pylist(), columns), folder
