@@ -60,7 +60,7 @@ def test_a_wholly_failed_run_is_shown_on_request(reloaded):
 def test_published_views_show_later_loads(spark, tmp_path, in_catalog):
     name = f"s_{uuid.uuid4().hex}"
     store = open_store(spark, name if in_catalog else str(tmp_path))
-    schemas = publish.ViewSchemas(f"{name}_checks", f"{name}_reports")
+    schemas = publish.ViewSchemas(f"{name}_validation", f"{name}_reports")
     load.load(store, payload_frame(spark, [("k1", TWO_PEOPLE)]), Run("007"))
     for _ in range(2):
         publish.publish_views(spark, *map(store.place, (RECORDS, LEAVES, ERRORS)), schemas)
@@ -68,7 +68,7 @@ def test_published_views_show_later_loads(spark, tmp_path, in_catalog):
 
     incidents = spark.sql(f"SELECT incident_id, storm_urn FROM {name}_reports.vw_va_incident")
     assert set(incidents.collect()) == {("R1", "007"), ("R2", "007")}
-    runs = spark.sql(f"SELECT run_id FROM {name}_checks.vw_xml_run_reconciliation")
+    runs = spark.sql(f"SELECT run_id FROM {name}_validation.vw_xml_run_reconciliation")
     assert set(runs.collect()) == {("007",), ("8",)}
 
 
