@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.operators.skew import lookup
-from formleaf.workspace import pin
+from formleaf.sources import filesystem
+from formleaf.workspace import pin, relay
 
 LINKS_PER_TASK = 500_000
 
@@ -71,6 +72,14 @@ def _unsettled_hubs(links: DataFrame, scope: list[str]) -> DataFrame:
     return touching.select(*scope, F.least("at", "other").alias("hub")).distinct()
 
 
+def _one_pass(links: DataFrame, scope: list[str], tasks: int) -> DataFrame:
+    """Shorten all chains once, and mark the links that are still ``unsettled``."""
+    stars = links.repartition(tasks, "node", "hub").mapInArrow(_join_up, links.schema)
+    stars = pin(_star_steps(pin(stars), scope).distinct())
+    unsettled = _unsettled_hubs(stars, scope).withColumn("unsettled", F.lit(True))
+    return lookup(stars, unsettled, [*scope, "hub"], "left")
+
+
 def connected_components(
     links: DataFrame, scope: Sequence[str] = (), links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
@@ -84,19 +93,16 @@ def connected_components(
     oriented = links.where(F.col("one") != F.col("other")).select(
         *scope, F.greatest("one", "other").alias("node"), F.least("one", "other").alias("hub")
     )
-    working = pin(oriented.distinct())
-    settled, size = working.limit(0), working.count()
-    while size:
-        tasks = math.ceil(size / links_per_task)
-        stars = working.repartition(tasks, "node", "hub").mapInArrow(_join_up, working.schema)
-        if tasks == 1:
-            settled = settled.unionByName(pin(stars))
-            break
-        stars = pin(_star_steps(pin(stars), scope).distinct())
-        unsettled = _unsettled_hubs(stars, scope).withColumn("unsettled", F.lit(True))
-        marked = pin(lookup(stars, unsettled, [*scope, "hub"], "left"))
-        settled = settled.unionByName(marked.where(F.isnull("unsettled")).drop("unsettled"))
-        working = marked.where("unsettled").drop("unsettled")
-        size = working.count()
+    with relay() as advance:
+        working = advance(oriented.distinct)
+        settled = filesystem.no_rows(links.sparkSession, working.schema)
+        while (size := working.count()) > links_per_task:
+            marked = advance(_one_pass, working, scope, math.ceil(size / links_per_task))
+            done = marked.where(F.isnull("unsettled")).drop("unsettled")
+            settled = settled.unionByName(pin(done))
+            working = marked.where("unsettled").drop("unsettled")
+        if size:
+            rest = working.coalesce(1).mapInArrow(_join_up, working.schema)
+            settled = settled.unionByName(pin(rest))
     hubs = settled.select(*scope, F.col("hub").alias("node"), "hub").distinct()
     return settled.unionByName(hubs).withColumnRenamed("hub", "component")

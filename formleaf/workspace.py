@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from formleaf.sources import filesystem
 
 CONCURRENT_JOBS = 8
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("pin_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share the machine, gets a temporary folder instead.
+    A local session that names none has all its executors on this machine, so the temporary folder
+    serves. The session's settings are never changed.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,47 +29,75 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="formleaf-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared root. It lasts until the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str, scope: ExitStack | None = None) -> str:
+    """Make a new folder under the shared root. It goes when ``scope`` or the application ends."""
     folder = f"{shared_root(spark).rstrip('/')}/formleaf-{purpose}-{uuid.uuid4().hex}"
     file_system, path = filesystem.resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if scope:
+        scope.callback(file_system.cancelDeleteOnExit, path)
+        scope.callback(file_system.delete, path, True)
     return folder
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, scope: ExitStack | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a plain scan of the result.
 
     Unlike a cache this survives the loss of executors, and unlike ``checkpoint()`` it gives later
-    steps column pruning and true size statistics.
+    steps column pruning and true size statistics. The table is dropped when ``scope`` closes, or
+    else with the innermost :func:`pin_scope`, or else when the application ends.
     """
-    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "pinned"))
+    folder = scratch_folder(rows.sparkSession, "pinned", scope or _SCOPE.get())
+    rows.write.mode("append").parquet(folder, compression=codec)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def pin_scope() -> Iterator[None]:
+    """Drop, when the block ends, every table that an operator pinned within it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def pin_result(build: Callable[[], DataFrame], scope: ExitStack | None = None) -> DataFrame:
+    """Pin what ``build`` returns, and drop the tables that it pinned on the way."""
+    outer = scope or _SCOPE.get() or ExitStack()
+    with pin_scope():
+        return pin(build(), outer)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`pin`, for a large result that is dropped as soon as the block ends."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    try:
-        yield _write_and_reopen(rows, folder)
-    finally:
-        file_system, path = filesystem.resolve(rows.sparkSession, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+    with ExitStack() as scope:
+        yield pin(rows, scope)
+
+
+@contextmanager
+def relay() -> Iterator[Callable[..., DataFrame]]:
+    """Give a function that runs ``step(*arguments)``, pins its result and drops the one before.
+
+    A loop or a chain of stages thus holds two results at most. The last goes when the block ends.
+    """
+    with ExitStack() as held:
+
+        def advance(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+            with held.pop_all():
+                return pin_result(lambda: step(*arguments), held)
+
+        yield advance
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run one Spark action per item at the same time, so that no job's tail idles the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in jobs]
