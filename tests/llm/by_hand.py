@@ -72,7 +72,7 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def losses(rows, target, order, vocabulary_size, smoothing):
-    """Return for each (doc_id, text) its target and background loss, learned from all the others."""
+    """Return each (doc_id, text)'s target and background loss, learned from all the others."""
     seen = Counter(word.encode() for _, text in rows for word in words_of(text))
     common = sorted((-n, word) for word, n in seen.items() if n > 1 and len(word) <= 64)
     vocabulary = {word.decode() for _, word in common[:vocabulary_size]}
