@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formleaf.models import holdout
 from formleaf.operators.pivot import current_records
 from formleaf.operators.reports import QUESTIONNAIRE, RISK_FIELDS
-from formleaf.operators.skew import lookup
+from formleaf.operators.skew import lookup, prefilter
 from formleaf.schemas import DOCUMENT, NODE
 from formleaf.workspace import pin
 
@@ -22,12 +22,13 @@ PRIOR_STRENGTH = 4.0
 
 def _questionnaires(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Return each current questionnaire with its label, and its other answers as ``terms``."""
-    anchors = current_records(records, F.col("field") == QUESTIONNAIRE).select(*DOCUMENT, *NODE)
+    anchors = current_records(records, F.col("field") == QUESTIONNAIRE)
+    anchors = pin(anchors.select(*DOCUMENT, *NODE))
     is_flag = F.col("field").eqNullSafe(FLAG_FIELD)
     answer = F.struct("field", F.lower(F.trim("value")).alias("value"))
     # The anchors are added once more, so that a questionnaire without answers keeps its row.
     grouped = (
-        lookup(leaves.select(*NODE, "field", "value"), anchors, NODE)
+        lookup(prefilter(leaves, anchors, NODE).select(*NODE, "field", "value"), anchors, NODE)
         .unionByName(anchors, allowMissingColumns=True)
         .groupBy(*NODE, *DOCUMENT)
         .agg(

@@ -13,7 +13,7 @@ from formleaf.operators import reports
 from formleaf.operators.components import connected_components
 from formleaf.operators.pivot import Answer, current_records, only_fields, pivot_current
 from formleaf.operators.reports import LOCATION, PERSON, QUESTIONNAIRE, SECTION_TAG
-from formleaf.operators.skew import lookup, number_in_order, slice_in_order
+from formleaf.operators.skew import lookup, number_in_order, prefilter, slice_in_order
 from formleaf.schemas import DOCUMENT, NODE
 from formleaf.workspace import pin
 
@@ -170,7 +170,7 @@ def repeat_locations(records: DataFrame, leaves: DataFrame) -> DataFrame:
         .groupBy(DOCUMENT)
         .agg(iso_date(_of_incident(_DATE)).alias("day"))
     )
-    repeated = (
+    repeated = pin(
         visits.join(dates, DOCUMENT, "left")
         .groupBy(address)
         .agg(
@@ -183,7 +183,8 @@ def repeat_locations(records: DataFrame, leaves: DataFrame) -> DataFrame:
     )
     people = sections.where(_is(PERSON) & (F.col("person_id") != "")).select(*DOCUMENT, "person_id")
     headcounts = (
-        visits.join(people, DOCUMENT)
+        lookup(visits, repeated, address, "left_semi")
+        .join(people, DOCUMENT)
         .groupBy(address)
         .agg(F.count_distinct("person_id").alias("person_count"))
     )
@@ -195,10 +196,10 @@ def repeat_locations(records: DataFrame, leaves: DataFrame) -> DataFrame:
 
 def merged_report_groups(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Group the reports of a source that were merged into one another, by chains of any length."""
-    lists = current_records(records, _is(MERGED_IDS_FIELD)).select(
-        *NODE, "source_table", F.col("doc_id").alias("one")
-    )
-    entries = leaves.where(F.col("value") != "").select(*NODE, F.col("value").alias("other"))
+    lists = current_records(records, _is(MERGED_IDS_FIELD))
+    lists = pin(lists.select(*NODE, "source_table", F.col("doc_id").alias("one")))
+    listed = prefilter(leaves.where(F.col("value") != ""), lists, NODE)
+    entries = listed.select(*NODE, F.col("value").alias("other"))
     members = connected_components(lookup(entries, lists, NODE), scope=["source_table"])
     group = ["source_table", "component"]
     sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))

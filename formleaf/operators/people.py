@@ -42,7 +42,8 @@ def identified_people(
 
 def value_leaks(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """List the details in which the id-linked person views differ from the person's own."""
-    by_id = partial(reports.answers_by_id_sql, PERSON_FIELDS, 1)
+    everyone = reports.Report("person", {"field": PERSON}, PERSON_FIELDS, depth=1)
+    by_id = partial(reports.answers_by_id_sql, everyone)
     shown = reports.run_over(by_id, records, leaves).select(
         F.col("linked_id").alias("person_record_id"), F.struct(*PERSON_FIELDS).alias("shown")
     )

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formleaf.operators.skew import prefilter
 from formleaf.schemas import DOCUMENT, NODE
 
 ANCHOR_COLUMNS = [*DOCUMENT, *NODE, "record_id", "tag", "field", "ingest_ts"]
@@ -40,15 +41,20 @@ class Answer:
 def current_loads(records: DataFrame) -> DataFrame:
     """Return each document's newest load: its ``doc_key`` greatest by load time, then by key."""
     newest = F.max(F.struct("ingest_ts", "doc_key"))
-    return records.groupBy(DOCUMENT).agg(newest["doc_key"].alias("doc_key"))
+    # A join would add this filter to one use only; with it, all uses share one shuffle.
+    named = records.where("source_table IS NOT NULL AND doc_id IS NOT NULL")
+    return named.groupBy(DOCUMENT).agg(newest["doc_key"].alias("doc_key"))
+
+
+def _records_of(loads: DataFrame, records: DataFrame) -> DataFrame:
+    # With doc_key in the join, the loads of a hot document are spread over all tasks.
+    listed = records.join(loads, ["doc_key", *DOCUMENT], "left_semi")
+    return listed.dropDuplicates(NODE).select(records.columns)
 
 
 def current_records(records: DataFrame, where: Column | None = None) -> DataFrame:
     """Return the records of each document's newest load that satisfy ``where``, each once."""
-    wanted = records if where is None else records.where(where)
-    # With doc_key in the join, the loads of a hot document are spread over all tasks.
-    current = wanted.join(current_loads(records), ["doc_key", *DOCUMENT], "left_semi")
-    return current.dropDuplicates(NODE).select(records.columns)
+    return _records_of(current_loads(records), records if where is None else records.where(where))
 
 
 def own_answers(leaves: DataFrame, answers: Sequence[Answer]) -> DataFrame:
@@ -66,31 +72,39 @@ def only_fields(leaves: DataFrame, answers: Sequence[Answer]) -> DataFrame:
 
 
 def pivot_current(
-    records: DataFrame, leaves: DataFrame, anchor: Column, answers: Sequence[Answer]
+    records: DataFrame,
+    leaves: DataFrame,
+    anchor: Column,
+    answers: Sequence[Answer],
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Return one row per current record that satisfies ``anchor`` and has leaves to pivot.
 
     A record is kept if it has any leaf, listed or not, at a depth that some answer reads. The
     result has ``ANCHOR_COLUMNS``, one column per answer, and ``leaves_at_0`` and ``leaves_at_1``,
-    which tell where leaves were found. However many answers there are, leaves are scanned once.
+    which tell where leaves were found. However many answers there are, leaves are scanned once,
+    and superseded loads are dropped at the scan. ``loads`` may name just some current loads.
     """
     depths = {answer.depth for answer in answers}
     if not depths <= set(DEPTHS):
         raise ValueError(f"The depth of an answer must be one of {DEPTHS}.")
-    anchors = current_records(records, anchor).select(ANCHOR_COLUMNS)
+    loads = current_loads(records) if loads is None else loads
+    records, leaves = (prefilter(table, loads, ["doc_key"]) for table in (records, leaves))
+    anchors = _records_of(loads, records.where(anchor)).select(ANCHOR_COLUMNS)
     owned = own_answers(leaves, answers)
     if 1 not in depths:
         found = {"leaves_at_0": F.lit(True), "leaves_at_1": F.lit(False)}
         return anchors.join(owned, NODE).withColumns(found)
 
-    itself = F.when(anchor if 0 in depths else F.lit(False), F.col("node_seq"))
-    links = records.groupBy(NODE).agg(
-        F.array(F.max(itself), F.max("parent_node_seq")).alias("takers")
-    )
-    offered = links.join(owned, NODE).select(
-        "doc_key", F.posexplode("takers").alias("depth", "node_seq"), *[a.name for a in answers]
+    families = records.groupBy("doc_key", "parent_node_seq").agg(F.collect_set("node_seq"))
+    itself = F.array("node_seq") if 0 in depths else F.lit(None)
+    owners = (
+        anchors.join(families.toDF(*NODE, "children"), NODE, "left")
+        .select(*ANCHOR_COLUMNS, F.posexplode(F.array(itself, "children")).alias("depth", "owners"))
+        .select(*ANCHOR_COLUMNS, "depth", F.explode("owners").alias("owner"))
     )
+    offered = owners.join(owned.withColumnRenamed("node_seq", "owner"), ["doc_key", "owner"])
     depth = F.col("depth")
     found = [F.bool_or(depth == level).alias(f"leaves_at_{level}") for level in DEPTHS]
     columns = [F.max(F.when(depth == a.depth, F.col(a.name))).alias(a.name) for a in answers]
-    return anchors.join(offered, NODE).groupBy(ANCHOR_COLUMNS).agg(*found, *columns)
+    return offered.groupBy(ANCHOR_COLUMNS).agg(*found, *columns)

@@ -8,14 +8,14 @@ linked by place. Exposing another field takes one more line in a declaration.
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.functions.quoting import identifier, literal
-from formleaf.operators.pivot import Answer, pivot_current
+from formleaf.operators.pivot import DEPTHS, Answer, pivot_current
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class Report:
     id_column: str | None = None
     pooled_on: str | None = None
 
+    def __post_init__(self):
+        if self.depth not in DEPTHS:
+            raise ValueError(f"The depth of a report must be one of {DEPTHS}.")
+
     @property
     def columns(self) -> list[str]:
         """The view's columns in order. A view of all sources also tells each row's source."""
@@ -129,6 +133,18 @@ REPORTS = (
     RISK_ASSESSMENT,
 )
 
+
+def for_sources(names: Mapping[str, str], reports: Sequence[Report] = REPORTS) -> list[Report]:
+    """Return the reports for sources that are stored under other ``names``, such as ``va``'s."""
+
+    def renamed(report: Report) -> Report:
+        if (source := report.anchor.get("source_table")) not in names:
+            return report
+        return replace(report, anchor={**report.anchor, "source_table": names[source]})
+
+    return list(map(renamed, reports))
+
+
 # Comparing the hashes too lets adaptive execution split a hot id; see ``skew.lookup``.
 _SAME_ID = "xxhash64(record_id) = xxhash64(linked_id) AND record_id = linked_id"
 
@@ -137,12 +153,13 @@ def _greatest(names: Sequence[str]) -> str:
     return ", ".join(f"max({identifier(name)}) AS {identifier(name)}" for name in names)
 
 
-def answers_by_id_sql(fields: Mapping[str, str], depth: int, records: str, leaves: str) -> str:
-    """Return SQL for one row per ``linked_id``: the answers that a record with this id is shown.
+def answers_by_id_sql(report: Report, records: str, leaves: str) -> str:
+    """Return SQL for one row per ``linked_id``: the answers that an anchor with this id is shown.
 
     Leaves shrink to one row per id before any join. Joining first would multiply all the records
-    of a recurring id by all its leaves.
+    of a recurring id by all its leaves. Only the children of anchors meet their answers.
     """
+    fields = report.fields
     pivoted = ", ".join(
         f"max(value) FILTER (WHERE field = {literal(field)}) AS {identifier(name)}"
         for name, field in fields.items()
@@ -150,12 +167,16 @@ def answers_by_id_sql(fields: Mapping[str, str], depth: int, records: str, leave
     listed = f"field IN ({', '.join(map(literal, fields.values()))})"
     slim = f"SELECT record_id, field, if({listed}, value, NULL) AS value FROM {leaves}"
     answers = f"SELECT record_id AS linked_id, {pivoted} FROM ({slim}) GROUP BY record_id"
-    for _ in range(depth):
-        answers = f"""
-            SELECT parent_record_id AS linked_id, {_greatest(fields)}
-            FROM {records} JOIN ({answers}) ON {_SAME_ID}
-            GROUP BY parent_record_id"""
-    return answers
+    if not report.depth:
+        return answers
+    children = f"""
+        SELECT record_id, parent_record_id FROM {records}
+        SEMI JOIN (SELECT DISTINCT record_id AS anchor_id FROM {records} WHERE {report.anchor_sql})
+        ON xxhash64(parent_record_id) = xxhash64(anchor_id) AND parent_record_id = anchor_id"""
+    return f"""
+        SELECT parent_record_id AS linked_id, {_greatest(fields)}
+        FROM ({children}) JOIN ({answers}) ON {_SAME_ID}
+        GROUP BY parent_record_id"""
 
 
 def linked_by_id_sql(report: Report, records: str, leaves: str) -> str:
@@ -171,7 +192,7 @@ def linked_by_id_sql(report: Report, records: str, leaves: str) -> str:
     anchors = f"""
         SELECT record_id, doc_id, source_table, ingest_ts FROM {records}
         WHERE {report.anchor_sql}"""
-    answers = answers_by_id_sql(report.fields, report.depth, records, leaves)
+    answers = answers_by_id_sql(report, records, leaves)
     return f"""
         SELECT {output} FROM (
             SELECT {keys}, {_greatest([*report.fields, "ingest_ts"])}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formleaf.operators.parse import parseable
 from formleaf.operators.shred import measure
+from formleaf.operators.skew import lookup, pin_for_join
 from formleaf.schemas import FIELD
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
@@ -65,20 +66,24 @@ def frequent_values(leaves: DataFrame, min_share: float = 0.045) -> DataFrame:
 
     Tasks send one frequent-items sketch per field instead of every distinct value. The sketches
     are merged in two steps, so that no task receives a common field's sketch from all the others.
+    They hold hashes, whatever the length of the values; the winners' text is fetched afterwards.
     """
     if not 0.01 <= min_share <= 1:
         raise ValueError("min_share must be between 0.01 and 1.")
     answered = leaves.where(F.isnotnull("field") & (F.col("value") != ""))
+    answered = answered.select(*FIELD, "value", F.xxhash64("value").alias("value_hash"))
     dealt = answered.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
     partial = dealt.groupBy(*FIELD, "merge_group").agg(
         F.count("*").alias("field_rows"),
-        F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch"),
+        F.expr(f"approx_top_k_accumulate(value_hash, {TRACKED_VALUES})").alias("sketch"),
     )
     merged = partial.groupBy(FIELD).agg(
         F.sum("field_rows").alias("field_rows"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})").alias("sketch"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {2 * int(1 / min_share)})")
-    estimates = merged.select(*FIELD, "field_rows", F.inline(top).alias("value", "approx_count"))
+    winners = F.inline(top).alias("value_hash", "approx_count")
+    estimates = merged.select(*FIELD, "field_rows", winners)
     dominant = estimates.where(F.col("approx_count") >= F.col("field_rows") * min_share)
-    return dominant.select(*FIELD, "value", "field_rows", "approx_count")
+    spelt = lookup(answered, pin_for_join(dominant), [*FIELD, "value_hash"])
+    return spelt.select(*FIELD, "value", "field_rows", "approx_count").distinct()

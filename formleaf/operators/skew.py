@@ -5,15 +5,19 @@ person who is named on every tenth report. Nothing here drops, caps or samples r
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from formleaf.functions.quoting import identifier
 from formleaf.workspace import pin
 
 MAX_SETTING_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# A Bloom filter has at most 2**21 words of 64 bits, and is selective up to some 30 million keys.
+BLOOM_WORD_BITS = 21
 
 SLICE = "_slice"
 
@@ -26,14 +30,19 @@ def collect_settings(table: DataFrame, limit: int = MAX_SETTING_ROWS) -> list[Ro
     return rows
 
 
-def pin_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def _measure(rows: DataFrame) -> int:
+    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def pin_for_join(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, scope: ExitStack | None = None
+) -> DataFrame:
     """Compute a join's smaller side first and mark it for broadcast only if it measures small.
 
     Spark's own run-time switch to a broadcast comes after it has shuffled the large side.
     """
-    pinned = pin(rows)
-    size = pinned.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(pinned) if size <= max_bytes else pinned
+    pinned = pin(rows, scope)
+    return F.broadcast(pinned) if _measure(pinned) <= max_bytes else pinned
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,6 +59,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*theirs)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop at the scan most ``rows`` whose ``keys`` are not in ``wanted``, and none of the others.
+
+    What is broadcast is a Bloom filter, whose size has a fixed bound however many keys there are.
+    The fuller it gets the more it lets through, so an exact join must follow.
+    """
+    hashed = f"xxhash64({', '.join(map(identifier, keys))})"
+    word = F.expr(f"shiftrightunsigned({hashed}, {64 - BLOOM_WORD_BITS})")
+    places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = wanted.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    all_set = bits.bitwiseAND(F.bitwise_not("_bloom_bits")) == 0
+    return rows.join(F.broadcast(bloom), (word == F.col("_bloom_word")) & all_set, "left_semi")
+
+
+def fetch(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Keep exactly the ``rows`` whose ``keys`` are in ``wanted``, without shuffling the others."""
+    wanted = pin(wanted.select(*keys).distinct())
+    if _measure(wanted) <= max_bytes:
+        return lookup(rows, F.broadcast(wanted), keys, "left_semi")
+    return lookup(prefilter(rows, wanted, keys), wanted, keys, "left_semi")
+
+
 def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Sum all other columns of ``parts`` per key; a part that lacks a column adds 0 to it.
 

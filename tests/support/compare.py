@@ -53,6 +53,20 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame, column):
+    """Run ``frame`` and count the rows that carried ``column`` into a shuffle."""
+    frame.collect()
+    total, waiting = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in waiting:
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        below = node.children()
+        waiting += map(below.apply, range(below.size()))
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+    return total
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

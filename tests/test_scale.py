@@ -15,12 +15,12 @@ from formleaf.operators import reports, skew
 from formleaf.operators.components import connected_components
 from formleaf.operators.contacts import direct_contacts
 from formleaf.operators.copies import without_copies
-from formleaf.operators.pivot import Answer, own_answers
+from formleaf.operators.pivot import Answer, own_answers, pivot_current
 from formleaf.plans import load
 from formleaf.queries import cases, views
 from formleaf.schemas import NODE
 from formleaf.sources.stores import CatalogStore
-from tests.support.compare import final_plan, settings
+from tests.support.compare import final_plan, settings, shuffled_rows
 from tests.support.samples import TWO_PEOPLE, payload_frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -137,7 +137,34 @@ def test_pivots_scan_the_leaves_once_and_stay_in_the_jvm(spark, given_dir, job):
         plan = final_plan(job(spark, given_dir))
     (scan,) = [line for line in plan.splitlines() if "xml_attribute.parquet" in line]
     assert "path:" not in scan.partition("ReadSchema")[2]
-    assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "Broadcast"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    # A Bloom filter has a fixed bound; nothing else may be broadcast.
+    assert all("_bloom_word" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_superseded_loads_are_dropped_before_the_pivot(spark):
+    loads = spark.range(500).selectExpr(
+        "'va' AS source_table",
+        "string(id % 10) AS doc_id",
+        "string(id) AS doc_key",
+        "1L AS node_seq",
+        "timestamp_seconds(id) AS ingest_ts",
+    )
+    records = loads.selectExpr("*", "'i' AS record_id", "'t' AS tag", "'Location' AS field")
+    leaves = loads.selectExpr(*NODE, "'Town' AS field", "doc_key AS value")
+    with settings(spark, NO_BROADCAST):
+        towns = pivot_current(records, leaves, F.lit(True), [Answer("town", "Town")])
+        assert sorted(int(row.town) for row in towns.collect()) == list(range(490, 500))
+        assert shuffled_rows(towns, "node_seq") <= 30
+
+
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_fetching_is_exact_and_shuffles_few_other_rows(spark, max_bytes):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS payload")
+    with settings(spark, NO_BROADCAST):
+        fetched = skew.fetch(rows, rows.where("payload % 100 = 0"), ["key"], max_bytes)
+        assert sorted(row.payload for row in fetched.collect()) == list(range(0, 20_000, 100))
+        assert shuffled_rows(fetched, "payload") <= 210
 
 
 def test_bucketed_tables_are_pivoted_without_shuffling_the_leaves(spark):
@@ -160,6 +187,19 @@ def test_intermediate_results_go_to_the_shared_folder_and_staging_is_removed(spa
     assert root.exists() and not file.parent.exists()
 
 
+def test_a_loop_holds_two_results_at_most_and_a_scope_leaves_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    with workspace.pin_scope():
+        with workspace.relay() as advance:
+            rows = spark.range(1)
+            for _ in range(3):
+                rows = advance(lambda it: workspace.pin(it).selectExpr("id + 1 AS id"), rows)
+                assert len(list(tmp_path.iterdir())) == 1
+            (result,) = workspace.concurrently(spark, workspace.pin, [rows])
+        assert result.collect() == [(3,)]
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
