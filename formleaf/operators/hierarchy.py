@@ -1,142 +1,167 @@
 """Walk the stored parent links to any depth: ancestry, subtree totals and rebuilt XML.
 
-Climbing one level per join would shuffle the record table once for every level of its deepest
-form. Instead, records are grouped into blocks of consecutive numbers within a load, and chains are
-followed inside each block after a single shuffle. A block's size is fixed, whatever the size of the
-load, and the rare chains that leave their block are finished by joins.
+Climbing one level per join would shuffle the record table once for every level of its deepest form.
+Instead, one shuffle brings each load's distinct records together, and one linear pass hands values
+down the links or totals up. A load's distinct records come from one payload, which a single task
+has parsed before, so no group is larger than that. Copies collapse ahead of the shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from formleaf.functions.outline import LEAF_TAG
 from formleaf.functions.transport import xml_attributes
 from formleaf.operators.copies import leaf_tallies
 from formleaf.operators.pivot import current_loads
 from formleaf.operators.reports import PERSON
-from formleaf.operators.skew import lookup
+from formleaf.operators.skew import prefilter
 from formleaf.schemas import DOCUMENT, NODE
-from formleaf.workspace import pin
-
-BLOCK_BITS = 12
-_CHAIN_ENTRIES_PER_BATCH = 250_000
-
-
-def _chains_by_block(blocks: pa.ListArray) -> Iterator[list[int]]:
-    """Yield, for each node of the flattened blocks, its own row number and its ancestors'."""
-    nodes = blocks.flatten()
-    numbers = nodes.field("node_seq").to_pylist()
-    parents = nodes.field("parent_node_seq").to_pylist()
-    end = 0
-    for size in blocks.value_lengths().to_pylist():
-        rows = range(end, end := end + size)
-        row_of = {numbers[row]: row for row in rows}
-        for row in rows:
-            visited = {}
-            while row is not None and row not in visited:
-                visited[row] = None
-                row = row_of.get(parents[row])
-            yield list(visited)
-
-
-def _climb(batches: Iterator[pa.RecordBatch], inherited: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = pa.RecordBatch.from_struct_array(batch["nodes"].flatten())
-        steps = nodes.select(inherited).to_struct_array()
-        done, entries, offsets, tops = 0, [], [0], []
-        for chain in _chains_by_block(batch["nodes"]):
-            entries += chain
-            offsets.append(len(entries))
-            tops.append(chain[-1])
-            if len(entries) >= _CHAIN_ENTRIES_PER_BATCH or done + len(tops) == len(nodes):
-                yield (
-                    nodes.slice(done, len(tops))
-                    .append_column("chain", pa.ListArray.from_arrays(offsets, steps.take(entries)))
-                    .append_column("beyond", nodes["parent_node_seq"].take(tops))
-                )
-                done, entries, offsets, tops = done + len(tops), [], [0], []
-
-
-def _join_across_blocks(chains: DataFrame, block_bits: int) -> DataFrame:
-    """Finish the chains that leave their block. Each pass doubles the number of blocks covered."""
-    top = F.element_at("chain.node_seq", -1)
-    leaves_block = F.shiftright("beyond", block_bits) != F.shiftright(top, block_bits)
-    state = pin(chains.withColumn("is_open", F.coalesce(leaves_block, F.lit(False))))
-    finished, pending = state.where("NOT is_open"), state.where("is_open")
-    while not pending.isEmpty():
-        onward = finished.unionByName(pending).select(
-            "doc_key",
-            F.col("node_seq").alias("beyond"),
-            F.struct("chain", "beyond", "is_open").alias("onward"),
-        )
-        # array_union keeps the order and drops the steps that a looping chain takes twice.
-        longer = F.coalesce(F.array_union("chain", "onward.chain"), "chain")
-        loops = F.array_contains(longer["node_seq"], F.col("onward.beyond"))
-        goes_on = F.col("onward.is_open") & ~loops
-        extended = {
-            "chain": longer,
-            "beyond": F.when(F.isnull("onward"), F.col("beyond")).otherwise(F.col("onward.beyond")),
-            "is_open": F.coalesce(goes_on, F.lit(False)),
-        }
-        joined = pending.join(onward, ["doc_key", "beyond"], "left")
-        state = pin(joined.withColumns(extended).drop("onward"))
-        finished, pending = finished.unionByName(state.where("NOT is_open")), state.where("is_open")
-    return finished.drop("is_open")
-
-
-def with_ancestors(
-    nodes: DataFrame, records: DataFrame, inherit: Sequence[str] = (), block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Give each distinct node its ``chain`` of ancestors and tell whether it is ``rooted``.
-
-    The chain starts with the node itself and has ``node_seq`` and the ``inherit`` columns of each
-    step. It ends at a root, at a missing parent, or just before it would repeat. ``records`` is
-    the stored table that ``nodes`` came from; a scan of two of its columns shows whether any link
-    leaves its block.
-    """
-    block = F.shiftright("node_seq", block_bits)
-    parent_block = F.shiftright("parent_node_seq", block_bits)
-    inherited = ["node_seq", *inherit]
-    schema = (
-        StructType(list(nodes.schema))
-        .add("chain", ArrayType(nodes.select(inherited).schema))
-        .add("beyond", LongType())
-    )
-    blocks = nodes.groupBy("doc_key", block).agg(F.collect_set(F.struct("*")).alias("nodes"))
-    chains = blocks.select("nodes").mapInArrow(partial(_climb, inherited=inherited), schema)
-    if records.where(block != parent_block).count():
-        chains = _join_across_blocks(chains, block_bits)
-    return chains.withColumn("rooted", F.isnull("beyond")).drop("beyond")
 
-
-def record_ancestry(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Give every record its depth, its path of field names and the nearest person above it."""
+_TEXT_PER_BATCH = 16 << 20
+
+
+class _Links:
+    """The records of a batch of loads, by row number. A parent that is not stored is None."""
+
+    def __init__(self, loads: pa.RecordBatch, schema: pa.Schema):
+        self._nodes, self._schema = loads["nodes"].flatten(), schema
+        sizes = loads["nodes"].value_lengths().to_pylist()
+        load_of = [load for load, size in enumerate(sizes) for _ in range(size)]
+        self._doc_keys = loads["doc_key"].take(load_of)
+        self.rows = range(len(load_of))
+        row_of = dict(zip(zip(load_of, self.column("node_seq")), self.rows))
+        named = self.column("parent_node_seq")
+        self.parents = list(map(row_of.get, zip(load_of, named)))
+        self.roots = [row for row in self.rows if named[row] is None]
+
+    def column(self, name: str) -> list:
+        return self._nodes.field(name).to_pylist()
+
+    def descend(self, tops: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """Yield each row at or below ``tops`` once, with its depth, in the order of a document."""
+        children: dict[int | None, list[int]] = {}
+        for row in reversed(self.rows):
+            children.setdefault(self.parents[row], []).append(row)
+        seen, waiting = bytearray(len(self.rows)), [(top, 0) for top in tops]
+        while waiting:
+            row, depth = waiting.pop()
+            if not seen[row]:
+                seen[row] = True
+                yield row, depth
+                waiting += [(child, depth + 1) for child in children.get(row, ())]
+
+    def results(self, rows: Iterable[int], *columns: Iterable) -> pa.RecordBatch:
+        """Return the keys of ``rows``, followed by one value of each of ``columns``."""
+        chosen = pa.array(rows, pa.int64())
+        keys = self._doc_keys.take(chosen), self._nodes.field("node_seq").take(chosen)
+        values = map(pa.array, columns, self._schema.types[len(keys) :])
+        return pa.record_batch([*keys, *values], schema=self._schema)
+
+    def text_results(self, found: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        """Like :meth:`results`, for tuples of a row, a text and more, in bounded batches."""
+        some, size = [], 0
+        for entry in found:
+            some.append(entry)
+            size += len(entry[1] or "")
+            if size >= _TEXT_PER_BATCH:
+                yield self.results(*zip(*some))
+                some, size = [], 0
+        if some:
+            yield self.results(*zip(*some))
+
+
+def _per_load(nodes: DataFrame, walk: Callable[[_Links], Iterable], *added: str) -> DataFrame:
+    """Run ``walk`` over the distinct ``nodes`` of each load, ordered by their numbers."""
+    schema = StructType.fromDDL(", ".join(["doc_key string, node_seq long", *added]))
+    open_batch = partial(_Links, schema=to_arrow_schema(schema))
+
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from walk(open_batch(batch))
+
+    node = F.struct("node_seq", *nodes.drop(*NODE).columns)
+    loads = nodes.groupBy("doc_key").agg(F.sort_array(F.collect_set(node)).alias("nodes"))
+    return loads.mapInArrow(walk_all, schema)
+
+
+def _ancestry(links: _Links) -> Iterator[tuple]:
+    labels, people = links.column("label"), links.column("person")
+    path, path_lengths = "", [None] * len(links.rows)
+    for row, depth in links.descend(links.roots):
+        parent = links.parents[row]
+        # The parent's path is a prefix of the last one, so no other path has to be kept.
+        path = f"{path[: path_lengths[parent]]}/{labels[row]}" if depth else labels[row]
+        path_lengths[row] = len(path)
+        if depth and people[row] is None:
+            people[row] = people[parent]
+        yield row, path, depth, people[row]
+    yield from ((row, None, None, None) for row in links.rows if path_lengths[row] is None)
+
+
+def record_ancestry(records: DataFrame) -> DataFrame:
+    """Give every record its depth, its path of field names and the nearest person at or above it.
+
+    All three are null, and ``rooted`` is false, if a parent is missing or the links form a loop.
+    """
     nodes = records.select(
         *NODE,
         "parent_node_seq",
         F.coalesce("field", "tag").alias("label"),
         F.when(F.col("field") == PERSON, F.col("node_seq")).alias("person"),
     )
-    described = {
-        "depth": F.size("chain") - 1,
-        "field_path": F.array_join(F.reverse("chain.label"), "/"),
-        "person_node_seq": F.get(F.array_compact("chain.person"), 0),
-    }
-    return with_ancestors(nodes, records, ["label", "person"], block_bits).select(
-        *NODE,
-        "rooted",
-        *[F.when(F.col("rooted"), value).alias(name) for name, value in described.items()],
-    )
-
-
-def subtree_totals(
-    records: DataFrame, leaves: DataFrame, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+    added = "field_path string, depth int, person_node_seq long"
+    found = _per_load(nodes, lambda links: links.text_results(_ancestry(links)), added)
+    rooted = F.isnotnull("depth").alias("rooted")
+    return found.select(*NODE, rooted, "depth", "field_path", "person_node_seq")
+
+
+def _heights_on_loop(heights: list[int]) -> list[int]:
+    """Let each record of a loop, listed from child to parent, inherit the heights of the others."""
+    lead = [height - place for place, height in enumerate(heights)]
+    from_behind = accumulate(lead, max)
+    from_ahead = [*accumulate((it + len(lead) for it in lead[:0:-1]), max, initial=0)][::-1]
+    return [place + max(pair) for place, pair in enumerate(zip(from_behind, from_ahead))]
+
+
+def _totals(links: _Links) -> Iterator[pa.RecordBatch]:
+    parents, owned = links.parents, links.column("owned")
+    heights, open_children = [0] * len(parents), [0] * len(parents)
+    totals = [1] * len(parents), list(owned), links.column("filled")
+    for parent in parents:
+        if parent is not None:
+            open_children[parent] += 1
+    complete = [row for row in links.rows if not open_children[row]]
+    for row in complete:
+        if (parent := parents[row]) is not None:
+            for total in totals:
+                total[parent] += total[row]
+            heights[parent] = max(heights[parent], heights[row] + 1)
+            open_children[parent] -= 1
+            if not open_children[parent]:
+                complete.append(parent)
+
+    # What is still open lies on a loop, where every record is below every other.
+    for row in filter(open_children.__getitem__, links.rows):
+        loop = [row]
+        while parents[loop[-1]] != row:
+            loop.append(parents[loop[-1]])
+        shared = [sum(total[it] for it in loop) for total in totals]
+        for member, height in zip(loop, _heights_on_loop([heights[it] for it in loop])):
+            heights[member], open_children[member] = height, 0
+            for total, value in zip(totals, shared):
+                total[member] = value
+    sizes, *leaves = totals
+    yield links.results(links.rows, [size - 1 for size in sizes], heights, owned, *leaves)
+
+
+def subtree_totals(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Count the records, levels, leaves and non-empty leaves at and below every record."""
     marked = leaves.withColumn("is_filled", F.col("value") != "")
     links = records.select(*NODE, "parent_node_seq", F.lit(True).alias("is_stored"))
@@ -152,58 +177,69 @@ def subtree_totals(
         .where("is_stored")
         .fillna(0, ["owned", "filled"])
     )
-    credited = with_ancestors(nodes, records, block_bits=block_bits).select(
-        "doc_key", F.posexplode("chain.node_seq").alias("steps", "node_seq"), "owned", "filled"
-    )
-    return credited.groupBy(NODE).agg(
-        (F.count("*") - 1).alias("descendant_count"),
-        F.max("steps").alias("height"),
-        F.min_by("owned", "steps").alias("own_leaves"),
-        F.sum("owned").alias("subtree_leaves"),
-        F.sum("filled").alias("filled_leaves"),
+    added = """descendant_count long, height int,
+        own_leaves long, subtree_leaves long, filled_leaves long"""
+    return _per_load(nodes.drop("is_stored"), _totals, added)
+
+
+def _sections_around(links: _Links) -> Iterator[pa.RecordBatch]:
+    is_section, sections, passed = links.column("is_section"), [], {None}
+    for row in filter(links.column("is_marked").__getitem__, links.rows):
+        while row not in passed:
+            passed.add(row)
+            if is_section[row]:
+                sections.append(row)
+            else:
+                row = links.parents[row]
+    yield links.results([row for row, _ in links.descend(sections)])
+
+
+def sections_around(records: DataFrame, marked: DataFrame, field: str) -> DataFrame:
+    """Return the nearest record named ``field`` at or above each ``marked`` node, and all below it.
+
+    Both ``marked`` and the result have just ``doc_key`` and ``node_seq``.
+    """
+    flagged = marked.select(*NODE, F.lit(True).alias("is_marked"))
+    nodes = prefilter(records, marked, ["doc_key"]).select(
+        *NODE, "parent_node_seq", (F.col("field") == field).alias("is_section")
     )
+    return _per_load(nodes.join(flagged, NODE, "left"), _sections_around)
 
 
-def _concatenated(order: str | Column, text: str | Column) -> Column:
-    """Join a group's distinct pieces in order. The group is never larger than one output cell."""
-    pieces = F.collect_set(F.named_struct(F.lit("order"), order, F.lit("text"), text))
-    return F.array_join(F.sort_array(pieces)["text"], "")
+def _documents(links: _Links) -> Iterator[tuple]:
+    openings, closings, documents = map(links.column, ("opening", "closing", "document"))
+    written: dict[int, tuple[list[str], list[str]]] = {}
+    for row, depth in links.descend(links.roots):
+        if not depth:
+            pieces, unclosed = written[row] = [], []
+        while len(unclosed) > depth:
+            pieces.append(unclosed.pop())
+        pieces.append(openings[row])
+        unclosed.append(closings[row])
+    for root, (pieces, unclosed) in written.items():
+        yield root, "".join([*pieces, *reversed(unclosed)]), *documents[root]
 
 
-def rebuild_documents(
-    records: DataFrame, leaves: DataFrame, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+def rebuild_documents(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Write each current root out as compact XML. Rows that no root reaches are left out."""
-    current = pin(current_loads(records))
+    current = current_loads(records)
+    records, leaves = (prefilter(table, current, ["doc_key"]) for table in (records, leaves))
     leaf_attributes = xml_attributes(field=F.col("field"), kind=F.col("kind"), text=F.col("value"))
-    leaf_xml = F.concat(F.lit(f"<{LEAF_TAG}"), leaf_attributes, F.lit("/>"))
-    contents = (
-        lookup(leaves, current, ["doc_key"], "left_semi")
-        .groupBy(NODE)
-        .agg(_concatenated("leaf_seq", leaf_xml).alias("content"))
-    )
-    stored = lookup(records, current, ["doc_key"], "left_semi").select(
+    leaf_xml = F.concat(F.lit(f"<{LEAF_TAG}"), leaf_attributes, F.lit("/>")).alias("xml")
+    in_order = F.sort_array(F.collect_set(F.struct("leaf_seq", leaf_xml)))
+    contents = leaves.groupBy(NODE).agg(F.array_join(in_order["xml"], "").alias("content"))
+
+    name = F.regexp_replace("tag", r"\A\{[^}]*\}", "")
+    own = xml_attributes(ID=F.col("record_id"), field=F.col("field"), type=F.col("record_type"))
+    filled = records.dropDuplicates(NODE).join(contents, NODE, "left")
+    nodes = filled.select(
         *NODE,
         "parent_node_seq",
-        F.when(F.isnull("parent_node_seq"), F.struct(*DOCUMENT)).alias("document"),
-        F.regexp_replace("tag", r"\A\{[^}]*\}", "").alias("name"),
-        xml_attributes(
-            ID=F.col("record_id"), field=F.col("field"), type=F.col("record_type")
-        ).alias("attributes"),
-    )
-    nodes = with_ancestors(stored, records, block_bits=block_bits).where("rooted")
-
-    # A route from the root sorts before all routes through it. With the greatest number appended
-    # it sorts after them, which is where the end tag belongs.
-    route = F.reverse("chain.node_seq")
-    opening = F.concat_ws("", F.lit("<"), "name", "attributes", F.lit(">"), "content")
-    closing = F.concat(F.lit("</"), "name", F.lit(">"))
-    tags = F.stack(F.lit(2), route, opening, F.array_append(route, F.lit(2**63 - 1)), closing)
-    pieces = nodes.join(contents, NODE, "left").select(
-        "doc_key", route[0].alias("node_seq"), "document", tags.alias("route", "text")
-    )
-    rebuilt = pieces.groupBy(NODE).agg(
-        F.max("document").alias("document"), _concatenated("route", "text").alias("xml")
+        F.when(F.isnull("parent_node_seq"), F.array(*DOCUMENT)).alias("document"),
+        F.concat_ws("", F.lit("<"), name, own, F.lit(">"), "content").alias("opening"),
+        F.concat(F.lit("</"), name, F.lit(">")).alias("closing"),
     )
-    roots = rebuilt.select("document.*", *NODE, "xml")
-    return roots.join(current, [*DOCUMENT, "doc_key"], "left_semi").drop("doc_key")
+    added = "xml string, source_table string, doc_id string"
+    rebuilt = _per_load(nodes, lambda links: links.text_results(_documents(links)), added)
+    shown = rebuilt.join(current, [*DOCUMENT, "doc_key"], "left_semi")
+    return shown.select(*DOCUMENT, "node_seq", "xml")

@@ -1,4 +1,4 @@
-"""Chains of parents across blocks and around loops, and XML rebuilt from rows."""
+"""Chains of parents that are very long or loop, and XML rebuilt from rows."""
 
 import re
 from collections import defaultdict
@@ -18,24 +18,40 @@ ESCAPES = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;"
 
 @pytest.fixture(scope="module")
 def tangled_dir(tmp_path_factory):
-    """A long chain, a long loop with a tail, and a record that is its own parent."""
+    """A long chain, a long loop with tails, a missing parent, and a record that is its own."""
     links = [("chain", n, n - 1 or None) for n in range(1, 150)]
     links += [("loop", n, (n + 7) % 40) for n in range(60)] + [("own", 1, 1), ("own", 9, 1)]
+    links += [("loop", n, n - 1) for n in range(60, 75)] + [("cut", 3, 2), ("cut", 4, 3)]
     records = [{"doc_key": k, "node_seq": n, "parent_node_seq": p, "tag": "t"} for k, n, p in links]
     leaves = [{**it, "leaf_seq": n, "value": "x" * (n % 2)} for n, it in enumerate(records)]
     tables = {"xml_record": records, "xml_attribute": leaves}
     return samples.write_folder(tmp_path_factory.mktemp("tangled"), tables)
 
 
-@pytest.mark.parametrize("block_bits", [0, 3, hierarchy.BLOCK_BITS])
-def test_block_size_does_not_change_results(spark, tangled_dir, block_bits):
+def test_loops_and_long_chains(spark, tangled_dir):
     data = Dataset(spark, tangled_dir)
-    ancestry = hierarchy.record_ancestry(data.records, block_bits)
+    ancestry = hierarchy.record_ancestry(data.records)
     assert_matches_sql(ancestry, plain_sql("record_ancestry"), tangled_dir)
-    totals = hierarchy.subtree_totals(data.records, data.leaves, block_bits)
+    totals = hierarchy.subtree_totals(data.records, data.leaves)
     assert_matches_sql(totals, plain_sql("subtree_totals"), tangled_dir)
 
 
+def test_a_chain_of_ten_thousand_records(spark, tmp_path):
+    depth = 10_000
+    load = {"doc_key": "k", "source_table": "va", "doc_id": "d", "ingest_ts": samples.JULY}
+    links = [{"node_seq": n + 1, "parent_node_seq": n or None, "tag": "t"} for n in range(depth)]
+    leaves = [load | {"node_seq": depth, "leaf_seq": 1, "value": "x"}]
+    tables = {"xml_record": [load | link for link in links], "xml_attribute": leaves}
+    folder = samples.write_folder(tmp_path, tables)
+
+    deepest = quality.record_ancestry(spark, folder).where(f"node_seq = {depth}").first()
+    assert (deepest.depth, deepest.field_path) == (depth - 1, "/".join("t" * depth))
+    root = quality.subtree_totals(spark, folder).where("node_seq = 1").first()
+    assert root == ("k", 1, depth - 1, depth - 1, 0, 1, 1)
+    rebuilt = quality.rebuild_documents(spark, folder).first().xml
+    assert rebuilt == "<t>" * depth + '<Primitive text="x"/>' + "</t>" * depth
+
+
 def test_rebuild_documents(spark, data_dir):
     children, leaves = defaultdict(dict), defaultdict(dict)
     for row in stored_rows(data_dir, "xml_record"):
