@@ -1,127 +1,176 @@
 """Suggest the id of people who were entered without one, despite typos, case and date formats.
 
-People are never compared pair by pair. Combinations of details serve as keys, and each key points
-to the one known person who uses it most, discounted by how many others share it. The few people
-that a newcomer's keys point to are then weighed in the manner of Fellegi and Sunter (1969), with
-the odds of agreeing by chance learned from the known people.
+People are never compared all with all. Combinations of details, and of their halves, serve as keys
+that lead a newcomer to a few known people. Those are weighed against each other, and against the
+newcomer being new, in the manner of Fellegi and Sunter (1969). How often details agree for one
+person, and how often by chance, is learned from the known rows.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.functions.values import filled, matches
 from formleaf.operators.people import DETAILS, MENTION
-from formleaf.operators.skew import greatest_row, lookup
+from formleaf.operators.skew import lookup
 from formleaf.workspace import pin
 
 MIN_SCORE = 0.5
 
-# The date that is typed when a date of birth is not known.
-PLACEHOLDER_BIRTH_DATE = "1900-01-01"
+# The dates that are typed when a date of birth is not known.
+PLACEHOLDER_BIRTH_DATES = ("1900-01-01",)
 
-# Anything longer is free text in a name field; it is looked up whole but not with typos.
-LONGEST_NAME = 64
+# A key that more people share is too coarse by itself, and is refined by another detail.
+CROWD = 32
 
+# What is expected of 20 pairs of entries for one person, before any pair has been seen.
+PRIOR_PAIRS = {"same": 18.0, "slip": 1.6, "different": 0.4}
 
-@dataclass(frozen=True)
-class Habits:
-    """How often two entries for one person agree in a detail, are a slip apart, or differ.
-
-    ``lookalikes`` is about how many real values lie within one slip of a value. Names run in
-    families, so a plainly different date of birth is never put down to a mistake.
-    """
-
-    same: float
-    slip: float
-    different: float
-    lookalikes: int
-
-
-HABITS = {
-    "forename": Habits(same=0.92, slip=0.07, different=0.01, lookalikes=4),
-    "surname": Habits(same=0.88, slip=0.07, different=0.05, lookalikes=4),
-    "date_of_birth": Habits(same=0.99, slip=0.01, different=0.0, lookalikes=30),
-    "sex": Habits(same=0.99, slip=0.005, different=0.005, lookalikes=1),
-}
+# About how many real values lie within one slip of a value.
+LOOKALIKES = {"forename": 4, "surname": 4, "date_of_birth": 30, "sex": 1}
 
 
 def _tidy_name(name: Column) -> Column:
     return filled(F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", ""))
 
 
-def _tidy_date(text: Column) -> Column:
+def _tidy_date(text: Column, placeholders: Sequence[str]) -> Column:
     day_first = r"\A([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4})\z"
     iso = F.regexp_replace(F.trim(text), day_first, "$3-$2-$1")
     day = F.when(matches(iso, r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?"), iso.try_cast("date"))
-    return F.nullif(day.cast("string"), F.lit(PLACEHOLDER_BIRTH_DATE))
+    return F.when(~day.cast("string").isin(*placeholders), day.cast("string"))
 
 
-def _profile() -> Column:
+def _profile(placeholders: Sequence[str]) -> Column:
     initial = F.regexp_extract(F.upper(F.trim("sex")), r"\A(?:(F)(?:EMALE)?|(M)(?:ALE)?)\z", 0)
     return F.struct(
         _tidy_name(F.col("forename")).alias("forename"),
         _tidy_name(F.col("surname")).alias("surname"),
-        _tidy_date(F.col("date_of_birth")).alias("date_of_birth"),
+        _tidy_date(F.col("date_of_birth"), placeholders).alias("date_of_birth"),
         filled(F.substring(initial, 1, 1)).alias("sex"),
     )
 
 
-def _keys(profile: Column) -> Column:
-    """Hash every two or three details, and both names with any one letter of either left out."""
-    forename, surname, born = profile["forename"], profile["surname"], profile["date_of_birth"]
+def _halves(text: Column) -> list[Column]:
+    """Return four parts of a text, of which any text one slip away shares at least one.
 
-    def key(kind: str, *parts: Column) -> Column:
-        return F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts))
+    They are the two ends, cut as for its own length and as for one less. The letter between the
+    ends is left out, so that no swap of neighbours can spoil both.
+    """
+    parts = []
+    for length in (F.length(text), F.length(text) - 1):
+        half = F.shiftright(length, 1)
+        parts.append(F.concat(length.cast("string"), F.lit("<"), F.left(text, half)))
+        parts.append(F.concat(length.cast("string"), F.lit(">"), F.right(text, length - half - 1)))
+    return parts
+
+
+def _keys(is_known: bool) -> Column:
+    """List the hashes of every two details of ``profile``, and of those refined by the third."""
+    forename, surname, born = (F.col("profile")[it] for it in DETAILS[:3])
+    anything = F.lit("*")
+    # Someone known without a date of birth is also found by newcomers who have one.
+    undated = F.when(born.isNull() == is_known, "undated")
+    names = [(forename, surname)]
+    names += [(half, surname) for half in _halves(forename)]
+    names += [(forename, half) for half in _halves(surname)]
+    combined = [(*pair, third) for pair in names for third in (anything, born, undated)]
+    combined += [(forename, anything, born), (anything, surname, born)]
+    combined += [(forename, surname, half) for half in _halves(born)[:2]]
+    texts = F.array(*(F.concat(a, F.lit("|"), b, F.lit("|"), c) for a, b, c in combined))
+    return F.explode(F.transform(F.array_compact(texts), lambda it: F.xxhash64(it))).alias("key")
+
+
+def _index(known: DataFrame, crowd: int) -> DataFrame:
+    """List the people of each key, and the share of the key's mentions that they have ``covered``.
+
+    A crowded key lists those who account for a fair part of it. None of the others could outweigh
+    the crowd on that key alone, and a refined key finds any of them whom another detail supports.
+    """
+    uses = known.select(_keys(True), "known_id", "count").groupBy("key", "known_id")
+    uses = pin(uses.agg(F.sum("count").alias("count")))
+    sizes = uses.groupBy("key").agg(F.count("*").alias("people"), F.sum("count").alias("total"))
+    prominent = (F.col("people") <= crowd) | (F.col("count") * (crowd + 1) > F.col("total"))
+    return (
+        lookup(uses, sizes, ["key"])
+        .where(prominent)
+        .groupBy("key")
+        .agg(F.collect_list("known_id"), F.sum("count") / F.max("total"))
+        .toDF("key", "known_ids", "covered")
+    )
 
-    def with_slip(kind: str, name: Column, other: Column) -> Column:
-        cuts = F.sequence(F.lit(1), F.length(name) + 1)
-        keys = F.transform(cuts, lambda at: key(kind, F.overlay(name, F.lit(""), at, 1), other))
-        return F.when(F.length(name) <= LONGEST_NAME, keys).otherwise(F.array())
 
-    exact = F.array(
-        key("all", forename, surname, born),
-        key("names", forename, surname),
-        key("forename and birth", forename, born),
-        key("surname and birth", surname, born),
-    )
-    near = [with_slip("forename", forename, surname), with_slip("surname", surname, forename)]
-    return F.explode(F.array_distinct(F.array_compact(F.concat(exact, *near)))).alias("key")
+def _agreement(one: Column, other: Column) -> Column:
+    """Tell whether two values are the ``same``, a ``slip`` apart or ``different``; else null."""
+    edits = F.levenshtein(one, other, 2)
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    slipped = (edits == 1) | ((edits == 2) & same_letters)
+    return F.when(one == other, "same").when(slipped, "slip").when(one != other, "different")
+
+
+def agreement_rates(known_rows: DataFrame) -> dict[str, dict[str, float]]:
+    """Learn how each detail compares between two entries for one person.
+
+    Everyone who was entered more than once gives one pair, so a busy person counts like any other.
+    """
+    drawn = F.struct(F.xxhash64(*MENTION), "profile")
+    pairs = known_rows.groupBy("known_id").agg(F.min(drawn).alias("a"), F.max(drawn).alias("b"))
+    compared = [_agreement(F.col(f"a.profile.{it}"), F.col(f"b.profile.{it}")) for it in DETAILS]
+    levels = pairs.where("a != b").select(compared).toDF(*DETAILS)
+    seen = {detail: dict(PRIOR_PAIRS) for detail in DETAILS}
+    tallies = levels.unpivot([], DETAILS, "detail", "level").dropna().groupBy("detail", "level")
+    for detail, level, count in tallies.count().collect():
+        seen[detail][level] += count
+    return {
+        detail: {level: count / sum(counts.values()) for level, count in counts.items()}
+        for detail, counts in seen.items()
+    }
 
 
 def _chance_of_agreeing(register: DataFrame) -> dict[str, float]:
-    """Estimate, per detail, how likely two different people are to have the same value."""
-    values = register.unpivot([], DETAILS, "detail", "value").dropna()
+    """Estimate how likely two different people are to have the same detail, or both names."""
+    named = register.withColumn("full_name", F.concat("forename", F.lit(" "), "surname"))
+    values = named.unpivot([], [*DETAILS, "full_name"], "detail", "value").dropna()
     held = values.groupBy("detail", "value").count()
     count = F.col("count").cast("double")
     chance = (F.sum(count * (count - 1)) + 1) / (F.sum(count) * (F.sum(count) - 1) + 2)
-    return dict(held.groupBy("detail").agg(chance).collect())
+    found = dict(held.groupBy("detail").agg(chance).collect())
+    return dict.fromkeys([*DETAILS, "full_name"], 1.0) | found
 
 
-def _evidence(detail: str, chance: float) -> Column:
-    """Return the log likelihood ratio of one detail. A missing value says nothing."""
-    mine, theirs, habits = F.col("profile")[detail], F.col(detail), HABITS[detail]
-    edits = F.levenshtein(mine, theirs, 2)
-    same_letters = F.sort_array(F.split(mine, "")) == F.sort_array(F.split(theirs, ""))
-    slip_ratio = habits.slip / min(1.0, chance * habits.lookalikes)
-    return (
-        F.when(mine.isNull() | theirs.isNull(), 0.0)
-        .when(mine == theirs, math.log(habits.same / chance))
-        .when((edits == 1) | ((edits == 2) & same_letters), math.log(slip_ratio))
-        .otherwise(math.log(habits.different) if habits.different else -math.inf)
-    )
+def _evidence(rates: dict[str, dict[str, float]], chances: dict[str, float]) -> Column:
+    """Return the log likelihood ratio of a profile and a person. A missing value says nothing."""
+
+    def of(detail: str) -> Column:
+        chance = chances[detail]
+        by_chance = {"same": chance, "slip": min(1.0, chance * LOOKALIKES[detail]), "different": 1}
+        ratios = [math.log(rates[detail][level] / it) for level, it in by_chance.items()]
+        by_level = F.map_from_arrays(F.lit(list(by_chance)), F.lit(ratios))
+        level = _agreement(F.col("profile")[detail], F.col(detail))
+        return F.coalesce(F.try_element_at(by_level, level), F.lit(0.0))
+
+    # Names run in families, so the two together prove less than their separate odds suggest.
+    names = F.least(of("forename") + of("surname"), F.lit(-math.log(chances["full_name"])))
+    return names + of("date_of_birth") + of("sex")
 
 
-def match_people(people: DataFrame, is_known: Column, min_score: float = MIN_SCORE) -> DataFrame:
+def match_people(
+    people: DataFrame,
+    is_known: Column,
+    min_score: float = MIN_SCORE,
+    placeholder_dates: Sequence[str] = PLACEHOLDER_BIRTH_DATES,
+    crowd: int = CROWD,
+) -> DataFrame:
     """Match each row of ``people`` that is not known to the known person it most resembles.
 
     ``people`` has the columns of ``current_people``. Only the ids of rows that satisfy ``is_known``
     are learned from. Below ``min_score``, ``matched_person_id`` and ``score`` are null.
     """
     known_id = F.when(is_known, filled(F.col("person_id"))).alias("known_id")
-    rows = pin(people.select(*MENTION, "person_id", known_id, _profile().alias("profile")))
+    profile = _profile(placeholder_dates).alias("profile")
+    rows = pin(people.select(*MENTION, "person_id", known_id, profile))
     entries = pin(rows.groupBy("known_id", "profile").count())
     known, unknown = entries.where(F.isnotnull("known_id")), entries.where(F.isnull("known_id"))
 
@@ -129,31 +178,25 @@ def match_people(people: DataFrame, is_known: Column, min_score: float = MIN_SCO
         value = F.col("profile")[detail].alias("value")
         return F.max(F.when(value.isNotNull(), F.struct("count", value)))["value"].alias(detail)
 
-    register = pin(known.groupBy("known_id").agg(*map(usual, DETAILS)))
-    chances = _chance_of_agreeing(register)
-    log_odds = sum(_evidence(detail, chances.get(detail, 1.0)) for detail in DETAILS)
-    log_odds -= math.log(max(register.count(), 1))
+    mentions = F.sum("count").alias("mentions")
+    register = pin(known.groupBy("known_id").agg(mentions, *map(usual, DETAILS)))
+    rates = agreement_rates(rows.where(F.isnotnull("known_id")))
+    weight = F.col("mentions") * F.exp(_evidence(rates, _chance_of_agreeing(register)))
+    # Strangers turn up about as often as people who have been named just once (Good and Turing).
+    stranger_weight = register.where("mentions = 1").count() + 1
 
-    leader = F.max(F.struct("count", "known_id"))
-    index = (
-        known.select(_keys(F.col("profile")), "known_id", "count")
-        .groupBy("key", "known_id")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("key")
-        .agg(leader.alias("leader"), F.sum("count").alias("total"))
-        .selectExpr("key", "leader.known_id", "leader.count / total AS share")
-    )
     candidates = (
-        lookup(unknown.select("profile", _keys(F.col("profile"))), index, ["key"])
+        lookup(unknown.select("profile", _keys(False)), _index(known, crowd), ["key"])
+        .select("profile", F.explode("known_ids").alias("known_id"), "covered")
         .groupBy("profile", "known_id")
-        .agg(F.max("share").alias("share"))
+        .agg(F.max("covered").alias("covered"))
     )
-    scored = lookup(candidates, register, ["known_id"]).select(
-        "profile",
-        F.col("known_id").alias("matched_person_id"),
-        (F.col("share") / (1 + F.exp(-log_odds))).alias("score"),
+    weighed = lookup(candidates, register, ["known_id"]).withColumn("weight", weight)
+    best = F.max(F.struct(F.col("weight") * F.col("covered"), "known_id"))
+    scored = weighed.groupBy("profile").agg(
+        best["known_id"].alias("matched_person_id"),
+        F.round(best["col1"] / (F.sum("weight") + stranger_weight), 9).alias("score"),
     )
-    best = greatest_row(scored, ["profile"], ["score", "matched_person_id"])
-    accepted = best.where(F.col("score") >= min_score)
+    accepted = scored.where(F.col("score") >= min_score)
     matched = lookup(rows.where(F.isnull("known_id")), accepted, ["profile"], "left")
     return matched.drop("known_id", "profile")

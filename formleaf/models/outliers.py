@@ -47,18 +47,22 @@ def _record_traits(record: Column) -> Column:
 
 
 def _leaf_traits(leaf: Column) -> Column:
-    """Name a field, and say what its answer looks like and which wrapper it stands in, if any."""
+    """Name a field, and say what its whole answer looks like and which wrapper it stands in.
+
+    Being very long is one more trait.
+    """
     value = leaf["value"]
-    look = F.when(F.octet_length(value) > LONG_ANSWER_BYTES, "very long").when(
-        leaf["kind"] == PICK_KIND, F.concat(F.lit("'"), value, F.lit("'"))
-    )
+    look = F.when(leaf["kind"] == PICK_KIND, F.concat(F.lit("'"), value, F.lit("'")))
     for name, pattern in ANSWER_LOOKS.items():
         look = look.when(matches(value, pattern), name)
     look = look.when(value.rlike(_GARBLED), "garbled text").otherwise("text")
     parent = F.substring_index(F.substring_index(leaf["path"], "/", -2), "/", 1)
     wrapper = F.when(~parent.isin(sorted(RECORD_TAGS)), F.concat(F.lit("in "), parent))
     field = F.concat(F.lit("field "), F.coalesce(leaf["field"], F.lit("without a name")))
-    return F.array(field, F.concat_ws(" ", field, F.lit("is"), look, wrapper))
+    described = F.concat_ws(" ", field, F.lit("is"), look, wrapper)
+    long = F.concat(field, F.lit(" is very long"))
+    is_long = F.octet_length(value) > LONG_ANSWER_BYTES
+    return F.when(is_long, F.array(field, described, long)).otherwise(F.array(field, described))
 
 
 def _trait_shares(records: DataFrame, leaves: DataFrame) -> DataFrame:

@@ -1,35 +1,46 @@
 """Discover form variants by clustering documents on the fields that they use."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formleaf.operators.pivot import current_records
-from formleaf.operators.skew import lookup
+from formleaf.operators.skew import lookup, number_in_order, slice_in_order
 from formleaf.schemas import DOCUMENT, NODE
 from formleaf.workspace import pin
 
 CLUSTERS = 8
-MAX_DIMENSIONS = 2**16
 SEEDS = (1, 2, 3, 4, 5)
 
 
-def _as_vectors(patterns: DataFrame, max_dimensions: int) -> DataFrame:
-    """Give each field its own dimension, or hash the names if there are too many for that."""
-    names = patterns.select(F.explode("fields")).distinct().limit(max_dimensions + 1).collect()
-    columns = {"inputCol": "fields", "outputCol": "features", "binary": True}
-    if len(names) > max_dimensions:
-        return HashingTF(numFeatures=max_dimensions, **columns).transform(patterns)
-    vocabulary = sorted(name for (name,) in names)
-    return CountVectorizerModel.from_vocabulary(vocabulary, **columns).transform(patterns)
+def field_vectors(patterns: DataFrame) -> DataFrame:
+    """Add to distinct sets of ``fields`` sparse ``features``, with one dimension for each name."""
+    keyed = patterns.withColumn("pattern", F.sha2(F.to_json("fields"), 256))
+    uses = keyed.select("pattern", F.explode("fields").alias("field"))
+    sliced = slice_in_order(uses.select("field").distinct(), [], ["field"])
+    names = number_in_order(sliced, [], ["field"])
+    indices = F.sort_array(F.collect_list(F.col("position") - 1))
+    # This is how Spark stores a sparse vector; reading it from JSON gives it the vector type.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.max("group_size").alias("size"),
+        indices.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(indices)).alias("values"),
+    )
+    written = F.to_json(F.struct(stored.alias("features")))
+    features = F.from_json(written, StructType().add("features", VectorUDT()))["features"]
+    vectors = lookup(uses, names, ["field"]).groupBy("pattern").agg(features.alias("features"))
+    return keyed.join(vectors, "pattern").drop("pattern")
 
 
-def _cluster(patterns: DataFrame, clusters: int, max_dimensions: int) -> DataFrame:
+def _cluster(patterns: DataFrame, clusters: int) -> DataFrame:
     clusters = min(clusters, patterns.count())
     if clusters < 2:
         return patterns.withColumn("cluster", F.lit(0))
-    vectors = _as_vectors(patterns, max_dimensions)
+    # A fixed row order makes the seeded start, and so the clusters, repeatable.
+    vectors = pin(field_vectors(patterns).sortWithinPartitions("fields"))
     learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=50, tol=0.01)
     # An unlucky start can leave a cluster empty; the next seed then gets a turn.
     for seed in SEEDS:
@@ -40,10 +51,7 @@ def _cluster(patterns: DataFrame, clusters: int, max_dimensions: int) -> DataFra
 
 
 def cluster_form_variants(
-    records: DataFrame,
-    leaves: DataFrame,
-    clusters: int = CLUSTERS,
-    max_dimensions: int = MAX_DIMENSIONS,
+    records: DataFrame, leaves: DataFrame, clusters: int = CLUSTERS
 ) -> DataFrame:
     """Assign each current document to a ``cluster`` of documents with similar sets of fields.
 
@@ -57,9 +65,8 @@ def cluster_form_variants(
         .groupBy(DOCUMENT)
         .agg(F.sort_array(F.collect_set("field")).alias("fields"))
     )
-    # A fixed row order makes the seeded start, and so the clusters, repeatable.
-    patterns = pin(documents.groupBy("fields").count().sortWithinPartitions("fields"))
-    assigned = _cluster(patterns, clusters, max_dimensions).select("fields", "cluster")
+    patterns = pin(documents.groupBy("fields").count())
+    assigned = _cluster(patterns, clusters).select("fields", "cluster")
     return lookup(documents, assigned, ["fields"]).select(
         *DOCUMENT, F.size("fields").cast("long").alias("field_count"), "cluster"
     )

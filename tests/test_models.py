@@ -118,12 +118,21 @@ def test_people_are_matched_precisely_and_completely(spark, realistic_dir):
     assert right >= 0.85 * sum(row.person_id in known for row in rows)
 
 
-def test_matching_sees_through_slips_but_does_not_guess(spark):
-    # Made-up people.
-    known = [
+def matched_ids(spark, known, newcomers, **settings):
+    """Match made-up newcomers against made-up known people, among 99 strangers."""
+    others = [
         (f"x{n}", f"Fore{n}name", f"Sur{n}name", f"{1800 + n}-01-02", "Male") for n in range(99)
     ]
-    known += [("1", "Wilma", "Stone", "1980-03-04", "Female"), ("2", "Fred", "Stone", None, "Male")]
+    entries = [*((None, *it) for it in newcomers), *known, *others]
+    texts = "person_id string, forename string, surname string, date_of_birth string, sex string"
+    columns = f"source_table string, incident_id string, node_seq int, {texts}"
+    people = spark.createDataFrame([("va", "i", n, *it) for n, it in enumerate(entries)], columns)
+    matched = matching.match_people(people, F.lit(True), **settings).orderBy("node_seq")
+    return [row.matched_person_id for row in matched.collect()]
+
+
+def test_matching_sees_through_slips_but_does_not_guess(spark):
+    known = [("1", "Wilma", "Stone", "1980-03-04", "Female"), ("2", "Fred", "Stone", None, "Male")]
     known += [(str(day), "Sam", "Common", f"1990-01-0{day}", "Male") for day in (3, 4, 5)]
     expected = {
         (" WILMA ", "stone", "04/03/1980", "FEMALE"): "1",
@@ -135,12 +144,33 @@ def test_matching_sees_through_slips_but_does_not_guess(spark):
         ("Wilma", "Stone", "2015-11-22", "Female"): None,
         (None, "", None, None): None,
     }
-    rows = [("va", "i", n, *row) for n, row in enumerate([(None, *it) for it in expected] + known)]
-    texts = "person_id string, forename string, surname string, date_of_birth string, sex string"
-    columns = f"source_table string, incident_id string, node_seq int, {texts}"
-    people = spark.createDataFrame(rows, columns)
-    matched = matching.match_people(people, F.lit(True)).orderBy("node_seq").collect()
-    assert [row.matched_person_id for row in matched] == list(expected.values())
+    assert matched_ids(spark, known, expected) == list(expected.values())
+
+
+@pytest.mark.parametrize("crowd", [1, matching.CROWD])
+def test_a_long_mistyped_name_and_a_rare_namesake_are_matched(spark, crowd):
+    long_name = "Abcdefghij" * 9
+    known = [("long", "Ida", long_name, None, None)]
+    known += [("rare", "Joanna", "Brown", "1971-02-03", None)]
+    known += [("busy", "Joanna", "Brown", "1955-11-30", None)] * 9
+    newcomers = [
+        ("Ida", long_name.replace("cd", "dc", 1), None, None),
+        ("Joanna", "Brown", "1971-02-08", None),
+        ("Jonna", "Brown", "1971-02-03", None),
+        ("Joanna", "Brown", None, None),
+    ]
+    assert matched_ids(spark, known, newcomers, crowd=crowd) == ["long", "rare", "rare", "busy"]
+
+
+def test_matching_learns_how_far_a_detail_can_be_trusted(spark):
+    def entered_twice(second_date):
+        dates = ["1950-06-15", second_date]
+        return [(str(n), f"A{n}a", f"B{n}b", date, None) for n in range(100, 160) for date in dates]
+
+    twins = [(f"t{n}", f"C{n // 2}c", f"D{n // 2}d", None, None) for n in range(200, 400)]
+    newcomer = [("A100a", "B100b", "2001-01-01", None)]
+    assert matched_ids(spark, twins + entered_twice("1950-06-15"), newcomer) == [None]
+    assert matched_ids(spark, twins + entered_twice("1984-12-31"), newcomer) == ["100"]
 
 
 def field_sets(data_dir):
@@ -172,10 +202,13 @@ def test_clusters_are_tight(spark, realistic_dir):
     assert own.sum() <= 0.7 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
-def test_too_many_field_names_are_hashed(spark, given_dir):
-    data = Dataset(spark, given_dir)
-    result = variants.cluster_form_variants(data.records, data.leaves, 3, max_dimensions=16)
-    assert {row.cluster for row in result.collect()} == {0, 1, 2}
+def test_each_of_very_many_field_names_has_its_own_dimension(spark):
+    patterns = spark.range(7).selectExpr(
+        "array_append(transform(sequence(1, 10000), n -> concat(id, ' ', n)), 'all') AS fields"
+    )
+    vectors = [row.features for row in variants.field_vectors(patterns).collect()]
+    assert {(it.size, it.numNonzeros(), it.values.max()) for it in vectors} == {(70_001, 10_001, 1)}
+    assert len({index for it in vectors for index in it.indices}) == 70_001
 
 
 def test_every_parseable_submission_is_ranked(spark, data_dir):
@@ -213,3 +246,17 @@ def test_broken_exports_rank_above_ordinary_forms(spark, tmp_path):
     assert top["garbled"].rarest_trait == "field Forename is garbled text"
     renamed = top["renamed"]
     assert (renamed.copies, renamed.unseen_traits, renamed.missing_traits) == (2, 2, 2)
+
+
+def test_garbled_text_is_found_at_the_end_of_a_very_long_answer(spark, tmp_path):
+    def summarised(number, ending):
+        return str(number), report(f"R{number}", Summary="All is well. " * 16_000 + ending)
+
+    history = payload_frame(spark, [summarised(number, "Zoé") for number in range(4)])
+    stored = load.export_parquet(history, str(tmp_path))
+    # The second is garbled on purpose.
+    incoming = payload_frame(spark, [summarised(8, "Zoé"), summarised(9, "ZoÃ©")])
+    ranked = outliers.unusual_documents(incoming, stored.records, stored.leaves)
+    worst, other = ranked.orderBy("rank").collect()
+    assert (worst.doc_id, worst.rarest_trait) == ("R9", "field Summary is garbled text")
+    assert other.unseen_traits == 0
