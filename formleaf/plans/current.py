@@ -1,33 +1,30 @@
 """Keep stored tables at the current version of each document, touching only what changed."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.operators.copies import without_copies
 from formleaf.operators.parse import parseable
-from formleaf.operators.pivot import Answer, current_records, pivot_current
+from formleaf.operators.pivot import Answer, current_loads, current_records, pivot_current
 from formleaf.operators.reports import LOCATION, LOCATION_FIELDS
 from formleaf.operators.shred import Run, table_rows
+from formleaf.operators.skew import add_up, fetch, prefilter
 from formleaf.plans.versions import newest_versions
 from formleaf.schemas import DOCUMENT, ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS
 from formleaf.sources import filesystem
 from formleaf.sources.stores import FolderStore
-from formleaf.sources.tables import KeyedTable
-from formleaf.workspace import concurrently, pin, staged
-
-LATE_LOAD_MARGIN = timedelta(hours=6)
+from formleaf.sources.tables import KeyedTable, replace_table
+from formleaf.workspace import concurrently, pin, pin_scope, staged
 
 
 class CurrentDocuments:
     """Record and leaf tables under ``folder`` that hold one version of each document."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str):
         def table(name: str) -> KeyedTable:
-            path = f"{folder}/{name}"
-            return KeyedTable(spark, path, TABLE_SCHEMAS[name], DOCUMENT, "ingest_ts", period)
+            return KeyedTable(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], DOCUMENT)
 
         self.spark = spark
         self.tables = {name: table(name) for name in (RECORDS, LEAVES)}
@@ -52,10 +49,11 @@ class CurrentDocuments:
         with its ``action``: ``inserted`` or ``replaced``.
         """
         run = run or Run()
-        known = self.tables[RECORDS].read().select(*DOCUMENT, F.lit("replaced").alias("action"))
+        stored = self.tables[RECORDS].read().select(*DOCUMENT, F.lit("replaced").alias("action"))
         with newest_versions(payloads) as documents:
-            matched = parseable(documents).select(DOCUMENT).join(known.distinct(), DOCUMENT, "left")
-            actions = pin(matched.fillna("inserted", ["action"]))
+            arrived = parseable(documents).select(DOCUMENT)
+            known = prefilter(stored, arrived, DOCUMENT).distinct()
+            actions = pin(arrived.join(known, DOCUMENT, "left").fillna("inserted", ["action"]))
 
             def write(name: str) -> None:
                 rows = table_rows(documents, name, run)
@@ -87,55 +85,48 @@ class CurrentDocuments:
         )
 
 
-def _splits_a_load(records: DataFrame, leaves: DataFrame, is_recent: Column) -> bool:
-    """Tell, from two narrow columns, whether some load has both recent and older rows."""
-    stamp = ["doc_key", is_recent.alias("recent")]
-    sides = records.select(stamp).union(leaves.select(stamp)).groupBy("doc_key")
-    loads = sides.agg((F.min("recent") != F.max("recent")).alias("split"))
-    return loads.where("split").count() > 0
+def _touched_loads(records: DataFrame, leaves: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return the current load of each document that has a record or owns a leaf from ``runs``."""
+    stamps = records.select("run_id", "doc_key").union(leaves.select("run_id", "doc_key"))
+    # A document that a filter lets through needlessly is only rebuilt as it was.
+    touched = prefilter(records, prefilter(stamps, runs, ["run_id"]), ["doc_key"])
+    return current_loads(fetch(records, touched, DOCUMENT))
 
 
 def refresh_pivot_table(
-    records: DataFrame,
-    leaves: DataFrame,
-    folder: str,
-    anchor: Column,
-    answers: Sequence[Answer],
-    margin: timedelta = LATE_LOAD_MARGIN,
-    trust_load_times: bool = False,
+    records: DataFrame, leaves: DataFrame, folder: str, anchor: Column, answers: Sequence[Answer]
 ) -> DataFrame:
     """Bring a stored pivot of the current documents up to date, and return the table.
 
-    Only the rows since the last refresh are pivoted, for the newest load of a changed document
-    lies among them. ``margin`` reaches back a little further, for runs that finished after a run
-    that began later. Should a load have rows on both sides of that line, everything is pivoted.
-    This library gives all rows of a load one time, so for tables that it alone has written,
-    ``trust_load_times`` can skip that check and leave the older rows unread.
+    The table remembers how many rows of each run it has seen. The documents that new or grown runs
+    touch are rebuilt from all their loads, so it does not matter when a run is stamped or finished.
+    If a run has lost rows, as after an erasure, the whole table is rebuilt.
     """
-    spark, note_path = records.sparkSession, f"{folder}/_refreshed.json"
-    if (reached := filesystem.read_note(spark, note_path).get("through_micros")) is not None:
-        is_recent = F.col("ingest_ts") >= F.timestamp_micros(F.lit(reached)) - F.lit(margin)
-        if trust_load_times or not _splits_a_load(records, leaves, is_recent):
-            records, leaves = records.where(is_recent), leaves.where(is_recent)
+    spark, seen_folder = records.sparkSession, f"{folder}/_progress/runs"
     key = ["source_table", F.col("doc_id").alias("incident_id")]
-    pivoted = pivot_current(records, leaves, anchor, answers).select(
-        *key, "node_seq", *[answer.name for answer in answers], "ingest_ts"
-    )
-    table = KeyedTable(spark, folder, pivoted.schema, ["source_table", "incident_id"], "ingest_ts")
-    arrivals = records.groupBy(*key).agg(F.max(F.unix_micros("ingest_ts")).alias("micros"))
-    with staged(arrivals) as changed, staged(pivoted) as rows:
-        table.replace(changed, rows)
-        if (newest := changed.agg(F.max("micros")).first()[0]) is not None:
-            filesystem.write_note(spark, note_path, {"through_micros": newest})
+
+    def pivoted(loads: DataFrame | None = None) -> DataFrame:
+        rows = pivot_current(records, leaves, anchor, answers, loads)
+        return rows.select(*key, "node_seq", *[answer.name for answer in answers], "ingest_ts")
+
+    table = KeyedTable(spark, folder, pivoted().schema, ["source_table", "incident_id"])
+    with pin_scope():
+        stamps = records.select("run_id", F.lit(RECORDS).alias("table_name"))
+        stamps = stamps.union(leaves.select("run_id", F.lit(LEAVES)))
+        sizes = pin(stamps.groupBy(stamps.columns).count())
+        seen = filesystem.read_if_present(spark, seen_folder, sizes.schema)
+        growth = add_up(stamps.columns, sizes, seen.withColumn("count", -F.col("count")))
+        least, most = growth.select(F.min("count"), F.max("count")).first()
+        if not table.exists() or seen.isEmpty() or least < 0:
+            table.rewrite(pivoted())
+        elif most > 0:
+            loads = pin(_touched_loads(records, leaves, growth.where("count > 0")))
+            table.replace(loads.select(key), pivoted(loads))
+        replace_table(sizes, seen_folder)
     return table.read()
 
 
-def refresh_locations(
-    records: DataFrame, leaves: DataFrame, folder: str, trust_load_times: bool = False
-) -> DataFrame:
+def refresh_locations(records: DataFrame, leaves: DataFrame, folder: str) -> DataFrame:
     """Bring the stored table of each current report's locations up to date, and return it."""
-    anchor = F.col("field") == LOCATION
     answers = [Answer(name, field) for name, field in LOCATION_FIELDS.items()]
-    return refresh_pivot_table(
-        records, leaves, folder, anchor, answers, trust_load_times=trust_load_times
-    )
+    return refresh_pivot_table(records, leaves, folder, F.col("field") == LOCATION, answers)

@@ -1,9 +1,10 @@
 """Load payloads into the core tables: whole, incrementally, or as a Parquet export."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,22 @@ from formleaf.functions.outline import DEFAULT_RULES, TagRules
 from formleaf.operators.audit import row_counts
 from formleaf.operators.parse import spread
 from formleaf.operators.shred import Run, shred, table_rows
-from formleaf.operators.skew import add_up
+from formleaf.operators.skew import add_up, fetch
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN, SUBMISSION, SUBMISSIONS, CoreTables
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
-from formleaf.sources.stores import CoreStore
+from formleaf.sources.stores import ChangedInputError, CoreStore
 from formleaf.sources.tables import replace_table
 from formleaf.sources.xml_files import DEFAULT_SOURCE, read_xml_files
-from formleaf.workspace import concurrently, staged
+from formleaf.workspace import concurrently, pin_scope, staged
 
 _log = logging.getLogger(__name__)
 
 _LAST_INCREMENTAL_RUN = "last-incremental-run"
+_OPEN_RUNS = "open-runs"
 
 # Records go in after their leaves, so that a load never counts as current while it lacks them.
-_WRITE_STEPS = ((LEAVES, ERRORS), (RECORDS, SUBMISSIONS))
+# Submissions go in last, so that none counts as handled while it lacks its records.
+_WRITE_STEPS = ((LEAVES, ERRORS), (RECORDS,), (SUBMISSIONS,))
 
 
 class ReconciliationError(RuntimeError):
@@ -58,19 +61,9 @@ def _describe_input(documents: DataFrame) -> dict:
     return documents.agg(*counts, digest.alias("digest")).first().asDict()
 
 
-def _write_tables(
-    store: CoreStore, documents: DataFrame, run: Run, tables: Sequence[str], progress: dict
-) -> None:
-    """Write, side by side, those of ``tables`` that ``progress`` does not list as written."""
-
-    def write(table: str) -> None:
-        store.write_run(table, table_rows(documents, table, run), run.run_id)
-
-    if missing := [table for table in tables if table not in progress["written"]]:
-        store.save_note(_progress_name(run.run_id), progress)
-        concurrently(documents.sparkSession, write, missing)
-        progress["written"] += missing
-        _log.info("Run %s wrote %s", run.run_id, ", ".join(missing))
+def _open_runs(store: CoreStore) -> list[str]:
+    """Return the runs that have begun to write and have not finished."""
+    return [it for it in store.note(_OPEN_RUNS).get("run_ids", []) if not is_finished(store, it)]
 
 
 def _report(run: Run, progress: dict) -> LoadReport:
@@ -81,19 +74,34 @@ def store_run(store: CoreStore, documents: DataFrame, run: Run) -> LoadReport:
     """Write staged documents to the core tables as one run, noting progress between the steps.
 
     A run that was stopped keeps its load time and writes only the tables that are missing, or all
-    of them if its input has changed in between.
+    of them if its input has changed in between. If that would leave stale rows in a table without
+    run partitions, it raises ``ChangedInputError`` before it writes anything.
     """
-    progress = store.note(_progress_name(run.run_id))
-    is_first_attempt = not progress
+    note = _progress_name(run.run_id)
+    progress, is_new = store.note(note), not store.has_note(note)
     loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
     run = replace(run, loaded_at=datetime.fromisoformat(loaded_at))
+
+    def check(table: str) -> None:
+        store.check_restart(table, table_rows(documents, table, run), run.run_id)
+
+    def write(table: str) -> None:
+        store.write_run(table, table_rows(documents, table, run), run.run_id, is_new)
+
     if (found := _describe_input(documents)) != progress.get("input"):
+        if not is_new:
+            concurrently(store.spark, check, chain(*_WRITE_STEPS))
         progress.update(input=found, written=[], finished=False)
     # A run without input only has to see to it that the tables exist.
-    if found["digest"] or not is_first_attempt or not store.has(RECORDS):
+    if found["digest"] or not is_new or not store.has(RECORDS):
+        store.save_note(_OPEN_RUNS, {"run_ids": sorted({*_open_runs(store), run.run_id})})
         for tables in _WRITE_STEPS:
-            _write_tables(store, documents, run, tables, progress)
-    store.save_note(_progress_name(run.run_id), {**progress, "finished": True})
+            if missing := [table for table in tables if table not in progress["written"]]:
+                store.save_note(note, progress)
+                concurrently(documents.sparkSession, write, missing)
+                progress["written"] += missing
+                _log.info("Run %s wrote %s", run.run_id, ", ".join(missing))
+    store.save_note(note, {**progress, "finished": True})
     return _report(run, progress)
 
 
@@ -123,31 +131,67 @@ def load_tables(
     return load(store, spread(read_forms(store.spark, sources, layout)), run, rules)
 
 
+def _handled(store: CoreStore, own_run_id: str) -> DataFrame:
+    """Return the submissions that other runs have dealt with in full.
+
+    Those of an unfinished run count only once all its records are stored.
+    """
+    open_runs = [it for it in _open_runs(store) if it != own_run_id]
+    listed = store.read(SUBMISSIONS).where(~F.col("run_id").isin(own_run_id, *open_runs))
+    written = {it: store.note(_progress_name(it)).get("written", []) for it in open_runs}
+    stored = [run_id for run_id, tables in written.items() if RECORDS in tables]
+    if not stored:
+        return listed.select(SUBMISSION)
+    roots = store.read(RECORDS).where(F.col("run_id").isin(stored) & F.isnull("parent_node_seq"))
+    return listed.select(SUBMISSION).union(roots.select(SUBMISSION))
+
+
+def load_unhandled(
+    store: CoreStore,
+    choose: Callable[[DataFrame], DataFrame],
+    run: Run | None = None,
+    rules: TagRules = DEFAULT_RULES,
+) -> LoadReport:
+    """Load the payloads that ``choose`` returns when it is shown the handled submissions.
+
+    If the last such run stopped halfway, this one takes over its id and finishes it.
+    """
+
+    def attempt(run: Run) -> LoadReport:
+        store.save_note(_LAST_INCREMENTAL_RUN, {"run_id": run.run_id})
+        with pin_scope():
+            return load(store, choose(_handled(store, run.run_id)), run, rules)
+
+    run, last_run_id = run or Run(), store.note(_LAST_INCREMENTAL_RUN).get("run_id")
+    if last_run_id and not is_finished(store, last_run_id):
+        try:
+            return attempt(replace(run, run_id=last_run_id))
+        except ChangedInputError as refusal:
+            _log.warning("%s Going on as run %s.", refusal, run.run_id)
+    return attempt(run)
+
+
+def new_submissions(payloads: DataFrame, handled: DataFrame) -> DataFrame:
+    """Return once each source, key and payload that is not among the ``handled`` submissions.
+
+    They are told apart by key and hash alone, so only the new payloads are ever shuffled.
+    """
+    key = ids.submission_key().alias("submission")
+    hashed = payloads.withColumn("content_hash", ids.content_hash(F.col("payload")))
+    unseen = hashed.select(key).distinct().join(handled.select(key), "submission", "left_anti")
+    fresh = fetch(hashed.select("*", key), unseen, ["submission"])
+    return fresh.dropDuplicates(["submission"]).drop("submission")
+
+
 def load_new_submissions(
     store: CoreStore, payloads: DataFrame, run: Run | None = None, rules: TagRules = DEFAULT_RULES
 ) -> LoadReport:
     """Load or quarantine, once, each source, key and payload that no earlier run has handled.
 
     Every run lists its submissions in a fourth table, and those are skipped before any parsing.
-    They are still read and hashed, so leave out rows that are surely old. If the last incremental
-    run stopped halfway, this one takes over its id and finishes it.
+    They are still read and hashed, so leave out rows that are surely old.
     """
-    run = run or Run()
-    last_run_id = store.note(_LAST_INCREMENTAL_RUN).get("run_id")
-    if last_run_id and not is_finished(store, last_run_id):
-        run = replace(run, run_id=last_run_id)
-    else:
-        store.save_note(_LAST_INCREMENTAL_RUN, {"run_id": run.run_id})
-    handled = store.read(SUBMISSIONS).where(F.col("run_id") != run.run_id)
-    # Copies collapse before the shuffle, and the join reuses that shuffle.
-    fresh = (
-        payloads.withColumn("content_hash", ids.content_hash(F.col("payload")))
-        .withColumn("submission", ids.submission_key())
-        .dropDuplicates(["submission"])
-        .join(handled.select(ids.submission_key().alias("submission")), "submission", "left_anti")
-        .drop("submission")
-    )
-    return load_documents(store, shred(fresh, rules), run)
+    return load_unhandled(store, lambda handled: new_submissions(payloads, handled), run, rules)
 
 
 def reconcile(offered: DataFrame, tables: CoreTables) -> DataFrame:

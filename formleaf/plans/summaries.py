@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formleaf.operators.sketches import summarise_runs
 from formleaf.operators.skew import add_up, pin_for_join
 from formleaf.sources.tables import KeyedTable
-from formleaf.workspace import staged
+from formleaf.workspace import pin_scope
 
 
 def update_run_summaries(leaves: DataFrame, folder: str) -> DataFrame:
@@ -16,7 +16,7 @@ def update_run_summaries(leaves: DataFrame, folder: str) -> DataFrame:
     only the row count is taken.
     """
     schema = summarise_runs(leaves).schema
-    table = KeyedTable(leaves.sparkSession, folder, schema, ["run_id"], "ingest_ts")
+    table = KeyedTable(leaves.sparkSession, folder, schema, ["run_id"])
     if not table.exists():
         table.create(summarise_runs(leaves))
         return table.read()
@@ -25,7 +25,7 @@ def update_run_summaries(leaves: DataFrame, folder: str) -> DataFrame:
         leaves.select("run_id", F.lit(1).alias("present")),
         table.read().select("run_id", F.col("field_count").alias("summarised")),
     )
-    stale = pin_for_join(sizes.where("present > 0 AND present != summarised").select("run_id"))
-    with staged(summarise_runs(leaves.join(stale, "run_id", "left_semi"))) as fresh:
-        table.replace(stale, fresh)
+    with pin_scope():
+        stale = pin_for_join(sizes.where("present > 0 AND present != summarised").select("run_id"))
+        table.replace(stale, summarise_runs(leaves.join(stale, "run_id", "left_semi")))
     return table.read()

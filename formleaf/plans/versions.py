@@ -1,7 +1,7 @@
 """Choose the newest version of each document among a batch of forms."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from formleaf.operators.parse import parseable
 from formleaf.operators.shred import shred
 from formleaf.operators.skew import greatest_row, pin_for_join
 from formleaf.schemas import DOCUMENT
-from formleaf.workspace import staged
+from formleaf.workspace import pin
 
 VERSION_ORDER = ["submitted_at", "content_hash", "source_record_key"]
 
@@ -22,8 +22,11 @@ def newest_versions(payloads: DataFrame) -> Iterator[DataFrame]:
     A missing time counts as oldest. Versions compete on a few narrow columns only, and the
     winners are then fetched by row number, so a document with very many versions does no harm.
     """
-    with staged(shred(payloads).withColumn("row_no", F.monotonically_increasing_id())) as documents:
+    numbered = shred(payloads).withColumn("row_no", F.monotonically_increasing_id())
+    with ExitStack() as scope:
+        documents = pin(numbered, scope)
         versions = parseable(documents).select(*DOCUMENT, *VERSION_ORDER, "row_no")
         winners = greatest_row(versions, DOCUMENT, VERSION_ORDER).select("row_no")
         failures = documents.where(F.isnotnull("error_message")).select("row_no")
-        yield documents.join(pin_for_join(winners.union(failures)), "row_no", "left_semi")
+        chosen = pin_for_join(winners.union(failures), scope=scope)
+        yield documents.join(chosen, "row_no", "left_semi")

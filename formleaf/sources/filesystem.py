@@ -31,6 +31,12 @@ def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(file_system.listStatus(hadoop_path, name_filter))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """Return the bytes of all files in and below ``folder``."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` in absolute form with its scheme, so that it means the same everywhere."""
     file_system, hadoop_path = resolve(spark, path)

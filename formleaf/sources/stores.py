@@ -11,6 +11,8 @@ from formleaf.schemas import ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS, CoreT
 from formleaf.sources import filesystem
 from formleaf.sources.tables import replace_table
 
+_PARTITIONED_BY_RUN = ["# Partition Information", "# col_name", "run_id"]
+
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a catalog schema unless it exists."""
@@ -18,6 +20,10 @@ def create_schema(spark: SparkSession, name: str, location: str | None = None) -
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {dotted(name)}{placed}")
 
 
+class ChangedInputError(RuntimeError):
+    """A run has stored rows that its input no longer gives, in a table that can only grow."""
+
+
 class CoreStore(ABC):
     """Append-only tables to which each run adds its rows once, however often it is attempted."""
 
@@ -37,8 +43,31 @@ class CoreStore(ABC):
         """Read a table in its declared schema. It is empty if nothing was written yet."""
 
     @abstractmethod
-    def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
-        """Add one run's rows without doubling those of an earlier attempt at the same run."""
+    def keeps_runs_apart(self, table: str) -> bool:
+        """Tell whether each run has a partition of its own, which a restart can replace."""
+
+    @abstractmethod
+    def _write(self, table: str, rows: DataFrame, run_id: str) -> None:
+        """Replace the run's partition if there is one, and otherwise append."""
+
+    def write_run(self, table: str, rows: DataFrame, run_id: str, is_new: bool = False) -> None:
+        """Store one run's rows without doubling those of an earlier attempt at the same run.
+
+        ``is_new`` promises that there was none, which saves searching the table for it.
+        """
+        if not (is_new or self.keeps_runs_apart(table)):
+            stored = self._rows_of(table, run_id)
+            rows = rows if stored.isEmpty() else rows.exceptAll(stored)
+        self._write(table, rows, run_id)
+
+    def check_restart(self, table: str, rows: DataFrame, run_id: str) -> None:
+        """Raise if :meth:`write_run` would leave rows of an earlier attempt beside ``rows``."""
+        if self.keeps_runs_apart(table) or self._rows_of(table, run_id).exceptAll(rows).isEmpty():
+            return
+        raise ChangedInputError(
+            f"The input of run {run_id} has changed since it wrote to {self.place(table)}. "
+            "Restore the input, or load it as a new run."
+        )
 
     def tables(self, run_id: str | None = None) -> CoreTables:
         """Read the three core tables, or only what one run added to them."""
@@ -47,15 +76,21 @@ class CoreStore(ABC):
 
     def note(self, name: str) -> dict:
         """Read a progress note that is kept beside the tables."""
-        return filesystem.read_note(self.spark, f"{self.folder}/_progress/{name}.json")
+        return filesystem.read_note(self.spark, self._note_path(name))
+
+    def has_note(self, name: str) -> bool:
+        """Tell whether a note was ever begun, even if it was cut short."""
+        return filesystem.exists(self.spark, self._note_path(name))
 
     def save_note(self, name: str, note: dict) -> None:
         """Keep a progress note beside the tables."""
-        filesystem.write_note(self.spark, f"{self.folder}/_progress/{name}.json", note)
+        filesystem.write_note(self.spark, self._note_path(name), note)
 
-    def _not_yet_stored(self, table: str, rows: DataFrame, run_id: str) -> DataFrame:
-        stored = self.read(table).where(F.col("run_id") == run_id)
-        return rows.exceptAll(stored) if stored.count() else rows
+    def _note_path(self, name: str) -> str:
+        return f"{self.folder}/_progress/{name}.json"
+
+    def _rows_of(self, table: str, run_id: str) -> DataFrame:
+        return self.read(table).where(F.col("run_id") == run_id)
 
 
 class FolderStore(CoreStore):
@@ -76,12 +111,14 @@ class FolderStore(CoreStore):
     def read(self, table: str) -> DataFrame:
         return filesystem.read_if_present(self.spark, self.place(table), TABLE_SCHEMAS[table])
 
-    def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
-        folder = self.place(table)
-        if filesystem.count_entries(self.spark, folder, "*.parquet"):
-            self._not_yet_stored(table, rows, run_id).write.mode("append").parquet(folder)
+    def keeps_runs_apart(self, table: str) -> bool:
+        return not filesystem.count_entries(self.spark, self.place(table), "*.parquet")
+
+    def _write(self, table: str, rows: DataFrame, run_id: str) -> None:
+        if self.keeps_runs_apart(table):
+            replace_table(rows, f"{self.place(table)}/run={run_id}")
         else:
-            replace_table(rows, f"{folder}/run={run_id}")
+            rows.write.mode("append").parquet(self.place(table))
 
 
 class CatalogStore(CoreStore):
@@ -117,7 +154,14 @@ class CatalogStore(CoreStore):
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).select(TABLE_SCHEMAS[table].names)
 
-    def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
+    def keeps_runs_apart(self, table: str) -> bool:
+        if not self.has(table):
+            return True
+        # The description ends with a heading and the partition columns, if there are any.
+        lines = self.spark.sql(f"DESCRIBE TABLE {dotted(self.place(table))}").collect()
+        return [line.col_name for line in lines[-3:]] == _PARTITIONED_BY_RUN
+
+    def _write(self, table: str, rows: DataFrame, run_id: str) -> None:
         name = dotted(self.place(table))
         buckets = self.buckets if table in (RECORDS, LEAVES) else 0
         if not self.has(table):
@@ -127,10 +171,15 @@ class CatalogStore(CoreStore):
             create_schema(self.spark, self.schema)
             columns, table_format = TABLE_SCHEMAS[table].toDDL(), dotted(self.table_format)
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {table_format} {layout}")
-        missing = self._not_yet_stored(table, rows, run_id)
         if buckets:
-            missing = missing.repartition(buckets, *NODE)
-        missing.select(self.spark.table(name).columns).write.insertInto(name)
+            rows = rows.repartition(buckets, *NODE)
+        rows = rows.select(self.spark.table(name).columns)
+        if self.keeps_runs_apart(table):
+            target = f"{name} PARTITION (run_id = {literal(run_id)})"
+            statement = f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}"
+            rows.sparkSession.sql(statement, rows=rows.drop("run_id"))
+        else:
+            rows.write.insertInto(name)
 
 
 def open_store(spark: SparkSession, place: str, table_format: str = "parquet") -> CoreStore:

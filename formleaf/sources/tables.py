@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
-from formleaf.functions.times import utc_period
 from formleaf.sources import filesystem
 
-PERIOD = "period"
+# A keyed table is compacted when its changes outweigh its base, and this many bytes.
+MIN_COMPACTION_BYTES = 64 << 20
+# Every change is more files to open, so it weighs at least this much.
+MIN_CHANGE_BYTES = 1 << 20
 
-# Names of the files that Spark's writer leaves in a folder.
-_WRITER_FILES = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}"
-
-
-class DamagedTableError(RuntimeError):
-    """A merge was cut off while it swapped partitions, and rows are missing."""
+_CHANGES = "_changes"
+# Names of the files that Spark's writer leaves in a folder, and of a keyed table's changes.
+_OWN_FILES = f"{{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary,{_CHANGES}}}"
 
 
 def _claim(spark: SparkSession, folder: str) -> None:
@@ -28,7 +27,7 @@ def _claim(spark: SparkSession, folder: str) -> None:
     entries, is_marked = filesystem.count_entries(spark, folder), filesystem.exists(spark, mark)
     if not entries and not is_marked:
         filesystem.write_note(spark, mark, {})
-    elif not is_marked or entries != filesystem.count_entries(spark, folder, _WRITER_FILES):
+    elif not is_marked or entries != filesystem.count_entries(spark, folder, _OWN_FILES):
         raise FileExistsError(f"{folder} holds files that are not earlier output.")
 
 
@@ -46,87 +45,84 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
 class KeyedTable:
     """A Parquet table in which all rows of a key, such as a document, are replaced together.
 
-    It is partitioned by the ``period`` (day, week or month) of ``time_column``. New documents land
-    in the latest period and revisions mostly concern recent ones, so a merge rewrites few
-    partitions, whereas hash buckets would all be touched by any large batch. Use one writer at a
-    time.
+    A merge appends its rows and the keys that it replaces, and reads nothing, so it costs what
+    changed. Reading leaves the replaced rows out. Now and then the table is compacted, into two
+    folders in turn. No step touches a file in use, and none counts until it is noted as done, so
+    one that is cut off changes nothing. Use one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    time_column: str
-    period: str = "month"
+
+    def exists(self) -> bool:
+        """Tell whether the table's first state has been written."""
+        return bool(self._state())
 
     def read(self) -> DataFrame:
         """Read the table. It is empty until something is written."""
-        return self._read_with_period().drop(PERIOD)
-
-    def exists(self) -> bool:
-        """Tell whether any partition has been written."""
-        return filesystem.count_entries(self.spark, self.folder, f"{PERIOD}=*") > 0
+        if not (state := self._state()):
+            return filesystem.no_rows(self.spark, self.schema)
+        base = self.spark.read.schema(self.schema).parquet(self._base(state["side"]))
+        if not state["change_bytes"]:
+            return base
+        rows = base.withColumn("merge", F.lit(0)).union(self._changes(state, "rows", base.columns))
+        replaced = self._changes(state, "keys", self.keys)
+        same_key = [rows[key] == replaced[key] for key in self.keys]
+        later = rows["merge"] < replaced["merge"]
+        return rows.join(replaced, [*same_key, later], "left_anti").drop("merge")
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first state."""
         if self.exists():
             raise FileExistsError(f"There is already a table at {self.folder}.")
-        self._check_last_merge([])
-        self._write_periods(self._with_period(rows))
+        self.rewrite(rows)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may come from :meth:`read`, the whole content of the table."""
+        state = self._state() or {"merge": 0, "side": 1}
+        side = 1 - state["side"]
+        replace_table(rows.select(self.schema.names), self._base(side))
+        size = filesystem.size(self.spark, self._base(side))
+        self._finish(merge=state["merge"] + 1, side=side, base_bytes=size, change_bytes=0)
 
     def replace(self, changed: DataFrame, rows: DataFrame) -> None:
         """Take out all rows whose key is in ``changed``, and put ``rows`` in. Safe to repeat.
 
-        ``changed`` lists each key once, those of ``rows`` included. Both are read twice, so they
-        should be cheap to compute.
+        ``changed`` lists each key once, those of ``rows`` included.
         """
-        if not self.exists():
-            self.create(rows)
+        if not (state := self._state()):
+            self.rewrite(rows)
             return
-        keys, stored, added = list(self.keys), self._read_with_period(), self._with_period(rows)
-        changed = changed.select(*keys, F.lit("dropped").alias("fate"))
-        fates = stored.join(changed, keys, "left").select(PERIOD, F.nvl("fate", F.lit("kept")))
-        counts = [F.count_if(F.col("fate") == it).alias(it) for it in ("kept", "dropped", "added")]
-        periods = (
-            fates.union(added.select(PERIOD, F.lit("added")))
-            .toDF(PERIOD, "fate")
-            .groupBy(PERIOD)
-            .agg(*counts)
-            .collect()
-        )
-        self._check_last_merge(periods)
-        touched = [it for it in periods if it.dropped or it.added]
-        sizes = {it[PERIOD]: [it.kept + it.dropped, it.kept + it.added] for it in touched}
-        filesystem.write_note(self.spark, self._note_path, sizes)
-
-        if rewritten := [it[PERIOD] for it in touched if it.kept or it.added]:
-            kept = stored.where(F.col(PERIOD).isin(rewritten)).join(changed, keys, "left_anti")
-            self._write_periods(added.unionByName(kept))
-        # A dynamic overwrite passes over partitions that get no rows.
-        for emptied in sizes.keys() - set(rewritten):
-            nothing = filesystem.no_rows(self.spark, self.schema)
-            nothing.write.mode("overwrite").parquet(f"{self.folder}/{PERIOD}={emptied}")
-
-    @property
-    def _note_path(self) -> str:
-        return f"{self.folder}/_last_merge.json"
-
-    def _check_last_merge(self, periods: list[Row]) -> None:
-        """Raise unless each partition of the last merge has its size from before or after it."""
-        stored = {it[PERIOD]: it.kept + it.dropped for it in periods}
-        for period, sizes in filesystem.read_note(self.spark, self._note_path).items():
-            if stored.get(period, 0) not in sizes:
-                raise DamagedTableError(f"Period {period} of {self.folder} lost rows; rebuild it.")
-
-    def _read_with_period(self) -> DataFrame:
-        schema = StructType(list(self.schema)).add(PERIOD, StringType())
-        return filesystem.read_if_present(self.spark, self.folder, schema)
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        start = utc_period(F.col(self.time_column), self.period).cast("string")
-        return rows.select(*self.schema.names, F.coalesce(start, F.lit("undated")).alias(PERIOD))
-
-    def _write_periods(self, rows: DataFrame) -> None:
-        # Old files give way only after all tasks have succeeded, so retried tasks can reread them.
-        writer = rows.write.partitionBy(PERIOD).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder)
+        state["merge"] += 1
+        parts = {"rows": rows.select(self.schema.names), "keys": changed.select(*self.keys)}
+        size = 0
+        for name, part in parts.items():
+            folder = f"{self._base(state['side'])}/{_CHANGES}/{name}/merge={state['merge']}"
+            replace_table(part, folder)
+            size += filesystem.size(self.spark, folder)
+        state["change_bytes"] += max(size, MIN_CHANGE_BYTES)
+        self._finish(**state)
+        if state["change_bytes"] > max(state["base_bytes"], MIN_COMPACTION_BYTES):
+            self.rewrite(self.read())
+
+    def _base(self, side: int) -> str:
+        return f"{self.folder}/base-{side}"
+
+    def _changes(self, state: dict, name: str, columns: Sequence[str]) -> DataFrame:
+        schema = StructType([self.schema[column] for column in columns]).add("merge", LongType())
+        folder = f"{self._base(state['side'])}/{_CHANGES}/{name}"
+        written = self.spark.read.schema(schema).parquet(folder)
+        return written.where(F.col("merge") <= state["merge"])
+
+    def _note_path(self, merge: int) -> str:
+        """Two notes take turns, so that one is always whole."""
+        return f"{self.folder}/_merge-{merge % 2}.json"
+
+    def _state(self) -> dict:
+        notes = (filesystem.read_note(self.spark, self._note_path(turn)) for turn in (0, 1))
+        return max(notes, key=lambda note: note.get("merge", 0))
+
+    def _finish(self, **state: int) -> None:
+        filesystem.write_note(self.spark, self._note_path(state["merge"]), state)

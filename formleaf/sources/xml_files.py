@@ -1,47 +1,35 @@
 """Read a folder of XML files as payloads: one document per file, keyed by its exact base name.
 
-A file counts if its name ends in lower-case ``.xml`` and does not start with a dot. Spark's file
-source passes over empty files and names that start with an underscore without a word. The first
-must be quarantined and the second loaded, so :func:`overlooked_files` fetches both.
+A file counts if its name ends in lower-case ``.xml`` and does not start with a dot. Spark's own
+file source will not do: it passes over empty files and names that start with an underscore, fails
+on a colon, and as a stream repeats files whose name has a bracket. So the folder is listed once,
+into a table of names that can be filtered, and the executors open just the files that are left.
 """
 
+import math
+import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from formleaf.sources import filesystem
+from formleaf.workspace import pin
 
 DEFAULT_SOURCE = "va"
+BYTES_PER_TASK = 64 << 20
+# Opening a file takes about as long as parsing this much of it.
+OPEN_COST_BYTES = 16 << 10
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_READ_OPTIONS = {
-    "pathGlobFilter": "[^._]*.xml",
-    # Hadoop's usual local file system looks for checksum files and fails on names with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-# Spark gives each few dozen small files a task, which is too little work for a Python worker.
-_TASKS_PER_CORE = 2
-
-
-def _as_payloads(files: DataFrame, source: str) -> DataFrame:
-    return files.select(
-        F.lit(source).alias("source_table"),
-        F.substring_index("path", "/", -1).alias("source_record_key"),
-        F.col("content").alias("payload"),
-    )
-
-
-def _ordinary_files(spark: SparkSession, reader, folder: str, source: str) -> DataFrame:
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS)
-    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return _as_payloads(files, source).coalesce(tasks)
+_LISTING = "name string, size long"
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 << 20
 
 
 def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -51,49 +39,105 @@ def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, '/:@')}")
 
 
-def _list_overlooked(_: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _counts(name: str) -> bool:
+    return name.endswith(".xml") and not name.startswith(".")
+
+
+def _entries(uri: str) -> Iterator[tuple[str, int]]:
+    """Yield the name and size of each XML file. A mounted folder is read entry by entry."""
     file_system, folder = _connect(uri)
-    paths = [
-        entry.path
-        for entry in file_system.get_file_info(arrow_fs.FileSelector(folder))
-        if entry.is_file and entry.base_name.endswith(".xml") and entry.base_name[0] != "."
-        if entry.size == 0 or entry.base_name[0] == "_"
-    ]
-    yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    if isinstance(file_system, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            files = (it for it in entries if _counts(it.name) and it.is_file())
+            yield from ((it.name, it.stat().st_size) for it in files)
+    else:
+        entries = file_system.get_file_info(arrow_fs.FileSelector(folder))
+        files = (it for it in entries if _counts(it.base_name) and it.is_file)
+        yield from ((it.base_name, it.size) for it in files)
 
 
-def _fetch(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, _ = _connect(uri)
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            with file_system.open_input_file(path) as file:
-                yield pa.record_batch({"path": [path], "content": [file.read()]})
+def _list(_: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    entries = _entries(uri)
+    while some := list(islice(entries, _NAMES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), names=["name", "size"])
 
 
-def overlooked_files(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Read the XML files that Spark's file source skips. They are listed and read by executors."""
+def _fetch(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, folder = _connect(uri)
+    files, size = [], 0
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        with file_system.open_input_file(f"{folder}/{name}") as file:
+            files.append({"source_record_key": name, "payload": file.read()})
+        size += len(files[-1]["payload"]) + OPEN_COST_BYTES
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
+def list_xml_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the ``name`` and ``size`` of every XML file that lies directly in ``folder``."""
     uri = filesystem.qualified(spark, folder)
-    listing = spark.range(0, 1, 1, 1).mapInArrow(partial(_list_overlooked, uri=uri), "path string")
-    fetch = partial(_fetch, uri=uri)
-    files = listing.repartition("path").mapInArrow(fetch, "path string, content binary")
-    return _as_payloads(files, source)
+    return spark.range(0, 1, 1, 1).mapInArrow(partial(_list, uri=uri), _LISTING)
+
+
+def open_xml_files(
+    listed: DataFrame,
+    folder: str,
+    source: str = DEFAULT_SOURCE,
+    bytes_per_task: int = BYTES_PER_TASK,
+) -> DataFrame:
+    """Read the ``listed`` files of ``folder``, in as many tasks as their number and size need."""
+    spark, listed = listed.sparkSession, pin(listed)
+    files, size = listed.select(F.count("*"), F.sum(F.col("size") + OPEN_COST_BYTES)).first()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(files, cores), math.ceil((size or 0) / bytes_per_task))
+    fetch = partial(_fetch, uri=filesystem.qualified(spark, folder))
+    opened = listed.repartition(tasks).mapInArrow(fetch, "source_record_key string, payload binary")
+    return opened.select(F.lit(source).alias("source_table"), "*")
 
 
 def read_xml_files(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Read every XML file that lies directly in ``folder``."""
-    ordinary = _ordinary_files(spark, spark.read, folder, source)
-    return ordinary.unionByName(overlooked_files(spark, folder, source))
+    return open_xml_files(list_xml_files(spark, folder), folder, source)
 
 
-def stream_xml_files(
-    spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE, files_per_batch: int = 100_000
-) -> DataFrame:
-    """Stream each XML file in one batch, however old it is, except the :func:`overlooked_files`.
+class _Watcher(SimpleDataSourceStreamReader):
+    """Reports the files that were not there at its last look, which at first are all of them."""
+
+    def __init__(self, uri: str):
+        self.uri, self.present = uri, {}
+
+    def initialOffset(self) -> dict:
+        return {"arrivals": 0}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        before, self.present = self.present, dict(_entries(self.uri))
+        new = [entry for entry in self.present.items() if entry[0] not in before]
+        return iter(new), {"arrivals": start["arrivals"] + len(new)}
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        return _entries(self.uri)
+
+
+class _DropFolder(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "formleaf_drop_folder"
+
+    def schema(self) -> str:
+        return _LISTING
+
+    def simpleStreamReader(self, schema) -> _Watcher:
+        return _Watcher(self.options["uri"])
+
+
+def watch_xml_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ``name`` and ``size`` of each XML file as it arrives, however old it is.
 
-    Spark repeats a batch's files for every name in it that has a glob character such as ``[``, so
-    each batch must be made distinct by key.
+    After a restart all names come again, so skip those that have been handled.
     """
-    reader = spark.readStream.options(
-        maxFileAge=filesystem.ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
-    )
-    return _ordinary_files(spark, reader, folder, source)
+    spark.dataSource.register(_DropFolder)
+    reader = spark.readStream.format(_DropFolder.name())
+    return reader.option("uri", filesystem.qualified(spark, folder)).load()

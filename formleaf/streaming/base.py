@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from formleaf.schemas import FORM_SCHEMA, LEAVES, TABLE_SCHEMAS
 from formleaf.sources.filesystem import ANY_FILE_AGE
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, combine_forms
+from formleaf.workspace import pin_scope
 
 FILES_PER_BATCH = 10_000
 
@@ -72,10 +73,15 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop."""
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with pin_scope():
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_tidy)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

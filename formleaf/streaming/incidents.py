@@ -15,11 +15,11 @@ from formleaf.workspace import staged
 _KEY = ["source_table", "incident_id"]
 
 
-def incident_table(spark: SparkSession, folder: str, period: str = "month") -> KeyedTable:
+def incident_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the table that :func:`track_incidents` keeps."""
     texts = ", ".join(f"{name} string" for name in ["content_hash", *INCIDENT_FIELDS])
     columns = f"source_table string, incident_id string, submitted_at timestamp, {texts}"
-    return KeyedTable(spark, folder, StructType.fromDDL(columns), _KEY, "submitted_at", period)
+    return KeyedTable(spark, folder, StructType.fromDDL(columns), _KEY)
 
 
 def _greatest_answer(field: str) -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from formleaf.functions import ids
 from formleaf.functions.outline import DEFAULT_RULES, TagRules
 from formleaf.operators.shred import Run, shred
-from formleaf.plans.load import load_new_submissions, store_run
+from formleaf.operators.skew import prefilter
+from formleaf.plans.load import load_unhandled, store_run
 from formleaf.schemas import SUBMISSION
 from formleaf.sources import filesystem
 from formleaf.sources.stores import CoreStore
-from formleaf.sources.xml_files import DEFAULT_SOURCE, overlooked_files, stream_xml_files
+from formleaf.sources.xml_files import DEFAULT_SOURCE, open_xml_files, watch_xml_files
 from formleaf.streaming.base import first_arrivals, start
 from formleaf.workspace import staged
 
@@ -63,18 +64,17 @@ def ingest_folder(
 ) -> StreamingQuery:
     """Watch a drop folder and load or quarantine each XML file once.
 
-    The files that Spark's source overlooks are swept up at the start and, if the stream keeps
-    running, after each batch.
+    A file is known by its name. The names that ``store`` has handled for this source are taken out
+    before anything is opened, so no file is read again, even if it has been rewritten.
     """
-    load_batch = _batch_loader(store, checkpoint, rules)
 
-    def sweep() -> None:
-        load_new_submissions(store, overlooked_files(store.spark, folder, source), rules=rules)
+    def load_files(arrived: DataFrame, _batch_id: int) -> None:
+        def unread(handled: DataFrame) -> DataFrame:
+            of_source = handled.where(F.col("source_table") == source)
+            names = of_source.select(F.col("source_record_key").alias("name"))
+            new = arrived.join(prefilter(names, arrived, ["name"]), "name", "left_anti")
+            return open_xml_files(new, folder, source)
 
-    def load_files(files: DataFrame, batch_id: int) -> None:
-        load_batch(files.dropDuplicates(["source_record_key"]), batch_id)
-        if interval:
-            sweep()
+        load_unhandled(store, unread, rules=rules)
 
-    sweep()
-    return start(stream_xml_files(store.spark, folder, source), load_files, checkpoint, interval)
+    return start(watch_xml_files(store.spark, folder), load_files, checkpoint, interval)

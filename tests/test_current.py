@@ -11,11 +11,13 @@ from formleaf.operators.shred import Run
 from formleaf.plans import current, load, recovery
 from formleaf.queries import loading, plain_sql
 from formleaf.schemas import ERRORS, LEAVES, RECORDS
+from formleaf.sources import tables
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
-from formleaf.sources.tables import DamagedTableError, KeyedTable
+from formleaf.sources.tables import KeyedTable
 from tests.support import by_hand
 from tests.support.compare import assert_rows, run_sql, stored_rows
+from tests.support.faults import stopping_at
 from tests.support.samples import JULY, payload_frame, report, section
 
 
@@ -58,16 +60,65 @@ def test_merging_replaces_whole_documents_and_can_be_repeated(spark, tmp_path):
         assert target.quarantine.read(ERRORS).count() == 1
 
 
-def test_a_merge_that_lost_rows_is_noticed_by_the_next(spark, tmp_path, monkeypatch):
-    rows = spark.createDataFrame([("a", JULY), ("b", JULY)], "k string, at timestamp")
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["k"], "at")
+def data_files(folder):
+    return {file: file.stat().st_mtime_ns for file in folder.glob("base-*/**/*.parquet")}
+
+
+@pytest.fixture
+def keyed(spark, tmp_path):
+    """A table of a thousand keys with value 0, and a way to give some of them another value."""
+    rows = spark.range(0, 1000, 1, 2).withColumn("value", F.lit(0))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
     table.create(rows)
-    revised, write = rows.where("k = 'a'"), KeyedTable._write_periods
-    with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_write_periods", lambda self, it: write(self, it.limit(1)))
-        table.replace(revised, revised)
-    with pytest.raises(DamagedTableError):
-        table.replace(revised, revised)
+
+    def revise(keys, value, kept="true"):
+        changed = rows.where(keys).withColumn("value", F.lit(value))
+        table.replace(changed, changed.where(kept))
+
+    return table, revise
+
+
+def totals(table):
+    return tuple(table.read().select(F.count("*"), F.sum("value")).first())
+
+
+def test_a_merge_writes_only_what_changed(spark, keyed, tmp_path):
+    table, revise = keyed
+    before = data_files(tmp_path)
+    revise("id < 2", 5, kept="id = 0")
+    revise("id = 0", 7)
+    assert totals(table) == (999, 7)
+    after = data_files(tmp_path)
+    assert before.items() <= after.items()
+    assert spark.read.parquet(*map(str, after.keys() - before)).count() == 5
+
+
+@pytest.mark.parametrize("doomed", ["/keys/", "/base-1"])
+def test_a_merge_or_compaction_that_is_cut_off_loses_nothing(keyed, monkeypatch, doomed):
+    table, revise = keyed
+    write = tables.replace_table
+
+    def write_some_and_die(rows, folder):
+        if doomed not in folder:
+            return write(rows, folder)
+        write(rows.limit(1), folder)
+        raise ConnectionError
+
+    monkeypatch.setattr(tables, "MIN_COMPACTION_BYTES", 0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(tables, "replace_table", write_some_and_die)
+        revise("id < 3", 1)
+    assert totals(table) == (1000, 0 if doomed == "/keys/" else 3)
+    for value in (1, 2):
+        revise("id < 3", value)
+        assert totals(table) == (1000, 3 * value)
+        assert not any("_changes" in file for file in table.read().inputFiles())
+
+
+def towns(store, folder, kept="true"):
+    records, leaves = (store.read(table).where(kept) for table in (RECORDS, LEAVES))
+    table = current.refresh_locations(records, leaves, str(folder))
+    return sorted(table.select("incident_id", "town").collect())
 
 
 def test_refreshing_locations_rewrites_only_what_changed(spark, tmp_path):
@@ -76,28 +127,39 @@ def test_refreshing_locations_rewrites_only_what_changed(spark, tmp_path):
     def arrive(days, *reports):
         run = Run(loaded_at=JULY + timedelta(days=days))
         load.load(store, payload_frame(spark, [("k", xml) for xml in reports]), run)
-        table = current.refresh_locations(store.read(RECORDS), store.read(LEAVES), str(folder))
-        return sorted(table.select("incident_id", "town").collect())
+        return towns(store, folder)
 
     assert arrive(0, located("A", "a")) == [("A", "a")]
     arrive(31, located("B", "b1", "b2"), located("C", "c"))
-    july_files = set((folder / "period=2024-07-01").iterdir())
+    earlier_files = data_files(folder)
     assert arrive(62, located("B", "b3"), located("C")) == [("A", "a"), ("B", "b3")]
-    assert arrive(61.9, located("B", "older"), located("D", "late")) == [
+    assert arrive(2, located("B", "older"), located("D", "late")) == [
         ("A", "a"),
         ("B", "b3"),
         ("D", "late"),
     ]
-    assert set((folder / "period=2024-07-01").iterdir()) == july_files
+    assert earlier_files.items() <= data_files(folder).items()
+    assert towns(store, folder, kept="doc_id != 'A'") == [("B", "b3"), ("D", "late")]
+
+
+def test_a_run_that_is_finished_days_late_reaches_the_locations(spark, tmp_path):
+    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
+    first, second = (payload_frame(spark, [("k", located(it, it.lower()))]) for it in "AB")
+    with stopping_at(store, RECORDS):
+        load.load(store, first, Run("r1", JULY))
+    load.load(store, second, Run("r2", JULY + timedelta(days=9)))
+    assert towns(store, folder) == [("B", "b")]
+    load.load(store, first, Run("r1"))
+    assert towns(store, folder) == towns(store, tmp_path / "rebuilt") == [("A", "a"), ("B", "b")]
 
 
 def test_a_refresh_picks_up_leaves_that_are_stamped_later_than_their_records(spark, tmp_path):
     payloads = payload_frame(spark, [("a", located("A", "late")), ("b", located("B", "b"))])
-    tables = load.export_parquet(payloads, f"{tmp_path}/core", Run("r1", JULY))
+    core = load.export_parquet(payloads, f"{tmp_path}/core", Run("r1", JULY))
     earlier = F.expr("if(doc_id = 'A', ingest_ts - INTERVAL 60 DAYS, ingest_ts)")
-    records, folder = tables.records.withColumn("ingest_ts", earlier), f"{tmp_path}/locations"
-    current.refresh_locations(records, tables.leaves.where("doc_id = 'B'"), folder)
-    table = current.refresh_locations(records, tables.leaves, folder)
+    records, folder = core.records.withColumn("ingest_ts", earlier), f"{tmp_path}/locations"
+    current.refresh_locations(records, core.leaves.where("doc_id = 'B'"), folder)
+    table = current.refresh_locations(records, core.leaves, folder)
     assert sorted(table.select("incident_id", "town").collect()) == [("A", "late"), ("B", "b")]
 
 

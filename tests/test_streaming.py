@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from formleaf.operators.audit import submission_outcomes
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, SUBMISSIONS
 from formleaf.sources.stores import FolderStore
+from formleaf.sources.xml_files import open_xml_files
 from formleaf.streaming import base, incidents, ingest, monitors
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_rows, stored_rows
@@ -90,16 +91,39 @@ def test_each_file_is_loaded_once(spark, filled_dir, tmp_path, crash_once):
     assert store.read(ERRORS).count() == sum(not form.parsed for form in expected)
 
 
-def test_a_running_watcher_quarantines_an_empty_file(spark, tmp_path):
+def test_a_running_watcher_picks_up_each_lone_file(spark, tmp_path):
     store, drop = FolderStore(spark, tmp_path / "core"), tmp_path / "drop"
     drop.mkdir()
     query = ingest.ingest_folder(str(drop), store, f"{tmp_path}/progress", "100 milliseconds")
     try:
-        (drop / "empty.xml").touch()
-        query.processAllAvailable()
+        for name, content in {"empty.xml": "", "_c.xml": "<r/>"}.items():
+            (drop / ".arriving").write_text(content)
+            (drop / ".arriving").rename(drop / name)
+            # The first wait may end on a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
     finally:
         query.stop()
     assert [row.source_record_key for row in store.read(ERRORS).collect()] == ["empty.xml"]
+    assert [row.source_record_key for row in store.read(RECORDS).collect()] == ["_c.xml"]
+
+
+def test_a_rewritten_file_is_not_opened_again(spark, tmp_path, monkeypatch):
+    store, drop, opened = FolderStore(spark, tmp_path / "core"), tmp_path / "drop", []
+    drop.mkdir()
+
+    def note_and_open(listed, *settings):
+        opened.extend(row.name for row in listed.collect())
+        return open_xml_files(listed, *settings)
+
+    monkeypatch.setattr(ingest, "open_xml_files", note_and_open)
+    for version, names in enumerate([["_a.xml", "b.xml"], ["_a.xml", "b.xml", "[c].xml"]]):
+        for name in names:
+            (drop / name).write_text(f'<r ID="v{version}"/>')
+        ingest.ingest_folder(str(drop), store, f"{tmp_path}/progress").awaitTermination()
+    loaded = sorted(store.read(RECORDS).select("source_record_key", "doc_id").collect())
+    assert loaded == [("[c].xml", "v1"), ("_a.xml", "v0"), ("b.xml", "v0")]
+    assert sorted(opened) == [name for name, _ in loaded]
 
 
 def test_incident_table_follows_the_newest_versions(spark, filled_dir, tmp_path, crash_once):
