@@ -3,19 +3,22 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formleaf.functions.transport import TRANSPORTS
+from formleaf.operators.reports import for_sources
 from formleaf.operators.shred import Run
-from formleaf.plans import current, load, publish
+from formleaf.plans import current, load, publish, reporting
 from formleaf.queries import cases, forms, learning, loading, quality, views
 from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.session import LARGE_STATE_SETTINGS, build_session
-from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
+from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms, read_table
 from formleaf.sources.stores import open_store
 from formleaf.sources.xml_files import DEFAULT_SOURCE
 from formleaf.streaming import base, ingest
+from formleaf.workspace import pin_scope
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -30,13 +33,18 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = ready_made_jobs()[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
+    accepted = inspect.signature(job).parameters
+    if args.output and "output" not in accepted:
         raise SystemExit(f"{args.job} writes no tables; use --save to keep its result.")
-    result = job(spark, args.data_dir, **({"output": args.output} if args.output else {}))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    if bool(args.cutoff) != ("cutoff" in accepted):
+        raise SystemExit(f"{args.job} {'takes no' if args.cutoff else 'needs a'} --cutoff.")
+    given = {name: getattr(args, name) for name in ("output", "cutoff") if getattr(args, name)}
+    with pin_scope():
+        result = job(spark, args.data_dir, **given)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(truncate=40)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,10 +67,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     places = map(open_store(spark, args.store).place, (RECORDS, LEAVES, ERRORS))
     schemas = publish.ViewSchemas(args.validation_schema, args.reporting_schema)
-    for view in publish.publish_views(spark, *places, schemas):
+    reports = for_sources({"va": args.va_source, "vc": args.vc_source})
+    for view in publish.publish_views(spark, *places, schemas, reports):
         print(view.sql_name)
 
 
+def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    feed, store = read_table(spark, args.feed), open_store(spark, args.store)
+    schemas = publish.ViewSchemas(args.validation_schema, args.reporting_schema)
+    lines = reporting.onboard_feed(feed, args.prefix, store, schemas)
+    lines.groupBy("report", "source_table").count().show(truncate=False)
+
+
 def _materialize(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = publish.materialize(spark.table(args.view), args.table, args.location)
     print(f"{stored.count()} rows in {args.table}")
@@ -89,6 +105,11 @@ def _named_source(text: str) -> tuple[str, str]:
     return name, place
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="formleaf", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -108,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from 'list'")
     sub.add_argument("data_dir", help="a folder that holds each table as <name>.parquet")
     sub.add_argument("--output", help="where a job that writes tables keeps them")
+    sub.add_argument("--cutoff", type=_moment, help="archive or erase up to this day or time (UTC)")
     sub.add_argument("--save", help="write the result to this new Parquet folder")
 
     sub = command("load", _load, "Shred form tables into the core tables.", store=store)
@@ -126,6 +148,14 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("publish", _publish, "Create or replace the eleven views.", store=store)
     sub.add_argument("--validation-schema", default=publish.DEFAULT_SCHEMAS.validation)
     sub.add_argument("--reporting-schema", default=publish.DEFAULT_SCHEMAS.reporting)
+    sub.add_argument("--va-source", default="va", help="the name that va forms were loaded under")
+    sub.add_argument("--vc-source", default="vc", help="the name that vc forms were loaded under")
+
+    summary = "Load an encoded feed under new source names and publish views for them."
+    feed = "a catalog table or Parquet path whose rows name their source and transport"
+    sub = command("onboard", _onboard, summary, store=store, feed=feed, prefix="such as 'partner.'")
+    sub.add_argument("--validation-schema", required=True)
+    sub.add_argument("--reporting-schema", required=True)
 
     names = {"view": "a published view", "table": "the table's name", "location": "its folder"}
     command("materialize", _materialize, "Store a view as an external Parquet table.", **names)

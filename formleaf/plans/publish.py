@@ -1,5 +1,6 @@
 """Publish the validation and reporting views to the catalog, and store a view as a table."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +16,8 @@ from formleaf.sources.stores import create_schema
 from formleaf.sources.tables import replace_table
 from formleaf.workspace import concurrently
 
+_log = logging.getLogger(__name__)
+
 VIEW_PREFIX = "vw_"
 
 
@@ -52,6 +55,17 @@ def _relation(spark: SparkSession, place: str) -> str:
     return dotted(place)
 
 
+def _warn_of_absent_sources(spark: SparkSession, records: str, reports: Sequence[Report]) -> None:
+    stored = spark.sql(f"SELECT source_table FROM {records}")
+
+    def check(source: str) -> None:
+        if stored.where(F.col("source_table") == source).isEmpty():
+            empty = [it.name for it in reports if it.anchor.get("source_table") == source]
+            _log.warning("No record has the source %r, so these are empty: %s", source, empty)
+
+    concurrently(spark, check, {it.anchor.get("source_table") for it in reports} - {None})
+
+
 def publish_views(
     spark: SparkSession,
     records: str,
@@ -60,7 +74,10 @@ def publish_views(
     schemas: ViewSchemas = DEFAULT_SCHEMAS,
     reports: Sequence[Report] = REPORTS,
 ) -> list[View]:
-    """Create or replace all views over the core tables, each a catalog name or a Parquet path."""
+    """Create or replace all views over the core tables, each a catalog name or a Parquet path.
+
+    A warning is logged for each source that a report names but no stored record has.
+    """
     records, leaves, errors = (_relation(spark, place) for place in (records, leaves, errors))
     relations = {"records": records, "leaves": leaves, "errors": errors}
     views = [
@@ -74,6 +91,7 @@ def publish_views(
         create_schema(spark, schema, schemas.location and f"{schemas.location}/{schema}")
     statements = [f"CREATE OR REPLACE VIEW {view.sql_name} AS {view.text}" for view in views]
     concurrently(spark, spark.sql, statements)
+    _warn_of_absent_sources(spark, records, reports)
     return views
 
 

@@ -2,19 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formleaf.operators import mapping
-from formleaf.operators.reports import REPORTS, Report, current_report_from, pivot_for_reports
+from formleaf.operators.parse import spread
+from formleaf.operators.reports import (
+    REPORTS,
+    Report,
+    current_report_from,
+    for_sources,
+    pivot_for_reports,
+)
 from formleaf.operators.shred import Run
 from formleaf.plans.load import check_complete, load, store_run
 from formleaf.plans.publish import DEFAULT_SCHEMAS, ViewSchemas, publish_views, read_views
 from formleaf.plans.versions import newest_versions
 from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources.filesystem import no_rows
+from formleaf.sources.payloads import unwrap_feed
 from formleaf.sources.stores import CoreStore
 from formleaf.sources.tables import replace_table
 from formleaf.workspace import concurrently, staged
@@ -32,6 +41,40 @@ def forms_to_views(
     return read_views(store.spark, [view for view in views if view.layer == "reporting"])
 
 
+def _row_text(rows: DataFrame) -> Column:
+    """Spell a row out without its load time."""
+    cells = [F.col(column).cast("string") for column in rows.drop("ingest_ts").columns]
+    return F.concat_ws("|", *(F.coalesce(it, F.lit("<null>")) for it in cells)).alias("row_text")
+
+
+def onboard_feed(
+    feed: DataFrame,
+    prefix: str,
+    store: CoreStore,
+    schemas: ViewSchemas = DEFAULT_SCHEMAS,
+    run: Run | None = None,
+) -> DataFrame:
+    """Load an encoded feed under prefixed source names, and publish the views for those names.
+
+    Returns what the published reports and the run reconciliation now show for the new sources.
+    """
+    usual = {report.anchor.get("source_table") for report in REPORTS} - {None}
+    names = {source: prefix + source for source in usual}
+    reports = for_sources(names)
+    load(store, unwrap_feed(spread(feed), prefix), run)
+    places = map(store.place, (RECORDS, LEAVES, ERRORS))
+    views = publish_views(store.spark, *places, schemas, reports)
+    only_source = {report.name: report.anchor.get("source_table") for report in reports}
+    shown = [it for it in views if it.name in only_source or it.name == "xml_run_reconciliation"]
+
+    def lines(name: str, rows: DataFrame) -> DataFrame:
+        source = F.lit(only_source[name]) if only_source.get(name) else F.col("source_table")
+        labels = F.lit(name).alias("report"), source.alias("source_table")
+        return rows.where(source.isin(*names.values())).select(*labels, _row_text(rows))
+
+    return reduce(DataFrame.union, starmap(lines, read_views(store.spark, shown).items()))
+
+
 def write_current_reports(
     records: DataFrame, leaves: DataFrame, folder: str, reports: Sequence[Report] = REPORTS
 ) -> dict[str, DataFrame]:
@@ -58,9 +101,7 @@ def report_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
     """List the rows of differently shaped reports as text, without load times, to compare runs."""
 
     def lines(name: str, rows: DataFrame) -> DataFrame:
-        cells = [F.coalesce(column, F.lit("<null>")) for column in rows.drop("ingest_ts").columns]
-        text = F.concat_ws("|", *cells)
-        return rows.select(F.lit(name).alias("report"), "incident_id", text.alias("row_text"))
+        return rows.select(F.lit(name).alias("report"), "incident_id", _row_text(rows))
 
     return reduce(DataFrame.unionByName, [lines(name, rows) for name, rows in reports.items()])
 

@@ -1,15 +1,20 @@
 """Jobs that load, merge or repair tables, and return an account of what they wrote."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formleaf.operators.audit import row_counts
-from formleaf.plans import load, recovery, reporting
+from formleaf.plans import load, recovery, reporting, retention
 from formleaf.plans.current import CurrentDocuments
 from formleaf.plans.publish import ViewSchemas
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
 from formleaf.workspace import scratch_folder
 
+ARCHIVE_CUTOFF = datetime(2024, 6, 1, tzinfo=UTC)
+ERASURE_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
+
 
 def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shred the forms into three plain Parquet tables, replacing earlier ones, and count them."""
@@ -60,3 +65,22 @@ def repair_core_tables(spark: SparkSession, data_dir: str, output: str | None =
     data = Dataset(spark, data_dir)
     output = output or scratch_folder(spark, "repair")
     return recovery.repair_tables(data.records, data.leaves, output)
+
+
+def archive_superseded_loads(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Split the core tables into live ones and an archive of the loads replaced before a cutoff."""
+    data = Dataset(spark, data_dir)
+    output = output or scratch_folder(spark, "archive")
+    folders = f"{output}/live", f"{output}/archive"
+    return retention.archive_loads(data.records, data.leaves, cutoff, *folders)
+
+
+def erase_expired_persons(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = ERASURE_CUTOFF
+) -> DataFrame:
+    """Write copies of the core tables without the people whom no load has named since a cutoff."""
+    data = Dataset(spark, data_dir)
+    output = output or scratch_folder(spark, "erasure")
+    return retention.erase_expired_people(data.records, data.leaves, cutoff, output)

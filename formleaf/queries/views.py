@@ -1,7 +1,5 @@
 """The four validation views and the seven reporting views over the stored core tables."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from formleaf.operators import reports, validation
@@ -12,14 +10,11 @@ from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources.dataset import Dataset
 from formleaf.workspace import scratch_folder
 
-# A fixed stamp for the load that has not happened yet, so that two previews can be compared.
-PREVIEW_RUN = Run("run-1", datetime(2024, 8, 1, tzinfo=timezone.utc))
-
 
-def xml_parse_errors(spark: SparkSession, data_dir: str, run: Run = PREVIEW_RUN) -> DataFrame:
+def xml_parse_errors(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """List the error log as it will stand once the waiting forms have been loaded."""
     data = Dataset(spark, data_dir)
-    new_errors = table_rows(parse(data.payloads), ERRORS, run)
+    new_errors = table_rows(parse(data.payloads), ERRORS, run or Run())
     return validation.parse_errors(data.errors.unionByName(new_errors))
 
 

@@ -49,6 +49,19 @@ def combine_forms(
     return reduce(DataFrame.unionByName, labelled)
 
 
+def unwrap_feed(feed: DataFrame, prefix: str = "") -> DataFrame:
+    """Read a feed whose rows each name their ``source_table`` and their ``transport``.
+
+    The sources are stored with ``prefix`` before their name. What cannot be unwrapped becomes a
+    null payload, which a load quarantines.
+    """
+    return feed.select(
+        F.concat(F.lit(prefix), "source_table").alias("source_table"),
+        F.col("record_key").cast("string").alias("source_record_key"),
+        decode_payload(F.col("payload"), F.col("transport")).alias("payload"),
+    )
+
+
 def read_table(spark: SparkSession, place: str) -> DataFrame:
     """Read a Parquet path (anything with a slash) or else a catalog table."""
     return spark.read.parquet(place) if "/" in place else spark.table(place)

@@ -21,10 +21,11 @@ def run(spark, capsys):
 def test_load_publish_materialize_and_refresh(spark, given_dir, tmp_path, run):
     forms = [form for form in by_hand.forms_in(given_dir) if form.source == "va"]
     loaded = sum(form.parsed for form in forms)
-    printed = run(f"load {tmp_path}/core --source va={given_dir}/va_forms.parquet --run-id day-1")
+    printed = run(f"load {tmp_path}/core --source own={given_dir}/va_forms.parquet --run-id day-1")
     assert f"Run day-1: {loaded} loaded, {len(forms) - loaded} quarantined" in printed
 
-    printed = run(f"publish {tmp_path}/core --validation-schema cli_v --reporting-schema cli_r")
+    schemas = "--validation-schema cli_v --reporting-schema cli_r"
+    printed = run(f"publish {tmp_path}/core {schemas} --va-source own")
     assert len(printed.splitlines()) == 11
     run(f"materialize cli_r.vw_va_person cli_r.people {tmp_path}/people")
     assert spark.table("cli_r.people").count() == spark.table("cli_r.vw_va_person").count() > 0
@@ -50,3 +51,6 @@ def test_list_and_run_ready_made_jobs(spark, given_dir, tmp_path, run):
     assert (tmp_path / "wide" / "entity_Person").is_dir()
     with pytest.raises(SystemExit, match="writes no tables"):
         run(f"run run_health {given_dir} --output {tmp_path}/unused")
+    with pytest.raises(SystemExit, match="needs a --cutoff"):
+        run(f"run erase_expired_persons {given_dir}")
+    assert "|archive|" not in run(f"run archive_superseded_loads {given_dir} --cutoff 2000-01-01")

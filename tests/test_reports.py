@@ -1,6 +1,8 @@
 """The reporting views in both ways of linking, published, stored and from raw forms."""
 
+import base64
 import uuid
+from xml.sax.saxutils import escape
 
 import pytest
 
@@ -72,6 +74,31 @@ def test_published_views_show_later_loads(spark, tmp_path, in_catalog):
     assert set(runs.collect()) == {("007",), ("8",)}
 
 
+def test_a_feed_is_onboarded_under_new_source_names(spark, tmp_path, caplog):
+    store, name = FolderStore(spark, tmp_path), f"s_{uuid.uuid4().hex}"
+    load.load(store, payload_frame(spark, [("k0", TWO_PEOPLE.replace("North", "West"))]))
+    wrapped = {
+        "plain": TWO_PEOPLE,
+        "escaped": escape(TWO_PEOPLE),
+        "base64": base64.b64encode(TWO_PEOPLE.encode()).decode(),
+        "unheard of": TWO_PEOPLE,
+    }
+    rows = [("k1", "va", *it) for it in wrapped.items()] + [(None, "vc", "plain", "<")]
+    feed = spark.createDataFrame(arrow_table("encoded_forms", rows))
+    schemas = publish.ViewSchemas(f"{name}_validation", name)
+    lines = reporting.onboard_feed(feed, "partner.", store, schemas, Run("r2")).collect()
+
+    assert {row.source_table for row in lines} == {"partner.va"}
+    shown = {row.report: row.row_text for row in lines}
+    assert shown["xml_run_reconciliation"] == "r2|partner.va|1|1"
+    # Record ids link across sources, so the force comes from the earlier form.
+    assert shown["va_incident"] == "R1|2024-01-05|007|West|<null>|"
+    assert spark.table(f"{name}.vw_va_person").count() == 2
+    assert store.read(LEAVES).groupBy("doc_key").count().agg({"count": "max"}).first()[0] == 3 * 13
+    assert store.read(ERRORS).count() == 2
+    assert "'partner.vc'" in caplog.text and "'partner.va'" not in caplog.text
+
+
 def test_publish_views(spark, data_dir):
     described = views.publish_views(spark, data_dir).collect()
     assert sorted(row.layer for row in described) == ["reporting"] * 7 + ["validation"] * 4
