@@ -14,40 +14,9 @@ from formleaf.schemas import DOCUMENT
 
 ROOT_TAG = "StoredReport"
 
-# The known form shape: the children of each element, in order. "?" marks an optional child, "*"
-# any number and "+" at least one.
-KNOWN_SHAPE = {
-    "StoredReport": "UserDetails* ExportedAsset? DefaultPoleReportData",
-    "DefaultPoleReportData": "ExportedDocument+ List*",
-    "ExportedDocument": "UserDetails? AssetDetails? Properties? Document",
-    "Document": "DocumentInfo? DocumentBody",
-    "DocumentBody": "CompoundRecord* CompoundList*",
-    "CompoundRecord": "Primitive* SimpleRecord* SimpleList* CompoundRecord* CompoundList*",
-    "CompoundList": "CompoundRecord*",
-    "Primitive": "StructuredPickItem? KCXML?",
-    "StructuredPickItem": "PickValue+",
-}
-
-# Elements that may contain anything.
-OPEN_TAGS = frozenset(
-    "UserDetails ExportedAsset List AssetDetails Properties DocumentInfo SimpleRecord SimpleList "
-    "KCXML".split()
-)
-
-_OCCURRENCES = {"?": (0, 1), "*": (0, None), "+": (1, None)}
 _FINDING = ["rule", "parent_tag", "child_tag"]
 
 
-def known_baseline_rows() -> list[tuple]:
-    """Return the known shape as rows of ``BASELINE_SCHEMA``, to start a baseline table from."""
-    rows = []
-    for parent, children in KNOWN_SHAPE.items():
-        for place, child in enumerate(children.split(), start=1):
-            tag, bounds = child.rstrip("?*+"), _OCCURRENCES.get(child[-1], (1, 1))
-            rows.append((parent, tag, place, *bounds, tag in OPEN_TAGS))
-    return rows
-
-
 def _read_families(root: Element, root_tag: str, checked_pairs: frozenset) -> dict:
     """List the distinct sequences of child tags under the elements that are to be checked."""
     families = Counter()

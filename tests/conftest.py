@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
-            "spark.sql.shuffle.partitions": "8",
+            # Starting a task costs more than any of these tiny inputs, so there are few of them.
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

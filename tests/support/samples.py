@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from formleaf import schemas
-from formleaf.operators.structure import known_baseline_rows
+from tests.support.shape import known_baseline_rows
 
 JULY = datetime(2024, 7, 1, 23, 30, tzinfo=timezone.utc)
 

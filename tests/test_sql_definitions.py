@@ -22,6 +22,7 @@ JOBS = [
 def test_job_matches_its_sql(spark, given_dir, messy_dir, empty_dir, job):
     folders = [given_dir, messy_dir, empty_dir]
     results = concurrently(spark, lambda folder: job(spark, folder).toArrow(), folders)
+    assert any(result.num_rows for result in results)
     for folder, result in zip(folders, results):
         expected = run_sql(plain_sql(job.__name__), folder)
         columns = expected.column_names
