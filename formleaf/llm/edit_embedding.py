@@ -14,7 +14,7 @@ walk evenly, yet walks of similar length are sampled at mostly the same steps. E
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from formleaf.llm.arrays import binary_array, mix
 from formleaf.llm.batches import BATCH_BYTES, annotate
+from formleaf.llm.tiles import cut_into_tiles
 from formleaf.operators.components import connected_components
-from formleaf.operators.skew import lookup, pin_for_join
+from formleaf.operators.skew import fetch, lookup
 from formleaf.workspace import pin, pin_result
 
 BAND_SAMPLES = 8
 MAX_EDITS = 64
 MAX_EDIT_SHARE = 0.1
+TILE = 128
 
 # Characters fall into 255 classes that share a coin. Class 0 follows each text and never moves.
 _CLASSES = 256
@@ -159,15 +161,48 @@ def _buckets(printed: DataFrame) -> DataFrame:
     return lookup(listed, leaders.where("n > 1").drop("n"), ["bucket"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, max_share: float) -> DataFrame:
-    """Keep the pairs whose texts are truly few edits apart."""
-    pairs = pairs.toDF("one", "other").distinct()
-    for side in ("one", "other"):
-        pairs = lookup(pairs, texts.toDF(side, f"{side}_text"), [side])
-    longer = F.greatest(F.length("one_text"), F.length("other_text"))
-    allowed = F.least(F.lit(max_edits), F.floor(longer * max_share)).cast("int")
-    edits = F.call_function("levenshtein", F.col("one_text"), F.col("other_text"), allowed)
-    return pin(pairs.where(edits >= 0).select("one", "other"))
+def _matching_length(one: str, at: int, other: str, place: int) -> int:
+    """Count the equal characters from these places on, in strides that double and then halve."""
+    most, length, stride = min(len(one) - at, len(other) - place), 0, 1
+    while stride := min(stride, most - length):
+        if other.startswith(one[at + length : at + length + stride], place + length):
+            length, stride = length + stride, 2 * stride
+        else:
+            stride //= 2
+    return length
+
+
+def within_edits(one: str, other: str, allowed: int) -> bool:
+    """Tell whether ``allowed`` insertions, deletions and substitutions turn one text into another.
+
+    Only the furthest point of each diagonal is followed (Ukkonen, 1985), so long texts are cheap.
+    """
+    goal, reached = len(other) - len(one), {0: -1}
+    for edits in range(allowed + 1):
+        before, reached, spare = reached, {}, allowed - edits
+        lowest, highest = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
+        for shift in range(lowest, highest + 1):
+            ways = (shift, 1), (shift + 1, 1), (shift - 1, 0)
+            at = max(before[source] + step for source, step in ways if source in before)
+            at = min(at, len(one), len(other) - shift)
+            reached[shift] = at + _matching_length(one, at, other, at + shift)
+        if not reached or reached.get(goal) == len(one):
+            return bool(reached)
+    return False
+
+
+def _verify(tile: pa.Table, max_edits: int, max_share: float) -> pa.Table:
+    """Link the probes of a tile to its members. Texts that are already connected are skipped."""
+    rows, links = tile.to_pylist(), []
+    classes = {row["node"]: row["node"] for row in rows}
+    probes, members = ([row for row in rows if row["probe"] == side] for side in (True, False))
+    for probe, member in product(probes, members):
+        one, other = classes[probe["node"]], classes[member["node"]]
+        allowed = min(max_edits, int(max_share * max(len(probe["text"]), len(member["text"]))))
+        if one != other and within_edits(probe["text"], member["text"], allowed):
+            links.append({"one": one, "other": other})
+            classes = {node: other if it == one else it for node, it in classes.items()}
+    return pa.Table.from_pylist(links, pa.schema({"one": pa.binary(), "other": pa.binary()}))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
@@ -182,18 +217,23 @@ def _link(printed: DataFrame, texts: DataFrame, max_edits: int, max_share: float
     copies in linear time. Only those left outside the leader's class meet the rest of the bucket.
     """
     buckets = pin_result(lambda: _buckets(printed))
-    wanted = pin_for_join(buckets.select("node").distinct())
-    texts = pin(lookup(texts, wanted, ["node"], "left_semi").distinct())
-    led = buckets.where("node != leader").select("leader", "node")
-    links = _verified(led, texts, max_edits, max_share)
+    texts = pin(fetch(texts, buckets, ["node"]).distinct())
+
+    def verified(probes: DataFrame, members: DataFrame) -> DataFrame:
+        both = probes.select("*", F.lit(True)).union(members.select("*", F.lit(False)))
+        tiled = cut_into_tiles(pin(both.toDF("bucket", "node", "probe").distinct()), "node", TILE)
+        tiles = lookup(tiled, texts, ["node"]).groupBy("tile")
+        schema = "one binary, other binary"
+        return pin(tiles.applyInArrow(lambda tile: _verify(tile, max_edits, max_share), schema))
 
+    links = verified(buckets.select("leader", "node"), buckets.select("leader", "leader"))
     classes = pin(connected_components(links))
-    members = _with_class(buckets, classes, "node", "own")
-    members = pin(_with_class(members, classes, "leader", "led"))
-    strays = members.where("own != led").select("bucket", "node", "own")
-    met = lookup(members, strays.toDF("bucket", "stray", "strayed"), ["bucket"])
-    untried = met.where("node != leader AND (own = led OR own < strayed)").select("node", "stray")
-    return connected_components(links.union(_verified(untried, texts, max_edits, max_share)))
+    placed = _with_class(_with_class(buckets, classes, "node", "own"), classes, "leader", "led")
+    strays = pin(placed.where("own != led").select("bucket", "node"))
+    if strays.isEmpty():
+        return classes
+    untried = fetch(buckets.where("node != leader"), strays, ["bucket"]).select("bucket", "node")
+    return connected_components(links.union(verified(strays, untried)))
 
 
 def near_copies(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formleaf.llm.arrays import offsets_of, ranges, run_offsets
 from formleaf.llm.batches import add_up_cells
-from formleaf.operators.skew import lookup, pin_for_join
+from formleaf.llm.tiles import cut_into_tiles
 
 BITS = 64
 # Each part's values are counted by this many of its bits; the others are taken to be even.
@@ -150,25 +150,6 @@ def _members_and_probes(
                 yield from _bucket_rows(fingerprints[thresholds == radius], bits, radius, True)
 
 
-def _split_crowded(rows: DataFrame, tile: int) -> DataFrame:
-    """Cut each crowded bucket into a grid of tiles, such that each probe meets each member once."""
-    sizes = rows.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("probe")) / tile).alias("across"),
-        F.ceil(F.count_if("probe") / tile).alias("down"),
-    )
-    crowded = pin_for_join(sizes.where("across > 1 OR down > 1"))
-    sized = lookup(rows, crowded, ["bucket"], "left").fillna(1, ["across", "down"])
-    own_side = F.when(F.col("probe"), F.col("down")).otherwise(F.col("across"))
-    other_side = F.col("across") + F.col("down") - own_side
-    copies = sized.where(other_side > 0).withColumns(
-        {"own": F.pmod(F.xxhash64("fingerprint"), own_side), "last": other_side - 1}
-    )
-    copies = copies.withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
-    as_probe, as_member = F.xxhash64("bucket", "other", "own"), F.xxhash64("bucket", "own", "other")
-    tiles = F.when(F.col("probe"), as_probe).otherwise(as_member)
-    return copies.select(tiles.alias("tile"), "probe", "fingerprint")
-
-
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Join the sets of these pairs, and leave every element pointing at the least of its set."""
     while (apart := roots[one] != roots[other]).any():
@@ -218,7 +199,6 @@ def spanning_links(fingerprints: DataFrame, distance: int, tile: int = TILE) ->
     rows = fingerprints.mapInArrow(listing, "bucket long, probe boolean, fingerprint long")
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     groups = max(4 * cores, math.ceil(total / FINGERPRINTS_PER_GROUP))
-    tiled = _split_crowded(rows, tile).withColumn("group", F.pmod("tile", F.lit(groups)))
-    return tiled.groupBy("group").applyInArrow(
-        lambda group: _verify(group, distance), "one long, other long"
-    )
+    tiled = cut_into_tiles(rows, "fingerprint", tile)
+    grouped = tiled.withColumn("group", F.pmod("tile", F.lit(groups))).groupBy("group")
+    return grouped.applyInArrow(lambda group: _verify(group, distance), "one long, other long")

@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from formleaf.llm import edit_embedding
 from formleaf.llm.edit_embedding import EditEmbedding
@@ -66,6 +68,22 @@ def test_likeness_and_bands_count_equal_samples(spark):
     assert pair.select(*measures).first() == (22 / 24, 1)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.text("aé", max_size=14), st.text("aé", max_size=14), st.integers(0, 8))
+def test_verification_agrees_with_the_full_edit_distance(one, other, allowed):
+    close = by_hand.edit_distance(one, other) <= allowed
+    assert edit_embedding.within_edits(one, other, allowed) == close
+
+
+def test_a_chain_within_crowded_buckets_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(edit_embedding, "TILE", 5)
+    opening = made_up(random.Random(2), 5000)
+    texts = [opening + "x" * length for length in (*range(0, 14, 2), *range(20, 30, 2))]
+    one_band = EditEmbedding(walks=1, bands_per_walk=1)
+    found = edit_embedding.near_copies(corpus(spark, enumerate(texts)), 2, embedding=one_band)
+    assert [row.class_id for row in sorted(found.collect())] == [0] * 7 + [7] * 5
+
+
 def test_near_copies_are_found_and_texts_that_only_start_alike_are_not(spark):
     chance = random.Random(1)
     opening = made_up(chance, 70)
