@@ -47,8 +47,8 @@ class CoreStore(ABC):
         """Tell whether each run has a partition of its own, which a restart can replace."""
 
     @abstractmethod
-    def _write(self, table: str, rows: DataFrame, run_id: str) -> None:
-        """Replace the run's partition if there is one, and otherwise append."""
+    def _write(self, table: str, rows: DataFrame, run_id: str, is_new: bool) -> None:
+        """Replace the partition of an earlier attempt if there is one, and otherwise append."""
 
     def write_run(self, table: str, rows: DataFrame, run_id: str, is_new: bool = False) -> None:
         """Store one run's rows without doubling those of an earlier attempt at the same run.
@@ -58,7 +58,7 @@ class CoreStore(ABC):
         if not (is_new or self.keeps_runs_apart(table)):
             stored = self._rows_of(table, run_id)
             rows = rows if stored.isEmpty() else rows.exceptAll(stored)
-        self._write(table, rows, run_id)
+        self._write(table, rows, run_id, is_new)
 
     def check_restart(self, table: str, rows: DataFrame, run_id: str) -> None:
         """Raise if :meth:`write_run` would leave rows of an earlier attempt beside ``rows``."""
@@ -114,7 +114,7 @@ class FolderStore(CoreStore):
     def keeps_runs_apart(self, table: str) -> bool:
         return not filesystem.count_entries(self.spark, self.place(table), "*.parquet")
 
-    def _write(self, table: str, rows: DataFrame, run_id: str) -> None:
+    def _write(self, table: str, rows: DataFrame, run_id: str, is_new: bool) -> None:
         if self.keeps_runs_apart(table):
             replace_table(rows, f"{self.place(table)}/run={run_id}")
         else:
@@ -161,7 +161,7 @@ class CatalogStore(CoreStore):
         lines = self.spark.sql(f"DESCRIBE TABLE {dotted(self.place(table))}").collect()
         return [line.col_name for line in lines[-3:]] == _PARTITIONED_BY_RUN
 
-    def _write(self, table: str, rows: DataFrame, run_id: str) -> None:
+    def _write(self, table: str, rows: DataFrame, run_id: str, is_new: bool) -> None:
         name = dotted(self.place(table))
         buckets = self.buckets if table in (RECORDS, LEAVES) else 0
         if not self.has(table):
@@ -174,7 +174,7 @@ class CatalogStore(CoreStore):
         if buckets:
             rows = rows.repartition(buckets, *NODE)
         rows = rows.select(self.spark.table(name).columns)
-        if self.keeps_runs_apart(table):
+        if not is_new and self.keeps_runs_apart(table):
             target = f"{name} PARTITION (run_id = {literal(run_id)})"
             statement = f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}"
             rows.sparkSession.sql(statement, rows=rows.drop("run_id"))
