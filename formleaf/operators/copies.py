@@ -29,6 +29,23 @@ def record_tallies(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _tallies(records, keys, "node_seq").withColumnRenamed("distinct_rows", "record_count")
 
 
+def by_load(records: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Stack the distinct rows of some columns of both tables, for the loads that have a record.
+
+    Copies collapse before the shuffle, which carries one row per load, and whatever is then grouped
+    within loads needs no further one. A load's distinct rows are bounded by its one payload.
+    """
+    fields = records.unionByName(leaves, allowMissingColumns=True).drop("doc_key").schema
+
+    def gathered(rows: DataFrame, name: str) -> DataFrame:
+        lacking = [it for it in fields if it.name not in rows.columns]
+        padded = rows.withColumns({it.name: F.lit(None).cast(it.dataType) for it in lacking})
+        return padded.groupBy("doc_key").agg(F.collect_set(F.struct(*fields.names)).alias(name))
+
+    loads = gathered(records, "records").join(gathered(leaves, "leaves"), "doc_key", "left")
+    return loads.select("doc_key", F.inline(F.coalesce(F.concat("records", "leaves"), "records")))
+
+
 def without_copies(table: DataFrame, max_listed_runs: int = MAX_LISTED_RUNS) -> DataFrame:
     """Return the distinct rows of a record or leaf table, or of some columns that include its key.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from formleaf.functions.outline import LEAF_TAG
 from formleaf.functions.transport import xml_attributes
-from formleaf.operators.copies import leaf_tallies
+from formleaf.operators.copies import by_load
 from formleaf.operators.pivot import current_loads
 from formleaf.operators.reports import PERSON
 from formleaf.operators.skew import prefilter
@@ -163,23 +163,19 @@ def _totals(links: _Links) -> Iterator[pa.RecordBatch]:
 
 def subtree_totals(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Count the records, levels, leaves and non-empty leaves at and below every record."""
-    marked = leaves.withColumn("is_filled", F.col("value") != "")
-    links = records.select(*NODE, "parent_node_seq", F.lit(True).alias("is_stored"))
-    nodes = (
-        links.unionByName(leaf_tallies(marked, [*NODE, "is_filled"]), allowMissingColumns=True)
-        .groupBy(NODE)
-        .agg(
-            F.max("parent_node_seq").alias("parent_node_seq"),
-            F.bool_or("is_stored").alias("is_stored"),
-            F.sum("leaf_count").alias("owned"),
-            F.sum(F.when(F.col("is_filled"), F.col("leaf_count"))).alias("filled"),
-        )
-        .where("is_stored")
-        .fillna(0, ["owned", "filled"])
+    entries = by_load(
+        records.select(*NODE, "parent_node_seq"),
+        leaves.select(*NODE, "leaf_seq", (F.col("value") != "").alias("is_filled")),
+    )
+    nodes = entries.groupBy(NODE).agg(
+        F.max("parent_node_seq").alias("parent_node_seq"),
+        F.bool_or(F.isnull("leaf_seq")).alias("is_stored"),
+        F.count("leaf_seq").alias("owned"),
+        F.count_if("is_filled").alias("filled"),
     )
     added = """descendant_count long, height int,
         own_leaves long, subtree_leaves long, filled_leaves long"""
-    return _per_load(nodes.drop("is_stored"), _totals, added)
+    return _per_load(nodes.where("is_stored").drop("is_stored"), _totals, added)
 
 
 def _sections_around(links: _Links) -> Iterator[pa.RecordBatch]:

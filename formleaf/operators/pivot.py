@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formleaf.operators.copies import by_load
 from formleaf.operators.skew import prefilter
 from formleaf.schemas import DOCUMENT, NODE
 
-ANCHOR_COLUMNS = [*DOCUMENT, *NODE, "record_id", "tag", "field", "ingest_ts"]
+ANCHOR_COLUMNS = [*DOCUMENT, "record_id", "tag", "field", "ingest_ts"]
 DEPTHS = (0, 1)
 
 
@@ -46,24 +47,12 @@ def current_loads(records: DataFrame) -> DataFrame:
     return named.groupBy(DOCUMENT).agg(newest["doc_key"].alias("doc_key"))
 
 
-def _records_of(loads: DataFrame, records: DataFrame) -> DataFrame:
-    # With doc_key in the join, the loads of a hot document are spread over all tasks.
-    listed = records.join(loads, ["doc_key", *DOCUMENT], "left_semi")
-    return listed.dropDuplicates(NODE).select(records.columns)
-
-
 def current_records(records: DataFrame, where: Column | None = None) -> DataFrame:
     """Return the records of each document's newest load that satisfy ``where``, each once."""
-    return _records_of(current_loads(records), records if where is None else records.where(where))
-
-
-def own_answers(leaves: DataFrame, answers: Sequence[Answer]) -> DataFrame:
-    """Reduce the leaves to one row per record that owns any, with a column for each answer."""
-    listed = F.col("field").isin([answer.field for answer in answers])
-    # Unlisted leaves must stay to show that their record has leaves, but their text need not.
-    slim = leaves.select(*NODE, *[F.when(listed, F.col(c)).alias(c) for c in ("field", "value")])
-    columns = [F.max(answer.value()).alias(answer.name) for answer in answers]
-    return slim.groupBy(NODE).agg(*columns) if columns else slim.select(NODE).distinct()
+    wanted = records if where is None else records.where(where)
+    # With doc_key in the join, the loads of a hot document are spread over all tasks.
+    current = wanted.join(current_loads(records), ["doc_key", *DOCUMENT], "left_semi")
+    return current.dropDuplicates(NODE).select(records.columns)
 
 
 def only_fields(leaves: DataFrame, answers: Sequence[Answer]) -> DataFrame:
@@ -71,6 +60,26 @@ def only_fields(leaves: DataFrame, answers: Sequence[Answer]) -> DataFrame:
     return leaves.where(F.col("field").isin([answer.field for answer in answers]))
 
 
+def _own_answers(
+    records: DataFrame, leaves: DataFrame, anchor: Column, answers: Sequence[Answer]
+) -> DataFrame:
+    """Return each record with its own answers, ``has_leaves`` and, if it is one, ``anchor``."""
+    # Unlisted leaves must stay to show that their record has leaves, but their text need not.
+    listed = F.col("field").isin([answer.field for answer in answers])
+    told = [F.when(listed, F.col(name)).alias(name) for name in ("field", "value")]
+    described = F.when(anchor, F.struct(*ANCHOR_COLUMNS)).alias("anchor")
+    entries = by_load(
+        records.select(*NODE, F.struct("parent_node_seq", described).alias("record")),
+        leaves.select(*NODE, *told),
+    )
+    owned = entries.groupBy(NODE).agg(
+        F.first("record", ignorenulls=True).alias("record"),
+        F.bool_or(F.isnull("record")).alias("has_leaves"),
+        *(F.max(answer.value()).alias(answer.name) for answer in answers),
+    )
+    return owned.where(F.isnotnull("record")).select("*", "record.*")
+
+
 def pivot_current(
     records: DataFrame,
     leaves: DataFrame,
@@ -81,30 +90,31 @@ def pivot_current(
     """Return one row per current record that satisfies ``anchor`` and has leaves to pivot.
 
     A record is kept if it has any leaf, listed or not, at a depth that some answer reads. The
-    result has ``ANCHOR_COLUMNS``, one column per answer, and ``leaves_at_0`` and ``leaves_at_1``,
-    which tell where leaves were found. However many answers there are, leaves are scanned once,
-    and superseded loads are dropped at the scan. ``loads`` may name just some current loads.
+    result has the record's key and ``ANCHOR_COLUMNS``, one column per answer, and ``leaves_at_0``
+    and ``leaves_at_1``, which tell where such leaves were found. However many answers there are,
+    leaves are scanned once, and superseded loads are dropped at the scan. ``loads`` may name just
+    some of the current loads.
     """
-    depths = {answer.depth for answer in answers}
+    depths = {answer.depth for answer in answers} or {0}
     if not depths <= set(DEPTHS):
         raise ValueError(f"The depth of an answer must be one of {DEPTHS}.")
     loads = current_loads(records) if loads is None else loads
-    records, leaves = (prefilter(table, loads, ["doc_key"]) for table in (records, leaves))
-    anchors = _records_of(loads, records.where(anchor)).select(ANCHOR_COLUMNS)
-    owned = own_answers(leaves, answers)
-    if 1 not in depths:
-        found = {"leaves_at_0": F.lit(True), "leaves_at_1": F.lit(False)}
-        return anchors.join(owned, NODE).withColumns(found)
-
-    families = records.groupBy("doc_key", "parent_node_seq").agg(F.collect_set("node_seq"))
-    itself = F.array("node_seq") if 0 in depths else F.lit(None)
-    owners = (
-        anchors.join(families.toDF(*NODE, "children"), NODE, "left")
-        .select(*ANCHOR_COLUMNS, F.posexplode(F.array(itself, "children")).alias("depth", "owners"))
-        .select(*ANCHOR_COLUMNS, "depth", F.explode("owners").alias("owner"))
+    depth, has_leaves = F.col("depth"), F.col("has_leaves")
+    takers = F.array(
+        F.when(F.isnotnull("anchor"), F.col("node_seq")),
+        F.when(has_leaves & F.lit(1 in depths), F.col("parent_node_seq")),
     )
-    offered = owners.join(owned.withColumnRenamed("node_seq", "owner"), ["doc_key", "owner"])
-    depth = F.col("depth")
-    found = [F.bool_or(depth == level).alias(f"leaves_at_{level}") for level in DEPTHS]
+    records, leaves = (prefilter(table, loads, ["doc_key"]) for table in (records, leaves))
+    owned = _own_answers(records, leaves, anchor, answers)
+    offered = owned.select("*", F.posexplode(takers).alias("depth", "taker")).dropna(subset="taker")
+    counts = has_leaves & depth.isin(*depths)
+    found = [F.bool_or(counts & (depth == level)).alias(f"leaves_at_{level}") for level in DEPTHS]
     columns = [F.max(F.when(depth == a.depth, F.col(a.name))).alias(a.name) for a in answers]
-    return offered.groupBy(ANCHOR_COLUMNS).agg(*found, *columns)
+    own_anchor = F.first(F.when(depth == 0, F.col("anchor")), ignorenulls=True).alias("anchor")
+    taken = offered.groupBy("doc_key", F.col("taker").alias("node_seq"))
+    pivoted = taken.agg(own_anchor, *found, *columns).where("leaves_at_0 OR leaves_at_1")
+    # Joining on doc_key alone keeps the rows where they are.
+    document = F.struct(*DOCUMENT)
+    current_for = loads.groupBy("doc_key").agg(F.collect_set(document).alias("documents"))
+    rows = pivoted.select("anchor.*", "*").join(current_for, "doc_key")
+    return rows.where(F.array_contains("documents", document)).drop("anchor", "documents")

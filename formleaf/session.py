@@ -13,7 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The tables compress very well; judged by file size alone, large ones would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # By default, a batch of a few thousand dropped files is listed with one task per file.
+    # By default, a stream's batch of a few thousand files is listed with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # One cell may hold a whole form, so scan batches are kept shorter than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",

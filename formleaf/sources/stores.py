@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.functions.quoting import dotted, literal
-from formleaf.schemas import ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS, CoreTables
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, TABLE_SCHEMAS, CoreTables
 from formleaf.sources import filesystem
 from formleaf.sources.tables import replace_table
 
@@ -125,7 +125,7 @@ class CatalogStore(CoreStore):
     """Tables ``<schema>.<table>`` in any format that the session can write.
 
     Existing tables keep their layout and format. New ones are partitioned by run. With
-    ``buckets``, records and leaves are also bucketed by record: a load then shuffles its rows
+    ``buckets``, records and leaves are also bucketed by load: a run then shuffles its rows
     once, and no pivot that links by place has to shuffle the leaves again.
     """
 
@@ -167,12 +167,12 @@ class CatalogStore(CoreStore):
         if not self.has(table):
             layout = "PARTITIONED BY (run_id)"
             if buckets:
-                layout += f" CLUSTERED BY ({', '.join(NODE)}) INTO {buckets:d} BUCKETS"
+                layout += f" CLUSTERED BY (doc_key) INTO {buckets:d} BUCKETS"
             create_schema(self.spark, self.schema)
             columns, table_format = TABLE_SCHEMAS[table].toDDL(), dotted(self.table_format)
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {table_format} {layout}")
         if buckets:
-            rows = rows.repartition(buckets, *NODE)
+            rows = rows.repartition(buckets, "doc_key")
         rows = rows.select(self.spark.table(name).columns)
         if not is_new and self.keeps_runs_apart(table):
             target = f"{name} PARTITION (run_id = {literal(run_id)})"

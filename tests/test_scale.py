@@ -14,8 +14,8 @@ from formleaf import workspace
 from formleaf.operators import reports, skew
 from formleaf.operators.components import connected_components
 from formleaf.operators.contacts import direct_contacts
-from formleaf.operators.copies import without_copies
-from formleaf.operators.pivot import Answer, own_answers, pivot_current
+from formleaf.operators.copies import by_load, without_copies
+from formleaf.operators.pivot import Answer, pivot_current
 from formleaf.plans import load
 from formleaf.queries import cases, views
 from formleaf.schemas import NODE
@@ -23,6 +23,8 @@ from formleaf.sources.stores import CatalogStore
 from tests.support.compare import final_plan, settings, shuffled_rows
 from tests.support.samples import TWO_PEOPLE, payload_frame
 
+# Spark's name for the column in which a set that is being collected crosses a shuffle.
+GATHERED = "buf"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = NO_BROADCAST | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -148,6 +150,7 @@ def test_superseded_loads_are_dropped_before_the_pivot(spark):
         "string(id % 10) AS doc_id",
         "string(id) AS doc_key",
         "1L AS node_seq",
+        "bigint(null) AS parent_node_seq",
         "timestamp_seconds(id) AS ingest_ts",
     )
     records = loads.selectExpr("*", "'i' AS record_id", "'t' AS tag", "'Location' AS field")
@@ -155,7 +158,8 @@ def test_superseded_loads_are_dropped_before_the_pivot(spark):
     with settings(spark, NO_BROADCAST):
         towns = pivot_current(records, leaves, F.lit(True), [Answer("town", "Town")])
         assert sorted(int(row.town) for row in towns.collect()) == list(range(490, 500))
-        assert shuffled_rows(towns, "node_seq") <= 30
+        # Each of the ten current loads sends one row of records, one of leaves and its document.
+        assert (shuffled_rows(towns, GATHERED), shuffled_rows(towns, "node_seq")) == (30, 0)
 
 
 @pytest.mark.parametrize("max_bytes", [0, 10**6])
@@ -172,9 +176,11 @@ def test_bucketed_tables_are_pivoted_without_shuffling_the_leaves(spark):
     load.load(store, payload_frame(spark, [("k", TWO_PEOPLE)]))
     tables = store.tables()
     with settings(spark, NO_BROADCAST):
-        answers = own_answers(tables.leaves, [Answer("town", "Town")])
-        assert "Exchange" not in final_plan(tables.records.join(answers, NODE))
-    people = reports.current_report(reports.VA_PERSON, tables.records, tables.leaves)
+        people = reports.current_report(reports.VA_PERSON, tables.records, tables.leaves)
+        gathered = by_load(tables.records.select(NODE), tables.leaves.select(*NODE, "value"))
+        assert "Exchange" not in final_plan(gathered.groupBy(NODE).agg(F.max("value")))
+        # Only the name of the load's document moves.
+        assert (shuffled_rows(people, GATHERED), shuffled_rows(people, "node_seq")) == (1, 0)
     assert sorted(row.forename for row in people.collect()) == ["Ann", "Zed"]
 
 
