@@ -18,6 +18,8 @@ from formleaf.sources.stores import FolderStore
 from formleaf.sources.tables import KeyedTable, replace_table
 from formleaf.workspace import concurrently, pin, pin_scope, staged
 
+_RUN_TABLE = ["run_id", "table_name"]
+
 
 class CurrentDocuments:
     """Record and leaf tables under ``folder`` that hold one version of each document."""
@@ -85,6 +87,13 @@ class CurrentDocuments:
         )
 
 
+def _describe_runs(records: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Count each run's rows in each table, and digest the loads that they belong to."""
+    stamps = records.select("run_id", F.lit(RECORDS).alias("table_name"), "doc_key")
+    runs = stamps.union(leaves.select("run_id", F.lit(LEAVES), "doc_key")).groupBy(_RUN_TABLE)
+    return runs.agg(F.count("*").alias("rows"), F.sum(F.hash("doc_key")).alias("digest"))
+
+
 def _touched_loads(records: DataFrame, leaves: DataFrame, runs: DataFrame) -> DataFrame:
     """Return the current load of each document that has a record or owns a leaf from ``runs``."""
     stamps = records.select("run_id", "doc_key").union(leaves.select("run_id", "doc_key"))
@@ -98,9 +107,9 @@ def refresh_pivot_table(
 ) -> DataFrame:
     """Bring a stored pivot of the current documents up to date, and return the table.
 
-    The table remembers how many rows of each run it has seen. The documents that new or grown runs
-    touch are rebuilt from all their loads, so it does not matter when a run is stamped or finished.
-    If a run has lost rows, as after an erasure, the whole table is rebuilt.
+    The table remembers what it has seen of each run. The documents that a run's newly arrived
+    records or leaves touch are rebuilt from all their loads, so it does not matter when the run is
+    stamped or finished. If what it had seen has changed, as after an erasure, all is rebuilt.
     """
     spark, seen_folder = records.sparkSession, f"{folder}/_progress/runs"
     key = ["source_table", F.col("doc_id").alias("incident_id")]
@@ -111,18 +120,18 @@ def refresh_pivot_table(
 
     table = KeyedTable(spark, folder, pivoted().schema, ["source_table", "incident_id"])
     with pin_scope():
-        stamps = records.select("run_id", F.lit(RECORDS).alias("table_name"))
-        stamps = stamps.union(leaves.select("run_id", F.lit(LEAVES)))
-        sizes = pin(stamps.groupBy(stamps.columns).count())
-        seen = filesystem.read_if_present(spark, seen_folder, sizes.schema)
-        growth = add_up(stamps.columns, sizes, seen.withColumn("count", -F.col("count")))
-        least, most = growth.select(F.min("count"), F.max("count")).first()
-        if not table.exists() or seen.isEmpty() or least < 0:
+        runs = pin(_describe_runs(records, leaves))
+        seen = filesystem.read_if_present(spark, seen_folder, runs.schema)
+        before = seen.selectExpr(*_RUN_TABLE, "-rows AS rows", "-digest AS digest", "1 AS seen")
+        changed = add_up(_RUN_TABLE, runs, before).where("rows != 0 OR digest != 0")
+        revised = F.expr(f"seen > 0 AND (table_name = '{RECORDS}' OR rows <= 0)")
+        changes, revisions = changed.select(F.count("*"), F.count_if(revised)).first()
+        if revisions or not table.exists() or seen.isEmpty():
             table.rewrite(pivoted())
-        elif most > 0:
-            loads = pin(_touched_loads(records, leaves, growth.where("count > 0")))
+        elif changes:
+            loads = pin(_touched_loads(records, leaves, changed))
             table.replace(loads.select(key), pivoted(loads))
-        replace_table(sizes, seen_folder)
+        replace_table(runs, seen_folder)
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formleaf.operators.shred import Run
 from formleaf.plans import current, load, recovery
 from formleaf.queries import loading, plain_sql
-from formleaf.schemas import ERRORS, LEAVES, RECORDS
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, SUBMISSIONS
 from formleaf.sources import tables
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
@@ -153,6 +153,15 @@ def test_a_run_that_is_finished_days_late_reaches_the_locations(spark, tmp_path)
     assert towns(store, folder) == towns(store, tmp_path / "rebuilt") == [("A", "a"), ("B", "b")]
 
 
+def test_a_refresh_notices_a_run_that_was_rewritten_at_the_same_size(spark, tmp_path):
+    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
+    with stopping_at(store, SUBMISSIONS):
+        load.load(store, payload_frame(spark, [("k", located("A", "a"))]), Run("r1"))
+    assert towns(store, folder) == [("A", "a")]
+    load.load(store, payload_frame(spark, [("k", located("B", "b"))]), Run("r1"))
+    assert towns(store, folder) == [("B", "b")]
+
+
 def test_a_refresh_picks_up_leaves_that_are_stamped_later_than_their_records(spark, tmp_path):
     payloads = payload_frame(spark, [("a", located("A", "late")), ("b", located("B", "b"))])
     core = load.export_parquet(payloads, f"{tmp_path}/core", Run("r1", JULY))
