@@ -3,11 +3,15 @@
 It lists all elements with pointers to their parents, and answers each question by looking up.
 """
 
+import base64
+import binascii
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
 from hashlib import md5, sha256
 from xml.parsers import expat
+from xml.sax.saxutils import unescape
 
 from tests.support.compare import stored_rows
 
@@ -217,3 +221,14 @@ def days_in(data_dir):
             "leaf_rows": sum(len(form.leaves) for form in forms),
             "error_rate": failed / len(forms),
         }
+
+
+def unwrap(transport, text):
+    if text is None or transport not in ("plain", "escaped", "base64"):
+        return None
+    if transport != "base64":
+        return text if transport == "plain" else unescape(text, {"&quot;": '"', "&apos;": "'"})
+    try:
+        return base64.b64decode(re.sub(r"[ \t\r\n]", "", text), validate=True)
+    except binascii.Error:
+        return None
