@@ -35,11 +35,21 @@ def _byte_offsets(column: pa.Array) -> np.ndarray:
     return byte_view(column)[1]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker serves many stages, and Arrow's allocator and NumPy's would each keep their own peak.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], column: int | str, batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches evenly so that ``column`` holds at most ``batch_bytes`` and one more row."""
     for batch in batches:
+        release_memory()
         offsets = _byte_offsets(batch.column(column))
         parts = offsets[-1] // batch_bytes + 1
         for start, end in pairwise(run_offsets(offsets[:-1] * parts // (offsets[-1] + 1))):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formleaf.llm.arrays import binary_array, byte_view, mix, offsets_of, run_offsets
-from formleaf.llm.batches import bounded
+from formleaf.llm.batches import bounded, release_memory
 from formleaf.workspace import pin
 
 # All that one block asks of one owner, or all the answers to it.
@@ -71,6 +71,7 @@ class Block:
     """The rows of one block, as a task sees them."""
 
     def __init__(self, number: int, stored: pa.Scalar, owners: int):
+        release_memory()
         self.number, self._owners = number, owners
         self.rows = pa.ipc.open_stream(stored.as_buffer()).read_next_batch()
 
@@ -148,6 +149,7 @@ class Blocks:
         """
 
         def reply(parcels: pa.Table) -> pa.Table:
+            release_memory()
             given = answer(_numbers(parcels), parcels["texts"].combine_chunks().flatten())
             sizes = parcels["size"].to_numpy()
             return _parcels(parcels["block"], parcels["owner"], sizes, given, None)

@@ -5,18 +5,19 @@ at places where that pattern is sure to split, so the ids of the chunks add up t
 """
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from formleaf.llm.arrays import binary_array, byte_view, is_space
 
 # The split pattern that the byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMORY_BYTES = 128 << 20
-ENTRY_BYTES = 130
+MEMORY_BYTES = 32 << 20
+CHUNKS_AT_ONCE = 256
 ID_TYPE = np.dtype("<i4")
 
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
@@ -45,25 +46,30 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def _encode_all(self, chunks: pa.Array) -> Iterator[bytes]:
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            some = chunks[at : at + CHUNKS_AT_ONCE].to_numpy(zero_copy_only=False)
+            yield from self._encode([chunk.decode(errors="replace") for chunk in some])
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """Return the ids of distinct chunks. A full memory keeps only these, to start afresh."""
+        places = pc.index_in(self._known["chunk"], chunks)
+        remembered, found = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), found)
+        new = chunks.take(missing)
+        learned = pa.table({"chunk": new, "ids": pa.array(self._encode_all(new), pa.binary())})
+        kept = remembered if self._known.nbytes > MEMORY_BYTES else self._known
+        self._known = pa.concat_tables([kept, learned]).combine_chunks()
+        packed = pa.concat_tables([remembered, learned])["ids"].combine_chunks()
+        return packed.take(np.argsort(np.append(found, missing)))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts and their offsets. Bytes that are not UTF-8 become U+FFFD."""
         data, text_offsets = byte_view(texts)
         cuts = _safe_cuts(data, text_offsets)
         coded = binary_array(data, cuts).dictionary_encode()
-        chunks = coded.dictionary.to_numpy(zero_copy_only=False)
-        if self._size > MEMORY_BYTES:
-            self._known, self._size = {}, 0
-
-        packed = list(map(self._known.get, chunks))
-        missing = [at for at, found in enumerate(packed) if found is None]
-        new = chunks[missing].tolist()
-        encoded = self._encode([chunk.decode(errors="replace") for chunk in new])
-        for at, chunk, ids in zip(missing, new, encoded):
-            packed[at] = self._known[chunk] = ids
-            self._size += len(chunk) + len(ids) + ENTRY_BYTES
-
-        ids, offsets = byte_view(pa.array(packed, pa.large_binary()).take(coded.indices))
+        packed = self._look_up(coded.dictionary.cast(pa.binary())).cast(pa.large_binary())
+        ids, offsets = byte_view(packed.take(coded.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize

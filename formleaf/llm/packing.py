@@ -7,7 +7,6 @@ packing of each island to the next one in a ring.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -26,7 +25,6 @@ from formleaf.operators.skew import number_in_order, slice_in_order
 from formleaf.workspace import pin, pin_result
 
 CAPACITY = 1024
-CHUNKS_AT_ONCE = 256
 
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 _PACKINGS = "pool long, island long, lengths array<int>, bins array<int>, cost double"
@@ -64,15 +62,13 @@ def _chunk_encoder(definition: str) -> ChunkEncoder:
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
-            some = chunks[at : at + CHUNKS_AT_ONCE]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            borders = offsets_of([len(chunk.encode()) for chunk in some])
-            cuts = np.searchsorted(offsets_of(token_bytes[ids]), borders) * ID_TYPE.itemsize
-            packed = ids.tobytes()
-            yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
+    def encode(chunks: list[str]) -> list[bytes]:
+        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        borders = offsets_of([len(chunk.encode()) for chunk in chunks])
+        cuts = np.searchsorted(offsets_of(token_bytes[ids]), borders) * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
     return ChunkEncoder(encode)
 
