@@ -21,11 +21,10 @@ from formleaf.llm.blocks import Block, Blocks, Questions, totals_by_key
 from formleaf.operators.skew import lookup, pin_for_join
 from formleaf.workspace import staged
 
-# Tokens have 16 bits, so that an n-gram is one integer. Zero is left out to tell orders apart.
+# No token is zero, so that n-grams of different orders differ when packed into one integer.
 UNKNOWN, EDGE, FIRST_WORD = 1, 2, 3
-VOCABULARY_SIZE = (1 << 16) - FIRST_WORD
-MAX_ORDER = 4
-MAX_WORD_BYTES = 64
+TOKEN_TYPE = np.dtype("<u4")
+MIN_WORD_SHARE = 1e-6
 BLOCK_TOKENS = 1 << 20
 
 _SCORES = """
@@ -39,67 +38,57 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
 
 
-def shared_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE) -> pa.Array:
-    """Return the ``size`` commonest words of the whole corpus; ties go by their bytes.
+def shared_vocabulary(docs: DataFrame, min_share: float = MIN_WORD_SHARE) -> pa.Array:
+    """Return the words that recur and make up ``min_share`` of all words or more, commonest first.
 
-    A word that occurs once, or is longer than ``MAX_WORD_BYTES``, is never among them.
+    The rule is the same for a corpus of any size, and at most ``1 / min_share`` words can meet it.
     """
     counts = docs.select("text").mapInArrow(_count_words, "word binary, n long")
-    short = counts.where(F.length("word") <= MAX_WORD_BYTES)
-    with staged(short.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")) as words:
-        # Finding the least count first spares every task from handing in its own best words.
-        levels = words.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
-        enough = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) >= size]
-        common = words.where(F.col("n") >= int(enough.max(initial=0)))
-        chosen = common.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    return chosen["word"].combine_chunks().cast(pa.large_binary())
+    with staged(counts.groupBy("word").agg(F.sum("n").alias("n"))) as words:
+        total = words.select(F.sum("n")).first()[0] or 0
+        common = words.where(F.col("n") >= max(2, min_share * total)).toArrow()
+    ordered = common.sort_by([("n", "descending"), ("word", "ascending")])
+    return ordered["word"].combine_chunks().cast(pa.large_binary())
 
 
-def _tokens(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
+def _encode(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
     """Turn each text into the tokens of its words, followed by one for its end."""
     words = Words(texts)
     known = pc.index_in(words.array(), vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-    tokens = np.insert((known + FIRST_WORD).astype(np.uint16), words.offsets[1:], EDGE)
-    return binary_array(tokens, 2 * (words.offsets + np.arange(len(words.offsets))))
-
-
-class _Ngrams:
-    """The n-grams that end at each token of a block, sorted, for each order from zero up."""
-
-    def __init__(self, block: Block, order: int):
-        data, offsets = byte_view(block.rows["tokens"])
-        self.offsets = offsets // 2
-        self.document = sequence_numbers(self.offsets).astype(np.int32)
-        self.in_target = block.rows["in_target"].to_numpy(zero_copy_only=False)[self.document]
-
-        oldest = data.view(np.uint16)
-        places, keys = np.arange(len(oldest)), np.zeros(len(oldest), np.int64)
-        self.sorted, counts = [], []
-        for n in range(order + 1):
-            if n:
-                keys |= oldest.astype(np.int64) << 16 * (n - 1)
-                places = places[np.argsort(oldest[places], kind="stable")]
-                oldest = np.roll(oldest, 1)
-                oldest[self.offsets[:-1]] = EDGE
-            ordered = keys[places]
-            runs = run_offsets(ordered)
-            self.sorted.append((places, runs))
-            counts.append([ordered[runs[:-1]], sums(self.in_target[places], runs), np.diff(runs)])
-        numbers = np.concatenate([np.column_stack(it) for it in counts])
-        self.questions = Questions(numbers[:, 0], numbers)
-
-    def counts_elsewhere(self, totals: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield per order how often each token's n-gram is in other target and other documents."""
-        for places, runs in self.sorted:
-            mine, totals = totals[: len(runs) - 1], totals[len(runs) - 1 :]
-            sorted_ngrams = sequence_numbers(runs)
-            repeats = np.diff(run_offsets(sorted_ngrams, self.document[places]))
-            ngram, own = np.empty((2, len(places)), np.int32)
-            ngram[places], own[places] = sorted_ngrams, np.repeat(repeats, repeats)
-            counts = mine.T.astype(np.float64, order="C").take(ngram, axis=1)
-            counts[0] -= own * self.in_target
-            counts[1] -= own
-            yield counts
+    tokens = np.insert((known + FIRST_WORD).astype(TOKEN_TYPE), words.offsets[1:], EDGE)
+    offsets = words.offsets + np.arange(len(words.offsets))
+    return binary_array(tokens, offsets * TOKEN_TYPE.itemsize)
+
+
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = byte_view(block.rows["tokens"])
+    return data.view(TOKEN_TYPE), offsets // TOKEN_TYPE.itemsize
+
+
+def _sorted_ngrams(block: Block, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield per order the tokens' places sorted by n-gram, its runs, and a row of counts for each.
+
+    An n-gram belongs to the token that ends it. A row has the n-gram and how often the block's
+    target documents, and all its documents, hold it.
+    """
+    oldest, offsets = _tokens(block)
+    in_target = block.rows["in_target"].to_numpy(zero_copy_only=False).repeat(np.diff(offsets))
+    places, keys = np.arange(len(oldest), dtype=np.int32), np.zeros(len(oldest), np.int64)
+    for distance in range(order):
+        keys |= oldest.astype(np.int64) << distance * (64 // order)
+        # Each order refines the one before by a radix sort on the two halves of one more token.
+        places = places[np.lexsort(oldest[places].view("<u2").reshape(-1, 2).T)]
+        runs = run_offsets(keys[places])
+        ngrams = keys[places[runs[:-1]]]
+        yield places, runs, np.column_stack([ngrams, sums(in_target[places], runs), np.diff(runs)])
+        oldest = np.roll(oldest, 1)
+        oldest[offsets[:-1]] = EDGE
+
+
+def _questions(counts: list[np.ndarray]) -> Questions:
+    """Ask first about the empty n-gram, which counts all tokens, and then about each order."""
+    numbers = np.concatenate([[[0, *counts[0][:, 1:].sum(axis=0)]], *counts])
+    return Questions(numbers[:, 0], numbers)
 
 
 @dataclass(frozen=True)
@@ -109,34 +98,56 @@ class _Models:
     symbols: int
 
     def questions(self, block: Block) -> Questions:
-        return _Ngrams(block, self.order).questions
+        return _questions([counts for *_, counts in _sorted_ngrams(block, self.order)])
+
+    def _look_up(self, block: Block, replies: pa.Table, offsets: np.ndarray):
+        """Return the corpus counts, and per order each token's row there and its own count."""
+        document = sequence_numbers(offsets).astype(np.int32)
+        found, counted = np.empty((self.order, 2, len(document)), np.int32), []
+        for (rows, own), (places, runs, counts) in zip(found, _sorted_ngrams(block, self.order)):
+            rows[places] = sequence_numbers(runs) + 1 + sum(map(len, counted))
+            repeats = np.diff(run_offsets(rows[places], document[places]))
+            own[places] = repeats.repeat(repeats)
+            counted.append(counts)
+        return block.answers(_questions(counted), replies, 2), found
+
+    def _losses(self, totals, found, offsets, is_member, sizes, priors) -> np.ndarray:
+        """Return each document's bits per token under one model, which leaves it out."""
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        is_member, contexts, priors = (it.repeat(lengths) for it in (is_member, sizes, priors))
+        chances, documents = np.full(len(priors), 1 / self.symbols), None
+        for rows, own in found:
+            counts = totals[rows] - own * is_member
+            chances = (chances * priors + counts) / (contexts + priors)
+            # What stands before a first word is an edge, of which each document has one.
+            documents = counts[offsets[1:] - 1] if documents is None else documents
+            contexts[1:] = counts[:-1]
+            contexts[starts] = documents
+        return -np.add.reduceat(np.log2(chances), starts) / lengths
 
     def score(self, block: Block, replies: pa.Table) -> pa.Table:
-        ngrams = _Ngrams(block, self.order)
-        starts, lengths = ngrams.offsets[:-1], np.diff(ngrams.offsets)
-        orders = ngrams.counts_elsewhere(block.answers(ngrams.questions, replies, 2))
-        contexts = next(orders)
+        offsets = _tokens(block)[1]
+        totals, found = self._look_up(block, replies, offsets)
+        in_target = block.rows["in_target"].to_numpy(zero_copy_only=False)
+        members = np.array([in_target, np.ones_like(in_target)])
+        sizes = totals[0][:, None] - members * np.diff(offsets)
         # Scaling the background's counts down is the same as scaling its smoothing up.
-        prior = self.smoothing * (contexts + 1) / (contexts[0] + 1)
-        chances, documents = np.full_like(prior, 1 / self.symbols), None
-        for counts in orders:
-            chances *= prior
-            chances += counts
-            chances /= np.add(contexts, prior, out=contexts)
-            if documents is None:
-                documents = counts[:, starts + lengths - 1]
-            contexts[:, 1:] = counts[:, :-1]
-            contexts[:, starts] = documents
-        target, background = -np.add.reduceat(np.log2(chances), starts, axis=1) / lengths
-        scores = {"n_tokens": lengths, "target_loss": target, "background_loss": background}
-        return pa.table({name: block.rows[name] for name in ("doc_id", "in_target")} | scores)
+        priors = self.smoothing * (sizes + 1) / (sizes[0] + 1)
+        target, background = (
+            self._losses(counts, found, offsets, *model)
+            for counts, *model in zip(totals.T, members, sizes, priors)
+        )
+        return pa.table(
+            [block.rows["doc_id"], in_target, np.diff(offsets), target, background],
+            names=["doc_id", "in_target", "n_tokens", "target_loss", "background_loss"],
+        )
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    min_word_share: float = MIN_WORD_SHARE,
     smoothing: float = 200.0,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
@@ -146,27 +157,26 @@ def cross_entropy_difference(
     and ``background_loss`` in bits per token, and ``score``, the first less the second. Lower is
     more like the target. Other columns are not carried along.
 
-    Words outside the vocabulary count as one unknown word. Each order is smoothed towards the next
-    lower with the weight of ``smoothing`` observations. A row's own n-grams are taken out of both
-    models while it is scored, so being in the target earns it nothing.
+    Words outside the :func:`shared_vocabulary` count as one unknown word. Each order is smoothed
+    towards the next lower with the weight of ``smoothing`` observations. A row's own n-grams are
+    taken out of both models while it is scored, so being in the target earns it nothing.
 
     A null or empty text is scored by its end alone, and a long one whole. Repeated rows all count,
     repeated target ids count once, and a null id is never in the target. Without any target, the
     target model is uniform.
     """
-    if not (1 <= order <= MAX_ORDER and 1 <= vocabulary_size <= VOCABULARY_SIZE and smoothing > 0):
-        raise ValueError(
-            f"order must be 1 to {MAX_ORDER}, vocabulary_size 1 to {VOCABULARY_SIZE}, "
-            "and smoothing positive."
-        )
+    if order < 1 or smoothing <= 0:
+        raise ValueError("order and smoothing must be positive.")
+    if min_word_share * (2 ** min(31, 64 // order) - FIRST_WORD) < 1:
+        raise ValueError(f"Raise min_word_share, so that {order} tokens fit into 64 bits.")
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, "text")
-    vocabulary = shared_vocabulary(texts, vocabulary_size)
-    coded = annotate(texts, "tokens binary", lambda it: [_tokens(it, vocabulary)], dropped=["text"])
+    vocabulary = shared_vocabulary(texts, min_word_share)
+    coded = annotate(texts, "tokens binary", lambda it: [_encode(it, vocabulary)], dropped=["text"])
     target = target_ids.select(doc_id, F.lit(True).alias("in_target")).dropna().distinct()
     marked = lookup(coded, pin_for_join(target), ["doc_id"], "left").fillna({"in_target": False})
 
     models = _Models(order, smoothing, len(vocabulary) + FIRST_WORD - 1)
-    blocks = Blocks(marked, "tokens", 2 * block_tokens)
+    blocks = Blocks(marked, "tokens", block_tokens * TOKEN_TYPE.itemsize)
     scores = blocks.visit(models.score, _SCORES, blocks.inquire(models.questions, totals_by_key))
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))

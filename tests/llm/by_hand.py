@@ -71,11 +71,11 @@ def best_fit_decreasing(lengths, capacity):
     return len(rooms)
 
 
-def losses(rows, target, order, vocabulary_size, smoothing):
+def losses(rows, target, order, min_share, smoothing):
     """Return each (doc_id, text)'s target and background loss, learned from all the others."""
-    seen = Counter(word.encode() for _, text in rows for word in words_of(text))
-    common = sorted((-n, word) for word, n in seen.items() if n > 1 and len(word) <= 64)
-    vocabulary = {word.decode() for _, word in common[:vocabulary_size]}
+    seen = Counter(word for _, text in rows for word in words_of(text))
+    least = max(2, min_share * seen.total())
+    vocabulary = {word for word, times in seen.items() if times >= least}
 
     def ngrams(text):
         tokens = [word if word in vocabulary else " unknown" for word in words_of(text)]

@@ -14,23 +14,33 @@ def ids(spark, values):
     return spark.createDataFrame([(it,) for it in values], "doc_id long").coalesce(1)
 
 
-@pytest.mark.parametrize(("order", "words", "block"), [(1, 9, 200), (2, 500, 1 << 20), (4, 9, 200)])
-def test_losses_equal_those_of_models_that_leave_the_document_out(spark, order, words, block):
+@pytest.mark.parametrize(
+    ("order", "share", "block"), [(1, 0.033, 200), (2, 1e-6, 1 << 20), (4, 0.033, 200)]
+)
+def test_losses_equal_those_of_models_that_leave_the_document_out(spark, order, share, block):
     rows = [(100 + n, prose(n, n, 14)) for n in range(40)]
     rows += [*ODD_ROWS, (200, prose(1, 20_000, 30)), (201, f"{'x' * 65} " * 9)]
     target = [7, 7, 2, None, 999, *range(100, 140, 3)]
     docs = cluttered(corpus(spark, rows), "score", "tokens", "in_target")
-    scored = lm_scoring.cross_entropy_difference(docs, ids(spark, target), order, words, 3.0, block)
+    scored = lm_scoring.cross_entropy_difference(docs, ids(spark, target), order, share, 3.0, block)
 
     def ordered(losses):
         return np.array(sorted((doc_id or 0, *pair) for doc_id, *pair in losses), float)
 
-    expected = by_hand.losses(rows, set(target) - {None}, order, words, 3.0)
+    expected = by_hand.losses(rows, set(target) - {None}, order, share, 3.0)
     found = scored.select("doc_id", "target_loss", "background_loss", "score").collect()
     wanted = [(doc_id, *pair, pair[0] - pair[1]) for (doc_id, _), pair in zip(rows, expected)]
     assert ordered(found) == pytest.approx(ordered(wanted))
 
 
+def test_the_vocabulary_has_room_for_every_word_that_is_common_enough(spark):
+    rows = [(doc_id, " ".join(map(str, range(doc_id, 70_000)))) for doc_id in range(3)]
+    assert len(lm_scoring.shared_vocabulary(corpus(spark, rows))) == 69_999
+    scored = lm_scoring.cross_entropy_difference(corpus(spark, rows), ids(spark, [0, 1]))
+    found = [(row.target_loss, row.background_loss) for row in sorted(scored.collect())]
+    assert np.array(found) == pytest.approx(np.array(by_hand.losses(rows, {0, 1}, 2, 1e-6, 200)))
+
+
 def test_no_target_and_no_documents(spark):
     docs = corpus(spark, [(1, "a b a"), (2, "b")])
     scored = lm_scoring.cross_entropy_difference(docs, ids(spark, []))
