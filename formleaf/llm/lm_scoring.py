@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.llm.arrays import Words, binary_array, byte_view, run_offsets, sequence_numbers, sums
-from formleaf.llm.batches import BATCH_BYTES, annotate, bounded
+from formleaf.llm.batches import annotate, bounded
 from formleaf.llm.blocks import Block, Blocks, Questions, totals_by_key
 from formleaf.operators.skew import lookup, pin_for_join
 from formleaf.workspace import staged
@@ -25,7 +25,7 @@ from formleaf.workspace import staged
 UNKNOWN, EDGE, FIRST_WORD = 1, 2, 3
 TOKEN_TYPE = np.dtype("<u4")
 MIN_WORD_SHARE = 1e-6
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 
 _SCORES = """
     doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double
@@ -33,7 +33,7 @@ _SCORES = """
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", 2 * BATCH_BYTES):
+    for batch in bounded(batches, "text"):
         words, counts = pc.value_counts(Words(batch["text"]).array()).flatten()
         yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
 
