@@ -4,13 +4,20 @@ Documents are gathered into compressed *blocks* in shared storage. Each block as
 its distinct keys once. The questions are grouped by the key's *owner*, which sees all questions
 about that key and answers them, and the answers are grouped by block again. So:
 
-- a key that fills the corpus costs its owner one question per block, not one per occurrence;
+- a key that fills the corpus costs one question per block, not one per occurrence;
 - answers need not repeat their keys, because they come back in the order of asking;
 - there are as many owners as blocks, so an owner receives about as much as one block sends;
 - a task that is run again reads the same stored block and asks the same questions.
+
+Where there are more than ``fan_in`` blocks, questions reach their owners through tiers of *relays*,
+as in a butterfly network. A relay merges the equal questions of its senders, asks in their place
+and hands the answers back. So no task hears from much more than ``fan_in`` others, however large
+the corpus and however common a key, and the answers are the same.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formleaf.llm.arrays import binary_array, byte_view, mix, offsets_of, run_offsets
+from formleaf.llm.arrays import binary_array, byte_view, mix, offsets_of, run_offsets, sums
 from formleaf.llm.batches import bounded, release_memory
 from formleaf.workspace import pin
 
-# All that one block asks of one owner, or all the answers to it.
+FAN_IN = 4096
+
+# All that one block or relay asks of one relay or owner, or all the answers to it.
 PARCELS = "block long, owner long, size long, numbers binary, texts array<binary>"
 
 
@@ -35,6 +44,17 @@ class Questions(NamedTuple):
     texts: pa.Array | None = None
 
 
+class Inquiry(NamedTuple):
+    """What relays and owners do with one kind of question.
+
+    ``merge`` makes one of equal questions, and tells for each which merged one stands for it.
+    ``answer`` gets the numbers and texts of all questions to an owner, and returns a row for each.
+    """
+
+    merge: Callable[[Questions], tuple[Questions, np.ndarray]]
+    answer: Callable[[np.ndarray, pa.Array], np.ndarray]
+
+
 def _transpose_strips(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Reorder strips of bytes, which lie in the order of the matrix ``sizes``, by its columns."""
     by_column = np.arange(sizes.size).reshape(sizes.shape).T.ravel()
@@ -67,40 +87,110 @@ def _numbers(parcels: pa.Table) -> np.ndarray:
     return planes.T.copy().view(np.int64)
 
 
-class Block:
-    """The rows of one block, as a task sees them."""
+def _texts(parcels: pa.Table) -> pa.Array:
+    return parcels["texts"].combine_chunks().flatten()
+
+
+def _replies(parcels: pa.Table, answers: np.ndarray) -> pa.Table:
+    return _parcels(parcels["block"], parcels["owner"], parcels["size"].to_numpy(), answers, None)
+
+
+def tier_spans(blocks: int, fan_in: int) -> list[int]:
+    """Tell for each tier among how many neighbouring receivers the keys are dealt out.
 
-    def __init__(self, number: int, stored: pa.Scalar, owners: int):
+    The last tier is that of the owners, and spans them all.
+    """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2.")
+    tiers = next(tiers for tiers in count(1) if fan_in**tiers >= blocks)
+    radix = min(fan_in, math.ceil(max(1, blocks) ** (1 / tiers)))
+    return [radix**tier for tier in range(1, tiers + 1)]
+
+
+class _Sender:
+    """A block or relay. It asks those receivers of the next tier whose span holds its address."""
+
+    def __init__(self, number: int, address: int, spans: list[int]):
         release_memory()
-        self.number, self._owners = number, owners
-        self.rows = pa.ipc.open_stream(stored.as_buffer()).read_next_batch()
+        self._number, self._span, self._relayed = number, spans[0], len(spans) > 1
+        self._first_receiver = address - address % self._span
 
     def _route(self, questions: Questions) -> tuple[np.ndarray, np.ndarray]:
-        owners = mix(questions.keys) % np.uint64(self._owners)
-        order = np.argsort(owners.astype(np.min_scalar_type(self._owners)), kind="stable")
-        return order, owners[order].astype(np.int64)
+        places = mix(questions.keys) % np.uint64(self._span)
+        order = np.argsort(places.astype(np.min_scalar_type(self._span)), kind="stable")
+        return order, places[order].astype(np.int64) + self._first_receiver
 
     def ask(self, questions: Questions) -> pa.Table:
-        """Address the questions to their owners."""
-        order, owners = self._route(questions)
-        offsets = run_offsets(owners)
+        """Address the questions. Only a relay, which must route them on, is told their keys."""
+        order, receivers = self._route(questions)
+        offsets = run_offsets(receivers)
         texts = None if questions.texts is None else questions.texts.take(order)
-        senders = np.full(len(offsets) - 1, self.number)
+        senders = np.full(len(offsets) - 1, self._number)
         numbers = questions.numbers.take(order, axis=0)
-        return _parcels(senders, owners[offsets[:-1]], np.diff(offsets), numbers, texts)
-
-    def answers(self, questions: Questions, replies: pa.Table, width: int) -> np.ndarray:
-        """Return the ``width`` numbers that were given in reply to each question."""
-        found = np.zeros((len(questions.keys), width), np.int64)
-        if len(found):
-            found[self._route(questions)[0]] = _numbers(replies.sort_by("owner"))
+        if self._relayed:
+            numbers = np.column_stack([questions.keys[order].view(np.int64), numbers])
+        return _parcels(senders, receivers[offsets[:-1]], np.diff(offsets), numbers, texts)
+
+    def answers(self, questions: Questions, replies: pa.Table, width: int = 0) -> np.ndarray:
+        """Return the row that was given in reply to each question, or no rows of ``width``."""
+        if not len(questions.keys):
+            return np.zeros((0, width), np.int64)
+        given = _numbers(replies.sort_by("owner"))
+        found = np.empty_like(given)
+        found[self._route(questions)[0]] = given
         return found
 
 
+class Block(_Sender):
+    """The rows of one block, as a task sees them."""
+
+    def __init__(self, number: int, stored: pa.Scalar, spans: list[int]):
+        super().__init__(number, int(mix(np.array([number]))[0]) % spans[-1], spans)
+        self.rows = pa.ipc.open_stream(stored.as_buffer()).read_next_batch()
+
+
+class _Relay(_Sender):
+    """The merged questions of some senders, which come out the same in any order of arrival."""
+
+    def __init__(self, parcels: pa.Table, inquiry: Inquiry, spans: list[int]):
+        address = parcels["owner"][0].as_py()
+        super().__init__(address, address, spans)
+        self._parcels = parcels.sort_by("block")
+        numbers = _numbers(self._parcels)
+        received = Questions(numbers[:, 0], numbers[:, 1:], _texts(self._parcels))
+        self._merged, self._stand_ins = inquiry.merge(received)
+
+    def pass_on(self) -> pa.Table:
+        return self.ask(self._merged)
+
+    def pass_back(self, replies: pa.Table) -> pa.Table:
+        return _replies(self._parcels, self.answers(self._merged, replies)[self._stand_ins])
+
+
+def _settle(asked: DataFrame, inquiry: Inquiry, later_spans: list[int]) -> DataFrame:
+    """Reply to the parcels sent to one tier, after putting their questions to any later tiers."""
+
+    def reply(parcels: pa.Table) -> pa.Table:
+        release_memory()
+        return _replies(parcels, inquiry.answer(_numbers(parcels), _texts(parcels)))
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        return _Relay(parcels, inquiry, later_spans).pass_on()
+
+    def pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Relay(parcels, inquiry, later_spans).pass_back(replies)
+
+    if not later_spans:
+        return asked.groupBy("owner").applyInArrow(reply, PARCELS)
+    relays = pin(asked).groupBy("owner")
+    answered = _settle(relays.applyInArrow(pass_on, PARCELS), inquiry, later_spans[1:])
+    return relays.cogroup(answered.groupBy("block")).applyInArrow(pass_back, PARCELS)
+
+
 class Blocks:
     """A table stored as blocks that each hold about ``block_bytes`` of its ``column``."""
 
-    def __init__(self, rows: DataFrame, column: int | str, block_bytes: int):
+    def __init__(self, rows: DataFrame, column: int | str, block_bytes: int, fan_in: int = FAN_IN):
         def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
             for batch in bounded(batches, column, block_bytes):
@@ -111,22 +201,22 @@ class Blocks:
 
         gathered = rows.mapInArrow(gather, "stored binary")
         self._table = pin(gathered.select(F.monotonically_increasing_id().alias("block"), "stored"))
-        self._owners = max(1, self._table.count())
+        self._spans = tier_spans(self._table.count(), fan_in)
 
     def visit(
         self, work: Callable[..., pa.Table], schema: StructType | str, *replies: DataFrame
     ) -> DataFrame:
         """Call ``work`` with each :class:`Block` and its share of each table of ``replies``."""
-        owners, rounds = self._owners, len(replies)
+        spans, rounds = self._spans, len(replies)
 
         def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, stored in zip(*batch.columns):
-                    yield from work(Block(number.as_py(), stored, owners)).to_batches()
+                    yield from work(Block(number.as_py(), stored, spans)).to_batches()
 
         def with_replies(block: pa.Table, received: pa.Table) -> pa.Table:
             shares = [received.filter(received["round"].to_numpy() == n) for n in range(rounds)]
-            return work(Block(block["block"][0].as_py(), block["stored"][0], owners), *shares)
+            return work(Block(block["block"][0].as_py(), block["stored"][0], spans), *shares)
 
         if not replies:
             return self._table.mapInArrow(alone, schema)
@@ -137,32 +227,32 @@ class Blocks:
         return grouped.applyInArrow(with_replies, schema)
 
     def inquire(
-        self,
-        questions: Callable[..., Questions],
-        answer: Callable[[np.ndarray, pa.Array], np.ndarray],
-        *replies: DataFrame,
+        self, questions: Callable[..., Questions], inquiry: Inquiry, *replies: DataFrame
     ) -> DataFrame:
-        """Put the ``questions`` of every block, which may build on earlier ``replies``.
-
-        ``answer`` gets the numbers and texts of all questions to one owner, and returns a row of
-        numbers for each.
-        """
-
-        def reply(parcels: pa.Table) -> pa.Table:
-            release_memory()
-            given = answer(_numbers(parcels), parcels["texts"].combine_chunks().flatten())
-            sizes = parcels["size"].to_numpy()
-            return _parcels(parcels["block"], parcels["owner"], sizes, given, None)
-
+        """Put the ``questions`` of every block, which may build on earlier ``replies``."""
         asked = self.visit(lambda block, *got: block.ask(questions(block, *got)), PARCELS, *replies)
-        return asked.groupBy("owner").applyInArrow(reply, PARCELS)
+        return _settle(asked, inquiry, self._spans[1:])
 
 
-def totals_by_key(numbers: np.ndarray, _texts: pa.Array) -> np.ndarray:
-    """Answer rows of a key and some counts with that key's counts over the whole corpus."""
+def _add_up_by_key(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys, their summed counts, and each row's place among them."""
     order = np.argsort(numbers[:, 0])
     ordered = numbers.take(order, axis=0)
     offsets = run_offsets(ordered[:, 0])
-    totals = np.empty_like(numbers[:, 1:])
-    totals[order] = np.add.reduceat(ordered[:, 1:], offsets[:-1]).repeat(np.diff(offsets), axis=0)
-    return totals
+    places = np.empty_like(order)
+    places[order] = np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+    return ordered[offsets[:-1], 0], sums(ordered[:, 1:], offsets), places
+
+
+def _merge_counts(questions: Questions) -> tuple[Questions, np.ndarray]:
+    keys, totals, places = _add_up_by_key(questions.numbers)
+    return Questions(keys, np.column_stack([keys, totals])), places
+
+
+def _answer_counts(numbers: np.ndarray, _: pa.Array) -> np.ndarray:
+    _, totals, places = _add_up_by_key(numbers)
+    return totals.take(places, axis=0)
+
+
+# Rows of a key and some counts are answered with that key's counts over the whole corpus.
+TOTALS_BY_KEY = Inquiry(_merge_counts, _answer_counts)

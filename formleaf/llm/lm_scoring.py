@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from formleaf.llm.arrays import Words, binary_array, byte_view, run_offsets, sequence_numbers, sums
 from formleaf.llm.batches import annotate, bounded
-from formleaf.llm.blocks import Block, Blocks, Questions, totals_by_key
+from formleaf.llm.blocks import FAN_IN, TOTALS_BY_KEY, Block, Blocks, Questions
 from formleaf.operators.skew import lookup, pin_for_join
 from formleaf.workspace import staged
 
@@ -150,6 +150,7 @@ def cross_entropy_difference(
     min_word_share: float = MIN_WORD_SHARE,
     smoothing: float = 200.0,
     block_tokens: int = BLOCK_TOKENS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score how much each document is like those whose ``doc_id`` is in ``target_ids``.
 
@@ -163,7 +164,7 @@ def cross_entropy_difference(
 
     A null or empty text is scored by its end alone, and a long one whole. Repeated rows all count,
     repeated target ids count once, and a null id is never in the target. Without any target, the
-    target model is uniform.
+    target model is uniform. Neither ``block_tokens`` nor ``fan_in`` changes the result.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
@@ -177,6 +178,6 @@ def cross_entropy_difference(
     marked = lookup(coded, pin_for_join(target), ["doc_id"], "left").fillna({"in_target": False})
 
     models = _Models(order, smoothing, len(vocabulary) + FIRST_WORD - 1)
-    blocks = Blocks(marked, "tokens", block_tokens * TOKEN_TYPE.itemsize)
-    scores = blocks.visit(models.score, _SCORES, blocks.inquire(models.questions, totals_by_key))
+    blocks = Blocks(marked, "tokens", block_tokens * TOKEN_TYPE.itemsize, fan_in)
+    scores = blocks.visit(models.score, _SCORES, blocks.inquire(models.questions, TOTALS_BY_KEY))
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from formleaf.llm.arrays import Words, binary_array, mix, ranges, run_offsets, struct_lists, sums
 from formleaf.llm.batches import BATCH_BYTES, Extension, set_aside
-from formleaf.llm.blocks import Block, Blocks, Questions, totals_by_key
+from formleaf.llm.blocks import FAN_IN, TOTALS_BY_KEY, Block, Blocks, Inquiry, Questions
 from formleaf.workspace import pin
 
 MIN_WORDS = 13
@@ -74,6 +74,16 @@ def _least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def _merge_excerpts(questions: Questions) -> tuple[Questions, np.ndarray]:
+    """Quote each distinct excerpt once, in the name of the first document that has it."""
+    coded = questions.texts.dictionary_encode()
+    question = coded.indices.to_numpy()
+    example = np.unique(question, return_index=True)[1]
+    lead, doc_ids = questions.numbers.T
+    numbers = np.column_stack([lead[example], _least_per_group(question, doc_ids)])
+    return Questions(questions.keys[example], numbers, coded.dictionary), question
+
+
 def _cut_out(words: Words, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Return the texts without these ranges of words and the white space after each."""
     first = words.starts[starts]
@@ -160,7 +170,10 @@ class _Search:
         return self._quote(words, seeds, self._doc_ids(block, words, seeds))[0]
 
     def extend(self, numbers: np.ndarray, excerpts: pa.Array) -> np.ndarray:
-        """Tell each seed its reach to the left and right, and the first document that matches."""
+        """Tell each seed its reach to the left and right, and the first document that matches.
+
+        The fourth number is the document in whose name the seed was quoted.
+        """
         lead, doc_ids = numbers.T
         words = Words(excerpts)
         codes = words.array().dictionary_encode().indices.to_numpy()
@@ -187,16 +200,16 @@ class _Search:
             first[able] = np.minimum(first[able], earliest)
             later = able[earliest < doc_ids[able]]
             reach[later] = np.maximum(reach[later], (left, right))
-        return np.column_stack([reach, first])
+        return np.column_stack([reach, first, doc_ids])
 
     def _matches(self, block: Block, counted: pa.Table, extended: pa.Table):
         """Return the words, and the start, end and first document of each match, in text order."""
         words, seeds = self._shared_seeds(block, counted)
         doc_ids = self._doc_ids(block, words, seeds)
         questions, question = self._quote(words, seeds, doc_ids)
-        left, right, first = block.answers(questions, extended, 3)[question].T
+        left, right, first, quoted_as = block.answers(questions, extended, 4)[question].T
         # A seed that was quoted in the name of an earlier document matches that one in full.
-        whole = questions.numbers[question, 1] < doc_ids
+        whole = quoted_as < doc_ids
         starts = np.where(whole, seeds.start, seeds.anchor - left)
         ends = np.where(whole, seeds.end, seeds.anchor + self.anchor_words + right)
         matched = np.flatnonzero(first < doc_ids)
@@ -221,7 +234,11 @@ class _Search:
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = MIN_WORDS, crowd: int = CROWD, block_bytes: int = BATCH_BYTES
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    crowd: int = CROWD,
+    block_bytes: int = BATCH_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Cut out each run of ``min_words`` words that a document with a smaller id also has.
 
@@ -232,15 +249,15 @@ def remove_repeats(
     A null text is empty, and a text of any length is searched whole. A null id comes after all
     others. Rows that share an id take nothing from each other, and nor does a text from itself.
     An anchor with over ``crowd`` seeds is shared out among many tasks; neither that number nor
-    ``block_bytes`` changes the result.
+    ``block_bytes`` nor ``fan_in`` changes the result.
     """
     if min_words < 1 or crowd < 1:
         raise ValueError("min_words and crowd must be at least 1.")
     extension = Extension(docs, _ADDED)
     search = _Search(extension, min_words, crowd)
-    blocks = Blocks(extension.numbered(docs), extension.place("text"), block_bytes)
-    counted = pin(blocks.inquire(search.anchors, totals_by_key))
-    extended = blocks.inquire(search.excerpts, search.extend, counted)
+    blocks = Blocks(extension.numbered(docs), extension.place("text"), block_bytes, fan_in)
+    counted = pin(blocks.inquire(search.anchors, TOTALS_BY_KEY))
+    extended = blocks.inquire(search.excerpts, Inquiry(_merge_excerpts, search.extend), counted)
     return extension.named(blocks.visit(search.cut, extension.schema, counted, extended))
 
 

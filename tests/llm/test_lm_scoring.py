@@ -15,14 +15,16 @@ def ids(spark, values):
 
 
 @pytest.mark.parametrize(
-    ("order", "share", "block"), [(1, 0.033, 200), (2, 1e-6, 1 << 20), (4, 0.033, 200)]
+    ("order", "share", "block", "fan_in"),
+    [(1, 0.033, 200, 4096), (2, 1e-6, 1 << 20, 4096), (4, 0.033, 200, 4096), (2, 1e-6, 50, 3)],
 )
-def test_losses_equal_those_of_models_that_leave_the_document_out(spark, order, share, block):
+def test_losses_equal_those_of_models_that_leave_the_row_out(spark, order, share, block, fan_in):
     rows = [(100 + n, prose(n, n, 14)) for n in range(40)]
     rows += [*ODD_ROWS, (200, prose(1, 20_000, 30)), (201, f"{'x' * 65} " * 9)]
     target = [7, 7, 2, None, 999, *range(100, 140, 3)]
     docs = cluttered(corpus(spark, rows), "score", "tokens", "in_target")
-    scored = lm_scoring.cross_entropy_difference(docs, ids(spark, target), order, share, 3.0, block)
+    settings = order, share, 3.0, block, fan_in
+    scored = lm_scoring.cross_entropy_difference(docs, ids(spark, target), *settings)
 
     def ordered(losses):
         return np.array(sorted((doc_id or 0, *pair) for doc_id, *pair in losses), float)

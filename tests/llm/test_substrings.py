@@ -23,10 +23,17 @@ def assert_exact(spark, rows, min_words, **settings):
 
 
 @pytest.mark.parametrize(
-    ("min_words", "crowd", "block_bytes"),
-    [(13, 2000, 1 << 20), (13, 3, 900), (4, 9, 2000), (1, 1, 5000)],
+    ("min_words", "crowd", "block_bytes", "fan_in"),
+    [
+        (13, 2000, 1 << 20, 4096),
+        (13, 3, 900, 4096),
+        (4, 9, 2000, 4096),
+        (1, 1, 5000, 4096),
+        (13, 3, 900, 8),
+        (6, 2000, 900, 4),
+    ],
 )
-def test_texts_of_very_few_words_match_in_every_way(spark, min_words, crowd, block_bytes):
+def test_texts_of_very_few_words_match_in_every_way(spark, min_words, crowd, block_bytes, fan_in):
     chance = random.Random(min_words)
 
     def text():
@@ -35,7 +42,8 @@ def test_texts_of_very_few_words_match_in_every_way(spark, min_words, crowd, blo
         return "".join(word + chance.choice(["  ", "\n", " ", " "]) for word in words)
 
     rows = [(chance.randrange(200), text().replace("1", str(n % 2))) for n in range(120)]
-    cut = assert_exact(spark, rows + ODD_ROWS, min_words, crowd=crowd, block_bytes=block_bytes)
+    settings = {"crowd": crowd, "block_bytes": block_bytes, "fan_in": fan_in}
+    cut = assert_exact(spark, rows + ODD_ROWS, min_words, **settings)
     assert 0 < sum(row.n_removed for row in cut) < sum(row.n_words for row in cut)
 
 
@@ -51,10 +59,12 @@ def test_a_repeat_is_maximal_names_its_source_and_leaves_the_layout(spark):
     assert (cut[4].kept_text, cut[6].kept_text) == (rows[1][1], "")
 
 
-def test_a_passage_in_every_document_and_a_very_long_text(spark):
+@pytest.mark.parametrize(("block_bytes", "fan_in"), [(200_000, 4096), (20_000, 6)])
+def test_a_passage_in_every_document_and_a_very_long_text(spark, block_bytes, fan_in):
     passage = prose(0, 20)
     rows = [(n, f"{prose(n, 9)} {passage} {prose(-n, 9)}") for n in range(1, 3000)]
-    assert_exact(spark, [*rows, (5000, f"{prose(1, 300_000)} {passage}")], 13, block_bytes=200_000)
+    rows.append((5000, f"{prose(1, 300_000)} {passage}"))
+    assert_exact(spark, rows, 13, block_bytes=block_bytes, fan_in=fan_in)
 
 
 def test_other_columns_are_kept_and_clashing_ones_replaced(spark):
