@@ -12,16 +12,16 @@ walk evenly, yet walks of similar length are sampled at mostly the same steps. E
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count, product
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.llm.arrays import binary_array, mix
+from formleaf.llm.arrays import binary_array, byte_view, mix
 from formleaf.llm.batches import BATCH_BYTES, annotate
 from formleaf.llm.tiles import cut_into_tiles
 from formleaf.operators.components import connected_components
@@ -37,15 +37,22 @@ TILE = 128
 _CLASSES = 256
 _STEPS_AT_ONCE = 256
 _LONGEST_WALK = 1 << 34
+_BIGRAM_BITS = 10
+
+
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return ((it.as_py() or b"").decode(errors="replace") for it in texts.cast(pa.large_binary()))
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def _classes(columns: tuple[pa.Array, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Return the class of each character of all texts, column after column, and their offsets."""
     classes, offsets = bytearray(), [0]
     for column in columns:
-        for text in column.cast(pa.large_binary()):
-            decoded = (text.as_py() or b"").decode(errors="replace")
-            points = np.frombuffer(decoded.encode("utf-32-le"), np.uint32)
+        for points in map(_code_points, _decoded(column)):
             classes += (points % (_CLASSES - 1) + 1).astype(np.uint8).tobytes() + b"\0"
             offsets.append(len(classes))
     return np.frombuffer(classes, np.uint8), np.array(offsets)
@@ -153,12 +160,15 @@ def shared_bands(one: Column | str, other: Column | str) -> Column:
 
 
 def _buckets(printed: DataFrame) -> DataFrame:
-    """List the texts of each band that several share, with the least of them as ``leader``."""
-    distinct = printed.select("node", "fingerprint").distinct()
-    bands = distinct.select("node", F.posexplode(_slices("fingerprint", BAND_SAMPLES)))
-    listed = pin(bands.select("node", F.xxhash64("pos", "col").alias("bucket")))
-    leaders = listed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return lookup(listed, leaders.where("n > 1").drop("n"), ["bucket"])
+    """List the texts of each band that several share, with the least of them as ``leader``.
+
+    Most bands belong to one text alone, and of those only a hash is ever shuffled.
+    """
+    distinct = pin(printed.select("node", "fingerprint").distinct())
+    sliced = F.posexplode(_slices("fingerprint", BAND_SAMPLES)).alias("band", "bucket")
+    bands = distinct.select("*", sliced).withColumn("bucket", F.xxhash64("band", "bucket"))
+    shared = pin(fetch(bands, bands.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    return lookup(shared, shared.groupBy("bucket").agg(F.min("node").alias("leader")), ["bucket"])
 
 
 def _matching_length(one: str, at: int, other: str, place: int) -> int:
@@ -177,32 +187,67 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
 
     Only the furthest point of each diagonal is followed (Ukkonen, 1985), so long texts are cheap.
     """
-    goal, reached = len(other) - len(one), {0: -1}
+    size, goal = len(one), len(other) - len(one)
+    if abs(goal) > allowed:
+        return False
+    # One place per diagonal; those with a negative shift count from the end of the list.
+    reached = [-1] * (2 * allowed + 3)
     for edits in range(allowed + 1):
-        before, reached, spare = reached, {}, allowed - edits
-        lowest, highest = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
+        before, spare = reached.copy(), allowed - edits
+        lowest, highest = max(-edits, -size, goal - spare), min(edits, len(other), goal + spare)
         for shift in range(lowest, highest + 1):
-            ways = (shift, 1), (shift + 1, 1), (shift - 1, 0)
-            at = max(before[source] + step for source, step in ways if source in before)
-            at = min(at, len(one), len(other) - shift)
-            reached[shift] = at + _matching_length(one, at, other, at + shift)
-        if not reached or reached.get(goal) == len(one):
-            return bool(reached)
+            at = max(before[shift] + 1, before[shift + 1] + 1, before[shift - 1])
+            end = size if shift <= goal else size + goal - shift
+            if at >= end:
+                at = end
+            elif one[at] == other[at + shift]:
+                at += _matching_length(one, at, other, at + shift)
+            reached[shift] = at
+        if reached[goal] == size:
+            return True
     return False
 
 
+def bigram_counts(text: str) -> np.ndarray:
+    """Count a text's pairs of neighbouring characters, by a short hash of each pair."""
+    points = _code_points(text)
+    hashes = (points[:-1] * np.uint32(0x9E3779B1) + points[1:]) * np.uint32(0x85EBCA6B)
+    return np.bincount(hashes >> 32 - _BIGRAM_BITS, minlength=1 << _BIGRAM_BITS).astype(np.int32)
+
+
+def fewest_edits(counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """Bound edit distances from below: one edit removes two bigrams and adds two at most."""
+    change = other_counts - counts
+    return (np.abs(change).sum(axis=-1) + np.abs(change.sum(axis=-1))) / 4
+
+
 def _verify(tile: pa.Table, max_edits: int, max_share: float) -> pa.Table:
-    """Link the probes of a tile to its members. Texts that are already connected are skipped."""
-    rows, links = tile.to_pylist(), []
-    classes = {row["node"]: row["node"] for row in rows}
-    probes, members = ([row for row in rows if row["probe"] == side] for side in (True, False))
-    for probe, member in product(probes, members):
-        one, other = classes[probe["node"]], classes[member["node"]]
-        allowed = min(max_edits, int(max_share * max(len(probe["text"]), len(member["text"]))))
-        if one != other and within_edits(probe["text"], member["text"], allowed):
-            links.append({"one": one, "other": other})
-            classes = {node: other if it == one else it for node, it in classes.items()}
-    return pa.Table.from_pylist(links, pa.schema({"one": pa.binary(), "other": pa.binary()}))
+    """Link the classes of a tile's probes to those of its members, trying the likeliest first.
+
+    A pair is passed over if it is connected already, if it meets in an earlier band as well, or if
+    its bigrams prove it too far apart. None of these loses a link.
+    """
+    texts, is_probe = list(_decoded(tile["text"])), tile["probe"].to_numpy()
+    coded = tile["own"].combine_chunks().dictionary_encode()
+    classes, members, links = coded.indices.to_numpy().copy(), np.flatnonzero(~is_probe), []
+    samples, _ = byte_view(tile["fingerprint"].combine_chunks())
+    bands = samples.view(f"V{BAND_SAMPLES}").reshape(len(texts), -1)
+    lengths, counts = np.array([*map(len, texts)]), np.array([*map(bigram_counts, texts)])
+    for probe, band in zip(np.flatnonzero(is_probe), tile["band"].to_numpy()[is_probe]):
+        met_before = (bands[members, :band] == bands[probe, :band]).any(axis=1)
+        others = members[~met_before & (classes[members] != classes[probe])]
+        longer = np.maximum(lengths[others], lengths[probe])
+        allowed = np.minimum(max_edits, max_share * longer).astype(int)
+        fewest = fewest_edits(counts[probe], counts[others])
+        hopeful = np.flatnonzero(fewest <= allowed)
+        hopeful = hopeful[np.argsort(fewest[hopeful])]
+        for member, most in zip(others[hopeful], allowed[hopeful].tolist()):
+            one, other = classes[probe], classes[member]
+            if one != other and within_edits(texts[probe], texts[member], most):
+                links.append((one, other))
+                classes[classes == one] = other
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table([coded.dictionary.take(end) for end in ends], names=["one", "other"])
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
@@ -220,20 +265,23 @@ def _link(printed: DataFrame, texts: DataFrame, max_edits: int, max_share: float
     texts = pin(fetch(texts, buckets, ["node"]).distinct())
 
     def verified(probes: DataFrame, members: DataFrame) -> DataFrame:
-        both = probes.select("*", F.lit(True)).union(members.select("*", F.lit(False)))
-        tiled = cut_into_tiles(pin(both.toDF("bucket", "node", "probe").distinct()), "node", TILE)
-        tiles = lookup(tiled, texts, ["node"]).groupBy("tile")
+        entry = F.struct("node", "own", "band", "fingerprint").alias("entry")
+        both = probes.select("bucket", entry, F.lit(True).alias("probe"))
+        both = both.union(members.select("bucket", entry, F.lit(False)))
+        tiled = cut_into_tiles(pin(both.distinct()), "entry", TILE)
+        tiles = lookup(tiled.select("tile", "probe", "entry.*"), texts, ["node"]).groupBy("tile")
         schema = "one binary, other binary"
         return pin(tiles.applyInArrow(lambda tile: _verify(tile, max_edits, max_share), schema))
 
-    links = verified(buckets.select("leader", "node"), buckets.select("leader", "leader"))
+    # All buckets with one leader count as a single first band, so a text meets that leader once.
+    led = buckets.withColumns({"bucket": F.col("leader"), "band": F.lit(0), "own": F.col("node")})
+    links = verified(led.where("node != leader"), led.where("node = leader"))
     classes = pin(connected_components(links))
-    placed = _with_class(_with_class(buckets, classes, "node", "own"), classes, "leader", "led")
-    strays = pin(placed.where("own != led").select("bucket", "node"))
+    followers = _with_class(buckets.where("node != leader"), classes, "node", "own")
+    strays = pin(_with_class(followers, classes, "leader", "led").where("own != led"))
     if strays.isEmpty():
         return classes
-    untried = fetch(buckets.where("node != leader"), strays, ["bucket"]).select("bucket", "node")
-    return connected_components(links.union(verified(strays, untried)))
+    return connected_components(links.union(verified(strays, fetch(followers, strays, ["bucket"]))))
 
 
 def near_copies(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formleaf.llm import bpe, exact_dedup, language_id, lm_scoring, packing, sharding, simhash
 from formleaf.llm.batches import read_documents
 from formleaf.llm.chunks import tokenizer_file
+from formleaf.llm.edit_embedding import near_copies
 from formleaf.llm.substrings import remove_repeats
 from formleaf.sources.dataset import Dataset
 from formleaf.workspace import scratch_folder
@@ -90,6 +91,11 @@ def packed_sequences(
     return packing_report(read_documents(spark, data_dir, "doc_id", "text"), tokenizer_dir)
 
 
+def near_copies_by_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the class of the texts that are chained to it by a few edits each."""
+    return near_copies(read_documents(spark, data_dir, "doc_id", "text"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, map_folder: str | None = None) -> DataFrame:
     """Deal the documents into eight shards of near-equal bytes; ``slot`` is the place in a shard.
 

@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formleaf.llm import edit_embedding
+from formleaf.llm import edit_embedding, queries
 from formleaf.llm.edit_embedding import EditEmbedding
 from tests.llm import by_hand
-from tests.llm.corpora import ODD_ROWS, cluttered, corpus
+from tests.llm.corpora import ODD_ROWS, cluttered, corpus, given_texts
 
 LETTERS = string.ascii_lowercase + " é中"
 
@@ -75,6 +75,31 @@ def test_verification_agrees_with_the_full_edit_distance(one, other, allowed):
     assert edit_embedding.within_edits(one, other, allowed) == close
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.text("abé中", max_size=14), st.text("abé中", max_size=14))
+def test_bigrams_never_claim_more_edits_than_there_are(one, other):
+    counts = map(edit_embedding.bigram_counts, (one, other))
+    assert edit_embedding.fewest_edits(*counts) <= by_hand.edit_distance(one, other)
+
+
+def test_a_crowd_around_the_threshold_is_linked_as_by_trying_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(edit_embedding, "TILE", 8)
+    chance = random.Random(3)
+    original = made_up(chance, 600)
+    texts = [edited(chance, original, chance.randrange(1, 8)) for _ in range(60)]
+    texts += [edited(chance, text, 2) for text in texts[:20]]
+    texts += [original + made_up(chance, 40) for _ in range(20)]
+    bands = samples(texts)[0].reshape(len(texts), -1, edit_embedding.BAND_SAMPLES)
+
+    def linked(one, other):
+        candidates = (bands[one] == bands[other]).all(axis=1).any()
+        return candidates and edit_embedding.within_edits(texts[one], texts[other], 5)
+
+    found = dict(edit_embedding.near_copies(corpus(spark, enumerate(texts)), 5).collect())
+    assert found == by_hand.components(range(len(texts)), linked)
+    assert 20 < len(set(found.values())) < 80
+
+
 def test_a_chain_within_crowded_buckets_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(edit_embedding, "TILE", 5)
     opening = made_up(random.Random(2), 5000)
@@ -103,3 +128,10 @@ def test_classes_of_odd_rows_and_of_no_rows(spark):
     found = edit_embedding.near_copies(docs).collect()
     assert Counter(found) == Counter([*alone, (1, 1), (2, 1), (None, 1)])
     assert edit_embedding.near_copies(corpus(spark, [])).collect() == []
+
+
+def test_the_job_puts_equal_texts_together_and_finds_edited_ones(spark, given_dir):
+    texts, found = given_texts(given_dir), queries.near_copies_by_edits(spark, given_dir).collect()
+    assert sorted(row.doc_id for row in found) == sorted(texts)
+    placed = {(texts[row.doc_id], row.class_id) for row in found}
+    assert len({row.class_id for row in found}) < len(set(texts.values())) == len(placed)
