@@ -30,7 +30,9 @@ from formleaf.llm.arrays import binary_array, byte_view, mix, offsets_of, run_of
 from formleaf.llm.batches import bounded, release_memory
 from formleaf.workspace import pin
 
-FAN_IN = 4096
+# Up to here, a key of every block costs its owner less than one block sends, and relays would only
+# add shuffles.
+FAN_IN = 1 << 16
 
 # All that one block or relay asks of one relay or owner, or all the answers to it.
 PARCELS = "block long, owner long, size long, numbers binary, texts array<binary>"
