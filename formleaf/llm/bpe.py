@@ -10,7 +10,7 @@ bounded by the vocabulary. That form is too large to build, so each state is mad
 import base64
 import math
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -24,6 +24,17 @@ from formleaf.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 MAX_TRANSITIONS = 500_000
 IDS_AT_ONCE = 1 << 16
 
+# The code points of the letters and digits that came after Unicode 16.0. To tiktoken, which defines
+# the ids of a rank file, they are unassigned, so the split pattern must take them for punctuation.
+LATER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # One guess: the tokens that have ended but are not emitted yet, and the bytes of the open one.
 Guess = tuple[tuple[int, ...], bytes]
 
@@ -35,6 +46,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """Split texts by the pattern, with the letters and digits of Unicode 16.0 as in tiktoken."""
+    later = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CHARACTERS)
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", SPLIT_PATTERN)
+    return regex.compile(narrowed, regex.VERSION1).findall
+
+
 class Transducer:
     """Turns bytes into token ids with one table look-up per byte.
 
@@ -153,7 +171,7 @@ class _Codec:
     """Encodes and decodes whole batches within one worker."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        transducer, split = Transducer(ranks), regex.compile(SPLIT_PATTERN).findall
+        transducer, split = Transducer(ranks), splitter()
 
         def encode_chunk(chunk: str) -> bytes:
             ids = array("i")
