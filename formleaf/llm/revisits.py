@@ -4,6 +4,8 @@ Such a record stands for the latest earlier full response for the same URL, prov
 validators agree. Its own headers then update the stored ones, as in a cache (RFC 9111, 4.3.4).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,40 @@ BODY_HEADERS = (
 )
 
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*"
+_ESCAPE = r"%\p{XDigit}{2}"
+# The escapes of letters, digits and "-._~", which mean the same when written plainly.
+_NEEDLESS_ESCAPE = r"(?i)%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass ``value`` through a one-element array, so that it is worked out once per row."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _plain_escapes(url: Column) -> Column:
+    """Undo needless percent escapes and put the others in upper case (RFC 3986, 6.2.2)."""
+
+    def settle(part: Column) -> Column:
+        plain = F.when(part.rlike(_NEEDLESS_ESCAPE), F.unhex(part.substr(2, 2)).cast("string"))
+        return plain.when(part.rlike(_ESCAPE), F.upper(part)).otherwise(part)
+
+    parts = F.split(url, f"(?={_ESCAPE})|(?<={_ESCAPE})")
+    return F.when(url.contains("%"), F.array_join(F.transform(parts, settle), "")).otherwise(url)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Follow each ``.`` and ``..`` of an absolute path, never above the root (RFC 3986, 5.2.4)."""
+
+    def prepend(tail: Column, segment: Column) -> Column:
+        climbs = F.when(segment == "..", 1).when(segment == ".", 0).otherwise(-1) + tail["climbs"]
+        kept = F.when(climbs < 0, F.concat(F.lit("/"), segment, tail["path"]))
+        return F.struct(F.greatest(climbs, F.lit(0)), kept.otherwise(tail["path"])).cast(state)
+
+    state = "struct<climbs: int, path: string>"
+    segments = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)\.\.?$", "$0/"), "/")
+    nothing = F.struct(F.lit(0), F.lit("")).cast(state)
+    followed = F.aggregate(F.reverse(segments), nothing, prepend)["path"]
+    return F.when(path.startswith("/") & path.contains("/."), followed).otherwise(path)
 
 
 def canonical_url(url: Column) -> Column:
@@ -45,9 +81,13 @@ def canonical_url(url: Column) -> Column:
 
     Scheme and host are put in lower case. Angle brackets, the user, a default port, the fragment
     and tracking parameters go, the other parameters are sorted, and an empty path becomes ``/``.
-    A null or blank URL gives null.
+    Needless percent escapes and dot segments are resolved. A null or blank URL gives null.
     """
-    bare = F.regexp_replace(url, r"(?s)^[\s<]+|#.*|[\s>]+$", "")
+    bare = F.regexp_replace(url, r"(?s)^[\s<]+|#.*|(?<![\s>])[\s>]++$", "")
+    return _once(_plain_escapes(bare), _respell)
+
+
+def _respell(bare: Column) -> Column:
     origin = F.regexp_replace(F.lower(F.regexp_extract(bare, _ORIGIN, 0)), r"//.*@", "//")
     origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     path = F.regexp_replace(F.substring_index(bare, "?", 1), _ORIGIN, "")
@@ -55,7 +95,7 @@ def canonical_url(url: Column) -> Column:
         F.split(F.regexp_extract(bare, r"(?s)\?(.*)", 1), "&"),
         lambda it: (it != "") & ~it.rlike(TRACKING_PARAMETERS),
     )
-    address = F.concat(origin, F.regexp_replace(path, "^$", "/"))
+    address = F.concat(origin, _once(F.regexp_replace(path, "^$", "/"), _without_dot_segments))
     query = F.array_join(F.sort_array(parameters), "&")
     return F.when(bare != "", F.regexp_replace(F.concat_ws("?", address, query), r"\?$", ""))
 
@@ -91,8 +131,7 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
         replaced = F.transform(new, _name)
         return F.concat(F.filter(stored, lambda old: ~F.array_contains(replaced, _name(old))), new)
 
-    # Passing the updates through a one-element array has them worked out once per row.
-    return F.transform(F.array(updates), replace)[0]
+    return _once(updates, replace)
 
 
 def _latest_responses(events: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ RECORDS = """
     headers array<struct<name: string, value: string>>, payload binary, error string
 """
 
+# Some crawlers store no HTTP reply for a revisit, and give its validators as "WARC-" fields.
+_VALIDATORS = ("ETag", "Last-Modified")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b")
 _ROW_BYTES = 1024
 
@@ -54,6 +56,13 @@ def _read_block(stream: BinaryIO, length: int) -> bytes:
     return b"".join(portions)
 
 
+def _with_validators(headers: list[tuple[str, str]], fields: dict) -> list[tuple[str, str]]:
+    """Add the validators that only the record's own fields give."""
+    sent = {name.lower() for name, _ in headers}
+    missing = (name for name in _VALIDATORS if name.lower() not in sent)
+    return headers + [(it, value) for it in missing if (value := fields.get(f"warc-{it.lower()}"))]
+
+
 def _read_record(stream: BinaryIO) -> dict:
     fields = {name.lower(): value for name, value in _fields(stream, "utf-8")}
     record = {
@@ -75,6 +84,8 @@ def _read_record(stream: BinaryIO) -> dict:
     if record["warc_type"] in ("response", "revisit") and (status := _STATUS_LINE.match(block)):
         message.readline()
         record |= {"status": int(status[1]), "headers": _fields(message, "latin-1")}
+    if record["warc_type"] == "revisit":
+        record["headers"] = _with_validators(record.get("headers", []), fields)
     return record | {"payload": message.read()}
 
 

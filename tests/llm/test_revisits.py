@@ -3,6 +3,7 @@
 import gzip
 import random
 from datetime import UTC, datetime, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,12 @@ def test_canonical_urls(spark):
         "https://example.com:443/A/?b=2&utm_source=x&a=1&#top": "https://example.com/A/?a=1&b=2",
         " https://example.com:80?gclid=1 ": "https://example.com:80/",
         "http://example.com/a@b?next=http://X/?y#z?w": "http://example.com/a@b?next=http://X/?y",
+        "http://%45xample.com/%7eann%2f%c3%a9?%61=%26": "http://example.com/~ann%2F%C3%A9?a=%26",
+        "http://example.com/100%/%zz%2541%4": "http://example.com/100%/%zz%2541%4",
+        "http://example.com/a/./b/../%2E%2e/../c//.d/e/..": "http://example.com/c//.d/",
+        "http://example.com/.?up=/../": "http://example.com/?up=/../",
+        f"http://a/{'x/' * 20_000}..": f"http://a/{'x/' * 19_999}",
+        f"http://a/{' ' * 50_000}b ": f"http://a/{' ' * 50_000}b",
         "dns:Example.com": "dns:Example.com",
         " ": None,
         None: None,
@@ -54,6 +61,12 @@ def test_canonical_urls(spark):
     assert dict(urls.select("url", revisits.canonical_url(F.col("url"))).collect()) == expected
 
 
+def test_only_unreserved_characters_lose_their_escapes(spark):
+    urls = spark.range(0, 256, 1, 1).select(F.format_string("http://a/x%%%02x", "id").alias("url"))
+    found = [row[0] for row in urls.select(revisits.canonical_url(F.col("url"))).collect()]
+    assert found == [f"http://a/x{quote(byte.to_bytes(), safe='')}" for byte in range(256)]
+
+
 def test_each_outcome(spark):
     records = [
         response("first", "http://a", 10),
@@ -139,6 +152,26 @@ def test_plain_and_gzipped_files_are_read_byte_for_byte(spark, tmp_path):
     assert found["headers"][0] == {"name": "X", "value": "a b"}
 
 
+def test_a_revisit_may_give_its_validators_as_fields_of_the_record(spark):
+    def record(kind, day, block=b"", more=""):
+        address = f"WARC-Target-URI: http://a/\r\nWARC-Date: 2024-01-0{day}T00:00:00Z\r\n"
+        return written(kind, block, f"{address}WARC-Profile: {PROFILE}\r\n{more}")
+
+    records = [
+        record("response", 1, b'HTTP/1.1 200 OK\r\nETag: "1"\r\nLast-Modified: Mon\r\n\r\nbody'),
+        record("revisit", 2, more='WARC-Etag: "1"\r\n'),
+        record("revisit", 3, more="WARC-Last-Modified: Mon\r\n"),
+        record("revisit", 4, b'HTTP/1.1 304\r\netag: "2"\r\n\r\n', 'WARC-Etag: "1"\r\n'),
+    ]
+    archives = spark.createDataFrame([(b"".join(records),)], "content binary")
+    found = revisits.resolve_revisits(warc.parse_archives(archives)).orderBy("warc_date")
+    assert found.select("outcome", "validator", "payload").collect() == [
+        ("resolved", "etag", b"body"),
+        ("resolved", "last_modified", b"body"),
+        ("validator_mismatch", "etag", None),
+    ]
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     good = written("resource", b"fine", "WARC-Date: never\r\n")
     damaged = b"junk\nmore\n" + good + b"WARC/1.0\r\n\r\nlost\n" + good + good[:-6]
