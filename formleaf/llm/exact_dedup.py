@@ -2,8 +2,8 @@
 
 Copies within a batch are merged before the shuffle, so a text that fills a third of the corpus
 travels once per batch. A text's length and hash then choose its owner, a task that inserts it into
-a compressed radix trie. When a trie outgrows its budget it spills whole subtrees to shared storage,
-and the next pass deals those out to new owners.
+a compressed radix trie. The number of owners follows the bytes of the corpus. When a trie outgrows
+its budget it spills whole subtrees to shared storage, and the next pass deals those out anew.
 """
 
 import hashlib
@@ -142,20 +142,28 @@ def _own(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBa
     yield _outcomes([(None, *group, hashlib.sha256(key).hexdigest()) for key, *group in groups])
 
 
-def _groups(entries: DataFrame, budget: int) -> DataFrame:
-    """Return the digest, smallest identifier and size of each group of two or more copies."""
-    settled, owners = None, []
+def _weigh(rows: DataFrame, column: str) -> int:
+    """Return the most that the strings of ``column`` can take up in tries."""
+    size = F.coalesce(F.octet_length(column), F.lit(0)).cast("long")
+    return rows.select(F.sum(size + NODE_BYTES)).first()[0] or 0
+
+
+def _groups(entries: DataFrame, weight: int, budget: int) -> DataFrame:
+    """Return the digest, smallest identifier and size of each group of two or more copies.
+
+    Each pass has enough owners for the ``weight`` of its entries to fill their tries by half.
+    """
+    settled, cores = None, entries.sparkSession.sparkContext.defaultParallelism
     with relay() as advance:
         for salt in count():
-            owned = entries.repartition(*owners, F.length("key"), F.xxhash64(F.lit(salt), "key"))
+            owners = max(cores, math.ceil(2 * weight / budget))
+            owned = entries.repartition(owners, F.length("key"), F.xxhash64(F.lit(salt), "key"))
             outcomes = advance(owned.mapInArrow, partial(_own, budget=budget), _OUTCOMES)
             groups = pin(outcomes.where(F.isnull("key")).drop("key"))
             settled = groups if settled is None else settled.unionByName(groups)
             entries = outcomes.where(F.isnotnull("key")).drop("text_sha256")
-            left = entries.select(F.sum(F.length("key").cast("long") + NODE_BYTES)).first()[0]
-            if not left:
+            if not (weight := _weigh(entries, "key")):
                 return settled
-            owners = [math.ceil(2 * left / budget)]
 
 
 def mark_duplicates(
@@ -178,7 +186,7 @@ def mark_duplicates(
     entries = texts.mapInArrow(
         partial(_merge_copies, fold_case=fold_case), "key binary, least long, copies long"
     )
-    groups = _groups(entries, trie_bytes).select(
+    groups = _groups(entries, _weigh(texts, "text"), trie_bytes).select(
         "text_sha256", rank("least").alias("keep_id"), F.col("copies").alias("group_size")
     )
 

@@ -43,6 +43,23 @@ def test_groups_of_odd_hot_and_long_texts(spark, keep, fold_case, trie_bytes):
         assert (row.keep_id, row.group_size, row.kept) == (winner, len(ids), row.doc_id == winner)
 
 
+@pytest.mark.parametrize("underrated", [False, True])
+def test_owners_follow_the_bytes_and_too_few_only_cost_a_pass(spark, monkeypatch, underrated):
+    weigh, spilled = exact_dedup._weigh, []
+
+    def watched(rows, column):
+        if column == "text":
+            return 0 if underrated else weigh(rows, column)
+        spilled.append(weigh(rows, column))
+        return spilled[-1]
+
+    monkeypatch.setattr(exact_dedup, "_weigh", watched)
+    docs = spark.range(0, 3000, 1, 2).selectExpr("id AS doc_id", "string(id % 2000) AS text")
+    marked = exact_dedup.mark_duplicates(docs, trie_bytes=200_000).select("doc_id", "keep_id")
+    assert dict(marked.collect()) == {doc_id: doc_id % 2000 for doc_id in range(3000)}
+    assert any(spilled) == underrated
+
+
 def test_dropping_keeps_one_of_repeated_rows_and_all_columns(spark):
     docs = cluttered(corpus(spark, ODD_ROWS), "kept", "group_size", "text_sha256")
     kept = exact_dedup.drop_duplicates(docs)
