@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from formleaf.llm.arrays import Words, lower_ascii, ranges, spaced
-from formleaf.llm.batches import annotate
+from formleaf.llm.batches import annotate, set_aside
 from formleaf.llm.hamming import spanning_links
 from formleaf.operators.components import connected_components
 from formleaf.operators.skew import lookup, pin_for_join
@@ -58,19 +58,23 @@ def fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     return annotate(docs, "fingerprint long", compute, dropped=["text"])
 
 
+def _labels(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Give each distinct fingerprint its ``component``, and as ``component_id`` its least id."""
+    distinct = pin(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    linked = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = pin(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return lookup(members, firsts, ["component"]).drop("first_id")
+
+
 def label_components(printed: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id``: the smallest id reachable in steps of ``max_distance`` bits or fewer.
 
     Rows with one fingerprint are searched as one, so copies cost nothing, however many they are.
     """
     printed = pin(printed.drop("component_id"))
-    distinct = pin(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = pin(members.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = lookup(members, firsts, ["component"]).select("fingerprint", "component_id")
-    return lookup(printed, labels, ["fingerprint"])
+    return lookup(printed, _labels(printed, max_distance).drop("component"), ["fingerprint"])
 
 
 def near_duplicates(
@@ -87,10 +91,25 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep of each component the row with the smallest id, unchanged. Rows that tie all stay."""
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    labelled = label_components(fingerprint(texts, shingle_words), max_distance)
-    losing = labelled.where("NOT doc_id <=> component_id").select("doc_id", "text_hash")
-    losers = pin_for_join(losing.distinct())
-    same_id = docs["doc_id"].eqNullSafe(losers["doc_id"])
-    return docs.join(losers, same_id & (F.xxhash64(docs["text"]) == losers["text_hash"]), "anti")
+    """Keep exactly one row of each component, that with the smallest id, unchanged.
+
+    A null id stays only in a component that has no other. Where several rows of a component bear
+    the id that stays, one of them is chosen by a hash of its columns.
+    """
+    rows, keys = set_aside(docs, "doc_id", "text"), ["doc_id", "text_hash"]
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    printed = pin(fingerprint(hashed.select(*keys, "text"), shingle_words))
+    labelled = pin(lookup(printed, _labels(printed, max_distance), ["fingerprint"]))
+    leading = labelled.where("doc_id <=> component_id")
+    contested = leading.groupBy("component").count().where("count > 1")
+    tied = lookup(leading, contested, ["component"], "left_semi").select(*keys, "component")
+    tied = pin_for_join(tied.distinct())
+
+    losing = labelled.where("NOT doc_id <=> component_id").select(keys)
+    kept = lookup(hashed, pin_for_join(losing.distinct()), keys, "left_anti")
+    if not tied.isEmpty():
+        row = F.struct(*hashed.columns)
+        rivals = lookup(hashed, tied, keys).groupBy("component")
+        chosen = rivals.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+        kept = lookup(kept, tied, keys, "left_anti").union(chosen)
+    return kept.select(rows.columns).toDF(*docs.columns)

@@ -70,6 +70,23 @@ def test_one_document_of_each_group_stays(spark):
     assert {row[:2] for row in kept.collect()} == {rows[1], *rows[3:]}
 
 
+def test_one_row_stays_where_several_bear_the_smallest_id(spark):
+    first, second, third = (prose(seed, 3000) for seed in (1, 2, 3))
+    groups = [
+        [(1, first), (1, first), (1, f"{first} more"), (2, first)],
+        [(1, second), (1, second.upper())],
+        [(None, third), (None, third)],
+        [(4, None), (4, ""), (5, " ")],
+        [(1, "alone under a repeated id")],
+    ]
+    rows = [row for group in groups for row in group]
+    kept, again = (simhash.drop_near_duplicates(corpus(spark, it)) for it in (rows, rows[::-1]))
+    kept = kept.collect()
+    staying = [[row.doc_id for row in kept if row in group] for group in groups]
+    assert staying == [[1], [1], [None], [4], [1]]
+    assert set(kept) == set(again.collect())
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicates(corpus(spark, [])).collect() == []
 
