@@ -31,7 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has, and drop the documents that lose all words."""
-    return substrings.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cut, size = substrings.drop_repeats(docs), F.length("text").cast("long")
+    return cut.withColumn("n_chars", size) if "n_chars" in docs.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

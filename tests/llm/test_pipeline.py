@@ -57,6 +57,12 @@ def test_odd_rows_and_clashing_columns_pass_through(spark):
     assert sorted(row.doc_id or 0 for row in packed.collect()) == [0, 4, 5, 7, 7]
 
 
+def test_cutting_passages_adds_no_column(spark):
+    docs = corpus(spark, [(1, PASSAGE), (2, f"{PASSAGE} and more")])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert sorted(cut.collect()) == [(1, PASSAGE), (2, "and more")]
+
+
 def test_an_empty_table_runs_through_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
     columns = {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"}
     pq.write_table(pa.schema(columns).empty_table(), tmp_path / "documents.parquet")
