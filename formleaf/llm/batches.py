@@ -36,12 +36,13 @@ def _byte_offsets(column: pa.Array) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system.
+    """Hand a worker's freed memory back to the system, and have Arrow allocate where NumPy does.
 
-    A worker serves many stages, and Arrow's allocator and NumPy's would each keep their own peak.
+    A worker serves many stages, and two allocators would each keep their own peak.
     """
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    for backend in pa.supported_memory_backends():
+        getattr(pa, f"{backend}_memory_pool")().release_unused()
 
 
 def bounded(
@@ -49,11 +50,12 @@ def bounded(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches evenly so that ``column`` holds at most ``batch_bytes`` and one more row."""
     for batch in batches:
-        release_memory()
         offsets = _byte_offsets(batch.column(column))
         parts = offsets[-1] // batch_bytes + 1
         for start, end in pairwise(run_offsets(offsets[:-1] * parts // (offsets[-1] + 1))):
+            release_memory()
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 class Extension:

@@ -202,7 +202,9 @@ class Blocks:
                 yield pa.record_batch({"stored": [sink.getvalue().to_pybytes()]})
 
         gathered = rows.mapInArrow(gather, "stored binary")
-        self._table = pin(gathered.select(F.monotonically_increasing_id().alias("block"), "stored"))
+        numbered = gathered.select(F.monotonically_increasing_id().alias("block"), "stored")
+        # Compressing the blocks again would gain nothing, and take large buffers off the heap.
+        self._table = pin(numbered, codec="uncompressed")
         self._spans = tier_spans(self._table.count(), fan_in)
 
     def visit(

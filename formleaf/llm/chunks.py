@@ -17,6 +17,8 @@ from formleaf.llm.arrays import binary_array, byte_view, is_space
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MEMORY_BYTES = 32 << 20
+# Joining the parts of the memory copies all of it, so that waits until there are this many.
+MEMORY_PARTS = 256
 CHUNKS_AT_ONCE = 256
 ID_TYPE = np.dtype("<i4")
 
@@ -61,7 +63,9 @@ class ChunkEncoder:
         new = chunks.take(missing)
         learned = pa.table({"chunk": new, "ids": pa.array(self._encode_all(new), pa.binary())})
         kept = remembered if self._known.nbytes > MEMORY_BYTES else self._known
-        self._known = pa.concat_tables([kept, learned]).combine_chunks()
+        self._known = pa.concat_tables([kept, learned])
+        if self._known["chunk"].num_chunks > MEMORY_PARTS:
+            self._known = self._known.combine_chunks()
         packed = pa.concat_tables([remembered, learned])["ids"].combine_chunks()
         return packed.take(np.argsort(np.append(found, missing)))
 

@@ -132,7 +132,7 @@ def _count_features(batch: pa.RecordBatch, languages: list[str], script_table: n
     for language in pc.unique(batch["lang"]):
         tally = counts[languages.index(language.as_py())]
         own = batch.filter(pc.equal(batch["lang"], language))
-        for part in bounded([own], "text", 2 * BATCH_BYTES):
+        for part in bounded([own], "text"):
             words, times = pc.value_counts(Words(part["text"]).array()).flatten()
             letters = _Letters(words, script_table)
             weights = times.to_numpy().repeat(np.diff(letters.offsets)).astype(np.float64)
@@ -256,7 +256,7 @@ def identify(
     knows no language. A text only in unknown scripts gets the commonest language with score 0.
     """
     compute = partial(_identify, model=model, penalty=switch_penalty)
-    batch_bytes = 8 * BATCH_BYTES // max(4, len(model.languages))
+    batch_bytes = 4 * BATCH_BYTES // max(4, len(model.languages))
     return annotate(docs, _ADDED, compute, batch_bytes=batch_bytes)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from formleaf.llm.arrays import binary_array, offsets_of, ranges, struct_lists
-from formleaf.llm.batches import annotate, per_worker, set_aside
+from formleaf.llm.batches import BATCH_BYTES, annotate, per_worker, set_aside
 from formleaf.llm.chunks import ID_TYPE, ChunkEncoder
 from formleaf.llm.genetic import Island
 from formleaf.operators.skew import number_in_order, slice_in_order
@@ -102,7 +102,9 @@ def cut_pieces(
     def pieces(texts: pa.Array) -> list[pa.Array]:
         return [_cut(*encoder().ids(texts), end_id, capacity)]
 
-    listed = annotate(docs.select("doc_id", "text"), _PIECES, pieces, dropped=["text"])
+    # The tokenizer and its memory of words take up much of a worker, so batches are smaller.
+    texts = docs.select("doc_id", "text")
+    listed = annotate(texts, _PIECES, pieces, dropped=["text"], batch_bytes=BATCH_BYTES // 2)
     return listed.select("doc_id", F.inline("pieces"))
 
 
