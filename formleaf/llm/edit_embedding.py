@@ -11,6 +11,7 @@ walk evenly, yet walks of similar length are sampled at mostly the same steps. E
 *band*, and texts that share a band are verified by their true edit distance.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -29,7 +30,6 @@ from formleaf.operators.skew import fetch, lookup
 from formleaf.workspace import pin, pin_result
 
 BAND_SAMPLES = 8
-MAX_EDITS = 64
 MAX_EDIT_SHARE = 0.1
 TILE = 128
 
@@ -38,6 +38,7 @@ _CLASSES = 256
 _STEPS_AT_ONCE = 256
 _LONGEST_WALK = 1 << 34
 _BIGRAM_BITS = 10
+_COLUMNS_AT_ONCE = 192
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:
@@ -171,41 +172,46 @@ def _buckets(printed: DataFrame) -> DataFrame:
     return lookup(shared, shared.groupBy("bucket").agg(F.min("node").alias("leader")), ["bucket"])
 
 
-def _matching_length(one: str, at: int, other: str, place: int) -> int:
-    """Count the equal characters from these places on, in strides that double and then halve."""
-    most, length, stride = min(len(one) - at, len(other) - place), 0, 1
-    while stride := min(stride, most - length):
-        if other.startswith(one[at + length : at + length + stride], place + length):
-            length, stride = length + stride, 2 * stride
-        else:
-            stride //= 2
-    return length
+def _match_masks(columns: np.ndarray, rows: np.ndarray) -> Iterator[int]:
+    """Yield for each character of ``columns`` an integer with a bit for each equal of ``rows``."""
+    letters, places = np.unique(columns, return_inverse=True)
+    packed = np.packbits(letters[:, None] == rows, axis=1, bitorder="little")
+    return map([int.from_bytes(it, "little") for it in packed].__getitem__, places.tolist())
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
     """Tell whether ``allowed`` insertions, deletions and substitutions turn one text into another.
 
-    Only the furthest point of each diagonal is followed (Ukkonen, 1985), so long texts are cheap.
+    A column of distances is held as the bits of its rises and falls (Myers, 1999), and only in the
+    rows that so few edits can reach. Distances never fall along a diagonal, so texts that are far
+    apart are given up early.
     """
-    size, goal = len(one), len(other) - len(one)
-    if abs(goal) > allowed:
+    columns, rows = sorted(map(_code_points, (one, other)), key=len)
+    goal = len(rows) - len(columns)
+    if goal > allowed:
         return False
-    # One place per diagonal; those with a negative shift count from the end of the list.
-    reached = [-1] * (2 * allowed + 3)
-    for edits in range(allowed + 1):
-        before, spare = reached.copy(), allowed - edits
-        lowest, highest = max(-edits, -size, goal - spare), min(edits, len(other), goal + spare)
-        for shift in range(lowest, highest + 1):
-            at = max(before[shift] + 1, before[shift + 1] + 1, before[shift - 1])
-            end = size if shift <= goal else size + goal - shift
-            if at >= end:
-                at = end
-            elif one[at] == other[at + shift]:
-                at += _matching_length(one, at, other, at + shift)
-            reached[shift] = at
-        if reached[goal] == size:
-            return True
-    return False
+    spare = (allowed - goal) // 2
+    top = bottom = at_top = rises = falls = 0
+
+    def distance(row: int) -> int:
+        above = (1 << row - top) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(columns), _COLUMNS_AT_ONCE):
+        end = min(start + _COLUMNS_AT_ONCE, len(columns))
+        first, last = max(0, start - spare), min(len(rows), end + goal + spare)
+        rises |= (1 << last - top) - (1 << bottom - top)
+        at_top, rises, falls = distance(first), rises >> first - top, falls >> first - top
+        top, bottom, window = first, last, (1 << last - first) - 1
+        for equal in _match_masks(columns[start:end], rows[top:bottom]):
+            level = ((equal & rises) + rises ^ rises) | equal | falls
+            gains = (falls | (level | rises) ^ window) << 1 | 1
+            rises = ((rises & level) << 1 | (level | gains) ^ window) & window
+            falls = gains & level & window
+        at_top += end - start
+        if distance(end + goal) > allowed:
+            return False
+    return True
 
 
 def bigram_counts(text: str) -> np.ndarray:
@@ -221,7 +227,7 @@ def fewest_edits(counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
     return (np.abs(change).sum(axis=-1) + np.abs(change.sum(axis=-1))) / 4
 
 
-def _verify(tile: pa.Table, max_edits: int, max_share: float) -> pa.Table:
+def _verify(tile: pa.Table, max_edits: float, max_share: float) -> pa.Table:
     """Link the classes of a tile's probes to those of its members, trying the likeliest first.
 
     A pair is passed over if it is connected already, if it meets in an earlier band as well, or if
@@ -255,7 +261,7 @@ def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> Da
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _link(printed: DataFrame, texts: DataFrame, max_edits: int, max_share: float) -> DataFrame:
+def _link(printed: DataFrame, texts: DataFrame, max_edits: float, max_share: float) -> DataFrame:
     """Return the class of each text that has a near copy.
 
     Each text of a bucket is first verified against the leader, which settles a crowd of near
@@ -286,15 +292,16 @@ def _link(printed: DataFrame, texts: DataFrame, max_edits: int, max_share: float
 
 def near_copies(
     docs: DataFrame,
-    max_edits: int = MAX_EDITS,
+    max_edits: float = math.inf,
     max_share: float = MAX_EDIT_SHARE,
     embedding: EditEmbedding = EditEmbedding(),
 ) -> DataFrame:
     """Return for every row only ``doc_id`` and ``class_id``, the smallest id that it is linked to.
 
-    Two texts are linked if they share a band and are at most ``max_edits`` apart, and at most
-    ``max_share`` of the longer one. Equal texts, null and empty among them, always are. Repeated
-    rows are all returned, and a class of null ids alone has a null id.
+    Two texts are linked if they share a band and their edits are at most ``max_share`` of the
+    longer one, however long, and at most ``max_edits`` if that is given. Equal texts, null and
+    empty among them, always are. Repeated rows are all returned, and a class of null ids alone has
+    a null id.
     """
     text = F.coalesce("text", F.lit(""))
     named = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("node"), text.alias("text"))

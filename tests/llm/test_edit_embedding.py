@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from formleaf.llm import edit_embedding, queries
 from formleaf.llm.edit_embedding import EditEmbedding
 from tests.llm import by_hand
-from tests.llm.corpora import ODD_ROWS, cluttered, corpus, given_texts
+from tests.llm.corpora import ODD_ROWS, cluttered, corpus, given_texts, prose
 
 LETTERS = string.ascii_lowercase + " é中"
 
@@ -75,6 +75,33 @@ def test_verification_agrees_with_the_full_edit_distance(one, other, allowed):
     assert edit_embedding.within_edits(one, other, allowed) == close
 
 
+@pytest.mark.parametrize("columns", [1, 7, 192])
+def test_verification_is_exact_while_its_rows_move_on(monkeypatch, columns):
+    monkeypatch.setattr(edit_embedding, "_COLUMNS_AT_ONCE", columns)
+    chance = random.Random(columns)
+    for _ in range(25):
+        one = made_up(chance, chance.randrange(150, 300))
+        other = edited(chance, one, chance.randrange(90))[chance.randrange(20) :]
+        other += made_up(chance, chance.randrange(20))
+        distance = by_hand.edit_distance(one, other)
+        assert edit_embedding.within_edits(one, other, distance)
+        assert not edit_embedding.within_edits(one, other, distance - 1)
+
+
+def test_the_edits_allowed_grow_with_the_length(spark):
+    chance, texts = random.Random(4), []
+    for seed in range(3):
+        words = prose(seed, 2000).split()
+        changed = [made_up(chance, 4) if at % 50 == 49 else it for at, it in enumerate(words)]
+        texts += [" ".join(words), " ".join(changed)]
+        assert not edit_embedding.within_edits(*texts[-2:], 100)
+    for edits in (1000, 1001):
+        text = made_up(chance, 10_000)
+        texts += [text, text[:-edits] + "#" * edits]
+    found = edit_embedding.near_copies(corpus(spark, enumerate(texts)))
+    assert [row.class_id for row in sorted(found.collect())] == [0, 0, 2, 2, 4, 4, 6, 6, 8, 9]
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.text("abé中", max_size=14), st.text("abé中", max_size=14))
 def test_bigrams_never_claim_more_edits_than_there_are(one, other):
