@@ -9,12 +9,16 @@ and Koucký, 2016).
 A fingerprint samples the steps of several walks, one byte per sample. The samples cover the whole
 walk evenly, yet walks of similar length are sampled at mostly the same steps. Eight samples make a
 *band*, and texts that share a band are verified by their true edit distance.
+
+The more edits there are, the less of the way two walks stay together, however small their share of
+a long text. The search for near copies therefore adds :class:`GramBands`, sized for that share.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -22,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.llm.arrays import binary_array, byte_view, mix
+from formleaf.llm.arrays import binary_array, mix
 from formleaf.llm.batches import BATCH_BYTES, annotate
+from formleaf.llm.gram_bands import GramBands
 from formleaf.llm.tiles import cut_into_tiles
 from formleaf.operators.components import connected_components
-from formleaf.operators.skew import fetch, lookup
+from formleaf.operators.skew import fetch, lookup, pin_for_join
 from formleaf.workspace import pin, pin_result
 
 BAND_SAMPLES = 8
@@ -160,14 +165,25 @@ def shared_bands(one: Column | str, other: Column | str) -> Column:
     return _equal_slices(one, other, BAND_SAMPLES)
 
 
-def _buckets(printed: DataFrame) -> DataFrame:
+def _band_hashes(texts: pa.Array, embedding: EditEmbedding, grams: GramBands) -> np.ndarray:
+    """Return for each text a row with a hash of each band of its walks and of its grams."""
+    walked = np.array([np.frombuffer(it.as_py(), "<u8") for it in embedding.fingerprints(texts)[0]])
+    bands = np.hstack([walked, [grams.of(_code_points(text)) for text in _decoded(texts)]])
+    return (mix(bands) + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
+
+
+def _buckets(texts: DataFrame, embedding: EditEmbedding, grams: GramBands) -> DataFrame:
     """List the texts of each band that several share, with the least of them as ``leader``.
 
     Most bands belong to one text alone, and of those only a hash is ever shuffled.
     """
-    distinct = pin(printed.select("node", "fingerprint").distinct())
-    sliced = F.posexplode(_slices("fingerprint", BAND_SAMPLES)).alias("band", "bucket")
-    bands = distinct.select("*", sliced).withColumn("bucket", F.xxhash64("band", "bucket"))
+
+    def hashes(batch: pa.Array) -> list:
+        return [list(_band_hashes(batch, embedding, grams))]
+
+    added, size = "bands array<long>", 6 * BATCH_BYTES
+    banded = pin(annotate(texts, added, hashes, dropped=["text"], batch_bytes=size))
+    bands = banded.select("node", F.explode("bands").alias("bucket"))
     shared = pin(fetch(bands, bands.groupBy("bucket").count().where("count > 1"), ["bucket"]))
     return lookup(shared, shared.groupBy("bucket").agg(F.min("node").alias("leader")), ["bucket"])
 
@@ -230,21 +246,22 @@ def fewest_edits(counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
 def _verify(tile: pa.Table, max_edits: float, max_share: float) -> pa.Table:
     """Link the classes of a tile's probes to those of its members, trying the likeliest first.
 
-    A pair is passed over if it is connected already, if it meets in an earlier band as well, or if
-    its bigrams prove it too far apart. None of these loses a link.
+    A pair is passed over if it is connected already, if it meets in an earlier bucket as well, or
+    if its bigrams prove it too far apart. None of these loses a link.
     """
     texts, is_probe = list(_decoded(tile["text"])), tile["probe"].to_numpy()
     coded = tile["own"].combine_chunks().dictionary_encode()
     classes, members, links = coded.indices.to_numpy().copy(), np.flatnonzero(~is_probe), []
-    samples, _ = byte_view(tile["fingerprint"].combine_chunks())
-    bands = samples.view(f"V{BAND_SAMPLES}").reshape(len(texts), -1)
-    lengths, counts = np.array([*map(len, texts)]), np.array([*map(bigram_counts, texts)])
-    for probe, band in zip(np.flatnonzero(is_probe), tile["band"].to_numpy()[is_probe]):
-        met_before = (bands[members, :band] == bands[probe, :band]).any(axis=1)
-        others = members[~met_before & (classes[members] != classes[probe])]
+    earlier = [set(it.values.to_numpy().tolist()) for it in tile["earlier"]]
+    lengths, counts = np.array([*map(len, texts)]), cache(lambda at: bigram_counts(texts[at]))
+    for probe in np.flatnonzero(is_probe):
+        apart = members[classes[members] != classes[probe]].tolist()
+        others = np.array([it for it in apart if earlier[probe].isdisjoint(earlier[it])])
+        if not len(others):
+            continue
         longer = np.maximum(lengths[others], lengths[probe])
         allowed = np.minimum(max_edits, max_share * longer).astype(int)
-        fewest = fewest_edits(counts[probe], counts[others])
+        fewest = fewest_edits(counts(probe), np.array([*map(counts, others)]))
         hopeful = np.flatnonzero(fewest <= allowed)
         hopeful = hopeful[np.argsort(fewest[hopeful])]
         for member, most in zip(others[hopeful], allowed[hopeful].tolist()):
@@ -261,33 +278,47 @@ def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> Da
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _link(printed: DataFrame, texts: DataFrame, max_edits: float, max_share: float) -> DataFrame:
+def _link(buckets: DataFrame, texts: DataFrame, max_edits: float, max_share: float) -> DataFrame:
     """Return the class of each text that has a near copy.
 
     Each text of a bucket is first verified against the leader, which settles a crowd of near
     copies in linear time. Only those left outside the leader's class meet the rest of the bucket.
     """
-    buckets = pin_result(lambda: _buckets(printed))
-    texts = pin(fetch(texts, buckets, ["node"]).distinct())
+    texts = pin(fetch(texts, buckets, ["node"]))
 
-    def verified(probes: DataFrame, members: DataFrame) -> DataFrame:
-        entry = F.struct("node", "own", "band", "fingerprint").alias("entry")
+    def verified(probes: DataFrame, members: DataFrame, listed: DataFrame) -> DataFrame:
+        entry = F.struct("node", "own", "bucket").alias("entry")
         both = probes.select("bucket", entry, F.lit(True).alias("probe"))
         both = both.union(members.select("bucket", entry, F.lit(False)))
         tiled = cut_into_tiles(pin(both.distinct()), "entry", TILE)
-        tiles = lookup(tiled.select("tile", "probe", "entry.*"), texts, ["node"]).groupBy("tile")
+        filled = lookup(tiled.select("tile", "probe", "entry.*"), listed, ["node"])
+        earlier = F.filter("buckets", lambda it: it < F.col("bucket")).alias("earlier")
+        tiles = filled.select("tile", "probe", "own", "text", earlier).groupBy("tile")
         schema = "one binary, other binary"
         return pin(tiles.applyInArrow(lambda tile: _verify(tile, max_edits, max_share), schema))
 
-    # All buckets with one leader count as a single first band, so a text meets that leader once.
-    led = buckets.withColumns({"bucket": F.col("leader"), "band": F.lit(0), "own": F.col("node")})
-    links = verified(led.where("node != leader"), led.where("node = leader"))
+    # All buckets with one leader count as a single one, so a text meets that leader once.
+    led = buckets.withColumns({"bucket": F.xxhash64("leader"), "own": F.col("node")})
+    listed = texts.withColumn("buckets", F.array().cast("array<long>"))
+    links = verified(led.where("node != leader"), led.where("node = leader"), listed)
     classes = pin(connected_components(links))
     followers = _with_class(buckets.where("node != leader"), classes, "node", "own")
     strays = pin(_with_class(followers, classes, "leader", "led").where("own != led"))
     if strays.isEmpty():
         return classes
-    return connected_components(links.union(verified(strays, fetch(followers, strays, ["bucket"]))))
+    mixed = followers.groupBy("bucket").agg((F.min("own") != F.max("own")).alias("mixed"))
+    unsettled = pin(mixed.where("mixed"))
+    members = pin(fetch(followers, unsettled, ["bucket"]))
+    listed = texts.join(members.groupBy("node").agg(F.array_agg("bucket").alias("buckets")), "node")
+    more = verified(fetch(strays, unsettled, ["bucket"]), members, listed)
+    return connected_components(links.union(more))
+
+
+def _once_each(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Keep one of equal ``texts``, and shuffle only those that ``nodes`` lists more than once."""
+    repeated = pin_for_join(nodes.groupBy("node").count().where("count > 1").select("node"))
+    single, copied = (texts.join(repeated, "node", how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct())
 
 
 def near_copies(
@@ -302,11 +333,18 @@ def near_copies(
     longer one, however long, and at most ``max_edits`` if that is given. Equal texts, null and
     empty among them, always are. Repeated rows are all returned, and a class of null ids alone has
     a null id.
+
+    No link is false, but the bands are random: :class:`GramBands` tells how often they miss a pair.
     """
     text = F.coalesce("text", F.lit(""))
     named = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("node"), text.alias("text"))
-    printed = pin(fingerprint(named, embedding=embedding).drop("text"))
-    classes = pin_result(lambda: _link(printed, named.drop("doc_id"), max_edits, max_share))
-    members = _with_class(printed.drop("fingerprint"), classes, "node", "own")
+    grams, nodes = GramBands(max_share), pin(named.drop("text"))
+    texts = _once_each(named.drop("doc_id"), nodes)
+
+    def linked() -> DataFrame:
+        buckets = pin_result(lambda: _buckets(texts, embedding, grams))
+        return _link(buckets, texts, max_edits, max_share)
+
+    members = _with_class(nodes, pin_result(linked), "node", "own")
     firsts = members.groupBy("own").agg(F.min("doc_id").alias("class_id"))
     return lookup(members, firsts, ["own"]).select("doc_id", "class_id")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from formleaf.llm import edit_embedding, queries
 from formleaf.llm.edit_embedding import EditEmbedding
+from formleaf.llm.gram_bands import GramBands
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_ROWS, cluttered, corpus, given_texts, prose
 
@@ -116,17 +117,42 @@ def test_a_crowd_around_the_threshold_is_linked_as_by_trying_every_pair(spark, m
     texts = [edited(chance, original, chance.randrange(1, 8)) for _ in range(60)]
     texts += [edited(chance, text, 2) for text in texts[:20]]
     texts += [original + made_up(chance, 40) for _ in range(20)]
-    bands = samples(texts)[0].reshape(len(texts), -1, edit_embedding.BAND_SAMPLES)
 
     def linked(one, other):
-        candidates = (bands[one] == bands[other]).all(axis=1).any()
-        return candidates and edit_embedding.within_edits(texts[one], texts[other], 5)
+        return edit_embedding.within_edits(texts[one], texts[other], 5)
 
     found = dict(edit_embedding.near_copies(corpus(spark, enumerate(texts)), 5).collect())
     assert found == by_hand.components(range(len(texts)), linked)
     assert 20 < len(set(found.values())) < 80
 
 
+def test_copies_near_the_share_are_linked_as_by_trying_every_pair(spark):
+    chance, texts = random.Random(5), []
+    for length in (20, 100, 600, 4000) * 8:
+        text = made_up(chance, length)
+        texts += [text, edited(chance, text, length * 9 // 100), edited(chance, text, length // 7)]
+
+    def linked(one, other):
+        allowed = max(len(texts[one]), len(texts[other])) // 10
+        return edit_embedding.within_edits(texts[one], texts[other], allowed)
+
+    found = dict(edit_embedding.near_copies(corpus(spark, enumerate(texts))).collect())
+    assert found == by_hand.components(range(len(texts)), linked)
+    assert 32 < len(set(found.values())) <= 64
+
+
+@pytest.mark.parametrize("share", [0.02, 0.1, 0.2])
+@pytest.mark.parametrize("length", [100, 3000])
+def test_gram_bands_find_nearly_all_pairs_right_at_their_share(share, length):
+    chance, bands, found = random.Random(6), GramBands(share), 0
+    for _ in range(200):
+        text = made_up(chance, length)
+        pair = text, edited(chance, text, int(share * length))
+        one, other = (bands.of(np.array([*map(ord, it)])) for it in pair)
+        found += (one == other).any()
+    assert found >= 194
+
+
 def test_a_chain_within_crowded_buckets_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(edit_embedding, "TILE", 5)
     opening = made_up(random.Random(2), 5000)
