@@ -2,11 +2,13 @@
 
 One n-gram model is counted over the target documents and one over the whole corpus. They are
 matched: they share the vocabulary, the order and the smoothing, and the background's counts are
-scaled to the target's size. No n-gram is pruned, and neither model is ever in one place: each block
-of documents is told the counts of just the n-grams that it holds.
+scaled to the target's size. Every word that recurs is known and no n-gram is pruned. Neither the
+vocabulary nor a model is ever in one place: each block of documents is told the tokens of just the
+words, and the counts of just the n-grams, that it holds.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,49 +17,97 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.llm.arrays import Words, binary_array, byte_view, run_offsets, sequence_numbers, sums
-from formleaf.llm.batches import annotate, bounded
-from formleaf.llm.blocks import FAN_IN, TOTALS_BY_KEY, Block, Blocks, Questions
+from formleaf.llm.arrays import (
+    Words,
+    binary_array,
+    byte_view,
+    mix,
+    run_offsets,
+    sequence_numbers,
+    sums,
+)
+from formleaf.llm.blocks import FAN_IN, TOTALS_BY_KEY, Block, Blocks, Inquiry, Questions
 from formleaf.operators.skew import lookup, pin_for_join
-from formleaf.workspace import staged
+from formleaf.workspace import pin, pin_result
 
 # No token is zero, so that n-grams of different orders differ when packed into one integer.
 UNKNOWN, EDGE, FIRST_WORD = 1, 2, 3
 TOKEN_TYPE = np.dtype("<u4")
-MIN_WORD_SHARE = 1e-6
 BLOCK_TOKENS = 1 << 19
 
+_BYTES_PER_WORD = 8
+_SHELF_WORDS = 1 << 14
+_CODED = "doc_id long, in_target boolean, tokens binary, new_words long"
 _SCORES = """
     doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double
 """
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
-        words, counts = pc.value_counts(Words(batch["text"]).array()).flatten()
-        yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
+@dataclass(frozen=True)
+class _Vocabulary:
+    """Gives a token below ``limit`` to each word that occurs at least ``least`` times.
+
+    Words are dealt out among *shelves* by a hash, and the owner of a shelf numbers those on it.
+    """
 
+    least: float
+    limit: int
 
-def shared_vocabulary(docs: DataFrame, min_share: float = MIN_WORD_SHARE) -> pa.Array:
-    """Return the words that recur and make up ``min_share`` of all words or more, commonest first.
+    @property
+    def shelves(self) -> int:
+        return max(1, self.limit // _SHELF_WORDS)
 
-    The rule is the same for a corpus of any size, and at most ``1 / min_share`` words can meet it.
-    """
-    counts = docs.select("text").mapInArrow(_count_words, "word binary, n long")
-    with staged(counts.groupBy("word").agg(F.sum("n").alias("n"))) as words:
-        total = words.select(F.sum("n")).first()[0] or 0
-        common = words.where(F.col("n") >= max(2, min_share * total)).toArrow()
-    ordered = common.sort_by([("n", "descending"), ("word", "ascending")])
-    return ordered["word"].combine_chunks().cast(pa.large_binary())
+    def _distinct(self, words: pa.Array, counts: np.ndarray | None) -> tuple[Questions, np.ndarray]:
+        coded = words.dictionary_encode()
+        question, (data, offsets) = coded.indices.to_numpy(), byte_view(coded.dictionary)
+        places = np.arange(len(data)) - offsets[:-1].repeat(np.diff(offsets))
+        hashes = sums(mix(np.arange(256)).take(places & 255) * data, offsets)
+        shelves = (mix(hashes) % np.uint64(self.shelves)).view(np.int64)
+        totals = np.bincount(question, counts).astype(np.int64)
+        return Questions(shelves, totals[:, None], coded.dictionary), question
+
+    def questions(self, block: Block) -> Questions:
+        return self._distinct(Words(block.rows["text"]).array(), None)[0]
+
+    def merge(self, questions: Questions) -> tuple[Questions, np.ndarray]:
+        return self._distinct(questions.texts, questions.numbers[:, 0])
+
+    def answer(self, numbers: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Return each word's token, and a 1 for just one question about each known word."""
+        (shelves, totals, distinct), question = self._distinct(words, numbers[:, 0])
+        known = np.flatnonzero(totals[:, 0] >= self.least)
+        known = known[np.lexsort([pc.rank(distinct.take(known)).to_numpy(), shelves[known]])]
+        ranks = np.arange(len(known)) - np.searchsorted(shelves[known], shelves[known])
+        tokens, example = np.full(len(distinct), UNKNOWN), np.zeros(len(distinct), np.int64)
+        tokens[known] = FIRST_WORD + ranks * self.shelves + shelves[known]
+        if tokens.max() >= self.limit:
+            raise ValueError("N-grams do not fit into 64 bits. Lower order or set min_word_share.")
+        example[question] = np.arange(len(question))
+        is_new = np.bincount(example[known], minlength=len(question))
+        return np.column_stack([tokens[question], is_new])
+
+    def encode(self, block: Block, replies: pa.Table) -> pa.Table:
+        """Turn each text into the tokens of its words, followed by one for its end."""
+        words = Words(block.rows["text"])
+        questions, question = self._distinct(words.array(), None)
+        known, is_new = block.answers(questions, replies, 2).T
+        tokens = np.insert(known.astype(TOKEN_TYPE)[question], words.offsets[1:], EDGE)
+        offsets = words.offsets + np.arange(len(words.offsets))
+        return pa.table(
+            {
+                "doc_id": block.rows["doc_id"],
+                "in_target": block.rows["in_target"],
+                "tokens": binary_array(tokens, offsets * TOKEN_TYPE.itemsize).cast(pa.binary()),
+                "new_words": is_new.sum() * (np.arange(len(block.rows)) == 0),
+            }
+        )
 
 
-def _encode(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
-    """Turn each text into the tokens of its words, followed by one for its end."""
-    words = Words(texts)
-    known = pc.index_in(words.array(), vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-    tokens = np.insert((known + FIRST_WORD).astype(TOKEN_TYPE), words.offsets[1:], EDGE)
-    offsets = words.offsets + np.arange(len(words.offsets))
-    return binary_array(tokens, offsets * TOKEN_TYPE.itemsize)
+def _encode(docs: DataFrame, vocabulary: _Vocabulary, block_tokens: int, fan_in: int) -> DataFrame:
+    """Replace ``text`` by ``tokens``. The column ``new_words`` adds up to the vocabulary's size."""
+    blocks = Blocks(docs, "text", block_tokens * _BYTES_PER_WORD, fan_in)
+    replies = blocks.inquire(vocabulary.questions, Inquiry(vocabulary.merge, vocabulary.answer))
+    return blocks.visit(vocabulary.encode, _CODED, pin(replies))
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +197,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    min_word_share: float = MIN_WORD_SHARE,
+    min_word_share: float = 0.0,
     smoothing: float = 200.0,
     block_tokens: int = BLOCK_TOKENS,
     fan_in: int = FAN_IN,
@@ -158,9 +208,11 @@ def cross_entropy_difference(
     and ``background_loss`` in bits per token, and ``score``, the first less the second. Lower is
     more like the target. Other columns are not carried along.
 
-    Words outside the :func:`shared_vocabulary` count as one unknown word. Each order is smoothed
-    towards the next lower with the weight of ``smoothing`` observations. A row's own n-grams are
-    taken out of both models while it is scored, so being in the target earns it nothing.
+    Words that occur only once, or below ``min_word_share`` of all words if that is given, count as
+    one unknown word. If ``order`` tokens do not fit into 64 bits, the job fails and drops no word.
+    Each order is smoothed towards the next lower with the weight of ``smoothing`` observations. A
+    row's own n-grams are taken out of both models while it is scored, so being in the target earns
+    it nothing.
 
     A null or empty text is scored by its end alone, and a long one whole. Repeated rows all count,
     repeated target ids count once, and a null id is never in the target. Without any target, the
@@ -168,16 +220,18 @@ def cross_entropy_difference(
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
-    if min_word_share * (2 ** min(31, 64 // order) - FIRST_WORD) < 1:
-        raise ValueError(f"Raise min_word_share, so that {order} tokens fit into 64 bits.")
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, "text")
-    vocabulary = shared_vocabulary(texts, min_word_share)
-    coded = annotate(texts, "tokens binary", lambda it: [_encode(it, vocabulary)], dropped=["text"])
+    n_words = F.regexp_count("text", F.lit(r"\S+"))
+    least = min_word_share and min_word_share * (texts.select(F.sum(n_words)).first()[0] or 0)
+    vocabulary = _Vocabulary(max(2, least), 2 ** min(31, 64 // order))
     target = target_ids.select(doc_id, F.lit(True).alias("in_target")).dropna().distinct()
-    marked = lookup(coded, pin_for_join(target), ["doc_id"], "left").fillna({"in_target": False})
+    marked = lookup(texts, pin_for_join(target), ["doc_id"], "left").fillna({"in_target": False})
 
-    models = _Models(order, smoothing, len(vocabulary) + FIRST_WORD - 1)
-    blocks = Blocks(marked, "tokens", block_tokens * TOKEN_TYPE.itemsize, fan_in)
+    with ExitStack() as scope:
+        coded = pin_result(lambda: _encode(marked, vocabulary, block_tokens, fan_in), scope)
+        known_words = coded.select(F.sum("new_words")).first()[0] or 0
+        blocks = Blocks(coded, "tokens", block_tokens * TOKEN_TYPE.itemsize, fan_in)
+    models = _Models(order, smoothing, known_words + FIRST_WORD - 1)
     scores = blocks.visit(models.score, _SCORES, blocks.inquire(models.questions, TOTALS_BY_KEY))
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -14,6 +14,12 @@ def ids(spark, values):
     return spark.createDataFrame([(it,) for it in values], "doc_id long").coalesce(1)
 
 
+def vocabulary_size(spark, rows):
+    """Without a target, the known words, the unknown word and the end are equally likely."""
+    scored = lm_scoring.cross_entropy_difference(corpus(spark, rows), ids(spark, []))
+    return round(2 ** scored.first().target_loss) - 2
+
+
 @pytest.mark.parametrize(
     ("order", "share", "block", "fan_in"),
     [(1, 0.033, 200, 4096), (2, 1e-6, 1 << 20, 4096), (4, 0.033, 200, 4096), (2, 1e-6, 50, 3)],
@@ -37,12 +43,17 @@ def test_losses_equal_those_of_models_that_leave_the_row_out(spark, order, share
 
 def test_the_vocabulary_has_room_for_every_word_that_is_common_enough(spark):
     rows = [(doc_id, " ".join(map(str, range(doc_id, 70_000)))) for doc_id in range(3)]
-    assert len(lm_scoring.shared_vocabulary(corpus(spark, rows))) == 69_999
+    assert vocabulary_size(spark, rows) == 69_999
     scored = lm_scoring.cross_entropy_difference(corpus(spark, rows), ids(spark, [0, 1]))
     found = [(row.target_loss, row.background_loss) for row in sorted(scored.collect())]
     assert np.array(found) == pytest.approx(np.array(by_hand.losses(rows, {0, 1}, 2, 1e-6, 200)))
 
 
+def test_a_word_that_recurs_is_known_however_large_the_corpus(spark):
+    rows = [(doc_id, "a " * 300_000) for doc_id in range(8)]
+    assert vocabulary_size(spark, [(8, "twice once"), *rows, (9, "twice")]) == 2
+
+
 def test_no_target_and_no_documents(spark):
     docs = corpus(spark, [(1, "a b a"), (2, "b")])
     scored = lm_scoring.cross_entropy_difference(docs, ids(spark, []))
