@@ -7,7 +7,18 @@ in place of long texts and lists of ids.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formleaf.llm import bpe, exact_dedup, language_id, lm_scoring, packing, sharding, simhash
+from formleaf.llm import (
+    bpe,
+    exact_dedup,
+    filter_audit,
+    language_id,
+    lm_scoring,
+    packing,
+    periodic_runs,
+    sharding,
+    simhash,
+    token_counts,
+)
 from formleaf.llm.batches import read_documents
 from formleaf.llm.chunks import tokenizer_file
 from formleaf.llm.edit_embedding import near_copies
@@ -20,6 +31,15 @@ SHARDS = 8
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+COUNTING_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
+AUDITED_FILTERS = {
+    "A": "too_short",
+    "B": "repetitive",
+    "C": "shouting",
+    "D": "has_symbols",
+    "E": "is_copy",
+}
 
 REPEATED_WORDS_SQL = r"""
 WITH split AS (
@@ -58,6 +78,48 @@ FROM folded
 WINDOW copies AS (PARTITION BY content)
 """
 
+FILTER_ORDERS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           concat(
+               if(len(words) < 50, 'A', ''),
+               if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(content, '[A-Z]')) > 5 * length(content), 'C', ''),
+               if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+               if(min(doc_id) OVER (PARTITION BY content) < doc_id, 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM split
+), traced AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM judged, orders, range(1, 6) AS steps(step)
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT gone AND NOT fails) AS kept,
+           count(*) FILTER (NOT gone AND fails) AS removed,
+           count(*) FILTER (gone AND fails) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (NOT gone AND fails AND good) AS good_lost,
+           count(*) FILTER (NOT gone AND fails AND toxic) AS toxic_lost
+    FROM traced
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document repeats from earlier ones, and digest the rest."""
@@ -150,3 +212,44 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = simhash.near_duplicates(read_documents(spark, data_dir, "doc_id", "text"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return linked.select("doc_id", digits, "component_id")
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = TOKEN_LIMIT
+) -> DataFrame:
+    """Count each text's tokens, and tell how many of its characters and tokens fit ``limit``."""
+    vocabulary = token_counts.read_vocabulary(tokenizer_file(COUNTING_MODEL, tokenizer_dir))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_documents(spark, data_dir, "doc_id", "text").withColumn("n_bytes", size)
+    counted = token_counts.count_prefixes(docs, vocabulary, keep_text=False)
+    return counted.withColumn("fitting_chars", token_counts.longest_prefix(limit)).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+        "fitting_chars",
+        token_counts.tokens_in_prefix(F.col("fitting_chars")).alias("fitting_tokens"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Tell each document's strongest periodic run, and digest its runs and its collapsed text."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"), keep_text=False)
+    lines = F.expr(r"transform(runs, it -> concat(it.start, ',', it.length, ',', it.period, '\n'))")
+    return found.withColumn("strongest", periodic_runs.strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit five quality filters in all their orders, per source and against the ``labels``."""
+    docs = read_documents(spark, data_dir, "doc_id", "text", "source")
+    verdicts = filter_audit.judge_documents(docs, Dataset(spark, data_dir).table("labels"))
+    return filter_audit.audit_orders(verdicts, AUDITED_FILTERS, watched=["good", "toxic"])
