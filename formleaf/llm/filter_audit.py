@@ -95,7 +95,7 @@ def audit_orders(
     """Return one row per ``part``, ``filter_order`` and ``step`` (from 1), zeros included.
 
     ``filters`` maps each filter's name to the boolean column that is true where a row fails it. An
-    order is written as its names with ``separator`` between them. The counts are of the part's rows:
+    order is written as its names with ``separator`` between them. Counted are the part's rows:
 
     - ``kept`` after this step, and ``removed`` by it;
     - ``redundant``: failing this step's filter, but removed earlier;
@@ -117,8 +117,9 @@ def audit_orders(
     mask = sum(is_true(it).cast("long") * (1 << at) for at, it in enumerate(filters.values()))
     named_part = F.coalesce(F.col(identifier(part)).cast("string"), F.lit(""))
     losses = [f"lost_{at}" for at in range(len(watched))]
-    marks = verdicts.select(named_part, mask, F.lit(1), *(is_true(it).cast("int") for it in watched))
-    masks = pin(add_up(["part", "mask"], marks.toDF("part", "mask", "documents", *losses)))
+    ones = [F.lit(1), *(is_true(it).cast("int") for it in watched)]
+    marks = verdicts.select(named_part, mask, *ones).toDF("part", "mask", "documents", *losses)
+    masks = pin(add_up(["part", "mask"], marks))
 
     names = list(filters)
     orders = [
@@ -173,12 +174,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             F.unhex(F.sha2(text, 256)).alias("digest"),
         )
     )
-    ends = judged.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copied = ends.where("first < last").drop("last")
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    copied = judged.groupBy("digest").agg(*ends).where("first < last").drop("last")
+    marked = lookup(judged, copied, ["digest"], "left")
+    marked = marked.withColumn("is_copy", F.col("first") < F.col("doc_id")).drop("digest", "first")
+
     labelled = labels.where(F.isnotnull("doc_id") & F.expr("quality = 1 OR toxic = 1"))
     tags = labelled.groupBy("doc_id").agg(
         F.expr("bool_or(quality = 1)").alias("good"), F.expr("bool_or(toxic = 1)").alias("toxic")
     )
-    marked = lookup(judged, copied, ["digest"], "left").withColumn("is_copy", F.expr("first < doc_id"))
-    tagged = lookup(marked.drop("digest", "first"), tags, ["doc_id"], "left")
-    return tagged.fillna(False, ["is_copy", "good", "toxic"])
+    return lookup(marked, tags, ["doc_id"], "left").fillna(False, ["is_copy", "good", "toxic"])

@@ -229,13 +229,14 @@ def compare_budgets(counted: DataFrame, budgets: Sequence[int]) -> DataFrame:
     """
     if min(budgets, default=-1) < 0:
         raise ValueError("Give at least one budget, and no negative one.")
-    cuts = [F.struct(F.lit(it).alias("budget"), longest_prefix(it).alias("at")) for it in {*budgets}]
 
-    def outcome(cut: Column) -> Column:
-        return cut.withField("kept", tokens_in_prefix(cut["at"]))
+    def cut(budget: int) -> Column:
+        return F.struct(F.lit(budget).alias("budget"), longest_prefix(budget).alias("at"))
 
+    cuts = F.array(*map(cut, set(budgets)))
+    measured = F.transform(cuts, lambda it: it.withField("kept", tokens_in_prefix(it["at"])))
     n_chars = (F.size("prefix_tokens") - 1).alias("n_chars")
-    outcomes = counted.select("n_tokens", n_chars, F.inline(F.transform(F.array(cuts), outcome)))
+    outcomes = counted.select("n_tokens", n_chars, F.inline(measured))
     return outcomes.groupBy("budget").agg(
         F.count("*").alias("documents"),
         F.count_if(F.col("at") < F.col("n_chars")).alias("documents_cut"),

@@ -1,9 +1,12 @@
 """Slow and plain versions of the corpus operators, to compare them with."""
 
 import math
+import operator
 import re
 from collections import Counter
-from itertools import combinations
+from fractions import Fraction
+from hashlib import sha256
+from itertools import combinations, groupby
 
 import xxhash
 
@@ -106,3 +109,32 @@ def losses(rows, target, order, min_share, smoothing):
         scale = (targeted[()] - less[()] + 1) / (everything[()] - counts[()] + 1)
         found.append((loss(text, targeted, less, 1), loss(text, everything, counts, scale)))
     return found
+
+
+def periodic_runs(words, min_words=6, min_turns=4):
+    """Return the start, length and period of every run, by trying each period at each word."""
+    runs = []
+    for period in range(1, len(words) // min_turns + 1):
+        start = 0
+        for is_match, group in groupby(map(operator.eq, words, words[period:])):
+            matches = len(list(group))
+            stretch = words[start : start + matches + period] if is_match else []
+            if len(stretch) >= max(min_words, min_turns * period):
+                if all(stretch[less:] != stretch[:-less] for less in range(1, period)):
+                    runs.append((start, len(stretch), period))
+            start += matches
+    return sorted(runs)
+
+
+def collapsed(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_report(doc_id, words):
+    runs = periodic_runs(words)
+    best = min(runs, key=lambda run: (-Fraction(run[1], run[2]), run[0], run[2]), default=None)
+    strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    digests = (sha256(it.encode()).hexdigest() for it in (listed, collapsed(words, runs)))
+    return doc_id, len(runs), *strongest, *digests
