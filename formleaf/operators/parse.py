@@ -4,24 +4,34 @@ Spark's XML functions cannot do this step: they need a fixed depth, lose the ord
 tagged children and rewrite values such as ``007``. Everything after it is column expressions.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from formleaf.functions import ids
+from formleaf.functions.pulling import pulled_root
 
 Reader = Callable[[ElementTree.Element], dict]
+# Visits each element once, in document order, and yields its columns in instalments.
+Walker = Callable[[ElementTree.Element], Iterator[dict]]
 
 ROOT_COLUMNS = "root_attributes map<string, string>"
 
-# Bounds the Python objects that are alive at once, however long Spark's input batches are.
-DOCUMENTS_PER_BATCH = 128
+# Payloads are parsed this many bytes at a time, which bounds the Python objects that are alive at
+# once. A larger one is parsed by itself.
+BYTES_PER_BATCH = 1 << 20
+
+# The last two are how the parser refuses an unknown or unsupported encoding.
+_NOT_XML = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
 
 
 def _childless_root(payload: bytes) -> ElementTree.Element:
@@ -39,18 +49,63 @@ def _childless_root(payload: bytes) -> ElementTree.Element:
     return roots[0]
 
 
+def _failure(error: Exception) -> dict:
+    return {"error_message": str(error) or type(error).__name__}
+
+
 def _read_payload(payload: bytes | None, reader: Reader | None) -> dict:
     if payload is None:
-        return {"error_message": "no payload: it is null or could not be unwrapped"}
+        return {"error_message": "no payload: it is null, has vanished or could not be unwrapped"}
     try:
         root = ElementTree.fromstring(payload) if reader else _childless_root(payload)
-    except (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError) as failure:
-        # The last two are how the parser refuses an unknown or unsupported encoding.
-        return {"error_message": str(failure) or type(failure).__name__}
+    except _NOT_XML as error:
+        return _failure(error)
     found = reader(root) if reader else {"root_attributes": root.items()}
     return {"root_id": root.get("ID"), **found}
 
 
+def _read_trees(payloads: pa.Array, found: pa.StructType, reader: Reader | None) -> list[pa.Array]:
+    return pa.array([_read_payload(it, reader) for it in payloads.to_pylist()], found).flatten()
+
+
+def _walk_tree(root: ElementTree.Element, walker: Walker) -> dict:
+    columns, *later = walker(root)
+    for name, entries in (it for instalment in later for it in instalment.items()):
+        columns.setdefault(name, []).extend(entries)
+    return columns
+
+
+def _walk_without_tree(payload: memoryview, found: pa.StructType, walker: Walker) -> list[pa.Array]:
+    """Return one row. Each instalment is packed into Arrow before the next is read."""
+    cells, lists = {}, defaultdict(list)
+    try:
+        with pulled_root(payload) as root:
+            cells["root_id"] = root.get("ID")
+            for name, value in (it for instalment in walker(root) for it in instalment.items()):
+                if isinstance(value, list):
+                    lists[name].append(pa.array(value, found[name].type.value_type))
+                else:
+                    cells[name] = value
+    except _NOT_XML as error:
+        cells, lists = _failure(error), {}
+    row = dict(zip(found.names, pa.array([cells], found).flatten()))
+    for name in list(lists):
+        entries = pa.concat_arrays(lists.pop(name))
+        row[name] = pa.ListArray.from_arrays([0, len(entries)], entries, found[name].type)
+    return list(row.values())
+
+
+def _by_bytes(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts whose payloads have ``limit`` bytes at most, or are just one."""
+    start = held = 0
+    for row, size in enumerate(pc.binary_length(batch["payload"]).fill_null(0).to_pylist()):
+        if row > start and held + size > limit:
+            yield batch[start:row]
+            start, held = row, 0
+        held += size
+    yield batch[start:]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -59,17 +114,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def parse(
-    payloads: DataFrame, reader: Reader | None = None, columns: str = ROOT_COLUMNS
+def _replace_payloads(
+    payloads: DataFrame, read: Callable[..., list[pa.Array]], columns: str, batch_bytes: int
 ) -> DataFrame:
-    """Replace each row's ``payload`` with what ``reader`` finds in it, without a shuffle.
-
-    ``reader`` gets the root element and returns a dict that fits the DDL string ``columns``;
-    without one, just the root's attributes are read. Every row also gets ``content_hash`` and
-    ``byte_count``, and either a ``doc_id`` or, if it cannot be parsed, an ``error_message``. Other
-    input columns pass through. Text payloads count as their UTF-8 bytes. External entities are
-    never fetched. Works on streams too.
-    """
     payload = F.col("payload").cast("binary")
     measured = payloads.withColumns(
         {
@@ -83,20 +130,48 @@ def parse(
     carried_names, found_type = carried.names, to_arrow_type(found)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), DOCUMENTS_PER_BATCH):
-                part = batch.slice(start, DOCUMENTS_PER_BATCH)
-                outcomes = [_read_payload(cell, reader) for cell in part["payload"].to_pylist()]
-                yield pa.record_batch(
-                    part.select(carried_names).columns + pa.array(outcomes, found_type).flatten(),
-                    names=carried_names + found_type.names,
-                )
+        for part in (part for batch in batches for part in _by_bytes(batch, batch_bytes)):
+            yield pa.record_batch(
+                part.select(carried_names).columns + read(part["payload"], found_type),
+                names=carried_names + found_type.names,
+            )
 
     documents = measured.mapInArrow(read_batches, StructType(carried.fields + found.fields))
     doc_id = ids.document_id(F.col("root_id"), F.col("source_record_key"))
     return documents.withColumn("doc_id", F.when(F.isnull("error_message"), doc_id)).drop("root_id")
 
 
+def parse(
+    payloads: DataFrame, reader: Reader | None = None, columns: str = ROOT_COLUMNS
+) -> DataFrame:
+    """Replace each row's ``payload`` with what ``reader`` finds in it, without a shuffle.
+
+    ``reader`` gets the root element and returns a dict that fits the DDL string ``columns``;
+    without one, just the root's attributes are read. Every row also gets ``content_hash`` and
+    ``byte_count``, and either a ``doc_id`` or, if it cannot be parsed, an ``error_message``. Other
+    input columns pass through. Text payloads count as their UTF-8 bytes. External entities are
+    never fetched. Works on streams too.
+    """
+    read = partial(_read_trees, reader=reader)
+    return _replace_payloads(payloads, read, columns, BYTES_PER_BATCH)
+
+
+def walk(
+    payloads: DataFrame, walker: Walker, columns: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Do the same with a ``walker``, whose instalments of a list column are joined end to end.
+
+    Of a payload over ``batch_bytes``, no tree is built. That is slower, and gives the same row.
+    """
+
+    def read(cells: pa.Array, found: pa.StructType) -> list[pa.Array]:
+        if len(cells) == 1 and cells[0].is_valid and cells[0].as_buffer().size > batch_bytes:
+            return _walk_without_tree(memoryview(cells[0].as_buffer()), found, walker)
+        return _read_trees(cells, found, partial(_walk_tree, walker=walker))
+
+    return _replace_payloads(payloads, read, columns, batch_bytes)
+
+
 def parseable(documents: DataFrame) -> DataFrame:
     """Keep the rows whose payload was well-formed."""
     return documents.where(F.isnull("error_message"))

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -22,8 +23,11 @@ from formleaf.functions.outline import (
     outline,
 )
 from formleaf.functions.transport import decode_payload
-from formleaf.operators.parse import parse
-from formleaf.schemas import ERRORS, LEAVES, RECORDS, TABLE_SCHEMAS
+from formleaf.operators.parse import BYTES_PER_BATCH, parse, walk
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN_ID_PATTERN, TABLE_SCHEMAS
+
+# The rows of a large form are handed over this many at a time.
+ROWS_AT_ONCE = 8192
 
 _TREE_COLUMNS = """
     records array<struct<node_seq: bigint, parent_node_seq: bigint, own_id: string, tag: string,
@@ -42,58 +46,70 @@ class Run:
     loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
     def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.run_id):
+        if not re.fullmatch(RUN_ID_PATTERN, self.run_id):
             raise ValueError("A run id names folders, so use only letters, digits and . _ -")
         if self.loaded_at.tzinfo is None:
             raise ValueError("The load time needs a time zone.")
 
 
-def _read_tree(root: Element, rules: TagRules) -> dict:
-    records, leaves, leaf_counts, depths, siblings = [], [], [], [], {}
+def _rows(root: Element, rules: TagRules, rows_at_once: int) -> Iterator[dict]:
+    records, leaves, leaf_counts, leaf_seq = [], [], [], 0
+    # For each depth, the last record that began there and how many children of each kind it has.
+    families = {}
     for role, element, owner, trail in outline(root, rules):
         if role == WRAPPER:
             continue
+        if len(records) + len(leaves) >= rows_at_once:
+            yield {"records": records, "leaves": leaves}
+            records, leaves = [], []
         tag, name = element.tag, element.get("field")
         path = f"{'/'.join(trail)}/{tag}" if trail else tag
         if role == LEAF:
+            leaf_seq += 1
             value, kind = displayed_value(element), element.get("kind")
-            leaves.append((len(leaves) + 1, owner, name, value, kind, path))
+            leaves.append((leaf_seq, owner, name, value, kind, path))
             leaf_counts[owner - 1] += 1
             continue
         # Only the direct children of a record are numbered; under a wrapper all are first.
-        index = 1
-        if owner and depths[owner - 1] + 1 == len(trail):
-            index = siblings[owner, tag, name] = siblings.get((owner, tag, name), 0) + 1
-        own_id, record_type = element.get("ID"), element.get("type")
-        records.append((len(records) + 1, owner, own_id, tag, name, record_type, path, index))
-        depths.append(len(trail))
+        index, (parent, siblings) = 1, families.get(len(trail) - 1, (0, None))
+        if parent == owner:
+            index = siblings[tag, name] = siblings.get((tag, name), 0) + 1
         leaf_counts.append(0)
-    return {"records": records, "leaves": leaves, "leaf_counts": leaf_counts}
+        node_seq, own_id, record_type = len(leaf_counts), element.get("ID"), element.get("type")
+        records.append((node_seq, owner, own_id, tag, name, record_type, path, index))
+        families[len(trail)] = node_seq, {}
+    yield {"records": records, "leaves": leaves, "leaf_counts": leaf_counts}
 
 
-def _count_rows(root: Element, rules: TagRules) -> dict:
+def _row_counts(root: Element, rules: TagRules) -> Iterator[dict]:
     roles = Counter(step[0] for step in outline(root, rules))
-    return {"record_count": roles[RECORD], "leaf_count": roles[LEAF]}
+    yield {"record_count": roles[RECORD], "leaf_count": roles[LEAF]}
 
 
-def shred(payloads: DataFrame, rules: TagRules = DEFAULT_RULES) -> DataFrame:
+def shred(
+    payloads: DataFrame, rules: TagRules = DEFAULT_RULES, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Return one *document* row per payload: all its records and leaves, or else its error.
 
     ``payloads`` has ``source_table``, ``source_record_key`` and ``payload``. Unnest the result
     with :func:`record_rows`, :func:`leaf_rows` and :func:`error_rows`; none of them shuffles.
+
+    Beyond Spark's input batch, a worker holds the rows of ``batch_bytes`` of payloads, or those of
+    one larger payload, twice, in Arrow's compact form. That setting does not change the result.
     """
     key = F.col("source_record_key")
     record_ids = F.transform(
         "records", lambda it: ids.record_id(it["own_id"], key, it["path"], it["sibling_index"])
     )
-    documents = parse(payloads, partial(_read_tree, rules=rules), _TREE_COLUMNS)
+    rows = partial(_rows, rules=rules, rows_at_once=ROWS_AT_ONCE)
+    documents = walk(payloads, rows, _TREE_COLUMNS, batch_bytes)
     return documents.withColumn("record_ids", record_ids)
 
 
 def measure(payloads: DataFrame, rules: TagRules = DEFAULT_RULES) -> DataFrame:
     """Return each payload's ``record_count`` and ``leaf_count`` without building its rows."""
     columns = "record_count bigint, leaf_count bigint"
-    documents = parse(payloads, partial(_count_rows, rules=rules), columns)
+    documents = walk(payloads, partial(_row_counts, rules=rules), columns)
     return documents.fillna(0, ["record_count", "leaf_count"])
 
 

@@ -10,8 +10,9 @@ rows of one load come from a single payload, which bounds their size.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -27,6 +28,11 @@ RECORDS = "xml_record"
 LEAVES = "xml_attribute"
 ERRORS = "xml_parse_error"
 SUBMISSIONS = "xml_submission"
+SOURCE_FILES = "xml_source_file"
+RUN_EVENTS = "xml_run_event"
+
+# The id of a run that this package loads also names folders.
+RUN_ID_PATTERN = r"[A-Za-z0-9][A-Za-z0-9._-]*"
 
 DOCUMENT = ["source_table", "doc_id"]
 NODE = ["doc_key", "node_seq"]
@@ -34,6 +40,7 @@ FIELD = ["source_table", "field"]
 RUN = ["run_id", "source_table"]
 SOURCE_ROW = ["source_table", "source_record_key"]
 SUBMISSION = ["source_table", "source_record_key", "content_hash"]
+MANIFEST_COUNTS = ["parsed_rows", "errored_rows", "record_rows", "attribute_rows"]
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -90,6 +97,36 @@ TABLE_SCHEMAS = {
     ),
 }
 
+FILE_STAMP = _schema(
+    file_path=StringType(), file_size=LongType(), file_modification_time=TimestampType()
+)
+
+# The tables in which a store keeps account of its runs and of the source files that they read.
+LEDGER_SCHEMAS = {
+    RUN_EVENTS: _schema(
+        run_id=StringType(),
+        event=StringType(),
+        turn=LongType(),
+        noted_at=TimestampType(),
+        reason=StringType(),
+        sources_read=ArrayType(_schema(source_table=StringType(), source_rows=LongType())),
+        manifest=ArrayType(
+            _schema(
+                source_table=StringType(),
+                **dict.fromkeys(MANIFEST_COUNTS, LongType()),
+                digest=LongType(),
+            )
+        ),
+    ),
+    SOURCE_FILES: _schema(
+        run_id=StringType(),
+        source_table=StringType(),
+        source_file=FILE_STAMP,
+        source_rows=LongType(),
+        basis=StringType(),
+    ),
+}
+
 # Parquet text columns read as their UTF-8 bytes, so this fits text and binary payloads alike.
 FORM_SCHEMA = _schema(record_key=StringType(), payload=BinaryType(), submitted_at=TimestampType())
 
@@ -121,3 +158,7 @@ class CoreTables:
     records: DataFrame
     leaves: DataFrame
     errors: DataFrame
+
+    def where(self, condition: Column) -> "CoreTables":
+        """Keep the rows of each table that satisfy ``condition``."""
+        return CoreTables(*(it.where(condition) for it in (self.records, self.leaves, self.errors)))
