@@ -7,12 +7,11 @@ from pyspark.sql.types import StructType
 
 from formleaf.functions.times import utc_date
 from formleaf.operators.shred import measure
-from formleaf.operators.skew import lookup, prefilter
-from formleaf.schemas import DOCUMENT, FIELD
+from formleaf.operators.skew import lookup
+from formleaf.schemas import FIELD
 from formleaf.sources.filesystem import read_if_present
 from formleaf.sources.tables import replace_table
-from formleaf.streaming.base import start
-from formleaf.workspace import pin
+from formleaf.streaming.base import first_arrivals, start, state_on_disk
 
 _DAILY_COLUMNS = """source_table string, day date, source_rows bigint, parsed_rows bigint,
     errored_rows bigint, leaf_rows bigint, error_rate double"""
@@ -59,43 +58,35 @@ def field_notices(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_present(spark, f"{folder}/notices", StructType.fromDDL(_NOTICE_COLUMNS))
 
 
-def _first_mentions(mentions: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Store and return the mentions of a field by a document that no earlier batch has had."""
-    schema = StructType.fromDDL("source_table string, field string, doc_id string, batch bigint")
-    stored = read_if_present(mentions.sparkSession, folder, schema).where(F.col("batch") < batch_id)
-    earlier = prefilter(stored, mentions, DOCUMENT)
-    first = lookup(mentions.select(_MENTION), earlier, _MENTION, "left_anti")
-    return replace_table(first, f"{folder}/batch={batch_id}")
-
-
 def track_field_coverage(
     leaves: DataFrame, folder: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep exact row and document counts per source and field, and announce each new field once.
 
-    The stream itself holds no state. Which document has had which field is kept in a table, and
-    each batch's totals beside those of the batch before, so a replayed batch gives the same again.
+    Which document has had which field is keyed state in RocksDB. A batch looks up only its own keys
+    and reads no earlier leaves, so its cost does not grow with the history.
     """
-    times = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    counts = [F.coalesce(F.sum(it), F.lit(0)).alias(it) for it in ("field_count", "document_count")]
+    first_mentions = first_arrivals(leaves.select(_MENTION), _MENTION).select(FIELD)
+    totals = (
+        leaves.select(*FIELD, "ingest_ts", F.lit(True).alias("is_leaf"))
+        .unionByName(first_mentions, allowMissingColumns=True)
+        .groupBy(FIELD)
+        .agg(
+            F.count("is_leaf").alias("field_count"),
+            F.count_if(F.isnull("is_leaf")).alias("document_count"),
+            F.min("ingest_ts").alias("first_seen"),
+            F.max("ingest_ts").alias("last_seen"),
+        )
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        timed = batch.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("ingest_ts")))
-        mentions = pin(timed.groupBy(_MENTION).agg(F.count("*").alias("field_count"), *times))
-        first = _first_mentions(mentions, f"{folder}/mentions", batch_id)
-        documents = first.withColumn("document_count", F.lit(1))
-        parts = mentions.unionByName(documents, allowMissingColumns=True)
-        last, this = (f"{folder}/totals-{turn % 2}" for turn in (batch_id - 1, batch_id))
-        if batch_id:
-            before = spark.read.schema(_COVERAGE_COLUMNS).parquet(last)
-            parts = parts.unionByName(before, allowMissingColumns=True)
-        totals = replace_table(parts.groupBy(FIELD).agg(*counts, *times), this)
-        seen = replace_table(totals, f"{folder}/coverage").select(*FIELD, "first_seen")
-
+        seen = replace_table(batch, f"{folder}/coverage").select(*FIELD, "first_seen")
         # A replayed batch finds its own notices already there and adds none.
-        news = lookup(seen, field_notices(spark, folder).select(FIELD), FIELD, "left_anti")
+        announced = field_notices(batch.sparkSession, folder).select(FIELD)
+        news = lookup(seen, announced, FIELD, "left_anti")
         stamped = news.withColumn("batch", F.lit(batch_id).cast("long"))
-        stamped.write.mode("append").parquet(f"{folder}/notices")
+        if not stamped.isEmpty():
+            stamped.write.mode("append").parquet(f"{folder}/notices")
 
-    return start(leaves.select(*_MENTION, "ingest_ts"), store, checkpoint, interval)
+    with state_on_disk(leaves.sparkSession):
+        return start(totals, store, checkpoint, interval, "complete")
