@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formleaf.operators import audit, fields, hierarchy, history, mapping, sketches, structure
+from formleaf.operators.manifests import describe_tables
 from formleaf.plans.summaries import update_run_summaries
 from formleaf.sources.dataset import FORM_TABLES, Dataset
 from formleaf.workspace import scratch_folder
@@ -42,6 +43,11 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_health(data.core, data.table("load_runs"), list(FORM_TABLES))
 
 
+def run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest what each run stored of each source, to compare copies of the tables."""
+    return describe_tables(Dataset(spark, data_dir).core)
+
+
 def parse_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise parse failures by week and reason, with the forms that keep failing."""
     return audit.parse_error_summary(Dataset(spark, data_dir).errors)
