@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from formleaf.functions.transport import TRANSPORTS
 from formleaf.operators.reports import for_sources
 from formleaf.operators.shred import Run
-from formleaf.plans import current, load, publish, reporting
+from formleaf.plans import current, dashboards, incremental, load, publish, reporting, runs
 from formleaf.queries import cases, forms, learning, loading, quality, views
-from formleaf.schemas import ERRORS, LEAVES, RECORDS
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN
 from formleaf.session import LARGE_STATE_SETTINGS, build_session
-from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms, read_table
+from formleaf.sources.listing import WHOLE_FOLDER
+from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_table
 from formleaf.sources.stores import open_store
 from formleaf.sources.xml_files import DEFAULT_SOURCE
 from formleaf.streaming import base, ingest
-from formleaf.workspace import pin_scope
+from formleaf.workspace import pin_scope, staged
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -47,28 +48,42 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             result.show(truncate=40)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    store, sources = open_store(spark, args.store, args.format), dict(args.source)
-    layout = PayloadLayout(args.key_column, args.payload_column, None, args.transport)
+def _start_run(args: argparse.Namespace) -> tuple[PayloadLayout, Run]:
     run = Run(args.run_id) if args.run_id else Run()
     print(f"Starting run {run.run_id}")
-    if args.incremental:
-        report = load.load_new_submissions(store, read_forms(spark, sources, layout), run)
-    else:
-        report = load.load_tables(store, sources, layout, run)
+    return PayloadLayout(args.key_column, args.payload_column, None, args.transport), run
+
+
+def _print_report(report: load.LoadReport) -> None:
     print(f"Run {report.run_id}: {report.loaded} loaded, {report.quarantined} quarantined")
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = incremental.load_new_files if args.incremental else load.load_tables
+    store = open_store(spark, args.store, args.format)
+    _print_report(job(store, dict(args.source), *_start_run(args)))
+
+
+def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
+    store, (layout, run) = open_store(spark, args.store, args.format), _start_run(args)
+    reports = for_sources({"va": args.va_source, "vc": args.vc_source})
+    tables = dashboards.dashboard_tables(spark, args.folder, args.table_prefix)
+    settings = run, layout, reports, args.incremental
+    _print_report(dashboards.refresh_dashboards(store, dict(args.source), tables, *settings))
+    for table in tables.values():
+        print(f"{table.read().count()} rows in {table.name}")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    _, counts = load.export_folder(spark, args.folder, args.output, args.source_name)
+    files = args.source_name, args.prefix or WHOLE_FOLDER
+    _, counts = load.export_folder(spark, args.folder, args.output, *files)
     print(f"{counts[RECORDS]} records, {counts[LEAVES]} leaves, {counts[ERRORS]} errors")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    places = map(open_store(spark, args.store).place, (RECORDS, LEAVES, ERRORS))
     schemas = publish.ViewSchemas(args.validation_schema, args.reporting_schema)
     reports = for_sources({"va": args.va_source, "vc": args.vc_source})
-    for view in publish.publish_views(spark, *places, schemas, reports):
+    for view in publish.publish_store(open_store(spark, args.store), schemas, reports):
         print(view.sql_name)
 
 
@@ -80,19 +95,52 @@ def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _materialize(spark: SparkSession, args: argparse.Namespace) -> None:
-    stored = publish.materialize(spark.table(args.view), args.table, args.location)
+    stored = dashboards.materialize(spark.table(args.view), args.table, args.location)
     print(f"{stored.count()} rows in {args.table}")
 
 
 def _refresh_locations(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = open_store(spark, args.store).tables()
-    print(f"{current.refresh_locations(tables.records, tables.leaves, args.output).count()} rows")
+    print(f"{current.refresh_locations(open_store(spark, args.store), args.output).count()} rows")
+
+
+def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    listed = open_store(spark, args.store).ledger.runs()
+    shown = "run_id", "state", "opened_at", "finished_at", "reason", "inline_outer(manifest)"
+    lines = listed.selectExpr(*shown).drop("digest")
+    lines.orderBy(lines["opened_at"].desc(), *RUN).show(args.lines, truncate=False)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    with staged(runs.verify_runs(open_store(spark, args.store), args.run_id or None)) as found:
+        found.groupBy("status").count().show()
+        if not (changed := found.where("status = 'changed'")).isEmpty():
+            changed.show(truncate=False)
+            raise SystemExit("Some stored rows differ from their run's manifest.")
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{runs.adopt_runs(open_store(spark, args.store), args.run_id or None)} runs adopted")
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = open_store(spark, args.store)
+    if args.preview:
+        effects = runs.preview_withdrawal(store, args.run_id)
+    else:
+        effects = runs.withdraw_runs(store, args.run_id, args.reason)
+    effects.groupBy("source_table", "effect").count().show()
+
+
+def _reinstate(spark: SparkSession, args: argparse.Namespace) -> None:
+    reinstated = runs.reinstate_runs(open_store(spark, args.store), args.run_id, args.reason)
+    print(f"{len(reinstated)} runs reinstated")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     target = (open_store(spark, args.store), args.checkpoint, args.interval)
     if args.folder:
-        query = ingest.ingest_folder(args.folder, *target, args.source_name)
+        prefixes = args.prefix or WHOLE_FOLDER
+        query = ingest.ingest_folder(args.folder, *target, args.source_name, prefixes=prefixes)
     else:
         query = ingest.ingest_forms(base.stream_forms(spark, dict(args.source)), *target)
     query.awaitTermination()
@@ -110,10 +158,28 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+_SOURCE = {"type": _named_source, "action": "append", "metavar": "NAME=PLACE"}
+
+
+def _add_load_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--source", required=True, help="a catalog table or Parquet path", **_SOURCE)
+    sub.add_argument("--key-column", default=DEFAULT_LAYOUT.key_column)
+    sub.add_argument("--payload-column", default=DEFAULT_LAYOUT.payload_column)
+    sub.add_argument("--transport", choices=TRANSPORTS, default=DEFAULT_LAYOUT.transport)
+    sub.add_argument("--format", default="parquet", help="the format of new catalog tables")
+    sub.add_argument("--run-id", help="give the id of a stopped run to finish it")
+    sub.add_argument("--incremental", action="store_true", help="skip handled files and forms")
+
+
+def _add_source_names(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--va-source", default="va", help="the name that va forms were loaded under")
+    sub.add_argument("--vc-source", default="vc", help="the name that vc forms were loaded under")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="formleaf", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    source = {"type": _named_source, "action": "append", "metavar": "NAME=PLACE"}
+    prefix = {"action": "append", "help": "read only files that start so, as '2024-07/' or 'va_'"}
 
     def command(name: str, action: Callable | None, summary: str, **positionals: str):
         sub = commands.add_parser(name, help=summary, description=summary)
@@ -132,24 +198,23 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--cutoff", type=_moment, help="archive or erase up to this day or time (UTC)")
     sub.add_argument("--save", help="write the result to this new Parquet folder")
 
-    sub = command("load", _load, "Shred form tables into the core tables.", store=store)
-    sub.add_argument("--source", required=True, help="a catalog table or Parquet path", **source)
-    sub.add_argument("--key-column", default=DEFAULT_LAYOUT.key_column)
-    sub.add_argument("--payload-column", default=DEFAULT_LAYOUT.payload_column)
-    sub.add_argument("--transport", choices=TRANSPORTS, default=DEFAULT_LAYOUT.transport)
-    sub.add_argument("--format", default="parquet", help="the format of new catalog tables")
-    sub.add_argument("--run-id", help="give the id of a stopped run to finish it")
-    sub.add_argument("--incremental", action="store_true", help="skip handled submissions")
+    _add_load_options(command("load", _load, "Shred form tables into the store.", store=store))
+
+    summary = "Load form tables, then replace the seven dashboard tables."
+    sub = command("dashboards", _dashboards, summary, store=store, folder="where those tables lie")
+    _add_load_options(sub)
+    _add_source_names(sub)
+    sub.add_argument("--table-prefix", default=dashboards.TABLE_PREFIX, help="may name a schema")
 
     summary = "Shred a folder of XML files into Parquet, replacing earlier output."
     sub = command("export", _export, summary, folder="the XML files", output="the target folder")
     sub.add_argument("--source-name", default=DEFAULT_SOURCE)
+    sub.add_argument("--prefix", **prefix)
 
-    sub = command("publish", _publish, "Create or replace the eleven views.", store=store)
+    sub = command("publish", _publish, "Create or replace the views.", store=store)
     sub.add_argument("--validation-schema", default=publish.DEFAULT_SCHEMAS.validation)
     sub.add_argument("--reporting-schema", default=publish.DEFAULT_SCHEMAS.reporting)
-    sub.add_argument("--va-source", default="va", help="the name that va forms were loaded under")
-    sub.add_argument("--vc-source", default="vc", help="the name that vc forms were loaded under")
+    _add_source_names(sub)
 
     summary = "Load an encoded feed under new source names and publish views for them."
     feed = "a catalog table or Parquet path whose rows name their source and transport"
@@ -163,12 +228,31 @@ def _parser() -> argparse.ArgumentParser:
     summary = "Bring the stored table of current locations up to date."
     command("refresh-locations", _refresh_locations, summary, store=store, output="its folder")
 
+    sub = command("runs", _runs, "List the runs in the ledger, newest first.", store=store)
+    sub.add_argument("--lines", type=int, default=50, help="how many to show")
+
+    sub = command("verify", _verify, "Check stored rows against the manifests.", store=store)
+    sub.add_argument("run_id", nargs="*", help="by default, all runs")
+
+    sub = command("adopt", _adopt, "Enter what other writers have stored or changed.", store=store)
+    sub.add_argument("run_id", nargs="*", help="by default, all runs")
+
+    sub = command("withdraw", _withdraw, "Hide faulty or abandoned runs from readers.", store=store)
+    sub.add_argument("run_id", nargs="+")
+    sub.add_argument("--reason", help="kept in the ledger")
+    sub.add_argument("--preview", action="store_true", help="only show what it would do")
+
+    sub = command("reinstate", _reinstate, "Undo the withdrawal of runs.", store=store)
+    sub.add_argument("run_id", nargs="+")
+    sub.add_argument("--reason", help="kept in the ledger")
+
     summary = "Shred forms or files as they arrive."
     sub = command("stream", _stream, summary, store=store, checkpoint="where progress is kept")
     origin = sub.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--source", help="a growing Parquet folder of forms", **source)
+    origin.add_argument("--source", help="a growing Parquet folder of forms", **_SOURCE)
     origin.add_argument("--folder", help="a drop folder of XML files")
     sub.add_argument("--source-name", default=DEFAULT_SOURCE, help="the source of dropped files")
+    sub.add_argument("--prefix", **prefix)
     sub.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     return parser
 

@@ -1,11 +1,13 @@
 """The validation views, with which engineers and subject experts check what was loaded.
 
-Each is SQL over the placeholders ``{records}``, ``{leaves}`` and ``{errors}``, so that one text
-serves both for DataFrames and for publishing to a catalog.
+Each is SQL over the placeholders ``{records}``, ``{leaves}``, ``{errors}`` and, for the run ledger,
+``{runs}``, so that one text serves both for DataFrames and for publishing to a catalog.
 """
 
 from pyspark.sql import DataFrame
 
+from formleaf.schemas import LEAVES, RECORDS, TABLE_SCHEMAS
+
 RECENT_LEAF_COUNT = 1000
 
 PARSE_ERRORS_SQL = """
@@ -38,6 +40,23 @@ _RUN_TOTALS_SQL = """
     GROUP BY run_id, source_table"""
 RUN_RECONCILIATION_SQL = _RUN_TOTALS_SQL + " HAVING documents_parsed > 0"
 
+# A run that stopped has read rows but shows none, so it stands out until it is settled.
+SOURCE_RECONCILIATION_SQL = """
+    SELECT *, source_rows - parsed_rows - errored_rows AS missing_rows,
+           source_rows = parsed_rows + errored_rows AS balanced
+    FROM (
+        SELECT run_id, source_table, sum(rows_read) AS source_rows, sum(roots) AS parsed_rows,
+               sum(failures) AS errored_rows, count(doc_id) AS documents_parsed
+        FROM (SELECT run_id, source_table, doc_id, NULL AS rows_read,
+                     count_if(parent_record_id IS NULL) AS roots, 0 AS failures
+              FROM {records} GROUP BY run_id, source_table, doc_id
+              UNION ALL
+              SELECT run_id, source_table, NULL, NULL, 0, 1 FROM {errors}
+              UNION ALL
+              SELECT run_id, source_table, NULL, source_rows, 0, 0
+              FROM (SELECT run_id, inline(sources_read) FROM {runs} WHERE state != 'withdrawn'))
+        GROUP BY run_id, source_table)"""
+
 VALIDATION_VIEWS = {
     "xml_parse_errors": PARSE_ERRORS_SQL,
     "xml_field_coverage": FIELD_COVERAGE_SQL,
@@ -45,6 +64,14 @@ VALIDATION_VIEWS = {
     "xml_run_reconciliation": RUN_RECONCILIATION_SQL,
 }
 
+# The further views of tables that have a run ledger. The last two are its visible rows.
+LEDGER_VIEWS = {
+    "xml_source_reconciliation": SOURCE_RECONCILIATION_SQL,
+    "xml_runs": "SELECT * FROM {runs}",
+    RECORDS: f"SELECT {', '.join(TABLE_SCHEMAS[RECORDS].names)} FROM {{records}}",
+    LEAVES: f"SELECT {', '.join(TABLE_SCHEMAS[LEAVES].names)} FROM {{leaves}}",
+}
+
 
 def parse_errors(errors: DataFrame) -> DataFrame:
     """List the parse errors of all runs."""
@@ -70,3 +97,13 @@ def run_reconciliation(
     """
     text = _RUN_TOTALS_SQL if include_failed_runs else RUN_RECONCILIATION_SQL
     return records.sparkSession.sql(text, records=records, errors=errors)
+
+
+def source_reconciliation(records: DataFrame, errors: DataFrame, runs: DataFrame) -> DataFrame:
+    """Tell per run and source whether each row that was read is stored as a root or an error.
+
+    The number of rows read comes from ``runs``, the ledger. For a run that it has none of,
+    ``source_rows``, ``missing_rows`` and ``balanced`` are null.
+    """
+    tables = {"records": records, "errors": errors, "runs": runs}
+    return records.sparkSession.sql(SOURCE_RECONCILIATION_SQL, **tables)

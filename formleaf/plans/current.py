@@ -2,23 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from formleaf.operators import manifests
 from formleaf.operators.copies import without_copies
 from formleaf.operators.parse import parseable
 from formleaf.operators.pivot import Answer, current_loads, current_records, pivot_current
 from formleaf.operators.reports import LOCATION, LOCATION_FIELDS
 from formleaf.operators.shred import Run, table_rows
-from formleaf.operators.skew import add_up, fetch, prefilter
+from formleaf.operators.skew import fetch, prefilter
 from formleaf.plans.versions import newest_versions
-from formleaf.schemas import DOCUMENT, ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS
+from formleaf.schemas import DOCUMENT, ERRORS, LEAVES, NODE, RECORDS, TABLE_SCHEMAS, CoreTables
 from formleaf.sources import filesystem
-from formleaf.sources.stores import FolderStore
+from formleaf.sources.ledger import OPEN
+from formleaf.sources.stores import CoreStore, FolderStore
 from formleaf.sources.tables import KeyedTable, replace_table
 from formleaf.workspace import concurrently, pin, pin_scope, staged
 
-_RUN_TABLE = ["run_id", "table_name"]
+# New runs are named in the plan. With more of them than this, a table is rebuilt instead.
+MAX_NEW_RUNS = 10_000
 
 
 class CurrentDocuments:
@@ -87,55 +90,75 @@ class CurrentDocuments:
         )
 
 
-def _describe_runs(records: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Count each run's rows in each table, and digest the loads that they belong to."""
-    stamps = records.select("run_id", F.lit(RECORDS).alias("table_name"), "doc_key")
-    runs = stamps.union(leaves.select("run_id", F.lit(LEAVES), "doc_key")).groupBy(_RUN_TABLE)
-    return runs.agg(F.count("*").alias("rows"), F.sum(F.hash("doc_key")).alias("digest"))
+def _new_runs(runs: DataFrame, seen: DataFrame) -> list[Row] | None:
+    """Return the ``runs`` that were not ``seen``, or None if adding them would not be enough."""
+    earlier = seen.toDF("run_id", "seen_decision", "seen_manifest").withColumn("seen", F.lit(True))
+    revised = F.expr("NOT decision <=> seen_decision OR manifest != seen_manifest").alias("revised")
+    compared = runs.join(earlier, "run_id", "left").where(revised | F.isnull("seen"))
+    news = compared.select("run_id", "adopted_at", revised).limit(MAX_NEW_RUNS + 1).collect()
+    return None if len(news) > MAX_NEW_RUNS or any(run.revised for run in news) else news
 
 
-def _touched_loads(records: DataFrame, leaves: DataFrame, runs: DataFrame) -> DataFrame:
-    """Return the current load of each document that has a record or owns a leaf from ``runs``."""
-    stamps = records.select("run_id", "doc_key").union(leaves.select("run_id", "doc_key"))
-    # A document that a filter lets through needlessly is only rebuilt as it was.
-    touched = prefilter(records, prefilter(stamps, runs, ["run_id"]), ["doc_key"])
-    return current_loads(fetch(records, touched, DOCUMENT))
+def _touched_loads(history: CoreTables, arrived: CoreTables, self_contained: bool) -> DataFrame:
+    """Return the current load of each document that the ``arrived`` rows may have changed.
+
+    Rows that are ``self_contained`` hold whole loads, and change a document only by superseding it.
+    """
+    if self_contained:
+        newest = current_loads(fetch(history.records, arrived.records, DOCUMENT))
+        return newest.join(arrived.records.select("doc_key").distinct(), "doc_key", "left_semi")
+    loads = arrived.records.select("doc_key").union(arrived.leaves.select("doc_key"))
+    # A document that the filter lets through needlessly is only rebuilt as it was.
+    touched = prefilter(history.records, loads, ["doc_key"])
+    return current_loads(fetch(history.records, touched, DOCUMENT))
 
 
 def refresh_pivot_table(
-    records: DataFrame, leaves: DataFrame, folder: str, anchor: Column, answers: Sequence[Answer]
+    store: CoreStore, folder: str, anchor: Column, answers: Sequence[Answer]
 ) -> DataFrame:
     """Bring a stored pivot of the current documents up to date, and return the table.
 
-    The table remembers what it has seen of each run. The documents that a run's newly arrived
-    records or leaves touch are rebuilt from all their loads, so it does not matter when the run is
-    stamped or finished. If what it had seen has changed, as after an erasure, all is rebuilt.
+    The table remembers the manifests of the runs that it has seen, and compares them with the
+    ledger. If nothing is new, no file of the core tables is opened. Otherwise the documents of the
+    new runs are replaced where those hold their newest load, however late the run is stamped or
+    finished; of earlier runs, no leaf is read. After a withdrawal, or a change to a run that it has
+    seen, all is rebuilt. The work of other writers is noticed once it has been adopted.
     """
-    spark, seen_folder = records.sparkSession, f"{folder}/_progress/runs"
+    spark, seen_folder = store.spark, f"{folder}/_progress/manifests"
     key = ["source_table", F.col("doc_id").alias("incident_id")]
 
-    def pivoted(loads: DataFrame | None = None) -> DataFrame:
-        rows = pivot_current(records, leaves, anchor, answers, loads)
+    def pivoted(core: CoreTables, loads: DataFrame | None = None) -> DataFrame:
+        rows = pivot_current(core.records, core.leaves, anchor, answers, loads)
         return rows.select(*key, "node_seq", *[answer.name for answer in answers], "ingest_ts")
 
-    table = KeyedTable(spark, folder, pivoted().schema, ["source_table", "incident_id"])
+    def remember(runs: DataFrame, others: DataFrame) -> None:
+        """Keep the ledger's manifests, and those of ``others`` where the ledger has none."""
+        both = runs.join(others.selectExpr("run_id", "manifest AS other"), "run_id", "full")
+        merged = both.selectExpr("run_id", "decision", "coalesce(manifest, other) AS manifest")
+        replace_table(pin(merged).coalesce(1), seen_folder)
+
+    nothing = [filesystem.no_rows(spark, TABLE_SCHEMAS[it]) for it in (RECORDS, LEAVES, ERRORS)]
+    schema = pivoted(CoreTables(*nothing)).schema
+    table = KeyedTable(spark, folder, schema, ["source_table", "incident_id"])
     with pin_scope():
-        runs = pin(_describe_runs(records, leaves))
-        seen = filesystem.read_if_present(spark, seen_folder, runs.schema)
-        before = seen.selectExpr(*_RUN_TABLE, "-rows AS rows", "-digest AS digest", "1 AS seen")
-        changed = add_up(_RUN_TABLE, runs, before).where("rows != 0 OR digest != 0")
-        revised = F.expr(f"seen > 0 AND (table_name = '{RECORDS}' OR rows <= 0)")
-        changes, revisions = changed.select(F.count("*"), F.count_if(revised)).first()
-        if revisions or not table.exists() or seen.isEmpty():
-            table.rewrite(pivoted())
-        elif changes:
-            loads = pin(_touched_loads(records, leaves, changed))
-            table.replace(loads.select(key), pivoted(loads))
-        replace_table(runs, seen_folder)
+        runs = pin(store.ledger.runs().where(F.col("state") != OPEN))
+        seen_schema = runs.select("run_id", "decision", "manifest").schema
+        seen = filesystem.read_if_present(spark, seen_folder, seen_schema)
+        is_built = table.exists() and bool(seen.inputFiles())
+        if not is_built or (new := _new_runs(runs, seen)) is None:
+            history = store.tables()
+            table.rewrite(pivoted(history))
+            remember(runs, manifests.by_run(manifests.describe_tables(history)))
+        elif new:
+            history, arrived = store.tables(), store.tables([run.run_id for run in new])
+            self_contained = not any(run.adopted_at for run in new)
+            loads = pin(_touched_loads(history, arrived, self_contained))
+            table.replace(loads.select(key), pivoted(arrived if self_contained else history, loads))
+            remember(runs, seen)
     return table.read()
 
 
-def refresh_locations(records: DataFrame, leaves: DataFrame, folder: str) -> DataFrame:
+def refresh_locations(store: CoreStore, folder: str) -> DataFrame:
     """Bring the stored table of each current report's locations up to date, and return it."""
     answers = [Answer(name, field) for name, field in LOCATION_FIELDS.items()]
-    return refresh_pivot_table(records, leaves, folder, F.col("field") == LOCATION, answers)
+    return refresh_pivot_table(store, folder, F.col("field") == LOCATION, answers)

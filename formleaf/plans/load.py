@@ -1,7 +1,7 @@
-"""Load payloads into the core tables: whole, incrementally, or as a Parquet export."""
+"""Load payloads into the core tables as one run, or export them as plain Parquet."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import chain
@@ -9,31 +9,30 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formleaf.functions import ids
 from formleaf.functions.outline import DEFAULT_RULES, TagRules
 from formleaf.operators.audit import row_counts
+from formleaf.operators.manifests import describe_documents
 from formleaf.operators.parse import spread
 from formleaf.operators.shred import Run, shred, table_rows
-from formleaf.operators.skew import add_up, fetch
+from formleaf.operators.skew import add_up, collect_settings
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN, SUBMISSION, SUBMISSIONS, CoreTables
-from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, read_forms
-from formleaf.sources.stores import ChangedInputError, CoreStore
+from formleaf.sources.ledger import FINISHED, OPENED
+from formleaf.sources.listing import WHOLE_FOLDER
+from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, SourceTally, read_forms
+from formleaf.sources.stores import CoreStore
 from formleaf.sources.tables import replace_table
 from formleaf.sources.xml_files import DEFAULT_SOURCE, read_xml_files
-from formleaf.workspace import concurrently, pin_scope, staged
+from formleaf.workspace import concurrently, staged
 
 _log = logging.getLogger(__name__)
 
-_LAST_INCREMENTAL_RUN = "last-incremental-run"
-_OPEN_RUNS = "open-runs"
+# Readers of the store see none of these before the last. For those who read the bare files,
+# records go in after their leaves, so that a load never counts as current while it lacks them.
+_WRITE_STEPS = ((LEAVES, ERRORS, SUBMISSIONS), (RECORDS,))
 
-# Records go in after their leaves, so that a load never counts as current while it lacks them.
-# Submissions go in last, so that none counts as handled while it lacks its records.
-_WRITE_STEPS = ((LEAVES, ERRORS), (RECORDS,), (SUBMISSIONS,))
 
-
-class ReconciliationError(RuntimeError):
-    """The stored rows do not account for every source row."""
+class WithdrawnRunError(RuntimeError):
+    """Rows cannot be loaded under the id of a withdrawn run, since no reader would see them."""
 
 
 @dataclass(frozen=True)
@@ -49,149 +48,118 @@ def _progress_name(run_id: str) -> str:
     return f"runs/{run_id}"
 
 
-def is_finished(store: CoreStore, run_id: str) -> bool:
-    """Tell whether a run has written all its tables."""
-    return store.note(_progress_name(run_id)).get("finished", False)
+def _report(run_id: str, manifest: Sequence) -> LoadReport:
+    loaded, failed = (sum(it[name] for it in manifest) for name in ("parsed_rows", "errored_rows"))
+    return LoadReport(run_id, loaded, failed)
 
 
-def _describe_input(documents: DataFrame) -> dict:
-    """Count the documents, and digest them so that a restart can tell if the source has changed."""
-    digest = F.sum(F.xxhash64(*SUBMISSION).cast("decimal(38, 0)")).cast("string")
-    counts = [F.count("doc_id").alias("loaded"), F.count("error_message").alias("quarantined")]
-    return documents.agg(*counts, digest.alias("digest")).first().asDict()
+def finished_run(store: CoreStore, run_id: str) -> LoadReport | None:
+    """Return the report of a run if it has finished."""
+    if not store.has_note(_progress_name(run_id)):
+        return None
+    if (progress := store.note(_progress_name(run_id))).get("finished"):
+        return LoadReport(run_id, progress["input"]["loaded"], progress["input"]["quarantined"])
+    # The run may have stopped between its last entry in the ledger and its last note.
+    entry = store.ledger.find(run_id)
+    return _report(run_id, entry.manifest) if entry and entry.finished_at else None
 
 
-def _open_runs(store: CoreStore) -> list[str]:
-    """Return the runs that have begun to write and have not finished."""
-    return [it for it in store.note(_OPEN_RUNS).get("run_ids", []) if not is_finished(store, it)]
+def _write_tables(store: CoreStore, documents: DataFrame, run: Run, progress: dict, is_new: bool):
+    def write(table: str) -> None:
+        store.write_run(table, table_rows(documents, table, run), run.run_id, is_new)
 
+    for tables in _WRITE_STEPS:
+        if missing := [table for table in tables if table not in progress["written"]]:
+            concurrently(documents.sparkSession, write, missing)
+            progress["written"] += missing
+            store.save_note(_progress_name(run.run_id), progress)
+            _log.info("Run %s wrote %s", run.run_id, ", ".join(missing))
 
-def _report(run: Run, progress: dict) -> LoadReport:
-    return LoadReport(run.run_id, progress["input"]["loaded"], progress["input"]["quarantined"])
 
+def store_run(
+    store: CoreStore, documents: DataFrame, run: Run, rows_read: Mapping[str, int] | None = None
+) -> LoadReport:
+    """Write staged documents to the core tables as one run, and enter its manifest in the ledger.
 
-def store_run(store: CoreStore, documents: DataFrame, run: Run) -> LoadReport:
-    """Write staged documents to the core tables as one run, noting progress between the steps.
+    ``rows_read`` tells how many rows were read from each source; by default, one per document.
 
     A run that was stopped keeps its load time and writes only the tables that are missing, or all
     of them if its input has changed in between. If that would leave stale rows in a table without
     run partitions, it raises ``ChangedInputError`` before it writes anything.
     """
+    if report := finished_run(store, run.run_id):
+        return report
     note = _progress_name(run.run_id)
     progress, is_new = store.note(note), not store.has_note(note)
     loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
     run = replace(run, loaded_at=datetime.fromisoformat(loaded_at))
 
+    submitted = F.sum(F.xxhash64(*SUBMISSION).cast("decimal(38, 0)")).alias("submitted")
+    described = collect_settings(describe_documents(documents, run.run_id, submitted))
+    manifest, report = [row.asDict() for row in described], _report(run.run_id, described)
+    digest = str(sum(int(entry.pop("submitted")) for entry in manifest))
+    counts = {it.source_table: it.parsed_rows + it.errored_rows for it in described}
+    counts.update(rows_read or {})
+    sources_read = [{"source_table": name, "source_rows": rows} for name, rows in counts.items()]
+
     def check(table: str) -> None:
         store.check_restart(table, table_rows(documents, table, run), run.run_id)
 
-    def write(table: str) -> None:
-        store.write_run(table, table_rows(documents, table, run), run.run_id, is_new)
-
-    if (found := _describe_input(documents)) != progress.get("input"):
+    found = {"loaded": report.loaded, "quarantined": report.quarantined, "digest": digest}
+    if found != progress.get("input"):
         if not is_new:
             concurrently(store.spark, check, chain(*_WRITE_STEPS))
         progress.update(input=found, written=[], finished=False)
+    store.save_note(note, progress)
     # A run without input only has to see to it that the tables exist.
-    if found["digest"] or not is_new or not store.has(RECORDS):
-        store.save_note(_OPEN_RUNS, {"run_ids": sorted({*_open_runs(store), run.run_id})})
-        for tables in _WRITE_STEPS:
-            if missing := [table for table in tables if table not in progress["written"]]:
-                store.save_note(note, progress)
-                concurrently(documents.sparkSession, write, missing)
-                progress["written"] += missing
-                _log.info("Run %s wrote %s", run.run_id, ", ".join(missing))
+    if manifest or not is_new or not store.has(RECORDS):
+        store.ledger.note_load(OPENED, run.run_id, sources_read, manifest)
+        _write_tables(store, documents, run, progress, is_new)
+    if progress["written"] or sources_read:
+        store.ledger.note_load(FINISHED, run.run_id, sources_read, manifest)
     store.save_note(note, {**progress, "finished": True})
-    return _report(run, progress)
+    return report
 
 
-def load_documents(store: CoreStore, documents: DataFrame, run: Run) -> LoadReport:
+def load_documents(
+    store: CoreStore, documents: DataFrame, run: Run, tally: SourceTally | None = None
+) -> LoadReport:
     """Store shredded documents, parsing each payload only once. A finished run does nothing."""
-    if (progress := store.note(_progress_name(run.run_id))).get("finished"):
-        return _report(run, progress)
+    if run.run_id in store.ledger.withdrawn():
+        raise WithdrawnRunError(f"Run {run.run_id} is withdrawn. Reinstate it, or use a new id.")
+    if report := finished_run(store, run.run_id):
+        return report
     with staged(documents) as parsed:
-        return store_run(store, parsed, run)
+        return store_run(store, parsed, run, tally and tally.counts())
 
 
 def load(
-    store: CoreStore, payloads: DataFrame, run: Run | None = None, rules: TagRules = DEFAULT_RULES
-) -> LoadReport:
-    """Shred and store every payload, repeats included. One that fails to parse is quarantined."""
-    return load_documents(store, shred(payloads, rules), run or Run())
-
-
-def load_tables(
     store: CoreStore,
-    sources: Mapping[str, str],
-    layout: PayloadLayout = DEFAULT_LAYOUT,
+    payloads: DataFrame,
     run: Run | None = None,
     rules: TagRules = DEFAULT_RULES,
+    sources: Sequence[str] = (),
 ) -> LoadReport:
-    """Run the daily load. ``sources`` maps source names to catalog tables or Parquet paths."""
-    return load(store, spread(read_forms(store.spark, sources, layout)), run, rules)
-
+    """Shred and store every payload, repeats included. One that fails to parse is quarantined.
 
-def _handled(store: CoreStore, own_run_id: str) -> DataFrame:
-    """Return the submissions that other runs have dealt with in full.
-
-    Those of an unfinished run count only once all its records are stored.
+    The rows of the named ``sources`` are counted as they are read, so that even an empty one is on
+    record. Those of any other source are counted after parsing.
     """
-    open_runs = [it for it in _open_runs(store) if it != own_run_id]
-    listed = store.read(SUBMISSIONS).where(~F.col("run_id").isin(own_run_id, *open_runs))
-    written = {it: store.note(_progress_name(it)).get("written", []) for it in open_runs}
-    stored = [run_id for run_id, tables in written.items() if RECORDS in tables]
-    if not stored:
-        return listed.select(SUBMISSION)
-    roots = store.read(RECORDS).where(F.col("run_id").isin(stored) & F.isnull("parent_node_seq"))
-    return listed.select(SUBMISSION).union(roots.select(SUBMISSION))
+    tally = SourceTally(sources)
+    return load_documents(store, shred(tally.watch(payloads), rules), run or Run(), tally)
 
 
-def load_unhandled(
+def load_tables(
     store: CoreStore,
-    choose: Callable[[DataFrame], DataFrame],
+    sources: Mapping[str, str],
+    layout: PayloadLayout = DEFAULT_LAYOUT,
     run: Run | None = None,
     rules: TagRules = DEFAULT_RULES,
 ) -> LoadReport:
-    """Load the payloads that ``choose`` returns when it is shown the handled submissions.
-
-    If the last such run stopped halfway, this one takes over its id and finishes it.
-    """
-
-    def attempt(run: Run) -> LoadReport:
-        store.save_note(_LAST_INCREMENTAL_RUN, {"run_id": run.run_id})
-        with pin_scope():
-            return load(store, choose(_handled(store, run.run_id)), run, rules)
-
-    run, last_run_id = run or Run(), store.note(_LAST_INCREMENTAL_RUN).get("run_id")
-    if last_run_id and not is_finished(store, last_run_id):
-        try:
-            return attempt(replace(run, run_id=last_run_id))
-        except ChangedInputError as refusal:
-            _log.warning("%s Going on as run %s.", refusal, run.run_id)
-    return attempt(run)
-
-
-def new_submissions(payloads: DataFrame, handled: DataFrame) -> DataFrame:
-    """Return once each source, key and payload that is not among the ``handled`` submissions.
-
-    They are told apart by key and hash alone, so only the new payloads are ever shuffled.
-    """
-    key = ids.submission_key().alias("submission")
-    hashed = payloads.withColumn("content_hash", ids.content_hash(F.col("payload")))
-    unseen = hashed.select(key).distinct().join(handled.select(key), "submission", "left_anti")
-    fresh = fetch(hashed.select("*", key), unseen, ["submission"])
-    return fresh.dropDuplicates(["submission"]).drop("submission")
-
-
-def load_new_submissions(
-    store: CoreStore, payloads: DataFrame, run: Run | None = None, rules: TagRules = DEFAULT_RULES
-) -> LoadReport:
-    """Load or quarantine, once, each source, key and payload that no earlier run has handled.
-
-    Every run lists its submissions in a fourth table, and those are skipped before any parsing.
-    They are still read and hashed, so leave out rows that are surely old.
-    """
-    return load_unhandled(store, lambda handled: new_submissions(payloads, handled), run, rules)
+    """Run the daily load. ``sources`` maps source names to catalog tables or Parquet paths."""
+    if run and (report := finished_run(store, run.run_id)):
+        return report
+    return load(store, spread(read_forms(store.spark, sources, layout)), run, rules, list(sources))
 
 
 def reconcile(offered: DataFrame, tables: CoreTables) -> DataFrame:
@@ -208,19 +176,6 @@ def reconcile(offered: DataFrame, tables: CoreTables) -> DataFrame:
     )
 
 
-def check_complete(store: CoreStore, payloads: DataFrame, run_id: str) -> None:
-    """Raise unless the run stored one root or one error for every row of each source."""
-    tables = store.tables(run_id)
-    balance = add_up(
-        ["source_table"],
-        payloads.select("source_table", F.lit(1).alias("source_rows")),
-        tables.records.where(F.isnull("parent_node_seq")).selectExpr("source_table", "1 AS roots"),
-        tables.errors.select("source_table", F.lit(1).alias("errors")),
-    )
-    if gaps := balance.where("source_rows != roots + errors").collect():
-        raise ReconciliationError(f"Run {run_id} does not add up: {gaps}")
-
-
 def export_parquet(
     payloads: DataFrame, folder: str, run: Run | None = None, rules: TagRules = DEFAULT_RULES
 ) -> CoreTables:
@@ -235,10 +190,14 @@ def export_parquet(
 
 
 def export_folder(
-    spark: SparkSession, folder: str, output: str, source: str = DEFAULT_SOURCE
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    source: str = DEFAULT_SOURCE,
+    prefixes: Sequence[str] = WHOLE_FOLDER,
 ) -> tuple[CoreTables, dict[str, int]]:
     """Export a folder of XML files as Parquet. Returns the tables and the row count of each."""
-    tables = export_parquet(read_xml_files(spark, folder, source), output)
+    tables = export_parquet(read_xml_files(spark, folder, source, prefixes), output)
     written = {RECORDS: tables.records, LEAVES: tables.leaves, ERRORS: tables.errors}
     counts = dict(zip(written, concurrently(spark, lambda rows: rows.count(), written.values())))
     _log.info("Exported %s to %s: %s", folder, output, counts)

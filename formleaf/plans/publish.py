@@ -1,8 +1,8 @@
-"""Publish the validation and reporting views to the catalog, and store a view as a table."""
+"""Publish the validation and reporting views to the catalog."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from formleaf.functions.quoting import dotted, identifier
 from formleaf.operators.reports import REPORTS, Report, linked_by_id_sql
-from formleaf.operators.validation import VALIDATION_VIEWS
+from formleaf.operators.validation import LEDGER_VIEWS, VALIDATION_VIEWS
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN_EVENTS
 from formleaf.sources import filesystem
-from formleaf.sources.stores import create_schema
-from formleaf.sources.tables import replace_table
+from formleaf.sources.ledger import FINISHED, RUNS_SQL
+from formleaf.sources.stores import CoreStore, create_schema
 from formleaf.workspace import concurrently
 
 _log = logging.getLogger(__name__)
 
 VIEW_PREFIX = "vw_"
 
+# The ledger bounds the number of hidden runs, so they can always be broadcast.
+_VISIBLE_ROWS_SQL = f"""
+    SELECT /*+ BROADCAST(hidden) */ * FROM {{table}}
+    ANTI JOIN (SELECT run_id FROM runs WHERE state != '{FINISHED}') AS hidden USING (run_id)"""
+
 
 @dataclass(frozen=True)
 class ViewSchemas:
@@ -55,43 +61,83 @@ def _relation(spark: SparkSession, place: str) -> str:
     return dotted(place)
 
 
-def _warn_of_absent_sources(spark: SparkSession, records: str, reports: Sequence[Report]) -> None:
-    stored = spark.sql(f"SELECT source_table FROM {records}")
-
+def _warn_of_absent_sources(records: DataFrame, reports: Sequence[Report]) -> None:
     def check(source: str) -> None:
-        if stored.where(F.col("source_table") == source).isEmpty():
+        if records.where(F.col("source_table") == source).isEmpty():
             empty = [it.name for it in reports if it.anchor.get("source_table") == source]
             _log.warning("No record has the source %r, so these are empty: %s", source, empty)
 
-    concurrently(spark, check, {it.anchor.get("source_table") for it in reports} - {None})
+    sources = {it.anchor.get("source_table") for it in reports} - {None}
+    concurrently(records.sparkSession, check, sources)
 
 
-def publish_views(
-    spark: SparkSession,
-    records: str,
-    leaves: str,
-    errors: str,
-    schemas: ViewSchemas = DEFAULT_SCHEMAS,
-    reports: Sequence[Report] = REPORTS,
+def _views(
+    schemas: ViewSchemas, checks: Mapping[str, str], reports: Sequence[Report], **relations: str
 ) -> list[View]:
-    """Create or replace all views over the core tables, each a catalog name or a Parquet path.
-
-    A warning is logged for each source that a report names but no stored record has.
-    """
-    records, leaves, errors = (_relation(spark, place) for place in (records, leaves, errors))
-    relations = {"records": records, "leaves": leaves, "errors": errors}
-    views = [
+    records, leaves = relations["records"], relations["leaves"]
+    return [
         View("validation", schemas.validation, name, text.format(**relations))
-        for name, text in VALIDATION_VIEWS.items()
+        for name, text in checks.items()
     ] + [
         View("reporting", schemas.reporting, report.name, linked_by_id_sql(report, records, leaves))
         for report in reports
     ]
+
+
+def _create(spark: SparkSession, schemas: ViewSchemas, views: Sequence[View]) -> None:
     for schema in (schemas.validation, schemas.reporting):
         create_schema(spark, schema, schemas.location and f"{schemas.location}/{schema}")
     statements = [f"CREATE OR REPLACE VIEW {view.sql_name} AS {view.text}" for view in views]
     concurrently(spark, spark.sql, statements)
-    _warn_of_absent_sources(spark, records, reports)
+
+
+def publish_views(
+    spark: SparkSession,
+    records: str,
+    leaves: str,
+    errors: str,
+    schemas: ViewSchemas = DEFAULT_SCHEMAS,
+    reports: Sequence[Report] = REPORTS,
+) -> list[View]:
+    """Create or replace all views over three bare tables, each a catalog name or a Parquet path.
+
+    They show every row. For tables with a run ledger, use :func:`publish_store`. A warning is
+    logged for each source that a report names but no stored record has.
+    """
+    places = {"records": records, "leaves": leaves, "errors": errors}
+    relations = {name: _relation(spark, place) for name, place in places.items()}
+    views = _views(schemas, VALIDATION_VIEWS, reports, **relations)
+    _create(spark, schemas, views)
+    _warn_of_absent_sources(spark.sql(f"SELECT source_table FROM {relations['records']}"), reports)
+    return views
+
+
+def publish_store(
+    store: CoreStore, schemas: ViewSchemas = DEFAULT_SCHEMAS, reports: Sequence[Report] = REPORTS
+) -> list[View]:
+    """Create or replace the views of :func:`publish_views`, and those of the run ledger.
+
+    Each query of a view looks up which runs are hidden, so later loads and withdrawals show without
+    publishing again.
+    """
+    spark = store.spark
+    if not store.has(RUN_EVENTS):
+        store.append(RUN_EVENTS, store.ledger.events())
+    runs = RUNS_SQL.format(events=_relation(spark, store.place(RUN_EVENTS)))
+    visible = {
+        f"visible_{table}": _VISIBLE_ROWS_SQL.format(table=_relation(spark, store.place(table)))
+        for table in (RECORDS, LEAVES, ERRORS)
+    }
+
+    def with_its_tables(view: View) -> View:
+        used = "".join(f", {it} AS ({visible[it]})" for it in visible if it in view.text)
+        return replace(view, text=f"WITH runs AS ({runs}){used} SELECT * FROM ({view.text})")
+
+    relations = dict(zip(("records", "leaves", "errors"), visible), runs="runs")
+    views = _views(schemas, VALIDATION_VIEWS | LEDGER_VIEWS, reports, **relations)
+    views = list(map(with_its_tables, views))
+    _create(spark, schemas, views)
+    _warn_of_absent_sources(store.read(RECORDS), reports)
     return views
 
 
@@ -114,15 +160,3 @@ def describe_views(spark: SparkSession, views: Sequence[View]) -> DataFrame:
         for view in views
     ]
     return reduce(DataFrame.unionByName, described)
-
-
-def materialize(view: DataFrame, table: str, location: str) -> DataFrame:
-    """Store a view's rows as an external Parquet table, replacing those of an earlier run."""
-    spark, name = view.sparkSession, dotted(table)
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{table} exists and is not an external table.")
-    location = filesystem.qualified(spark, location)
-    written = replace_table(view, location)
-    # Dropping an external table only forgets its name, so this can change columns and location.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, location, "parquet", written.schema)

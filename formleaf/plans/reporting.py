@@ -18,10 +18,12 @@ from formleaf.operators.reports import (
     pivot_for_reports,
 )
 from formleaf.operators.shred import Run
-from formleaf.plans.load import check_complete, load, store_run
-from formleaf.plans.publish import DEFAULT_SCHEMAS, ViewSchemas, publish_views, read_views
+from formleaf.operators.skew import add_up
+from formleaf.plans.load import load, store_run
+from formleaf.plans.publish import DEFAULT_SCHEMAS, ViewSchemas, publish_store, read_views
+from formleaf.plans.runs import check_complete
 from formleaf.plans.versions import newest_versions
-from formleaf.schemas import ERRORS, LEAVES, RECORDS
+from formleaf.schemas import LEAVES, RECORDS
 from formleaf.sources.filesystem import no_rows
 from formleaf.sources.payloads import unwrap_feed
 from formleaf.sources.stores import CoreStore
@@ -34,10 +36,11 @@ def forms_to_views(
     store: CoreStore,
     schemas: ViewSchemas = DEFAULT_SCHEMAS,
     run: Run | None = None,
+    sources: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Load all payloads, check that none is lost, publish the views and return the reports."""
-    check_complete(store, payloads, load(store, payloads, run).run_id)
-    views = publish_views(store.spark, *map(store.place, (RECORDS, LEAVES, ERRORS)), schemas)
+    check_complete(store, load(store, payloads, run, sources=sources).run_id)
+    views = publish_store(store, schemas)
     return read_views(store.spark, [view for view in views if view.layer == "reporting"])
 
 
@@ -61,9 +64,8 @@ def onboard_feed(
     usual = {report.anchor.get("source_table") for report in REPORTS} - {None}
     names = {source: prefix + source for source in usual}
     reports = for_sources(names)
-    load(store, unwrap_feed(spread(feed), prefix), run)
-    places = map(store.place, (RECORDS, LEAVES, ERRORS))
-    views = publish_views(store.spark, *places, schemas, reports)
+    load(store, unwrap_feed(spread(feed), prefix), run, sources=sorted(names.values()))
+    views = publish_store(store, schemas, reports)
     only_source = {report.name: report.anchor.get("source_table") for report in reports}
     shown = [it for it in views if it.name in only_source or it.name == "xml_run_reconciliation"]
 
@@ -106,6 +108,12 @@ def report_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [lines(name, rows) for name, rows in reports.items()])
 
 
+def compare_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Count each distinct row of two results of :func:`report_lines` in the one and the other."""
+    counted = before.selectExpr("*", "1 AS rows_before"), after.selectExpr("*", "1 AS rows_after")
+    return add_up(before.columns, *counted)
+
+
 def _folder_name(anchor_field: str) -> str:
     """Spell out all but letters and digits, so that no field name can point to another folder."""
     spelled = [c if c.isascii() and c.isalnum() else f"-{ord(c):x}-" for c in anchor_field]

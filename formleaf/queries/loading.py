@@ -8,7 +8,7 @@ from formleaf.operators.audit import row_counts
 from formleaf.plans import load, recovery, reporting, retention
 from formleaf.plans.current import CurrentDocuments
 from formleaf.plans.publish import ViewSchemas
-from formleaf.sources.dataset import Dataset
+from formleaf.sources.dataset import FORM_TABLES, Dataset
 from formleaf.sources.stores import FolderStore
 from formleaf.workspace import scratch_folder
 
@@ -28,7 +28,8 @@ def forms_to_reports(spark: SparkSession, data_dir: str, output: str | None = No
     output = output or scratch_folder(spark, "reports")
     schemas = ViewSchemas("forms_validation", "forms_reporting", f"{output}/schemas")
     store = FolderStore(spark, f"{output}/core")
-    views = reporting.forms_to_views(Dataset(spark, data_dir).payloads, store, schemas)
+    payloads = Dataset(spark, data_dir).payloads
+    views = reporting.forms_to_views(payloads, store, schemas, sources=list(FORM_TABLES))
     return reporting.report_lines(views)
 
 

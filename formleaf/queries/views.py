@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formleaf.operators import reports, validation
 from formleaf.operators.parse import parse
 from formleaf.operators.shred import Run, table_rows
-from formleaf.plans import publish
+from formleaf.plans import dashboards, publish
 from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources.dataset import Dataset
 from formleaf.workspace import scratch_folder
@@ -87,4 +87,4 @@ def materialize_va_person(
 ) -> DataFrame:
     """Store the va person view as the external table gold_va_person, for dashboards to import."""
     location = f"{output or scratch_folder(spark, 'tables')}/gold/va_person"
-    return publish.materialize(va_person(spark, data_dir), "gold_va_person", location)
+    return dashboards.materialize(va_person(spark, data_dir), "gold_va_person", location)

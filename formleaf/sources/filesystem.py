@@ -12,7 +12,7 @@ ANY_FILE_AGE = "365000d"
 
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system and path objects for ``path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -22,13 +22,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
-    """Count the entries of ``folder`` whose name matches a glob; 0 if there is no such folder."""
+def _entries(spark: SparkSession, folder: str, pattern: str):
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
-        return 0
-    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return len(file_system.listStatus(hadoop_path, name_filter))
+        return []
+    name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return file_system.listStatus(hadoop_path, name_filter)
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """Count the entries of ``folder`` whose name matches a glob; 0 if there is no such folder."""
+    return len(_entries(spark, folder, pattern))
+
+
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the names of those entries."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
 
 
 def size(spark: SparkSession, folder: str) -> int:

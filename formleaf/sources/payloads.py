@@ -1,10 +1,10 @@
 """Read form tables into one shape: source, key, XML bytes and time of submission."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.functions.transport import TRANSPORTS, decode_payload
@@ -30,10 +30,37 @@ class PayloadLayout:
 DEFAULT_LAYOUT = PayloadLayout()
 
 
+class SourceTally:
+    """Counts the rows of some sources while a job reads them, without a scan of its own."""
+
+    def __init__(self, sources: Sequence[str]):
+        self._sources, self._observation = list(sources), Observation()
+
+    def watch(self, payloads: DataFrame) -> DataFrame:
+        """Return ``payloads`` with the counters attached.
+
+        Let no shuffle follow before the result is written: only in a job's last stage does Spark
+        count a task once, however often it runs.
+        """
+        if not self._sources:
+            return payloads
+        counts = [F.count_if(F.col("source_table") == source) for source in self._sources]
+        return payloads.observe(self._observation, F.array(counts).alias("rows"))
+
+    def counts(self) -> dict[str, int]:
+        """Wait for the first job that reads the watched rows, and return their number by source."""
+        return dict(zip(self._sources, self._observation.get["rows"])) if self._sources else {}
+
+
 def combine_forms(
-    tables: Mapping[str, DataFrame], layout: PayloadLayout = DEFAULT_LAYOUT
+    tables: Mapping[str, DataFrame],
+    layout: PayloadLayout = DEFAULT_LAYOUT,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Label each table's rows with its source name and stack them. Works on streams too."""
+    """Label each table's rows with its source name and stack them. Works on streams too.
+
+    The ``carried`` columns are kept as they are.
+    """
     if not tables:
         raise ValueError("Name at least one source table.")
     submitted_at = F.col(layout.time_column) if layout.time_column else F.lit(None)
@@ -41,6 +68,7 @@ def combine_forms(
         F.col(layout.key_column).cast("string").alias("source_record_key"),
         decode_payload(F.col(layout.payload_column), F.lit(layout.transport)).alias("payload"),
         submitted_at.cast("timestamp").alias("submitted_at"),
+        *carried,
     ]
     labelled = [
         table.select(F.lit(source).alias("source_table"), *columns)

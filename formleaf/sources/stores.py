@@ -1,16 +1,29 @@
 """The home of the core tables: Parquet folders, or tables in a catalog schema."""
 
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from formleaf.functions.quoting import dotted, literal
-from formleaf.schemas import ERRORS, LEAVES, RECORDS, TABLE_SCHEMAS, CoreTables
+from formleaf.schemas import (
+    ERRORS,
+    LEAVES,
+    LEDGER_SCHEMAS,
+    RECORDS,
+    RUN_ID_PATTERN,
+    TABLE_SCHEMAS,
+    CoreTables,
+)
 from formleaf.sources import filesystem
+from formleaf.sources.ledger import RunLedger, id_set
 from formleaf.sources.tables import replace_table
 
+_SCHEMAS = TABLE_SCHEMAS | LEDGER_SCHEMAS
 _PARTITIONED_BY_RUN = ["# Partition Information", "# col_name", "run_id"]
 
 
@@ -20,12 +33,20 @@ def create_schema(spark: SparkSession, name: str, location: str | None = None) -
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {dotted(name)}{placed}")
 
 
+def among_runs(run_ids: Collection[str]) -> Column:
+    """Tell whether a row belongs to one of the runs. It is never null."""
+    return F.isnotnull("run_id") & F.col("run_id").isin(sorted(id_set(run_ids)))
+
+
 class ChangedInputError(RuntimeError):
     """A run has stored rows that its input no longer gives, in a table that can only grow."""
 
 
 class CoreStore(ABC):
-    """Append-only tables to which each run adds its rows once, however often it is attempted."""
+    """Append-only tables to which each run adds its rows once, however often it is attempted.
+
+    Readers see a run once it has finished, and until it is withdrawn; see :class:`RunLedger`.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,8 +60,12 @@ class CoreStore(ABC):
         """Tell whether a table has been created."""
 
     @abstractmethod
-    def read(self, table: str) -> DataFrame:
-        """Read a table in its declared schema. It is empty if nothing was written yet."""
+    def _scan(self, table: str, run_ids: Collection[str] | None) -> DataFrame:
+        """Read a table that exists. Rows of other runs than ``run_ids`` may be left out."""
+
+    @abstractmethod
+    def _append(self, table: str, rows: DataFrame) -> None:
+        """Append to a table without partitions, creating it if need be."""
 
     @abstractmethod
     def keeps_runs_apart(self, table: str) -> bool:
@@ -50,30 +75,60 @@ class CoreStore(ABC):
     def _write(self, table: str, rows: DataFrame, run_id: str, is_new: bool) -> None:
         """Replace the partition of an earlier attempt if there is one, and otherwise append."""
 
+    @cached_property
+    def ledger(self) -> RunLedger:
+        """The account of this store's runs."""
+        return RunLedger(self)
+
+    def stored(self, table: str, run_ids: Collection[str] | None = None) -> DataFrame:
+        """Read all that a table holds, or all of some runs, whether they are hidden or not.
+
+        It has its declared schema, and is empty if nothing was written yet.
+        """
+        if not self.has(table):
+            return filesystem.no_rows(self.spark, _SCHEMAS[table])
+        rows = self._scan(table, run_ids).select(_SCHEMAS[table].names)
+        return rows if run_ids is None else rows.where(among_runs(run_ids))
+
+    def read(self, table: str, run_ids: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`stored`, without hidden runs. Filters on ``run_id`` prune its partitions."""
+        return self._visible([table], run_ids)[0]
+
+    def tables(self, run_ids: Collection[str] | None = None) -> CoreTables:
+        """Read the three core tables with the same runs in each, or only what some runs added."""
+        return CoreTables(*self._visible([RECORDS, LEAVES, ERRORS], run_ids))
+
+    def _visible(self, tables: list[str], run_ids: Collection[str] | None) -> list[DataFrame]:
+        # A run that opens or finishes while the files are listed may be only partly among them.
+        hidden = self.ledger.hidden()
+        scans = [self.stored(table, run_ids) for table in tables]
+        hidden |= self.ledger.hidden()
+        return [scan.where(~among_runs(hidden)) if hidden else scan for scan in scans]
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append to one of the ledger tables. Columns that ``rows`` lacks are null."""
+        declared = filesystem.no_rows(rows.sparkSession, LEDGER_SCHEMAS[table])
+        self._append(table, declared.unionByName(rows, allowMissingColumns=True))
+
     def write_run(self, table: str, rows: DataFrame, run_id: str, is_new: bool = False) -> None:
         """Store one run's rows without doubling those of an earlier attempt at the same run.
 
         ``is_new`` promises that there was none, which saves searching the table for it.
         """
         if not (is_new or self.keeps_runs_apart(table)):
-            stored = self._rows_of(table, run_id)
+            stored = self.stored(table, [run_id])
             rows = rows if stored.isEmpty() else rows.exceptAll(stored)
         self._write(table, rows, run_id, is_new)
 
     def check_restart(self, table: str, rows: DataFrame, run_id: str) -> None:
         """Raise if :meth:`write_run` would leave rows of an earlier attempt beside ``rows``."""
-        if self.keeps_runs_apart(table) or self._rows_of(table, run_id).exceptAll(rows).isEmpty():
+        if self.keeps_runs_apart(table) or self.stored(table, [run_id]).exceptAll(rows).isEmpty():
             return
         raise ChangedInputError(
             f"The input of run {run_id} has changed since it wrote to {self.place(table)}. "
             "Restore the input, or load it as a new run."
         )
 
-    def tables(self, run_id: str | None = None) -> CoreTables:
-        """Read the three core tables, or only what one run added to them."""
-        of_run = F.lit(True) if run_id is None else F.col("run_id") == run_id
-        return CoreTables(*[self.read(table).where(of_run) for table in (RECORDS, LEAVES, ERRORS)])
-
     def note(self, name: str) -> dict:
         """Read a progress note that is kept beside the tables."""
         return filesystem.read_note(self.spark, self._note_path(name))
@@ -89,9 +144,6 @@ class CoreStore(ABC):
     def _note_path(self, name: str) -> str:
         return f"{self.folder}/_progress/{name}.json"
 
-    def _rows_of(self, table: str, run_id: str) -> DataFrame:
-        return self.read(table).where(F.col("run_id") == run_id)
-
 
 class FolderStore(CoreStore):
     """Parquet tables at ``<folder>/<table>``, with a partition ``run=<id>`` for each run.
@@ -108,8 +160,22 @@ class FolderStore(CoreStore):
     def has(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.place(table))
 
-    def read(self, table: str) -> DataFrame:
-        return filesystem.read_if_present(self.spark, self.place(table), TABLE_SCHEMAS[table])
+    def _scan(self, table: str, run_ids: Collection[str] | None) -> DataFrame:
+        place, schema = self.place(table), _SCHEMAS[table]
+        if not filesystem.count_entries(self.spark, place, "run=*"):
+            return self.spark.read.schema(schema).parquet(place)
+        folders = [place]
+        if run_ids is not None:
+            # Naming the partitions saves even listing the files of all other runs.
+            valid = filter(re.compile(RUN_ID_PATTERN).fullmatch, id_set(run_ids))
+            wanted = (f"{place}/run={run_id}" for run_id in valid)
+            if not (folders := [it for it in wanted if filesystem.exists(self.spark, it)]):
+                return filesystem.no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType([*schema, StructField("run", StringType())]))
+        return reader.option("basePath", place).parquet(*folders).withColumn("run_id", F.col("run"))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.place(table))
 
     def keeps_runs_apart(self, table: str) -> bool:
         return not filesystem.count_entries(self.spark, self.place(table), "*.parquet")
@@ -118,7 +184,7 @@ class FolderStore(CoreStore):
         if self.keeps_runs_apart(table):
             replace_table(rows, f"{self.place(table)}/run={run_id}")
         else:
-            rows.write.mode("append").parquet(self.place(table))
+            self._append(table, rows)
 
 
 class CatalogStore(CoreStore):
@@ -146,13 +212,22 @@ class CatalogStore(CoreStore):
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(dotted(self.place(table)))
 
-    def read(self, table: str) -> DataFrame:
+    def _scan(self, table: str, run_ids: Collection[str] | None) -> DataFrame:
         name = dotted(self.place(table))
-        if not self.has(table):
-            return filesystem.no_rows(self.spark, TABLE_SCHEMAS[table])
         # Another session, such as that of a stream, may have added files since the last read.
         self.spark.catalog.refreshTable(name)
-        return self.spark.table(name).select(TABLE_SCHEMAS[table].names)
+        return self.spark.table(name)
+
+    def _create(self, table: str, layout: str = "") -> None:
+        create_schema(self.spark, self.schema)
+        name, columns = dotted(self.place(table)), _SCHEMAS[table].toDDL()
+        table_format = dotted(self.table_format)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {table_format} {layout}")
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        if not self.has(table):
+            self._create(table)
+        rows.write.insertInto(dotted(self.place(table)))
 
     def keeps_runs_apart(self, table: str) -> bool:
         if not self.has(table):
@@ -168,9 +243,7 @@ class CatalogStore(CoreStore):
             layout = "PARTITIONED BY (run_id)"
             if buckets:
                 layout += f" CLUSTERED BY (doc_key) INTO {buckets:d} BUCKETS"
-            create_schema(self.spark, self.schema)
-            columns, table_format = TABLE_SCHEMAS[table].toDDL(), dotted(self.table_format)
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {table_format} {layout}")
+            self._create(table, layout)
         if buckets:
             rows = rows.repartition(buckets, "doc_key")
         rows = rows.select(self.spark.table(name).columns)

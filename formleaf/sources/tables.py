@@ -19,7 +19,7 @@ _CHANGES = "_changes"
 _OWN_FILES = f"{{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary,{_CHANGES}}}"
 
 
-def _claim(spark: SparkSession, folder: str) -> None:
+def claim_folder(spark: SparkSession, folder: str) -> None:
     """Mark an unused folder as a job's output, or raise unless it holds only such output."""
     parent, _, name = filesystem.qualified(spark, folder).rpartition("/")
     # The mark lies beside the folder, where an overwrite does not take it away.
@@ -36,7 +36,7 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
 
     A folder that this function did not fill is refused, so that a mistyped path cannot cost data.
     """
-    _claim(rows.sparkSession, folder)
+    claim_folder(rows.sparkSession, folder)
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

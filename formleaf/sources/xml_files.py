@@ -1,25 +1,20 @@
-"""Read a folder of XML files as payloads: one document per file, keyed by its exact base name.
+"""Read a folder of XML files as payloads: one document per file, keyed by its exact name.
 
-A file counts if its name ends in lower-case ``.xml`` and does not start with a dot. Spark's own
-file source will not do: it passes over empty files and names that start with an underscore, fails
-on a colon, and as a stream repeats files whose name has a bracket. So the folder is listed once,
-into a table of names that can be filtered, and the executors open just the files that are left.
+Spark's own file source will not do: it passes over empty files and names that start with an
+underscore, fails on a colon, and as a stream repeats files whose name has a bracket. So the folder
+is listed into a table of names that can be filtered, and the executors open those that are left.
 """
 
 import math
-import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from formleaf.sources import filesystem
+from formleaf.sources.listing import WHOLE_FOLDER, connect, list_xml_files
 from formleaf.workspace import pin
 
 DEFAULT_SOURCE = "va"
@@ -27,59 +22,26 @@ BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as parsing this much of it.
 OPEN_COST_BYTES = 16 << 10
 
-_LISTING = "name string, size long"
-_NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 << 20
-
-
-def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, '/:@')}")
-
-
-def _counts(name: str) -> bool:
-    return name.endswith(".xml") and not name.startswith(".")
-
-
-def _entries(uri: str) -> Iterator[tuple[str, int]]:
-    """Yield the name and size of each XML file. A mounted folder is read entry by entry."""
-    file_system, folder = _connect(uri)
-    if isinstance(file_system, arrow_fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            files = (it for it in entries if _counts(it.name) and it.is_file())
-            yield from ((it.name, it.stat().st_size) for it in files)
-    else:
-        entries = file_system.get_file_info(arrow_fs.FileSelector(folder))
-        files = (it for it in entries if _counts(it.base_name) and it.is_file)
-        yield from ((it.base_name, it.size) for it in files)
-
-
-def _list(_: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    entries = _entries(uri)
-    while some := list(islice(entries, _NAMES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*some)), names=["name", "size"])
+_OPENED = pa.schema({"source_record_key": pa.string(), "payload": pa.binary()})
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _connect(uri)
+    file_system, folder = connect(uri)
     files, size = [], 0
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
-        with file_system.open_input_file(f"{folder}/{name}") as file:
-            files.append({"source_record_key": name, "payload": file.read()})
-        size += len(files[-1]["payload"]) + OPEN_COST_BYTES
+        try:
+            with file_system.open_input_file(f"{folder}/{name}") as file:
+                payload = file.read()
+        except FileNotFoundError:
+            payload = None
+        files.append({"source_record_key": name, "payload": payload})
+        size += len(payload or b"") + OPEN_COST_BYTES
         if size >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(files)
+            yield pa.RecordBatch.from_pylist(files, _OPENED)
             files, size = [], 0
     if files:
-        yield pa.RecordBatch.from_pylist(files)
-
-
-def list_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the ``name`` and ``size`` of every XML file that lies directly in ``folder``."""
-    uri = filesystem.qualified(spark, folder)
-    return spark.range(0, 1, 1, 1).mapInArrow(partial(_list, uri=uri), _LISTING)
+        yield pa.RecordBatch.from_pylist(files, _OPENED)
 
 
 def open_xml_files(
@@ -88,8 +50,12 @@ def open_xml_files(
     source: str = DEFAULT_SOURCE,
     bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """Read the ``listed`` files of ``folder``, in as many tasks as their number and size need."""
-    spark, listed = listed.sparkSession, pin(listed)
+    """Read the ``listed`` files of ``folder``, in as many tasks as their number and size need.
+
+    ``listed`` is read twice, so pin a live listing. A file that has vanished since gives a null
+    payload, which a load quarantines.
+    """
+    spark = listed.sparkSession
     files, size = listed.select(F.count("*"), F.sum(F.col("size") + OPEN_COST_BYTES)).first()
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(files, cores), math.ceil((size or 0) / bytes_per_task))
@@ -98,46 +64,11 @@ def open_xml_files(
     return opened.select(F.lit(source).alias("source_table"), "*")
 
 
-def read_xml_files(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Read every XML file that lies directly in ``folder``."""
-    return open_xml_files(list_xml_files(spark, folder), folder, source)
-
-
-class _Watcher(SimpleDataSourceStreamReader):
-    """Reports the files that were not there at its last look, which at first are all of them."""
-
-    def __init__(self, uri: str):
-        self.uri, self.present = uri, {}
-
-    def initialOffset(self) -> dict:
-        return {"arrivals": 0}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        before, self.present = self.present, dict(_entries(self.uri))
-        new = [entry for entry in self.present.items() if entry[0] not in before]
-        return iter(new), {"arrivals": start["arrivals"] + len(new)}
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return _entries(self.uri)
-
-
-class _DropFolder(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "formleaf_drop_folder"
-
-    def schema(self) -> str:
-        return _LISTING
-
-    def simpleStreamReader(self, schema) -> _Watcher:
-        return _Watcher(self.options["uri"])
-
-
-def watch_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the ``name`` and ``size`` of each XML file as it arrives, however old it is.
-
-    After a restart all names come again, so skip those that have been handled.
-    """
-    spark.dataSource.register(_DropFolder)
-    reader = spark.readStream.format(_DropFolder.name())
-    return reader.option("uri", filesystem.qualified(spark, folder)).load()
+def read_xml_files(
+    spark: SparkSession,
+    folder: str,
+    source: str = DEFAULT_SOURCE,
+    prefixes: Sequence[str] = WHOLE_FOLDER,
+) -> DataFrame:
+    """Read every XML file that lies directly in ``folder``, or those with one of the prefixes."""
+    return open_xml_files(pin(list_xml_files(spark, folder, prefixes)), folder, source)

@@ -1,7 +1,7 @@
 """Shred forms into the core tables as they arrive, exactly once across restarts."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from formleaf.functions import ids
 from formleaf.functions.outline import DEFAULT_RULES, TagRules
 from formleaf.operators.shred import Run, shred
 from formleaf.operators.skew import prefilter
-from formleaf.plans.load import load_unhandled, store_run
-from formleaf.schemas import SUBMISSION
+from formleaf.plans.incremental import load_or_resume
+from formleaf.plans.load import store_run
+from formleaf.schemas import SUBMISSION, SUBMISSIONS
 from formleaf.sources import filesystem
+from formleaf.sources.listing import WHOLE_FOLDER, watch_xml_files
 from formleaf.sources.stores import CoreStore
-from formleaf.sources.xml_files import DEFAULT_SOURCE, open_xml_files, watch_xml_files
+from formleaf.sources.xml_files import DEFAULT_SOURCE, open_xml_files
 from formleaf.streaming.base import first_arrivals, start
-from formleaf.workspace import staged
+from formleaf.workspace import pin, staged
 
 
 def _batch_loader(
@@ -61,20 +63,22 @@ def ingest_folder(
     interval: str | None = None,
     source: str = DEFAULT_SOURCE,
     rules: TagRules = DEFAULT_RULES,
+    prefixes: Sequence[str] = WHOLE_FOLDER,
 ) -> StreamingQuery:
     """Watch a drop folder and load or quarantine each XML file once.
 
     A file is known by its name. The names that ``store`` has handled for this source are taken out
-    before anything is opened, so no file is read again, even if it has been rewritten.
+    before anything is opened, so no file is read again, even if it has been rewritten. Only a file
+    that vanished before it could be read is tried again if it comes back. A look at the folder that
+    finds nothing new starts no run.
     """
 
-    def load_files(arrived: DataFrame, _batch_id: int) -> None:
-        def unread(handled: DataFrame) -> DataFrame:
-            of_source = handled.where(F.col("source_table") == source)
-            names = of_source.select(F.col("source_record_key").alias("name"))
-            new = arrived.join(prefilter(names, arrived, ["name"]), "name", "left_anti")
-            return open_xml_files(new, folder, source)
+    def load_files(listed: DataFrame, _batch_id: int) -> None:
+        present, submissions = pin(listed), store.read(SUBMISSIONS)
+        was_read = (F.col("source_table") == source) & F.isnotnull("content_hash")
+        handled = submissions.where(was_read).select(F.col("source_record_key").alias("name"))
+        new = pin(present.join(prefilter(handled, present, ["name"]), "name", "left_anti"))
+        if not new.isEmpty():
+            load_or_resume(store, open_xml_files(new, folder, source), None, rules, [source])
 
-        load_unhandled(store, unread, rules=rules)
-
-    return start(watch_xml_files(store.spark, folder), load_files, checkpoint, interval)
+    return start(watch_xml_files(store.spark, folder, prefixes), load_files, checkpoint, interval)

@@ -1,10 +1,14 @@
 """One Spark session, and the data folders that the tests share."""
 
 import os
+import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
+from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.session import build_session
+from formleaf.sources.stores import CatalogStore, FolderStore
 from tests.support import samples
 
 # The tests run thousands of tiny jobs, on which the optimising compiler never pays for itself.
@@ -57,3 +61,14 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the generated tables, the hand-built odd ones, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["folder", "plain files", "catalog"])
+def store(request, spark, tmp_path):
+    """Each kind of store without any rows: the second has tables that lack run partitions."""
+    if request.param == "catalog":
+        return CatalogStore(spark, f"core_{uuid.uuid4().hex}")
+    for table in (RECORDS, LEAVES, ERRORS) if request.param == "plain files" else ():
+        (tmp_path / "core" / table).mkdir(parents=True)
+        pq.write_table(samples.arrow_table(table, []), tmp_path / "core" / table / "0.parquet")
+    return FolderStore(spark, tmp_path / "core")

@@ -17,6 +17,12 @@ def stored_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def sizes(store, run_id=None):
+    """Count the records, leaves and errors that readers see in a store."""
+    tables = store.tables(run_id)
+    return tables.records.count(), tables.leaves.count(), tables.errors.count()
+
+
 def bag(rows, columns):
     def comparable(value):
         return f"{value:.9f}" if isinstance(value, float) else value

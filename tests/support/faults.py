@@ -1,6 +1,9 @@
-"""Ways to make a job stop halfway."""
+"""Ways to make a job stop halfway, or fail if it opens a file."""
 
+import os
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -20,3 +23,25 @@ def stopping_at(store, table, keep=None):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(store, "write_run", failing)
         yield
+
+
+def files_of(*tables):
+    return [Path(unquote(urlparse(uri).path)) for table in tables for uri in table.inputFiles()]
+
+
+@contextmanager
+def unreadable(files):
+    """Fill files with zeros on purpose, keeping their sizes and times, and restore them after."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert saved
+
+    def rewrite(change):
+        for file, (content, moment) in saved.items():
+            file.write_bytes(change(content))
+            os.utime(file, ns=(moment, moment))
+
+    rewrite(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        rewrite(bytes)

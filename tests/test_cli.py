@@ -1,12 +1,13 @@
 """The command line, from source tables to a stored report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from formleaf.cli import main
 from formleaf.schemas import RECORDS, SUBMISSIONS
 from formleaf.sources.stores import FolderStore
 from tests.support import by_hand
-from tests.support.samples import TWO_PEOPLE
+from tests.support.samples import TWO_PEOPLE, arrow_table
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def test_load_publish_materialize_and_refresh(spark, given_dir, tmp_path, run):
 
     schemas = "--validation-schema cli_v --reporting-schema cli_r"
     printed = run(f"publish {tmp_path}/core {schemas} --va-source own")
-    assert len(printed.splitlines()) == 11
+    assert len(printed.splitlines()) == 15
     run(f"materialize cli_r.vw_va_person cli_r.people {tmp_path}/people")
     assert spark.table("cli_r.people").count() == spark.table("cli_r.vw_va_person").count() > 0
     assert int(run(f"refresh-locations {tmp_path}/core {tmp_path}/places").split()[0]) > 0
@@ -54,3 +55,27 @@ def test_list_and_run_ready_made_jobs(spark, given_dir, tmp_path, run):
     with pytest.raises(SystemExit, match="needs a --cutoff"):
         run(f"run erase_expired_persons {given_dir}")
     assert "|archive|" not in run(f"run archive_superseded_loads {given_dir} --cutoff 2000-01-01")
+
+
+def test_the_nightly_job_and_the_care_of_its_runs(spark, tmp_path, run):
+    core, inbox = tmp_path / "core", tmp_path / "inbox"
+    inbox.mkdir()
+    nightly = f"dashboards {core} {tmp_path}/gold --source va={inbox} --table-prefix cli_"
+    for night in (1, 2):
+        form = f"k{night}", TWO_PEOPLE.replace('"R1"', f'"R{night}"'), None
+        pq.write_table(arrow_table("va_forms", [form]), inbox / f"{night}.parquet")
+        printed = run(f"{nightly} --incremental --run-id night-{night}")
+        assert "1 loaded" in printed and f"{night} rows in cli_va_incident" in printed
+
+    assert "gone" in run(f"withdraw {core} night-1 --preview")
+    assert "withdrawn" not in run(f"runs {core}")
+    run(f"withdraw {core} night-1 --reason mistaken")
+    assert "mistaken" in run(f"runs {core}")
+    assert run(f"reinstate {core} night-1 night-2") == "1 runs reinstated\n"
+
+    assert "intact" in run(f"verify {core}")
+    stray = arrow_table(RECORDS, [{"source_table": "va", "doc_key": "stray"}])
+    pq.write_table(stray, core / RECORDS / "run=night-2" / "stray.parquet")
+    with pytest.raises(SystemExit, match="differ"):
+        run(f"verify {core} night-2")
+    assert run(f"adopt {core}").endswith("1 runs adopted\n")

@@ -8,16 +8,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from formleaf.operators.shred import Run
-from formleaf.plans import current, load, recovery
+from formleaf.plans import current, load, recovery, runs
 from formleaf.queries import loading, plain_sql
-from formleaf.schemas import ERRORS, LEAVES, RECORDS, SUBMISSIONS
+from formleaf.schemas import ERRORS, LEAVES, RECORDS
 from formleaf.sources import tables
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
 from formleaf.sources.tables import KeyedTable
 from tests.support import by_hand
 from tests.support.compare import assert_rows, run_sql, stored_rows
-from tests.support.faults import stopping_at
+from tests.support.faults import files_of, stopping_at, unreadable
 from tests.support.samples import JULY, payload_frame, report, section
 
 
@@ -115,9 +115,8 @@ def test_a_merge_or_compaction_that_is_cut_off_loses_nothing(keyed, monkeypatch,
         assert not any("_changes" in file for file in table.read().inputFiles())
 
 
-def towns(store, folder, kept="true"):
-    records, leaves = (store.read(table).where(kept) for table in (RECORDS, LEAVES))
-    table = current.refresh_locations(records, leaves, str(folder))
+def towns(store, folder):
+    table = current.refresh_locations(store, str(folder))
     return sorted(table.select("incident_id", "town").collect())
 
 
@@ -139,7 +138,6 @@ def test_refreshing_locations_rewrites_only_what_changed(spark, tmp_path):
         ("D", "late"),
     ]
     assert earlier_files.items() <= data_files(folder).items()
-    assert towns(store, folder, kept="doc_id != 'A'") == [("B", "b3"), ("D", "late")]
 
 
 def test_a_run_that_is_finished_days_late_reaches_the_locations(spark, tmp_path):
@@ -153,23 +151,53 @@ def test_a_run_that_is_finished_days_late_reaches_the_locations(spark, tmp_path)
     assert towns(store, folder) == towns(store, tmp_path / "rebuilt") == [("A", "a"), ("B", "b")]
 
 
-def test_a_refresh_notices_a_run_that_was_rewritten_at_the_same_size(spark, tmp_path):
+def test_a_refresh_opens_no_file_without_news_and_no_earlier_leaves_with_news(spark, tmp_path):
     store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
-    with stopping_at(store, SUBMISSIONS):
-        load.load(store, payload_frame(spark, [("k", located("A", "a"))]), Run("r1"))
+    load.load(store, payload_frame(spark, [("k", located("A", "a")), ("k", located("B", "old"))]))
+    assert towns(store, folder) == [("A", "a"), ("B", "old")]
+    with unreadable([*files_of(*vars(store.tables()).values()), *data_files(folder)]):
+        current.refresh_locations(FolderStore(spark, tmp_path / "core"), str(folder))
+    with unreadable(files_of(store.read(LEAVES))):
+        load.load(store, payload_frame(spark, [("k", located("B", "new"))]))
+        assert towns(store, folder) == [("A", "a"), ("B", "new")]
+
+
+def test_a_refresh_follows_withdrawals_and_reinstatements(spark, store, tmp_path):
+    for run_id in ("first", "second"):
+        load.load(store, payload_frame(spark, [("k", located("A", run_id))]), Run(run_id))
+    assert towns(store, tmp_path / "locations") == [("A", "second")]
+    for decide, town in ((runs.withdraw_runs, "first"), (runs.reinstate_runs, "second")):
+        decide(store, ["second"])
+        assert towns(store, tmp_path / "locations") == [("A", town)]
+
+
+def test_a_refresh_notices_a_run_that_was_rewritten_at_the_same_size_or_erased(spark, tmp_path):
+    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
+
+    def rewrite(name, rows=1):
+        payloads = payload_frame(spark, [("k", located(name, name.lower()))])
+        load.export_parquet(payloads.limit(rows), store.folder, Run("r1"))
+
+    rewrite("A")
     assert towns(store, folder) == [("A", "a")]
-    load.load(store, payload_frame(spark, [("k", located("B", "b"))]), Run("r1"))
-    assert towns(store, folder) == [("B", "b")]
+    for rows in (1, 0):
+        rewrite("B", rows)
+        runs.adopt_runs(store)
+        assert towns(store, folder) == [("B", "b")] * rows
 
 
-def test_a_refresh_picks_up_leaves_that_are_stamped_later_than_their_records(spark, tmp_path):
+def test_a_refresh_picks_up_leaves_that_come_in_a_later_run_than_their_records(spark, tmp_path):
+    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
     payloads = payload_frame(spark, [("a", located("A", "late")), ("b", located("B", "b"))])
-    core = load.export_parquet(payloads, f"{tmp_path}/core", Run("r1", JULY))
-    earlier = F.expr("if(doc_id = 'A', ingest_ts - INTERVAL 60 DAYS, ingest_ts)")
-    records, folder = core.records.withColumn("ingest_ts", earlier), f"{tmp_path}/locations"
-    current.refresh_locations(records, core.leaves.where("doc_id = 'B'"), folder)
-    table = current.refresh_locations(records, core.leaves, folder)
-    assert sorted(table.select("incident_id", "town").collect()) == [("A", "late"), ("B", "b")]
+    core = load.export_parquet(payloads, f"{tmp_path}/export", Run("r1", JULY))
+    core.records.write.parquet(store.place(RECORDS))
+    for doc_id, run_id in (("B", "r1"), ("A", "r2")):
+        leaves = core.leaves.where(F.col("doc_id") == doc_id).withColumn("run_id", F.lit(run_id))
+        leaves.write.parquet(store.place(LEAVES), "append")
+        runs.adopt_runs(store, [run_id])
+        earlier_files, shown = data_files(folder), towns(store, folder)
+    assert shown == [("A", "late"), ("B", "b")]
+    assert earlier_files.items() <= data_files(folder).items()
 
 
 def test_replay_quarantine(spark, data_dir, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from formleaf.operators import reports, validation
 from formleaf.operators.shred import Run
-from formleaf.plans import load, publish, reporting
+from formleaf.plans import dashboards, load, publish, reporting
 from formleaf.queries import loading, plain_sql, views
 from formleaf.schemas import ERRORS, FIELD_MAP_SCHEMA, LEAVES, RECORDS
 from formleaf.sources.stores import FolderStore, open_store
@@ -120,7 +120,7 @@ def test_materialize_va_person(spark, data_dir, tmp_path):
 def test_materializing_does_not_drop_a_managed_table(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
-        publish.materialize(spark.range(1), "precious", str(tmp_path))
+        dashboards.materialize(spark.range(1), "precious", str(tmp_path))
     assert spark.table("precious").count() == 3
 
 

@@ -15,6 +15,7 @@ from formleaf.sources.xml_files import open_xml_files
 from formleaf.streaming import base, incidents, ingest, monitors
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_rows, stored_rows
+from tests.support.faults import unreadable
 from tests.support.samples import JULY, arrow_table, report
 
 
@@ -126,6 +127,36 @@ def test_a_rewritten_file_is_not_opened_again(spark, tmp_path, monkeypatch):
     assert sorted(opened) == [name for name, _ in loaded]
 
 
+def test_a_restart_without_new_files_opens_none_and_starts_no_run(spark, tmp_path, monkeypatch):
+    store, drop = FolderStore(spark, tmp_path / "core"), tmp_path / "drop"
+    (drop / "monday").mkdir(parents=True)
+    (drop / "monday" / "a.xml").write_text("<r/>")
+    watch = partial(ingest.ingest_folder, str(drop), store, prefixes=["monday/", "tuesday/"])
+    watch(f"{tmp_path}/progress").awaitTermination()
+    monkeypatch.delattr(ingest, "open_xml_files")
+    for checkpoint in ("progress", "a new one"):
+        watch(f"{tmp_path}/{checkpoint}").awaitTermination()
+    assert [row.source_record_key for row in store.read(RECORDS).collect()] == ["monday/a.xml"]
+    assert store.ledger.runs().count() == 1
+    offsets = [file.read_text() for file in (tmp_path / "progress" / "offsets").glob("[0-9]*")]
+    assert len(offsets) == 2 and all('"tick"' in it and "a.xml" not in it for it in offsets)
+
+
+def test_a_file_that_vanished_is_quarantined_and_read_if_it_returns(spark, tmp_path, monkeypatch):
+    store, drop = FolderStore(spark, tmp_path / "core"), tmp_path / "drop"
+    drop.mkdir()
+
+    def take_away_and_open(*arguments):
+        (drop / "shy.xml").unlink()
+        return open_xml_files(*arguments)
+
+    for opener in (take_away_and_open, open_xml_files):
+        (drop / "shy.xml").write_text("<r/>")
+        monkeypatch.setattr(ingest, "open_xml_files", opener)
+        ingest.ingest_folder(str(drop), store, f"{tmp_path}/progress").awaitTermination()
+    assert sorted(row.parsed for row in outcomes(store).collect()) == [False, True]
+
+
 def test_incident_table_follows_the_newest_versions(spark, filled_dir, tmp_path, crash_once):
     table = incidents.incident_table(spark, f"{tmp_path}/incidents")
     for forms in form_streams(spark, filled_dir, tmp_path):
@@ -170,3 +201,24 @@ def test_field_coverage_and_notices(spark, filled_dir, tmp_path, crash_once):
     assert_matches_sql(monitors.field_coverage(spark, folder), coverage, filled_dir)
     notices = monitors.field_notices(spark, folder).select("source_table", "field")
     assert_matches_sql(notices, f"SELECT source_table, field FROM ({coverage})", filled_dir)
+
+
+def test_a_coverage_batch_reads_and_updates_only_its_own_keys(spark, tmp_path):
+    inbox, folder = tmp_path / "leaves", f"{tmp_path}/fields"
+    inbox.mkdir()
+
+    def arrive(name, documents):
+        rows = [{"source_table": "va", "field": "Town", "doc_id": str(it)} for it in documents]
+        pq.write_table(arrow_table(LEAVES, rows), inbox / f"{name}.parquet")
+        leaves = base.stream_leaves(spark, str(inbox))
+        query = monitors.track_field_coverage(leaves, folder, f"{tmp_path}/progress")
+        query.awaitTermination()
+        return {it.operatorName: it for it in query.lastProgress.stateOperators}["dedupe"]
+
+    arrive("history", range(5000))
+    with unreadable([inbox / "history.parquet"]):
+        state = arrive("news", [7, 5000, 5000])
+    assert (state.numRowsTotal, state.numRowsUpdated) == (5001, 1)
+    assert state.customMetrics["rocksdbGetCount"] < 10
+    assert monitors.field_coverage(spark, folder).first()[:4] == ("va", "Town", 5003, 5001)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
