@@ -4,10 +4,14 @@ People are never compared all with all. Combinations of details, and of their ha
 that lead a newcomer to a few known people. Those are weighed against each other, and against the
 newcomer being new, in the manner of Fellegi and Sunter (1969). How often details agree for one
 person, and how often by chance, is learned from the known rows.
+
+However many people share a name, none is left out and none is weighed singly. Namesakes are weighed
+as one group, as if their dates of birth differed from the newcomer's; only those with a similar
+date are then looked up, and their weight is raised.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +26,6 @@ MIN_SCORE = 0.5
 # The dates that are typed when a date of birth is not known.
 PLACEHOLDER_BIRTH_DATES = ("1900-01-01",)
 
-# A key that more people share is too coarse by itself, and is refined by another detail.
-CROWD = 32
-
 # What is expected of 20 pairs of entries for one person, before any pair has been seen.
 PRIOR_PAIRS = {"same": 18.0, "slip": 1.6, "different": 0.4}
 
@@ -67,39 +68,45 @@ def _halves(text: Column) -> list[Column]:
     return parts
 
 
-def _keys(is_known: bool) -> Column:
-    """List the hashes of every two details of ``profile``, and of those refined by the third."""
-    forename, surname, born = (F.col("profile")[it] for it in DETAILS[:3])
+def _hashes(combinations: list[tuple[Column, ...]]) -> Column:
+    """List a hash of each combination of details in which none is missing."""
+    texts = [reduce(lambda a, b: F.concat(a, F.lit("|"), b), parts) for parts in combinations]
+    return F.transform(F.array_compact(F.array(texts)), lambda it: F.xxhash64(it))
+
+
+def _similar_names(profile: Column) -> list[tuple[Column, Column]]:
+    forename, surname = profile["forename"], profile["surname"]
+    return [(it, surname) for it in _halves(forename)] + [(forename, it) for it in _halves(surname)]
+
+
+def _name_keys(profile: Column) -> Column:
+    """List keys of which two profiles share one if their names are at most a slip apart."""
+    return _hashes(_similar_names(profile))
+
+
+def _date_keys(profile: Column) -> Column:
+    """List keys for the same date and a related name, and for the same name and a similar date."""
+    forename, surname, born = (profile[it] for it in DETAILS[:3])
     anything = F.lit("*")
-    # Someone known without a date of birth is also found by newcomers who have one.
-    undated = F.when(born.isNull() == is_known, "undated")
-    names = [(forename, surname)]
-    names += [(half, surname) for half in _halves(forename)]
-    names += [(forename, half) for half in _halves(surname)]
-    combined = [(*pair, third) for pair in names for third in (anything, born, undated)]
-    combined += [(forename, anything, born), (anything, surname, born)]
-    combined += [(forename, surname, half) for half in _halves(born)[:2]]
-    texts = F.array(*(F.concat(a, F.lit("|"), b, F.lit("|"), c) for a, b, c in combined))
-    return F.explode(F.transform(F.array_compact(texts), lambda it: F.xxhash64(it))).alias("key")
-
-
-def _index(known: DataFrame, crowd: int) -> DataFrame:
-    """List the people of each key, and the share of the key's mentions that they have ``covered``.
-
-    A crowded key lists those who account for a fair part of it. None of the others could outweigh
-    the crowd on that key alone, and a refined key finds any of them whom another detail supports.
+    names = [(forename, anything), (anything, surname)]
+    dates = _halves(born)[:2]
+    return _hashes([(*it, born) for it in names] + [(forename, surname, it) for it in dates])
+
+
+def _candidates(
+    newcomers: DataFrame, register: DataFrame, keys: Callable[[Column], Column]
+) -> DataFrame:
+    """Pair each ``profile`` with the groups of known people that share one of its ``keys``.
+
+    People with the same details form a group, with its ``mentions`` and its ``likeliest`` member.
     """
-    uses = known.select(_keys(True), "known_id", "count").groupBy("key", "known_id")
-    uses = pin(uses.agg(F.sum("count").alias("count")))
-    sizes = uses.groupBy("key").agg(F.count("*").alias("people"), F.sum("count").alias("total"))
-    prominent = (F.col("people") <= crowd) | (F.col("count") * (crowd + 1) > F.col("total"))
-    return (
-        lookup(uses, sizes, ["key"])
-        .where(prominent)
-        .groupBy("key")
-        .agg(F.collect_list("known_id"), F.sum("count") / F.max("total"))
-        .toDF("key", "known_ids", "covered")
+    groups = register.groupBy(F.struct(*DETAILS).alias("details")).agg(
+        F.sum("mentions").alias("mentions"),
+        F.max(F.struct("mentions", "known_id")).alias("likeliest"),
     )
+    asking = newcomers.select("profile", F.explode(keys(F.col("profile"))).alias("key"))
+    listed = groups.withColumn("key", F.explode(keys(F.col("details"))))
+    return lookup(asking, listed, ["key"]).drop("key").distinct()
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -140,20 +147,44 @@ def _chance_of_agreeing(register: DataFrame) -> dict[str, float]:
     return dict.fromkeys([*DETAILS, "full_name"], 1.0) | found
 
 
-def _evidence(rates: dict[str, dict[str, float]], chances: dict[str, float]) -> Column:
-    """Return the log likelihood ratio of a profile and a person. A missing value says nothing."""
+def _odds(rates: dict[str, dict[str, float]], chances: dict[str, float], details: Column) -> Column:
+    """Return the likelihood ratio of a profile and some details. A missing value says nothing."""
 
     def of(detail: str) -> Column:
         chance = chances[detail]
         by_chance = {"same": chance, "slip": min(1.0, chance * LOOKALIKES[detail]), "different": 1}
-        ratios = [math.log(rates[detail][level] / it) for level, it in by_chance.items()]
+        ratios = [rates[detail][level] / it for level, it in by_chance.items()]
         by_level = F.map_from_arrays(F.lit(list(by_chance)), F.lit(ratios))
-        level = _agreement(F.col("profile")[detail], F.col(detail))
-        return F.coalesce(F.try_element_at(by_level, level), F.lit(0.0))
+        level = _agreement(F.col("profile")[detail], details[detail])
+        return F.coalesce(F.try_element_at(by_level, level), F.lit(1.0))
 
     # Names run in families, so the two together prove less than their separate odds suggest.
-    names = F.least(of("forename") + of("surname"), F.lit(-math.log(chances["full_name"])))
-    return names + of("date_of_birth") + of("sex")
+    names = F.least(of("forename") * of("surname"), F.lit(1 / chances["full_name"]))
+    return names * of("date_of_birth") * of("sex")
+
+
+def _some_other_date(born: Column) -> Column:
+    return F.when(born.isNotNull(), "other")
+
+
+def _weigh(
+    newcomers: DataFrame, register: DataFrame, odds: Callable[[Column], Column]
+) -> DataFrame:
+    """Return parts of each profile's total ``weight``, each with its ``best`` single person."""
+    details = F.col("details")
+
+    def weighed(pairs: DataFrame, counted_already: Column) -> DataFrame:
+        rated = pairs.withColumns({"odds": odds(details), "counted": counted_already})
+        weight = F.expr("mentions * greatest(odds - counted, 0)").alias("weight")
+        best = F.expr("struct(likeliest.mentions * odds AS weight, likeliest.known_id)")
+        return rated.select("profile", weight, best.alias("best"))
+
+    blurred = register.withColumn("date_of_birth", _some_other_date(F.col("date_of_birth")))
+    namesakes = weighed(_candidates(newcomers, blurred, _name_keys), F.lit(0.0))
+    is_namesake = F.arrays_overlap(_name_keys(F.col("profile")), _name_keys(details))
+    as_namesake = details.withField("date_of_birth", _some_other_date(details["date_of_birth"]))
+    counted = F.when(is_namesake, odds(as_namesake)).otherwise(0.0)
+    return namesakes.union(weighed(_candidates(newcomers, register, _date_keys), counted))
 
 
 def match_people(
@@ -161,7 +192,6 @@ def match_people(
     is_known: Column,
     min_score: float = MIN_SCORE,
     placeholder_dates: Sequence[str] = PLACEHOLDER_BIRTH_DATES,
-    crowd: int = CROWD,
 ) -> DataFrame:
     """Match each row of ``people`` that is not known to the known person it most resembles.
 
@@ -181,21 +211,16 @@ def match_people(
     mentions = F.sum("count").alias("mentions")
     register = pin(known.groupBy("known_id").agg(mentions, *map(usual, DETAILS)))
     rates = agreement_rates(rows.where(F.isnotnull("known_id")))
-    weight = F.col("mentions") * F.exp(_evidence(rates, _chance_of_agreeing(register)))
+    odds = partial(_odds, rates, _chance_of_agreeing(register))
     # Strangers turn up about as often as people who have been named just once (Good and Turing).
     stranger_weight = register.where("mentions = 1").count() + 1
 
-    candidates = (
-        lookup(unknown.select("profile", _keys(False)), _index(known, crowd), ["key"])
-        .select("profile", F.explode("known_ids").alias("known_id"), "covered")
-        .groupBy("profile", "known_id")
-        .agg(F.max("covered").alias("covered"))
-    )
-    weighed = lookup(candidates, register, ["known_id"]).withColumn("weight", weight)
-    best = F.max(F.struct(F.col("weight") * F.col("covered"), "known_id"))
-    scored = weighed.groupBy("profile").agg(
-        best["known_id"].alias("matched_person_id"),
-        F.round(best["col1"] / (F.sum("weight") + stranger_weight), 9).alias("score"),
+    best, total = F.max("best"), F.sum("weight") + stranger_weight
+    scored = (
+        _weigh(unknown, register, odds)
+        .groupBy("profile")
+        .agg(best["known_id"], F.round(best["weight"] / total, 9))
+        .toDF("profile", "matched_person_id", "score")
     )
     accepted = scored.where(F.col("score") >= min_score)
     matched = lookup(rows.where(F.isnull("known_id")), accepted, ["profile"], "left")

@@ -1,6 +1,7 @@
 """Models are judged on held-out documents, and never learn from them."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from hashlib import md5
 
 import numpy as np
@@ -147,8 +148,7 @@ def test_matching_sees_through_slips_but_does_not_guess(spark):
     assert matched_ids(spark, known, expected) == list(expected.values())
 
 
-@pytest.mark.parametrize("crowd", [1, matching.CROWD])
-def test_a_long_mistyped_name_and_a_rare_namesake_are_matched(spark, crowd):
+def test_a_long_mistyped_name_and_a_rare_namesake_are_matched(spark):
     long_name = "Abcdefghij" * 9
     known = [("long", "Ida", long_name, None, None)]
     known += [("rare", "Joanna", "Brown", "1971-02-03", None)]
@@ -159,13 +159,28 @@ def test_a_long_mistyped_name_and_a_rare_namesake_are_matched(spark, crowd):
         ("Jonna", "Brown", "1971-02-03", None),
         ("Joanna", "Brown", None, None),
     ]
-    assert matched_ids(spark, known, newcomers, crowd=crowd) == ["long", "rare", "rare", "busy"]
+    assert matched_ids(spark, known, newcomers) == ["long", "rare", "rare", "busy"]
+
+
+def test_no_namesake_is_left_out_however_many_there_are(spark):
+    crowds = {"Abbot": 31, "Brown": 32, "Clark": 100}
+    known = [(name, "Sam", name, None, "Female") for name in crowds] * 2
+    known += [(f"{it}{n}", "Sam", it, None, "Male") for it in crowds for n in range(crowds[it])]
+    newcomers = [("Sam", name, None, "Female") for name in crowds]
+    assert matched_ids(spark, known, newcomers, min_score=0.01) == list(crowds)
+
+
+def test_thousands_of_namesakes_are_told_apart_by_their_dates(spark):
+    days = [str(date(1930, 1, 1) + timedelta(7 * n)) for n in range(3000)]
+    known = [(day, "Jo", "Smith", day, None) for day in days] * 2
+    newcomers = [("Jo", "Smith", day, None) for day in (None, *days)]
+    assert matched_ids(spark, known, newcomers) == [None, *days]
 
 
 def test_matching_learns_how_far_a_detail_can_be_trusted(spark):
     def entered_twice(second_date):
         dates = ["1950-06-15", second_date]
-        return [(str(n), f"A{n}a", f"B{n}b", date, None) for n in range(100, 160) for date in dates]
+        return [(str(n), f"A{n}a", f"B{n}b", born, None) for n in range(100, 160) for born in dates]
 
     twins = [(f"t{n}", f"C{n // 2}c", f"D{n // 2}d", None, None) for n in range(200, 400)]
     newcomer = [("A100a", "B100b", "2001-01-01", None)]
