@@ -52,7 +52,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     which a table just aggregated by ``keys`` does not. Joining on the keys' hash as well forces
     that shuffle. Null keys match each other.
     """
-    theirs = [f"_lookup_{key}" for key in keys]
+    taken, prefix = {name.lower() for name in (*rows.columns, *table.columns)}, "_lookup_"
+    while any(name.startswith(prefix) for name in taken):
+        prefix += "_"
+    theirs = [prefix + key for key in keys]
     same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in zip(keys, theirs)]
     renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
     joined = rows.join(renamed, [F.xxhash64(*keys) == F.xxhash64(*theirs), *same_key], how)

@@ -49,6 +49,11 @@ def test_a_lookup_splits_a_hot_key(spark):
     assert joined.where("count = 10000").count() == 10_000
 
 
+def test_a_lookup_leaves_a_column_with_its_working_name_alone(spark):
+    rows = spark.range(2).withColumn("_LOOKUP_id", F.lit("mine"))
+    assert skew.lookup(rows, spark.range(1), ["id"]).collect() == [(0, "mine")]
+
+
 def test_a_recurring_id_neither_multiplies_rows_nor_fills_one_task(spark):
     constants = ["'Location' AS field", "'va' AS source_table", "now() AS ingest_ts"]
     records = hot_ids(spark).selectExpr("*", *constants)
