@@ -176,6 +176,7 @@ def document_shards(spark: SparkSession, data_dir: str, map_folder: str | None =
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "split_group",
         F.lit(slot_map.version).alias("map_version"),
     )
 

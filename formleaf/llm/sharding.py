@@ -5,6 +5,7 @@ shard. Rebalancing edits that map and stores it as a new version, so only the re
 that it moves change shard, and readers of an older version are not disturbed.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -24,7 +25,7 @@ UNASSIGNED = -1
 
 @dataclass(frozen=True)
 class SlotMap:
-    """``shard_of[slot]``, and the hashes of the texts that have too many copies for one shard."""
+    """``shard_of[slot]``, and the hashes of the texts whose copies are spread over all slots."""
 
     version: int
     shards: int
@@ -56,18 +57,40 @@ def _weigh_slots(docs: DataFrame, slots: int, split_texts: Sequence[int]) -> np.
     return sizes
 
 
-def _measure(docs: DataFrame, slots: int, shards: int, split_texts: list[int]):
-    """Return the bytes per slot, and the texts to split: fewer than ``shards`` are ever added."""
-    sizes = _weigh_slots(docs, slots, split_texts)
+def _peak(sizes: np.ndarray, shard_of: np.ndarray) -> float:
+    return np.bincount(shard_of, sizes).max()
+
+
+def _deal(sizes: np.ndarray, shards: int, tolerance: float) -> np.ndarray:
+    return balance(sizes, np.full(len(sizes), UNASSIGNED), shards, tolerance)
+
+
+def _texts_to_split(
+    docs: DataFrame, sizes: np.ndarray, shards: int, tolerance: float, split_texts: list[int]
+) -> list[int]:
+    """Choose the fewest groups of copies, heaviest first, without which shards can be even.
+
+    A group within the tolerance of one shard is never in the way, so there are few to choose from.
+    """
     share = float(sizes.sum() / shards)
-    heavy = np.flatnonzero(sizes > share).tolist()
-    if not heavy:
-        return sizes, split_texts
-    suspects = docs.where(_slot(slots, split_texts).isin(heavy))
-    groups = suspects.groupBy(_text_hash()).agg(F.sum(_size()).alias("bytes"))
-    found = [row[0] for row in groups.where(F.col("bytes") > share).collect()]
-    split_texts = sorted({*split_texts, *found})
-    return _weigh_slots(docs, slots, split_texts), split_texts
+    if _peak(sizes, _deal(sizes, shards, tolerance)) <= (1 + tolerance) * share:
+        return []
+    least = max(tolerance * share, float(sizes.mean()))
+    slot, heavy = _slot(len(sizes), split_texts), np.flatnonzero(sizes > least).tolist()
+    suspects = docs.where(slot.isin(heavy) & ~_text_hash().isin(split_texts))
+    weighed = suspects.groupBy(_text_hash().alias("text")).agg(F.sum(_size()), F.max(_size()))
+    copied = weighed.toDF("text", "bytes", "one").where(f"bytes > one AND bytes > {least}")
+    groups = sorted(copied.select("bytes", "text").collect(), reverse=True)
+
+    def peak_without(count: int) -> float:
+        rest = sizes.copy()
+        for size, text in groups[:count]:
+            rest[text % len(sizes)] -= size
+        return max(share, _peak(rest, _deal(rest, shards, tolerance)))
+
+    goal = (1 + tolerance) * peak_without(len(groups))
+    needed = bisect_left(range(len(groups)), True, key=lambda count: peak_without(count) <= goal)
+    return [text for _, text in groups[:needed]]
 
 
 def balance(sizes: np.ndarray, shard_of: np.ndarray, shards: int, tolerance: float) -> np.ndarray:
@@ -102,10 +125,16 @@ def _map_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/slot-map-{version:06d}.json"
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Return the number of every map in the folder, whole or not, newest first."""
+    names = filesystem.entry_names(spark, folder, "slot-map-*.json")
+    numbers = (name.removeprefix("slot-map-").removesuffix(".json") for name in names)
+    return sorted((int(it) for it in numbers if it.isdecimal()), reverse=True)
+
+
 def read_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
     """Read one version of a map, by default the newest whole one. None if there is no such map."""
-    newest = filesystem.count_entries(spark, folder, "slot-map-*.json")
-    for wanted in range(newest, 0, -1) if version is None else [version]:
+    for wanted in _versions(spark, folder) if version is None else [version]:
         if note := filesystem.read_note(spark, _map_path(folder, wanted)):
             return SlotMap(**note)
     return None
@@ -116,29 +145,41 @@ def rebalance(
 ) -> SlotMap:
     """Weigh the slots of all ``docs``, and store the next version of the map in ``folder``.
 
-    The first version fixes the number of slots. Equal texts share a slot, unless together they
-    outweigh a shard; then they are spread by ``doc_id``. No documents give an even map.
+    The first version fixes the number of slots, and no version is ever overwritten. Equal texts
+    share a slot, unless even shards are then out of reach: the fewest and heaviest groups of copies
+    that stand in the way are spread by ``doc_id``, and stay so. No documents give an even map.
     """
     spark = docs.sparkSession
     previous = read_map(spark, folder) or SlotMap(0, 0, [UNASSIGNED] * slots, [], [])
     slots = len(previous.shard_of)
     if not 1 <= shards <= slots:
         raise ValueError(f"There must be 1 to {slots} shards.")
-    sizes, split_texts = _measure(docs, slots, shards, previous.split_texts)
+    split_texts = previous.split_texts
+    sizes = _weigh_slots(docs, slots, split_texts)
+    if obstacles := _texts_to_split(docs, sizes, shards, tolerance, split_texts):
+        split_texts = sorted(split_texts + obstacles)
+        sizes = _weigh_slots(docs, slots, split_texts)
     shard_of = balance(sizes, np.array(previous.shard_of), shards, tolerance)
-    edited = SlotMap(previous.version + 1, shards, shard_of.tolist(), sizes.tolist(), split_texts)
+    # Single moves cannot part two heavy slots, so the map is dealt anew if that is clearly better.
+    dealt = _deal(sizes, shards, tolerance)
+    if _peak(sizes, shard_of) > (1 + tolerance) * _peak(sizes, dealt):
+        shard_of = dealt
+    version = max(_versions(spark, folder), default=0) + 1
+    edited = SlotMap(version, shards, shard_of.tolist(), sizes.tolist(), split_texts)
     filesystem.write_note(spark, _map_path(folder, edited.version), asdict(edited))
     return edited
 
 
 def assign(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add ``size``, ``virtual_slot`` and ``shard`` to every row, without a shuffle.
+    """Add ``size``, ``virtual_slot``, ``split_group`` and ``shard``, without a shuffle.
 
-    A null text counts as empty, a null id as one more id, and repeated rows stay together.
+    ``split_group`` is true where the copies of a text may lie in several shards. A null text counts
+    as empty, a null id as one more id, and repeated rows stay together.
     """
     shards = F.split(F.lit(",".join(map(str, slot_map.shard_of))), ",").cast("array<int>")
     slot = _slot(len(slot_map.shard_of), slot_map.split_texts)
-    slotted = docs.withColumns({"size": _size(), "virtual_slot": slot})
+    is_split = _text_hash().isin(slot_map.split_texts)
+    slotted = docs.withColumns({"size": _size(), "virtual_slot": slot, "split_group": is_split})
     return slotted.withColumn("shard", shards[F.col("virtual_slot")])
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+import xxhash
 
 from formleaf.llm import queries, sharding
 from tests.llm.corpora import ODD_ROWS, cluttered, corpus, given_texts
@@ -56,6 +57,40 @@ def test_copies_stay_together_unless_they_outweigh_a_shard(spark, tmp_path):
     assert len({(row.doc_id % 3000, row.shard) for row in rows if row.doc_id % 3}) == 2000
 
 
+@pytest.mark.parametrize(("texts", "split"), [(7, 7), (8, 0), (9, 1), (20, 4)])
+def test_just_enough_heavy_groups_are_split_and_flagged(spark, tmp_path, texts, split):
+    docs = many(spark, f"concat('copy of ', 100 + id % {texts})")
+    rows = placed(docs, sharding.rebalance(docs, str(tmp_path), 8))
+    assert_even(rows, 8)
+    whole = {(row.doc_id % texts, row.shard) for row in rows if not row.split_group}
+    assert len(whole) == len(dict(whole)) == texts - split
+
+
+def test_a_folder_that_lacks_old_versions_gets_a_higher_one(spark, tmp_path):
+    docs, folder = corpus(spark, ODD_ROWS), str(tmp_path)
+    *_, third = (sharding.rebalance(docs, folder, shards) for shards in (1, 2, 3))
+    (tmp_path / "slot-map-000001.json").unlink()
+    assert sharding.read_map(spark, folder) == third
+    assert sharding.rebalance(docs, folder, 4).version == 4
+    assert sharding.read_map(spark, folder, 3) == third
+
+
+def test_slots_their_bytes_and_shards_equal_a_plain_model(spark, given_dir, tmp_path):
+    texts = {doc_id: text.encode() for doc_id, text in given_texts(given_dir).items()}
+    docs = corpus(spark, given_texts(given_dir).items())
+    slot_of = {doc_id: xxhash.xxh64_intdigest(text, 42) % 64 for doc_id, text in texts.items()}
+    sizes, loads, shard_of = [0] * 64, [0] * 3, {}
+    for doc_id, text in texts.items():
+        sizes[slot_of[doc_id]] += len(text) + 1
+    for slot in sorted(range(64), key=lambda it: -sizes[it]):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += sizes[slot]
+    slot_map = sharding.rebalance(docs, str(tmp_path), 3, slots=64, tolerance=0.1)
+    assert slot_map.slot_bytes == sizes
+    found = [(row.doc_id, row.virtual_slot, row.shard) for row in placed(docs, slot_map)]
+    assert found == [(doc_id, slot, shard_of[slot]) for doc_id, slot in sorted(slot_of.items())]
+
+
 def test_odd_rows_are_numbered_and_written(spark, tmp_path):
     rows = [*ODD_ROWS, (20, "é" * 1_000_000)]
     docs = cluttered(corpus(spark, rows), "size", "shard", "position", "group_size")
