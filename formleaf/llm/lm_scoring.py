@@ -37,10 +37,8 @@ BLOCK_TOKENS = 1 << 19
 
 _BYTES_PER_WORD = 8
 _SHELF_WORDS = 1 << 14
-_CODED = "doc_id long, in_target boolean, tokens binary, new_words long"
-_SCORES = """
-    doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double
-"""
+_CODED = "digest binary, in_target boolean, tokens binary, new_words long"
+_SCORES = "digest binary, n_tokens long, target_loss double, background_loss double"
 
 
 @dataclass(frozen=True)
@@ -95,7 +93,7 @@ class _Vocabulary:
         offsets = words.offsets + np.arange(len(words.offsets))
         return pa.table(
             {
-                "doc_id": block.rows["doc_id"],
+                "digest": block.rows["digest"],
                 "in_target": block.rows["in_target"],
                 "tokens": binary_array(tokens, offsets * TOKEN_TYPE.itemsize).cast(pa.binary()),
                 "new_words": is_new.sum() * (np.arange(len(block.rows)) == 0),
@@ -188,11 +186,18 @@ class _Models:
             for counts, *model in zip(totals.T, members, sizes, priors)
         )
         return pa.table(
-            [block.rows["doc_id"], in_target, np.diff(offsets), target, background],
-            names=["doc_id", "in_target", "n_tokens", "target_loss", "background_loss"],
+            [block.rows["digest"], np.diff(offsets), target, background],
+            names=["digest", "n_tokens", "target_loss", "background_loss"],
         )
 
 
+def _distinct_texts(marked: DataFrame, copied: DataFrame) -> DataFrame:
+    """Keep one row of each text. Only those that are ``copied`` are shuffled."""
+    texts = marked.drop("doc_id")
+    copies = lookup(texts.drop("in_target"), copied.drop("copies"), ["digest"]).distinct()
+    return lookup(texts, copied, ["digest"], "left_anti").unionByName(copies)
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
@@ -205,18 +210,21 @@ def cross_entropy_difference(
     """Score how much each document is like those whose ``doc_id`` is in ``target_ids``.
 
     Returns per row ``doc_id``, ``in_target``, ``n_tokens`` (its words and its end), ``target_loss``
-    and ``background_loss`` in bits per token, and ``score``, the first less the second. Lower is
-    more like the target. Other columns are not carried along.
+    and ``background_loss`` in bits per token, ``score``, the first less the second, and the number
+    of ``copies`` of its text. A lower score is more like the target. Other columns are left out.
+
+    Each distinct text counts once, as a target text if any of its rows is in the target. So equal
+    texts score alike, and one more copy outside the target changes no score.
 
     Words that occur only once, or below ``min_word_share`` of all words if that is given, count as
     one unknown word. If ``order`` tokens do not fit into 64 bits, the job fails and drops no word.
     Each order is smoothed towards the next lower with the weight of ``smoothing`` observations. A
-    row's own n-grams are taken out of both models while it is scored, so being in the target earns
+    text's own n-grams are taken out of both models while it is scored, so being in the target earns
     it nothing.
 
-    A null or empty text is scored by its end alone, and a long one whole. Repeated rows all count,
-    repeated target ids count once, and a null id is never in the target. Without any target, the
-    target model is uniform. Neither ``block_tokens`` nor ``fan_in`` changes the result.
+    A null text is the empty one, scored by its end alone, and a long one is scored whole. Repeated
+    rows are all returned, and a null id is never in the target. Without any target, the target
+    model is uniform. An empty table stays empty. ``block_tokens`` and ``fan_in`` change nothing.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
@@ -227,11 +235,18 @@ def cross_entropy_difference(
     vocabulary = _Vocabulary(max(2, least), 2 ** min(31, 64 // order))
     target = target_ids.select(doc_id, F.lit(True).alias("in_target")).dropna().distinct()
     marked = lookup(texts, pin_for_join(target), ["doc_id"], "left").fillna({"in_target": False})
+    marked = marked.fillna({"text": ""}).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = pin(marked.drop("text"))
+    tallies = F.bool_or("in_target").alias("in_target"), F.count("*").alias("copies")
+    copied = pin_for_join(rows.groupBy("digest").agg(*tallies).where("copies > 1"))
+    distinct = _distinct_texts(marked, copied)
 
     with ExitStack() as scope:
-        coded = pin_result(lambda: _encode(marked, vocabulary, block_tokens, fan_in), scope)
+        coded = pin_result(lambda: _encode(distinct, vocabulary, block_tokens, fan_in), scope)
         known_words = coded.select(F.sum("new_words")).first()[0] or 0
         blocks = Blocks(coded, "tokens", block_tokens * TOKEN_TYPE.itemsize, fan_in)
     models = _Models(order, smoothing, known_words + FIRST_WORD - 1)
     scores = blocks.visit(models.score, _SCORES, blocks.inquire(models.questions, TOTALS_BY_KEY))
-    return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    scores = scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    counted = lookup(scores, copied.drop("in_target"), ["digest"], "left").fillna({"copies": 1})
+    return lookup(rows, counted, ["digest"]).drop("digest")

@@ -75,8 +75,10 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def losses(rows, target, order, min_share, smoothing):
-    """Return each (doc_id, text)'s target and background loss, learned from all the others."""
-    seen = Counter(word for _, text in rows for word in words_of(text))
+    """Return each (doc_id, text)'s target and background loss, learned from all other texts."""
+    texts = {text or "" for _, text in rows}
+    target = {text or "" for doc_id, text in rows if doc_id in target}
+    seen = Counter(word for text in texts for word in words_of(text))
     least = max(2, min_share * seen.total())
     vocabulary = {word for word, times in seen.items() if times >= least}
 
@@ -86,11 +88,11 @@ def losses(rows, target, order, min_share, smoothing):
         ends = range(order + 1, len(padded) + 1)
         return [[tuple(padded[end - n : end]) for n in range(order + 1)] for end in ends]
 
-    own = [Counter(ngram for place in ngrams(text) for ngram in place) for _, text in rows]
+    own = [Counter(ngram for place in ngrams(text) for ngram in place) for text in texts]
     targeted, everything = Counter(), Counter()
-    for (doc_id, _), counts in zip(rows, own):
+    for text, counts in zip(texts, own):
         everything.update(counts)
-        targeted.update(counts if doc_id in target else {})
+        targeted.update(counts if text in target else {})
 
     def loss(text, model, less, scale):
         bits = 0
@@ -103,12 +105,12 @@ def losses(rows, target, order, min_share, smoothing):
             bits -= math.log2(chance)
         return bits / len(ngrams(text))
 
-    found = []
-    for (doc_id, text), counts in zip(rows, own):
-        less = counts if doc_id in target else Counter()
+    found = {}
+    for text, counts in zip(texts, own):
+        less = counts if text in target else Counter()
         scale = (targeted[()] - less[()] + 1) / (everything[()] - counts[()] + 1)
-        found.append((loss(text, targeted, less, 1), loss(text, everything, counts, scale)))
-    return found
+        found[text] = loss(text, targeted, less, 1), loss(text, everything, counts, scale)
+    return [found[text or ""] for _, text in rows]
 
 
 def periodic_runs(words, min_words=6, min_turns=4):

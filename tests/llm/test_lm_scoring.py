@@ -50,10 +50,21 @@ def test_the_vocabulary_has_room_for_every_word_that_is_common_enough(spark):
 
 
 def test_a_word_that_recurs_is_known_however_large_the_corpus(spark):
-    rows = [(doc_id, "a " * 300_000) for doc_id in range(8)]
+    rows = [(doc_id, "a " * (300_000 + doc_id)) for doc_id in range(8)]
     assert vocabulary_size(spark, [(8, "twice once"), *rows, (9, "twice")]) == 2
 
 
+def test_equal_texts_score_alike_and_more_copies_change_no_score(spark):
+    rows, target = [(n, prose(n, 200, 60)) for n in range(12)], ids(spark, range(4))
+    copies = [(100 + n, rows[n % 2 * 8][1]) for n in range(50)]
+    alone, copied = (
+        sorted(lm_scoring.cross_entropy_difference(corpus(spark, it), target).collect())
+        for it in (rows, rows + copies)
+    )
+    assert [row[:6] for row in copied[:12]] == [row[:6] for row in alone]
+    assert {row[1:] for row in copied[12:]} == {(False, *alone[n][2:6], 26) for n in (0, 8)}
+
+
 def test_no_target_and_no_documents(spark):
     docs = corpus(spark, [(1, "a b a"), (2, "b")])
     scored = lm_scoring.cross_entropy_difference(docs, ids(spark, []))
