@@ -2,7 +2,8 @@
 
 A word's script rules out the languages that are not written in it. The rest are scored by the
 word's letter n-grams, and Viterbi decoding finds the best labelling of all words when each change
-of language costs a penalty.
+of language costs a penalty. One more label stands for all languages that were not learned: it suits
+words with many n-grams that are rare even in the language that fits them best.
 """
 
 import sys
@@ -25,6 +26,10 @@ MAX_LANGUAGES = 256
 FEATURE_BITS = 16
 # A language is written in a script if that holds this share of its letters.
 MIN_SCRIPT_SHARE = 0.02
+# A language's rarest n-grams are those that together make up this share of its text. In other
+# languages, this much more of the text is expected to be among them.
+RARE_SHARE = 0.01
+FOREIGN_RARE_SHARE = 0.25
 # In nats. One word counts for so little that a change of language takes several.
 MAX_WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 12.0
@@ -64,6 +69,7 @@ _SCRIPTS = _OTHER_SCRIPT + 1 + len(SCRIPT_RANGES)
 _FEATURES = 1 << FEATURE_BITS
 _ORDERS = 3
 _RULED_OUT = -1e4
+_UNKNOWN_LOG_PRIOR = np.float32(-5)
 _ADDED = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -105,11 +111,15 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_priors: np.ndarray
     feature_scores: np.ndarray
+    strangeness: np.ndarray
     written_in: np.ndarray
     script_table: np.ndarray
 
     def score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's score per language, and its letters in all and in known scripts."""
+        """Return each word's scores, and its letters in all and in known scripts.
+
+        There is a score for each language, and a last one for being in none of them.
+        """
         letters = _Letters(words, self.script_table)
         by_order = (self.feature_scores.take(it, axis=0) for it in letters.features)
         scores = sums(sum(by_order), letters.offsets) / _ORDERS
@@ -122,8 +132,14 @@ class LanguageModel:
         # A word's candidates are the languages that can write the most of its letters.
         writable = counts[:, 2:]
         candidate = writable == writable.max(axis=1, keepdims=True)
-        scores -= np.where(candidate, scores, -np.inf).max(axis=1, keepdims=True)
-        return np.where(candidate, scores.clip(-MAX_WORD_EVIDENCE), _RULED_OUT), counts[:, :2]
+        best = np.where(candidate, scores, -np.inf).argmax(axis=1)
+        scores -= np.take_along_axis(scores, best[:, None], axis=1)
+        scores = np.where(candidate, scores.clip(-MAX_WORD_EVIDENCE), _RULED_OUT)
+
+        judge = best.repeat(np.diff(letters.offsets))
+        strange = sums(sum(self.strangeness[it, judge] for it in letters.features), letters.offsets)
+        unknown = (strange / _ORDERS).clip(-MAX_WORD_EVIDENCE, MAX_WORD_EVIDENCE)
+        return np.column_stack([scores, unknown]), counts[:, :2]
 
 
 def _count_features(batch: pa.RecordBatch, languages: list[str], script_table: np.ndarray):
@@ -142,15 +158,29 @@ def _count_features(batch: pa.RecordBatch, languages: list[str], script_table: n
     return counts.ravel()
 
 
-def train(labelled: DataFrame) -> LanguageModel:
+def _strangeness(counts: np.ndarray) -> np.ndarray:
+    """Give each n-gram the log odds that it stems from another language than the one counted.
+
+    The less text there was, the more unseen n-grams the language itself may have (Good and Turing).
+    """
+    ordered, total = np.sort(counts), max(1, counts.sum())
+    common = ordered[np.cumsum(ordered) > RARE_SHARE * total]
+    own = min(0.99, RARE_SHARE + np.count_nonzero(counts == 1) / total)
+    foreign = own + (1 - own) * FOREIGN_RARE_SHARE
+    is_rare = counts < common.min(initial=total)
+    return np.log(np.where(is_rare, foreign / own, (1 - foreign) / (1 - own)))
+
+
+def train(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of all rows, repeated ones too.
 
     Rows whose ``lang`` is null or ``und`` are passed over, as is a language without any letter.
-    More than ``MAX_LANGUAGES`` labels are an error.
+    Each label takes half a megabyte in every task, so more than ``max_languages`` are taken for a
+    mistake. An empty table gives a model that knows no language.
     """
     rows = labelled.select("text", F.col("lang").cast("string"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
-    labels = collect_settings(rows.select("lang").distinct(), MAX_LANGUAGES)
+    labels = collect_settings(rows.select("lang").distinct(), max_languages)
     names = sorted(row.lang for row in labels)
     script_table, width = _script_table(), _FEATURES + _SCRIPTS + 1
     count = partial(_count_features, languages=names, script_table=script_table)
@@ -167,6 +197,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         languages=languages,
         log_priors=np.log((documents[0] + 1) / (documents + 1).sum()).astype(np.float32),
         feature_scores=np.log(chances).astype(np.float32, order="C"),
+        strangeness=np.apply_along_axis(_strangeness, 0, features).astype(np.float32, order="C"),
         written_in=scripts > MIN_SCRIPT_SHARE * scripts.sum(axis=0),
         script_table=script_table,
     )
@@ -218,27 +249,34 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
     coded = words.array().dictionary_encode()
     codes = coded.indices.to_numpy()
     scores, letters = (it.take(codes, axis=0) for it in model.score_words(coded.dictionary))
-    labels = viterbi(scores, words.offsets, model.log_priors, penalty)
+    unknown, log_priors = len(model.log_priors), np.append(model.log_priors, _UNKNOWN_LOG_PRIOR)
+    labels = viterbi(scores, words.offsets, log_priors, penalty)
 
     spans = run_offsets(labels, sequence_numbers(words.offsets))
     first, last = spans[:-1], spans[1:] - 1
     text, label, span_letters = words.text_of(first), labels[first], sums(letters, spans)
     span_offsets = np.searchsorted(first, words.offsets)
     all_letters = sums(span_letters[:, 0], span_offsets)
+    # A stretch is in no known language only if it outweighs the low prior of that, wherever it
+    # stands. It then votes for the nearest language, but adds nothing to its score.
+    span_scores = sums(scores, spans)
+    label = np.where(label == unknown, (span_scores + log_priors).argmax(axis=1), label)
+    vote = np.where(label == unknown, (span_scores + log_priors)[:, :-1].argmax(axis=1), label)
+    known_letters = span_letters[:, 1] * (label != unknown)
+    tally = np.zeros((len(texts), unknown))
+    np.add.at(tally, (text, vote), span_letters[:, 1])
     # The prior, being below one, only breaks ties between languages with as many letters.
-    tally = np.zeros((len(texts), len(model.log_priors)))
-    np.add.at(tally, (text, label), span_letters[:, 1])
     winner = (tally + np.exp(model.log_priors) / 2).argmax(axis=1)
 
-    evidence = sums(sums(scores, spans) * (label == winner[text])[:, None], span_offsets)
-    evidence = evidence.astype(np.float64) + model.log_priors
+    won = label == winner[text]
+    evidence = sums(span_scores * won[:, None], span_offsets).astype(np.float64) + log_priors
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    chosen = np.arange(len(texts)), winner
-    score = odds[chosen] / odds.sum(axis=1) * tally[chosen] / np.maximum(all_letters, 1)
+    share = sums(known_letters * won, span_offsets) / np.maximum(all_letters, 1)
+    score = odds[np.arange(len(texts)), winner] / odds.sum(axis=1) * share
 
     names, undetermined = pa.array([*model.languages, UNDETERMINED]), len(model.languages)
     start, end = _char_places(words, text, words.starts[first], words.ends[last])
-    span_names = names.take(np.where(span_letters[:, 1] > 0, label, undetermined))
+    span_names = names.take(np.where(known_letters > 0, label, undetermined))
     listed = struct_lists(span_offsets, start=start, end=end, lang=span_names)
     return [names.take(np.where(all_letters > 0, winner, undetermined)), score, listed]
 
@@ -253,10 +291,12 @@ def identify(
     is its share of all letters times its probability over those stretches, from 0 to 1.
 
     A null text, or one without letters, is ``und`` with score 0, and so is every text if the model
-    knows no language. A text only in unknown scripts gets the commonest language with score 0.
+    knows no language. Stretches of gibberish, or of a language or script that was not learned, are
+    ``und`` spans; a text of only those gets the nearest language, or the commonest, with score 0.
+    Rows are judged one by one, so repeats do not matter, and an empty table stays empty.
     """
     compute = partial(_identify, model=model, penalty=switch_penalty)
-    batch_bytes = 4 * BATCH_BYTES // max(4, len(model.languages))
+    batch_bytes = 4 * BATCH_BYTES // max(4, len(model.languages) + 1)
     return annotate(docs, _ADDED, compute, batch_bytes=batch_bytes)
 
 

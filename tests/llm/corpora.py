@@ -20,6 +20,12 @@ ODD_ROWS = [
     (2**63 - 1, "12 345 !?"),
 ]
 
+# Finnish, which no test model has learned, and deliberate gibberish.
+FOREIGN_TEXTS = [
+    "Hyvää huomenta kaikille, tänään käymme yhdessä järvellä kalastamassa ja syömme myöhään",
+    "xqzt vbnk wrrp jjkq zzxv pqwk fkjx",
+]
+
 
 def corpus(spark, rows, partitions=2):
     return spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(partitions)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from formleaf.llm import language_id, queries
-from tests.llm.corpora import ODD_ROWS, cluttered, corpus
+from tests.llm.corpora import FOREIGN_TEXTS, ODD_ROWS, cluttered, corpus
 from tests.support.compare import stored_rows
 
 SENTENCES = {
@@ -71,6 +71,43 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     assert [(row.lang_pred, row.score) for row in found] == [("und", 0)] * 3 + [("en", 0)]
 
 
+def test_word_scores_and_the_winner_equal_a_plain_model(spark):
+    def ngrams(text):
+        padded = [f" {word} " for word in text.split()]
+        places = [it[at - 1 : at + 2] for it in padded for at in range(1, len(it) - 1)]
+        return [ngram for place in places for ngram in (place[1], place[:2], place)]
+
+    def plain(word):
+        chances = ([it[n] / it.total() + 0.1 / 2**16 for n in ngrams(word)] for it in counts)
+        scores = [np.log(it).sum() / 3 for it in chances]
+        return np.maximum(scores - max(scores), -language_id.MAX_WORD_EVIDENCE)
+
+    known = {"x": "abc abd cab", "y": "dcb bad dad"}
+    counts = [Counter(ngrams(text)) for text in known.values()]
+    small = language_id.train(spark.createDataFrame(known.items(), "lang string, text string"))
+    words = ["".join(it) for it in product("abcd", repeat=3)]
+    expected = np.array([plain(word) for word in words])
+    scores = small.score_words(pa.array(words, pa.large_binary()))[0]
+    assert scores[:, :-1] == pytest.approx(expected, abs=1e-3)
+    for row, (x, y) in zip(identified(spark, small, *words), expected):
+        assert abs(x - y) < 1e-3 or row.lang_pred == "xy"[int(y > x)]
+
+
+def test_gibberish_and_a_language_that_was_not_learned_score_nothing(spark, given_dir):
+    learned = language_id.train(spark.read.parquet(f"{given_dir}/documents.parquet"))
+    usual = next(it["text"] for it in stored_rows(given_dir, "documents") if it["n_chars"] > 2000)
+    *foreign, mixed = identified(spark, learned, *FOREIGN_TEXTS, f"{usual} {FOREIGN_TEXTS[0]}")
+    assert all(row.lang_pred in learned.languages and row.score == 0 for row in foreign)
+    assert mixed.spans[-1].lang == "und" and 0.8 < mixed.score < 1
+
+
+def test_the_number_of_languages_has_a_limit_that_can_be_raised(spark):
+    labelled = spark.createDataFrame(SENTENCES.items(), "lang string, text string")
+    assert len(language_id.train(labelled, max_languages=4).languages) == 4
+    with pytest.raises(ValueError, match="at most 3"):
+        language_id.train(labelled, max_languages=3)
+
+
 def test_a_very_long_text_is_read_to_its_end(spark, model):
     (row,) = identified(spark, model, f"{SENTENCES['en']} " * 3000 + f"{SENTENCES['de']} " * 4000)
     assert (row.lang_pred, len(row.spans)) == ("de", 2)

@@ -5,11 +5,11 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from formleaf import workspace
-from tests.llm.corpora import ODD_ROWS, cluttered, corpus, prose
+from tests.llm.corpora import FOREIGN_TEXTS, ODD_ROWS, cluttered, corpus, prose
 
 PASSAGE = prose("passage", 60)
 PLANTED = {
-    1: prose(1, 200),
+    1: prose(1, 120_000),
     2: "1234 5678 !!!",
     3: None,
     4: prose(4, 200),
@@ -57,6 +57,13 @@ def test_odd_rows_and_clashing_columns_pass_through(spark):
     assert sorted(row.doc_id or 0 for row in packed.collect()) == [0, 4, 5, 7, 7]
 
 
+def test_the_first_stage_drops_unlabelled_languages_and_keeps_the_rest(spark, given_dir):
+    given = spark.read.parquet(f"{given_dir}/documents.parquet")
+    docs = given.unionByName(corpus(spark, zip((-1, -2), FOREIGN_TEXTS)), allowMissingColumns=True)
+    kept = [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * given.count()
+
+
 def test_cutting_passages_adds_no_column(spark):
     docs = corpus(spark, [(1, PASSAGE), (2, f"{PASSAGE} and more")])
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
