@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ from formleaf.workspace import pin, pin_result
 BAND_SAMPLES = 8
 MAX_EDIT_SHARE = 0.1
 TILE = 128
+# With no more texts than this still walking, plain loops are quicker than array calls.
+FEW_TEXTS = 4
 
 # Characters fall into 255 classes that share a coin. Class 0 follows each text and never moves.
 _CLASSES = 256
@@ -64,6 +66,22 @@ def _classes(columns: tuple[pa.Array, ...]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(classes, np.uint8), np.array(offsets)
 
 
+def _together(classes: np.ndarray, places: np.ndarray, coin_rows: np.ndarray, coins: np.ndarray):
+    """Move all walkers' ``places`` on, by one step for each row of ``coins``."""
+    for tossed in coins:
+        places += tossed.take(coin_rows + classes.take(places))
+
+
+def _singly(classes: np.ndarray, places: np.ndarray, coin_rows: np.ndarray, coins: np.ndarray):
+    """Do the same for one walker after the other."""
+    steps = coins.view(f"V{coins.shape[1]}").ravel().tolist()
+    for walker, place in enumerate(places.tolist()):
+        ahead, moved = (classes[place : place + len(steps)] + coin_rows[walker]).tolist(), 0
+        for tossed in steps:
+            moved += tossed[ahead[moved]]
+        places[walker] += moved
+
+
 @dataclass(frozen=True)
 class EditEmbedding:
     """The shared randomness. Only fingerprints of the same embedding can be compared."""
@@ -115,14 +133,15 @@ class EditEmbedding:
                 break
             walking = unfinished[-1] // self.walks + 1
             places, coin_rows = places[: walking * self.walks], coin_rows[: walking * self.walks]
-            for step, coins in enumerate(self._coins(first_step), first_step):
-                under = classes.take(places)
-                if step in schedule:
-                    samples, salts = schedule[step]
-                    seen = under.reshape(-1, self.walks).T[samples // per_walk]
-                    salted = seen + salts.astype(np.uint8)[:, None]
-                    held[samples, :walking] = np.where(seen, salted, held[samples, :walking])
-                places += coins.take(coin_rows + under)
+            coins, advance = self._coins(first_step), _together if walking > FEW_TEXTS else _singly
+            due = sorted(schedule.keys() & range(first_step, first_step + _STEPS_AT_ONCE))
+            for start, step in pairwise([first_step, *due]):
+                advance(classes, places, coin_rows, coins[start - first_step : step - first_step])
+                samples, salts = schedule[step]
+                seen = classes.take(places).reshape(-1, self.walks).T[samples // per_walk]
+                salted = seen + salts.astype(np.uint8)[:, None]
+                held[samples, :walking] = np.where(seen, salted, held[samples, :walking])
+            advance(classes, places, coin_rows, coins[max([first_step, *due]) - first_step :])
 
         ordered = held.T[np.argsort(longest_first)].reshape(len(columns), -1)
         borders = np.arange(len(columns[0]) + 1) * len(held)
@@ -137,7 +156,8 @@ def fingerprint(
     """Add the binary ``fingerprint`` of each whole ``text``.
 
     ``columns`` may name other fingerprints to add, each with its text column. A fingerprint depends
-    on the text alone and has the same size for any length. A null or empty text gives zeros.
+    on the text alone and has the same size for any length. A null or empty text gives zeros. Ids
+    and repeats of rows play no part, and an empty table stays empty.
     """
     columns = columns or {"fingerprint": "text"}
     added = ", ".join(f"`{name}` binary" for name in columns)

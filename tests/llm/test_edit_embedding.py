@@ -63,6 +63,30 @@ def test_a_fingerprint_depends_on_nothing_but_its_text(spark):
         assert any(row.fingerprint) == bool(row.text)
 
 
+def walked_plainly(embedding, text):
+    """Walk one text step by step, with the embedding's coins and its schedule of samples."""
+    classes, schedule = [ord(it) % 255 + 1 for it in text], embedding._schedule()
+    coins = np.vstack([embedding._coins(step) for step in range(0, 3 * len(text) + 256, 256)])
+    per_walk = embedding.bands_per_walk * edit_embedding.BAND_SAMPLES
+    held = [0] * embedding.walks * per_walk
+    for walk in range(embedding.walks):
+        place = step = 0
+        while place < len(text):
+            for sample, salt in zip(*schedule.get(step, ())):
+                if sample // per_walk == walk:
+                    held[sample] = (classes[place] + salt) % 256
+            place += int(coins[step, 256 * walk + classes[place]])
+            step += 1
+    return held
+
+
+@pytest.mark.parametrize("few_texts", [0, 2, 100])
+def test_fingerprints_equal_a_plain_walk(monkeypatch, few_texts):
+    monkeypatch.setattr(edit_embedding, "FEW_TEXTS", few_texts)
+    texts = [made_up(random.Random(length), length) for length in (0, 1, 128, 5000, 40, 700)]
+    assert samples(texts)[0].tolist() == [walked_plainly(EditEmbedding(), it) for it in texts]
+
+
 def test_likeness_and_bands_count_equal_samples(spark):
     pair = spark.createDataFrame([(bytes(24), bytes(7) + b"\xff\xff" + bytes(15))], ["a", "b"])
     measures = edit_embedding.likeness("a", "b"), edit_embedding.shared_bands("a", "b")
