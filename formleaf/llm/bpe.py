@@ -209,7 +209,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``. There are no special tokens.
 
     A null or empty text has no ids. Of two merges of the same rank, the left one goes first.
-    Every row is encoded on its own, so ids and repeats of rows play no part.
+    Every row is encoded on its own, so ids and repeats of rows play no part, and an empty table
+    stays empty.
     """
     return _apply(docs, ranks, _Codec.encode, "text", "ids array<int>")
 

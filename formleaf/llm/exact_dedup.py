@@ -176,7 +176,7 @@ def mark_duplicates(
 
     A null text equals the empty one, and texts of any length are compared whole. A null id stays
     only in a group that has no other. Repeated rows all count, and all that bear the id which
-    stays are marked ``kept``.
+    stays are marked ``kept``. An empty table stays empty.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'.")

@@ -93,7 +93,7 @@ def cut_pieces(
     Returns only ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, which are packed
     as little-endian 32-bit integers. All pieces but a document's first are full. A null or empty
     text is the end id alone, and the name of a special token is ordinary text. Rows with a null or
-    repeated id are cut like any other.
+    repeated id are cut like any other, and an empty table has no pieces.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     _load_tokenizer(definition)
@@ -181,7 +181,8 @@ def pack(
     No sequence holds over ``capacity`` tokens, and its pieces follow each other from offset 0. No
     pool takes more sequences than best-fit decreasing would. Repeated rows are each given a place.
     Pieces of equal length are ranked by id, so the result does not depend on partitioning. Only
-    lengths take part in the search; other columns are stored once and joined to its result.
+    lengths take part in the search; other columns are stored once and joined to its result. No
+    pieces give no rows.
     """
     if min(evolution.pool_size, evolution.islands, evolution.population, evolution.epochs) < 1:
         raise ValueError("pool_size, islands, population and epochs must be at least 1.")

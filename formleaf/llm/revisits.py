@@ -192,7 +192,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A truncated response, or one with a null URL, date or payload, is never an original; an empty
     one may be. Responses of the same moment are ranked by a hash of their content. Repeated
-    revisits are all returned, repeated responses add nothing, and other columns are ignored.
+    revisits are all returned, repeated responses add nothing, and other columns are ignored. A
+    table without revisits, such as an empty one, gives no rows.
     """
     events = pin(_events(records), codec="zstd")
     revisits = events.where("NOT is_response").drop("status", "payload")

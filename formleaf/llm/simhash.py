@@ -83,7 +83,8 @@ def near_duplicates(
     """Return ``doc_id``, ``fingerprint`` and ``component_id`` for every row, and nothing else.
 
     Texts of any length are read whole, and those without words link like any other. Repeated rows
-    are all returned. Null ids link too; a component that has only those has a null id.
+    are all returned. Null ids link too; a component that has only those has a null id. An empty
+    table stays empty.
     """
     return label_components(fingerprint(docs.select("doc_id", "text"), shingle_words), max_distance)
 

@@ -249,7 +249,7 @@ def remove_repeats(
     A null text is empty, and a text of any length is searched whole. A null id comes after all
     others. Rows that share an id take nothing from each other, and nor does a text from itself.
     An anchor with over ``crowd`` seeds is shared out among many tasks; neither that number nor
-    ``block_bytes`` nor ``fan_in`` changes the result.
+    ``block_bytes`` nor ``fan_in`` changes the result. An empty table stays empty.
     """
     if min_words < 1 or crowd < 1:
         raise ValueError("min_words and crowd must be at least 1.")

@@ -1,6 +1,7 @@
 """Packed sequences hold every token once, and evolution improves on best-fit decreasing."""
 
 from collections import Counter, defaultdict
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -64,6 +65,35 @@ def test_evolution_beats_best_fit_decreasing_whatever_the_partitioning(spark):
     assert count_sequences(packed, 100) <= 126 < by_hand.best_fit_decreasing(lengths, 100)
 
 
+def test_an_island_reaches_the_exhaustive_optimum_where_greed_does_not():
+    def next_fit(order):
+        bins, room = 0, 0
+        for length in order:
+            bins, room = (bins, room - length) if length <= room else (bins + 1, 100 - length)
+        return bins
+
+    chance = np.random.default_rng(3)
+    instances = [[44, 44, 32, 32, 24, 24], *chance.integers(20, 55, (40, 7)).tolist()]
+    optima = [min(map(next_fit, permutations(lengths))) for lengths in instances]
+    assert any(by_hand.best_fit_decreasing(it, 100) > n for it, n in zip(instances, optima))
+    for lengths, fewest in zip(instances, optima):
+        island = genetic.Island(np.array(lengths), 100, chance)
+        assert len(island.loads(island.evolve(island.found(6), 6, 100)[0][1])) == fewest
+
+
+def test_the_best_packing_of_each_island_migrates_to_the_next(spark):
+    rows = [(0, island, triplets(30).tolist()) for island in range(3)]
+    islands = spark.createDataFrame(rows, "pool long, island long, lengths array<int>")
+    evolution = packing.Evolution(islands=3, children=20)
+    bred = packing._run_epoch(islands, 0, 100, evolution, 2).collect()
+    for number in range(3):
+        chance = np.random.default_rng([evolution.seed, 0, number, 0])
+        island = genetic.Island(triplets(30), 100, chance)
+        founders = island.found(evolution.population)
+        elite = island.evolve(founders, evolution.population, 20)[0][1].tolist()
+        assert {row.island for row in bred if row.bins == elite} == {number, (number + 1) % 3}
+
+
 def test_odd_rows_and_a_long_text_are_assembled_without_loss(spark):
     rows = [*ODD_ROWS, *enumerate([prose(1, 20_000), " a" * 31, " a" * 32, "<|endoftext|>"], 20)]
     pieces = packing.cut_pieces(cluttered(corpus(spark, rows), "pieces"), TOKENIZER, 2, 32)
