@@ -100,7 +100,8 @@ def _materialize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_locations(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"{current.refresh_locations(open_store(spark, args.store), args.output).count()} rows")
+    locations = current.refresh_locations(open_store(spark, args.store), args.output, args.view)
+    print(f"{locations.count()} rows")
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,6 +137,11 @@ def _reinstate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{len(reinstated)} runs reinstated")
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    written = runs.export_visible(open_store(spark, args.store), args.output)
+    print(f"{written.records.count()} records in {args.output}")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     target = (open_store(spark, args.store), args.checkpoint, args.interval)
     if args.folder:
@@ -226,7 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     command("materialize", _materialize, "Store a view as an external Parquet table.", **names)
 
     summary = "Bring the stored table of current locations up to date."
-    command("refresh-locations", _refresh_locations, summary, store=store, output="its folder")
+    sub = command("refresh-locations", _refresh_locations, summary, store=store, output="a folder")
+    sub.add_argument("--view", help="a catalog view to keep over the table")
 
     sub = command("runs", _runs, "List the runs in the ledger, newest first.", store=store)
     sub.add_argument("--lines", type=int, default=50, help="how many to show")
@@ -246,6 +253,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("run_id", nargs="+")
     sub.add_argument("--reason", help="kept in the ledger")
 
+    summary = "Copy the visible rows to a data folder, as the ready-made jobs read it."
+    command("snapshot", _snapshot, summary, store=store, output="a folder without those tables")
+
     summary = "Shred forms or files as they arrive."
     sub = command("stream", _stream, summary, store=store, checkpoint="where progress is kept")
     origin = sub.add_mutually_exclusive_group(required=True)

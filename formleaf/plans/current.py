@@ -25,11 +25,15 @@ MAX_NEW_RUNS = 10_000
 
 
 class CurrentDocuments:
-    """Record and leaf tables under ``folder`` that hold one version of each document."""
+    """Record and leaf tables under ``folder`` that hold one version of each document.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    If a catalog ``schema`` is named, a view of each is kept there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
         def table(name: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], DOCUMENT)
+            view = schema and f"{schema}.{name}"
+            return KeyedTable(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], DOCUMENT, view)
 
         self.spark = spark
         self.tables = {name: table(name) for name in (RECORDS, LEAVES)}
@@ -114,7 +118,11 @@ def _touched_loads(history: CoreTables, arrived: CoreTables, self_contained: boo
 
 
 def refresh_pivot_table(
-    store: CoreStore, folder: str, anchor: Column, answers: Sequence[Answer]
+    store: CoreStore,
+    folder: str,
+    anchor: Column,
+    answers: Sequence[Answer],
+    view: str | None = None,
 ) -> DataFrame:
     """Bring a stored pivot of the current documents up to date, and return the table.
 
@@ -123,6 +131,8 @@ def refresh_pivot_table(
     new runs are replaced where those hold their newest load, however late the run is stamped or
     finished; of earlier runs, no leaf is read. After a withdrawal, or a change to a run that it has
     seen, all is rebuilt. The work of other writers is noticed once it has been adopted.
+
+    ``view`` names a catalog view to keep over the table.
     """
     spark, seen_folder = store.spark, f"{folder}/_progress/manifests"
     key = ["source_table", F.col("doc_id").alias("incident_id")]
@@ -139,7 +149,7 @@ def refresh_pivot_table(
 
     nothing = [filesystem.no_rows(spark, TABLE_SCHEMAS[it]) for it in (RECORDS, LEAVES, ERRORS)]
     schema = pivoted(CoreTables(*nothing)).schema
-    table = KeyedTable(spark, folder, schema, ["source_table", "incident_id"])
+    table = KeyedTable(spark, folder, schema, ["source_table", "incident_id"], view)
     with pin_scope():
         runs = pin(store.ledger.runs().where(F.col("state") != OPEN))
         seen_schema = runs.select("run_id", "decision", "manifest").schema
@@ -155,10 +165,12 @@ def refresh_pivot_table(
             loads = pin(_touched_loads(history, arrived, self_contained))
             table.replace(loads.select(key), pivoted(arrived if self_contained else history, loads))
             remember(runs, seen)
+        else:
+            table.publish()
     return table.read()
 
 
-def refresh_locations(store: CoreStore, folder: str) -> DataFrame:
+def refresh_locations(store: CoreStore, folder: str, view: str | None = None) -> DataFrame:
     """Bring the stored table of each current report's locations up to date, and return it."""
     answers = [Answer(name, field) for name, field in LOCATION_FIELDS.items()]
-    return refresh_pivot_table(store, folder, F.col("field") == LOCATION, answers)
+    return refresh_pivot_table(store, folder, F.col("field") == LOCATION, answers, view)

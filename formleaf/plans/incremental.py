@@ -17,7 +17,7 @@ from formleaf.functions import ids
 from formleaf.functions.outline import DEFAULT_RULES, TagRules
 from formleaf.operators.shred import Run
 from formleaf.operators.skew import fetch, prefilter
-from formleaf.plans.load import LoadReport, WithdrawnRunError, finished_run, load
+from formleaf.plans.load import LoadReport, WithdrawnRunError, already_loaded, finished_run, load
 from formleaf.schemas import SOURCE_FILES, SUBMISSIONS
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, combine_forms, read_table
 from formleaf.sources.source_files import unread_rows
@@ -107,9 +107,10 @@ def load_new_files(
 
     ``sources`` maps source names to catalog tables or Parquet paths. Files are entered as read only
     after the run has finished, so a stop can cause one to be read again but never to be missed.
-    After a withdrawal, all files are read once more.
+    After a withdrawal, all files are read once more. Of a bare folder, Spark reads one footer for
+    the schema.
     """
-    if run and (report := finished_run(store, run.run_id)):
+    if run and (report := already_loaded(store, run)):
         return report
     basis = _basis(store, layout)
     known = store.read(SOURCE_FILES).where(F.col("basis") == basis)

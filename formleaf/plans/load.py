@@ -64,6 +64,13 @@ def finished_run(store: CoreStore, run_id: str) -> LoadReport | None:
     return _report(run_id, entry.manifest) if entry and entry.finished_at else None
 
 
+def already_loaded(store: CoreStore, run: Run) -> LoadReport | None:
+    """Like :func:`finished_run`, for a run that is about to start. A withdrawn one is refused."""
+    if run.run_id in store.ledger.withdrawn():
+        raise WithdrawnRunError(f"Run {run.run_id} is withdrawn. Reinstate it, or use a new id.")
+    return finished_run(store, run.run_id)
+
+
 def _write_tables(store: CoreStore, documents: DataFrame, run: Run, progress: dict, is_new: bool):
     def write(table: str) -> None:
         store.write_run(table, table_rows(documents, table, run), run.run_id, is_new)
@@ -125,9 +132,7 @@ def load_documents(
     store: CoreStore, documents: DataFrame, run: Run, tally: SourceTally | None = None
 ) -> LoadReport:
     """Store shredded documents, parsing each payload only once. A finished run does nothing."""
-    if run.run_id in store.ledger.withdrawn():
-        raise WithdrawnRunError(f"Run {run.run_id} is withdrawn. Reinstate it, or use a new id.")
-    if report := finished_run(store, run.run_id):
+    if report := already_loaded(store, run):
         return report
     with staged(documents) as parsed:
         return store_run(store, parsed, run, tally and tally.counts())
@@ -157,7 +162,7 @@ def load_tables(
     rules: TagRules = DEFAULT_RULES,
 ) -> LoadReport:
     """Run the daily load. ``sources`` maps source names to catalog tables or Parquet paths."""
-    if run and (report := finished_run(store, run.run_id)):
+    if run and (report := already_loaded(store, run)):
         return report
     return load(store, spread(read_forms(store.spark, sources, layout)), run, rules, list(sources))
 

@@ -55,10 +55,7 @@ class View:
 
 
 def _relation(spark: SparkSession, place: str) -> str:
-    """Name a table in SQL. A path is listed anew by each query, so later appends show."""
-    if "/" in place:
-        return f"parquet.{identifier(filesystem.qualified(spark, place))}"
-    return dotted(place)
+    return filesystem.sql_relation(spark, place) if "/" in place else dotted(place)
 
 
 def _warn_of_absent_sources(records: DataFrame, reports: Sequence[Report]) -> None:
@@ -121,8 +118,8 @@ def publish_store(
     publishing again.
     """
     spark = store.spark
-    if not store.has(RUN_EVENTS):
-        store.append(RUN_EVENTS, store.ledger.events())
+    if not (events := store.ledger.events()).inputFiles():
+        store.append(RUN_EVENTS, events.limit(0))
     runs = RUNS_SQL.format(events=_relation(spark, store.place(RUN_EVENTS)))
     visible = {
         f"visible_{table}": _VISIBLE_ROWS_SQL.format(table=_relation(spark, store.place(table)))

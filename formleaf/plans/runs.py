@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.operators import manifests, validation
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, CoreTables
+from formleaf.sources.dataset import Dataset
 from formleaf.sources.ledger import FINISHED
 from formleaf.sources.stores import CoreStore, among_runs
-from formleaf.workspace import staged
+from formleaf.workspace import concurrently, staged
 
 
 class ReconciliationError(RuntimeError):
@@ -81,3 +83,11 @@ def reinstate_runs(
 ) -> list[str]:
     """Undo the withdrawal of runs, and return their ids. One that never finished stays hidden."""
     return store.ledger.reinstate(run_ids, reason)
+
+
+def export_visible(store: CoreStore, folder: str) -> CoreTables:
+    """Write the visible rows to a new data folder, for readers that know nothing of the ledger."""
+    data, visible = Dataset(store.spark, folder), store.tables()
+    tables = {RECORDS: visible.records, LEAVES: visible.leaves, ERRORS: visible.errors}
+    concurrently(store.spark, lambda name: tables[name].write.parquet(data.path(name)), tables)
+    return data.core

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formleaf.functions.quoting import identifier
+
 # Without this, a stream ignores a file that is a week older than the newest that it has seen.
 ANY_FILE_AGE = "365000d"
 
@@ -52,6 +54,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def sql_relation(spark: SparkSession, path: str) -> str:
+    """Name a Parquet table in SQL. Each query lists the path anew, so later appends show."""
+    return f"parquet.{identifier(qualified(spark, path))}"
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Keep a job's progress as a small JSON file."""
     file_system, hadoop_path = resolve(spark, path)

@@ -100,7 +100,7 @@ class RunLedger:
         """Hide runs from now on, all in one step. Returns those that were not withdrawn yet."""
         changed = id_set(run_ids) - self.withdrawn()
         if len(changed | set(self.hidden())) > MAX_HIDDEN_RUNS:
-            raise ValueError(f"At most {MAX_HIDDEN_RUNS} runs can be hidden; rewrite the tables.")
+            raise ValueError(f"At most {MAX_HIDDEN_RUNS} runs can be hidden; export the rest.")
         return self._decide(WITHDRAWN, changed, reason)
 
     def reinstate(self, run_ids: Iterable[str], reason: str | None = None) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from formleaf.functions.quoting import dotted, identifier
 from formleaf.sources import filesystem
 
 # A keyed table is compacted when its changes outweigh its base, and this many bytes.
@@ -49,12 +50,15 @@ class KeyedTable:
     changed. Reading leaves the replaced rows out. Now and then the table is compacted, into two
     folders in turn. No step touches a file in use, and none counts until it is noted as done, so
     one that is cut off changes nothing. Use one writer at a time.
+
+    The folder is not a plain Parquet table. For readers in SQL, name a catalog ``view`` to keep.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
+    view: str | None = None
 
     def exists(self) -> bool:
         """Tell whether the table's first state has been written."""
@@ -107,6 +111,27 @@ class KeyedTable:
         if state["change_bytes"] > max(state["base_bytes"], MIN_COMPACTION_BYTES):
             self.rewrite(self.read())
 
+    def publish(self) -> None:
+        """Point the view, if one is named, at the present state. Every change does this itself."""
+        if not self.view or not (state := self._state()):
+            return
+        base, columns = self._base(state["side"]), ", ".join(map(identifier, self.schema.names))
+        text = f"SELECT {columns} FROM {filesystem.sql_relation(self.spark, base)}"
+        if state["change_bytes"]:
+            rows, keys = (
+                f"{filesystem.sql_relation(self.spark, f'{base}/{_CHANGES}/{name}')} "
+                f"WHERE merge <= {state['merge']}"
+                for name in ("rows", "keys")
+            )
+            same_key = " AND ".join(f"kept.{it} = gone.{it}" for it in map(identifier, self.keys))
+            text = f"""
+                SELECT {columns}
+                FROM (SELECT *, 0 AS merge FROM ({text})
+                      UNION ALL SELECT {columns}, merge FROM {rows}) AS kept
+                ANTI JOIN (SELECT * FROM {keys}) AS gone
+                ON {same_key} AND kept.merge < gone.merge"""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {dotted(self.view)} AS {text}")
+
     def _base(self, side: int) -> str:
         return f"{self.folder}/base-{side}"
 
@@ -126,3 +151,4 @@ class KeyedTable:
 
     def _finish(self, **state: int) -> None:
         filesystem.write_note(self.spark, self._note_path(state["merge"]), state)
+        self.publish()

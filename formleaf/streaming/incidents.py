@@ -15,11 +15,11 @@ from formleaf.workspace import staged
 _KEY = ["source_table", "incident_id"]
 
 
-def incident_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Open the table that :func:`track_incidents` keeps."""
+def incident_table(spark: SparkSession, folder: str, view: str | None = None) -> KeyedTable:
+    """Open the table that :func:`track_incidents` keeps, perhaps with a catalog ``view``."""
     texts = ", ".join(f"{name} string" for name in ["content_hash", *INCIDENT_FIELDS])
     columns = f"source_table string, incident_id string, submitted_at timestamp, {texts}"
-    return KeyedTable(spark, folder, StructType.fromDDL(columns), _KEY)
+    return KeyedTable(spark, folder, StructType.fromDDL(columns), _KEY, view)
 
 
 def _greatest_answer(field: str) -> Column:

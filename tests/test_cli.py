@@ -30,7 +30,8 @@ def test_load_publish_materialize_and_refresh(spark, given_dir, tmp_path, run):
     assert len(printed.splitlines()) == 15
     run(f"materialize cli_r.vw_va_person cli_r.people {tmp_path}/people")
     assert spark.table("cli_r.people").count() == spark.table("cli_r.vw_va_person").count() > 0
-    assert int(run(f"refresh-locations {tmp_path}/core {tmp_path}/places").split()[0]) > 0
+    printed = run(f"refresh-locations {tmp_path}/core {tmp_path}/places --view cli_r.places")
+    assert int(printed.split()[0]) == spark.table("cli_r.places").count() > 0
 
 
 def test_export_and_watch_a_folder(spark, tmp_path, run):
@@ -71,6 +72,7 @@ def test_the_nightly_job_and_the_care_of_its_runs(spark, tmp_path, run):
     assert "withdrawn" not in run(f"runs {core}")
     run(f"withdraw {core} night-1 --reason mistaken")
     assert "mistaken" in run(f"runs {core}")
+    assert run(f"snapshot {core} {tmp_path}/copy").startswith("9 records")
     assert run(f"reinstate {core} night-1 night-2") == "1 runs reinstated\n"
 
     assert "intact" in run(f"verify {core}")

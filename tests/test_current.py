@@ -68,7 +68,7 @@ def data_files(folder):
 def keyed(spark, tmp_path):
     """A table of a thousand keys with value 0, and a way to give some of them another value."""
     rows = spark.range(0, 1000, 1, 2).withColumn("value", F.lit(0))
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "keyed_view")
     table.create(rows)
 
     def revise(keys, value, kept="true"):
@@ -79,7 +79,10 @@ def keyed(spark, tmp_path):
 
 
 def totals(table):
-    return tuple(table.read().select(F.count("*"), F.sum("value")).first())
+    """Count and add up a table, and check that its view agrees."""
+    both = table.read(), table.spark.table(table.view)
+    (agreed,) = {tuple(rows.select(F.count("*"), F.sum("value")).first()) for rows in both}
+    return agreed
 
 
 def test_a_merge_writes_only_what_changed(spark, keyed, tmp_path):
