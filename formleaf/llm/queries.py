@@ -22,7 +22,9 @@ from formleaf.llm import (
 from formleaf.llm.batches import read_documents
 from formleaf.llm.chunks import tokenizer_file
 from formleaf.llm.edit_embedding import near_copies
+from formleaf.llm.revisits import resolve_revisits
 from formleaf.llm.substrings import remove_repeats
+from formleaf.llm.warc import read_archives
 from formleaf.sources.dataset import Dataset
 from formleaf.workspace import scratch_folder
 
@@ -181,6 +183,19 @@ def document_shards(spark: SparkSession, data_dir: str, map_folder: str | None =
     )
 
 
+def revisit_report(records: DataFrame) -> DataFrame:
+    """Resolve the not-modified revisits among archive records, with headers and payload as text."""
+    lines = F.transform("headers", lambda it: F.concat_ws(": ", it["name"], it["value"]))
+    return resolve_revisits(records).withColumns(
+        {"headers": F.array_join(lines, "\n"), "payload": F.col("payload").cast("string")}
+    )
+
+
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the revisits in all web archives that lie in or below a folder."""
+    return revisit_report(read_archives(spark, data_dir))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

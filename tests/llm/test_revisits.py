@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
-from formleaf.llm import revisits, warc
+from formleaf.llm import queries, revisits, warc
 from tests.llm.corpora import cluttered
 from tests.support.compare import rows_of, settings
 
@@ -150,6 +150,8 @@ def test_plain_and_gzipped_files_are_read_byte_for_byte(spark, tmp_path):
     (found,) = rows_of(revisits.resolve_revisits(warc.read_archives(spark, str(tmp_path))))
     assert (found["payload"], found["original_date"]) == (body, START)
     assert found["headers"][0] == {"name": "X", "value": "a b"}
+    (reported,) = queries.archive_revisits(spark, str(tmp_path)).drop("payload").collect()
+    assert (reported.outcome, reported.headers.split("\n")[0]) == ("resolved", "X: a b")
 
 
 def test_a_revisit_may_give_its_validators_as_fields_of_the_record(spark):
