@@ -121,10 +121,12 @@ def _keys(texts: pa.Array, fold_case: bool) -> pa.Array:
 
 def _merge_copies(batches: Iterable[pa.RecordBatch], fold_case: bool) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", 2 * BATCH_BYTES):
-        keys = _keys(batch["text"], fold_case).cast(pa.binary())
-        copies = pa.table({"key": keys, "id": batch["id"]}).group_by("key", use_threads=False)
-        merged = copies.aggregate([("id", "min"), ([], "count_all")])
-        yield from merged.rename_columns(["key", "least", "copies"]).to_batches()
+        # Arrow's grouping never hands its memory back, so it is given numbers in place of texts.
+        keys = _keys(batch["text"], fold_case).cast(pa.binary()).dictionary_encode()
+        coded = pa.table({"code": keys.indices, "id": batch["id"]}).group_by("code", False)
+        codes, least, copies = coded.aggregate([("id", "min"), ([], "count_all")]).columns
+        merged = {"key": keys.dictionary.take(codes), "least": least, "copies": copies}
+        yield from pa.table(merged).to_batches()
 
 
 def _outcomes(rows: list[tuple]) -> pa.RecordBatch:
