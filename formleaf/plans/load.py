@@ -170,11 +170,11 @@ def load_tables(
 def reconcile(offered: DataFrame, tables: CoreTables) -> DataFrame:
     """Set the source rows that runs were ``offered`` against what they stored.
 
-    ``offered`` has a ``run_id`` and a ``source_table`` for each source row. Rows that a run neither
-    loaded nor quarantined count as ``skipped``.
+    ``offered`` has numbers of ``rows_seen`` by ``run_id`` and ``source_table``. Rows that a run
+    neither loaded nor quarantined count as ``skipped``.
     """
     stored = row_counts(tables).withColumnsRenamed({"root_rows": "loaded", "error_rows": "errored"})
-    totals = add_up(RUN, offered.select(*RUN, F.lit(1).alias("rows_seen")), stored)
+    totals = add_up(RUN, offered.select(*RUN, "rows_seen"), stored)
     skipped = F.expr("rows_seen - loaded - errored").alias("skipped")
     return totals.select(
         *RUN, "rows_seen", "loaded", "errored", skipped, "record_rows", "attribute_rows"

@@ -29,7 +29,7 @@ def test_incremental_runs_handle_each_submission_once(spark, store):
         for run_id, rows in offers.items()
     ]
     assert [(it.loaded, it.quarantined) for it in reports] == [(2, 2), (3, 1), (0, 0)]
-    offered = payload_frame(spark, later).withColumn("run_id", F.lit("r2"))
+    offered = payload_frame(spark, later).selectExpr("*", "'r2' AS run_id", "1 AS rows_seen")
     (totals,) = load.reconcile(offered, store.tables("r2")).collect()
     assert totals == ("r2", "va", 9, 3, 1, 5, 11, 13)
 
