@@ -1,6 +1,7 @@
 """Tables that hold only current versions, and recovery from runs that went wrong."""
 
 from collections import Counter
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -154,24 +155,27 @@ def test_a_run_that_is_finished_days_late_reaches_the_locations(spark, tmp_path)
     assert towns(store, folder) == towns(store, tmp_path / "rebuilt") == [("A", "a"), ("B", "b")]
 
 
-def test_a_refresh_opens_no_file_without_news_and_no_earlier_leaves_with_news(spark, tmp_path):
-    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
+def test_a_refresh_opens_no_file_without_news_and_no_earlier_leaves_with(spark, store, tmp_path):
+    folder = tmp_path / "locations"
     load.load(store, payload_frame(spark, [("k", located("A", "a")), ("k", located("B", "old"))]))
     assert towns(store, folder) == [("A", "a"), ("B", "old")]
     with unreadable([*files_of(*vars(store.tables()).values()), *data_files(folder)]):
-        current.refresh_locations(FolderStore(spark, tmp_path / "core"), str(folder))
-    with unreadable(files_of(store.read(LEAVES))):
+        current.refresh_locations(store, str(folder))
+    # Without partitions, the footers of earlier files are needed to pass over their rows.
+    earlier_leaves = files_of(store.read(LEAVES))
+    with unreadable(earlier_leaves) if store.keeps_runs_apart(LEAVES) else nullcontext():
         load.load(store, payload_frame(spark, [("k", located("B", "new"))]))
         assert towns(store, folder) == [("A", "a"), ("B", "new")]
 
 
-def test_a_refresh_follows_withdrawals_and_reinstatements(spark, store, tmp_path):
+def test_a_refresh_follows_withdrawals_and_reinstatements(spark, tmp_path):
+    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
     for run_id in ("first", "second"):
         load.load(store, payload_frame(spark, [("k", located("A", run_id))]), Run(run_id))
-    assert towns(store, tmp_path / "locations") == [("A", "second")]
+    assert towns(store, folder) == [("A", "second")]
     for decide, town in ((runs.withdraw_runs, "first"), (runs.reinstate_runs, "second")):
         decide(store, ["second"])
-        assert towns(store, tmp_path / "locations") == [("A", town)]
+        assert towns(store, folder) == [("A", town)]
 
 
 def test_a_refresh_notices_a_run_that_was_rewritten_at_the_same_size_or_erased(spark, tmp_path):
