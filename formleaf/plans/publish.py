@@ -14,7 +14,7 @@ from formleaf.operators.validation import LEDGER_VIEWS, VALIDATION_VIEWS
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN_EVENTS
 from formleaf.sources import filesystem
 from formleaf.sources.ledger import FINISHED, RUNS_SQL
-from formleaf.sources.stores import CoreStore, create_schema
+from formleaf.sources.stores import CoreStore, create_schema, open_store
 from formleaf.workspace import concurrently
 
 _log = logging.getLogger(__name__)
@@ -96,11 +96,15 @@ def publish_views(
     schemas: ViewSchemas = DEFAULT_SCHEMAS,
     reports: Sequence[Report] = REPORTS,
 ) -> list[View]:
-    """Create or replace all views over three bare tables, each a catalog name or a Parquet path.
+    """Create or replace the eleven views over three tables, each a catalog name or a Parquet path.
 
-    They show every row. For tables with a run ledger, use :func:`publish_store`. A warning is
-    logged for each source that a report names but no stored record has.
+    Tables that lie together under their usual names are a store, and are published as one. A
+    warning is logged for each source that a report names but no stored record has.
     """
+    home = records.removesuffix(RECORDS)
+    if home.endswith(("/", ".")) and (leaves, errors) == (home + LEAVES, home + ERRORS):
+        store = open_store(spark, home.removesuffix("."))
+        return publish_store(store, schemas, reports, VALIDATION_VIEWS)
     places = {"records": records, "leaves": leaves, "errors": errors}
     relations = {name: _relation(spark, place) for name, place in places.items()}
     views = _views(schemas, VALIDATION_VIEWS, reports, **relations)
@@ -110,12 +114,15 @@ def publish_views(
 
 
 def publish_store(
-    store: CoreStore, schemas: ViewSchemas = DEFAULT_SCHEMAS, reports: Sequence[Report] = REPORTS
+    store: CoreStore,
+    schemas: ViewSchemas = DEFAULT_SCHEMAS,
+    reports: Sequence[Report] = REPORTS,
+    checks: Mapping[str, str] = VALIDATION_VIEWS | LEDGER_VIEWS,
 ) -> list[View]:
     """Create or replace the views of :func:`publish_views`, and those of the run ledger.
 
     Each query of a view looks up which runs are hidden, so later loads and withdrawals show without
-    publishing again.
+    publishing again. A store that has no ledger yet is given an empty one.
     """
     spark = store.spark
     if not (events := store.ledger.events()).inputFiles():
@@ -131,7 +138,7 @@ def publish_store(
         return replace(view, text=f"WITH runs AS ({runs}){used} SELECT * FROM ({view.text})")
 
     relations = dict(zip(("records", "leaves", "errors"), visible), runs="runs")
-    views = _views(schemas, VALIDATION_VIEWS | LEDGER_VIEWS, reports, **relations)
+    views = _views(schemas, checks, reports, **relations)
     views = list(map(with_its_tables, views))
     _create(spark, schemas, views)
     _warn_of_absent_sources(store.read(RECORDS), reports)

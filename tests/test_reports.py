@@ -59,7 +59,7 @@ def test_a_wholly_failed_run_is_shown_on_request(reloaded):
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
-def test_published_views_show_later_loads(spark, tmp_path, in_catalog):
+def test_published_views_show_later_loads_and_withdrawals(spark, tmp_path, in_catalog):
     name = f"s_{uuid.uuid4().hex}"
     store = open_store(spark, name if in_catalog else str(tmp_path))
     schemas = publish.ViewSchemas(f"{name}_validation", f"{name}_reports")
@@ -72,6 +72,8 @@ def test_published_views_show_later_loads(spark, tmp_path, in_catalog):
     assert set(incidents.collect()) == {("R1", "007"), ("R2", "007")}
     runs = spark.sql(f"SELECT run_id FROM {name}_validation.vw_xml_run_reconciliation")
     assert set(runs.collect()) == {("007",), ("8",)}
+    store.ledger.withdraw(["007"])
+    assert spark.table(f"{name}_reports.vw_va_incident").count() == 1
 
 
 def test_a_feed_is_onboarded_under_new_source_names(spark, tmp_path, caplog):
