@@ -95,7 +95,7 @@ def shred(
     with :func:`record_rows`, :func:`leaf_rows` and :func:`error_rows`; none of them shuffles.
 
     Beyond Spark's input batch, a worker holds the rows of ``batch_bytes`` of payloads, or those of
-    one larger payload, twice, in Arrow's compact form. That setting does not change the result.
+    one larger payload, packed in Arrow, up to four times. That setting does not change the result.
     """
     key = F.col("source_record_key")
     record_ids = F.transform(
