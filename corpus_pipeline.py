@@ -5,36 +5,61 @@ the last return the columns that they were given. An empty table passes through
 how nulls, ties and repeated rows are treated is told by the operator that a stage calls.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.llm import exact_dedup, language_id, simhash, substrings
 from formleaf.llm.batches import read_documents
 from formleaf.llm.queries import packing_report
+from formleaf.session import ARROW_BATCH_SETTINGS, fill_in, filled_in
 from formleaf.workspace import pin_result, relay
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Bound the session's Arrow batches, unless it has a bound, since executors serve all stages.
+
+    A stage's result is computed after it has returned, so only :func:`run` can lift the bound.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        fill_in(spark, ARROW_BATCH_SETTINGS)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the texts that are not mainly in one of them."""
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
+@_in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the texts that are equal but for the case of A to Z, keep that with the largest id."""
     return exact_dedup.drop_duplicates(docs, keep="largest", fold_case=True)
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts with close SimHash fingerprints, keep that with the smallest id."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has, and drop the documents that lose all words."""
     cut, size = substrings.drop_repeats(docs), F.length("text").cast("long")
     return cut.withColumn("n_chars", size) if "n_chars" in docs.columns else cut
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence of 1,024 tokens."""
     return packing_report(docs)
@@ -53,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, with Parquet in shared storage between them."""
     *cleaning, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    with relay() as advance:
+    with filled_in(spark, ARROW_BATCH_SETTINGS), relay() as advance:
         for _, stage in cleaning:
             docs = advance(stage, spark, docs, sf_dir)
         return pin_result(lambda: last(spark, docs, sf_dir))

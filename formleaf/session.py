@@ -1,9 +1,13 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Both the JVM and a Python worker hold a few of the batches that pass between them, off the heap.
+ARROW_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +38,25 @@ LARGE_STATE_SETTINGS = {
 }
 
 
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the session has not made itself, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Do the same just until the block ends."""
+    unset = fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def build_session(
     app_name: str = "formleaf", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -1,7 +1,6 @@
 """Stream sources, and the parts that all streaming jobs share."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -11,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from formleaf.schemas import FORM_SCHEMA, LEAVES, TABLE_SCHEMAS
-from formleaf.session import LARGE_STATE_SETTINGS
 from formleaf.sources.filesystem import ANY_FILE_AGE
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout, combine_forms
 from formleaf.workspace import pin_scope
@@ -67,22 +65,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thinned.dropDuplicates(list(keys))
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the streams that start in this block keep their state in RocksDB instead of on the heap.
-
-    What the session has set itself is respected, and it is left as it was.
-    """
-    unset = [name for name in LARGE_STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, LARGE_STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

@@ -9,9 +9,10 @@ from formleaf.functions.times import utc_date
 from formleaf.operators.shred import measure
 from formleaf.operators.skew import lookup
 from formleaf.schemas import FIELD
+from formleaf.session import LARGE_STATE_SETTINGS, filled_in
 from formleaf.sources.filesystem import read_if_present
 from formleaf.sources.tables import replace_table
-from formleaf.streaming.base import first_arrivals, start, state_on_disk
+from formleaf.streaming.base import first_arrivals, start
 
 _DAILY_COLUMNS = """source_table string, day date, source_rows bigint, parsed_rows bigint,
     errored_rows bigint, leaf_rows bigint, error_rate double"""
@@ -63,8 +64,9 @@ def track_field_coverage(
 ) -> StreamingQuery:
     """Keep exact row and document counts per source and field, and announce each new field once.
 
-    Which document has had which field is keyed state in RocksDB. A batch looks up only its own keys
-    and reads no earlier leaves, so its cost does not grow with the history.
+    Which document has had which field is keyed state, in RocksDB unless the session names another
+    store. A batch looks up only its own keys and reads no earlier leaves, so its cost does not grow
+    with the history.
     """
     first_mentions = first_arrivals(leaves.select(_MENTION), _MENTION).select(FIELD)
     totals = (
@@ -88,5 +90,5 @@ def track_field_coverage(
         if not stamped.isEmpty():
             stamped.write.mode("append").parquet(f"{folder}/notices")
 
-    with state_on_disk(leaves.sparkSession):
+    with filled_in(leaves.sparkSession, LARGE_STATE_SETTINGS):
         return start(totals, store, checkpoint, interval, "complete")
