@@ -71,6 +71,20 @@ def already_loaded(store: CoreStore, run: Run) -> LoadReport | None:
     return finished_run(store, run.run_id)
 
 
+def _describe_input(documents: DataFrame, run_id: str) -> tuple[list[dict], str]:
+    """Return the run's manifest, and a digest by which a restart tells if its input has changed."""
+    submitted = F.sum(F.xxhash64(*SUBMISSION).cast("decimal(38, 0)")).alias("submitted")
+    described = collect_settings(describe_documents(documents, run_id, submitted))
+    manifest = [row.asDict() for row in described]
+    return manifest, str(sum(int(source.pop("submitted")) for source in manifest))
+
+
+def _sources_read(manifest: list[dict], rows_read: Mapping[str, int]) -> list[dict]:
+    counts = {it["source_table"]: it["parsed_rows"] + it["errored_rows"] for it in manifest}
+    counts.update(rows_read)
+    return [{"source_table": source, "source_rows": rows} for source, rows in counts.items()]
+
+
 def _write_tables(store: CoreStore, documents: DataFrame, run: Run, progress: dict, is_new: bool):
     def write(table: str) -> None:
         store.write_run(table, table_rows(documents, table, run), run.run_id, is_new)
@@ -101,23 +115,18 @@ def store_run(
     loaded_at = progress.setdefault("loaded_at", run.loaded_at.isoformat())
     run = replace(run, loaded_at=datetime.fromisoformat(loaded_at))
 
-    submitted = F.sum(F.xxhash64(*SUBMISSION).cast("decimal(38, 0)")).alias("submitted")
-    described = collect_settings(describe_documents(documents, run.run_id, submitted))
-    manifest, report = [row.asDict() for row in described], _report(run.run_id, described)
-    digest = str(sum(int(entry.pop("submitted")) for entry in manifest))
-    counts = {it.source_table: it.parsed_rows + it.errored_rows for it in described}
-    counts.update(rows_read or {})
-    sources_read = [{"source_table": name, "source_rows": rows} for name, rows in counts.items()]
-
     def check(table: str) -> None:
         store.check_restart(table, table_rows(documents, table, run), run.run_id)
 
+    manifest, digest = _describe_input(documents, run.run_id)
+    report, sources_read = _report(run.run_id, manifest), _sources_read(manifest, rows_read or {})
     found = {"loaded": report.loaded, "quarantined": report.quarantined, "digest": digest}
     if found != progress.get("input"):
         if not is_new:
             concurrently(store.spark, check, chain(*_WRITE_STEPS))
         progress.update(input=found, written=[], finished=False)
     store.save_note(note, progress)
+
     # A run without input only has to see to it that the tables exist.
     if manifest or not is_new or not store.has(RECORDS):
         store.ledger.note_load(OPENED, run.run_id, sources_read, manifest)
