@@ -36,6 +36,7 @@ TOKEN_TYPE = np.dtype("<u4")
 BLOCK_TOKENS = 1 << 19
 
 _BYTES_PER_WORD = 8
+_PARTITION_BYTES = 16 << 20
 _SHELF_WORDS = 1 << 14
 _CODED = "digest binary, in_target boolean, tokens binary, new_words long"
 _SCORES = "digest binary, n_tokens long, target_loss double, background_loss double"
@@ -194,8 +195,11 @@ class _Models:
 def _distinct_texts(marked: DataFrame, copied: DataFrame) -> DataFrame:
     """Keep one row of each text. Only those that are ``copied`` are shuffled."""
     texts = marked.drop("doc_id")
-    copies = lookup(texts.drop("in_target"), copied.drop("copies"), ["digest"]).distinct()
-    return lookup(texts, copied, ["digest"], "left_anti").unionByName(copies)
+    copies = lookup(texts.drop("in_target"), copied.select("digest", "in_target"), ["digest"])
+    # Left in all partitions of a shuffle, a few texts would make as many nearly empty blocks.
+    size = copied.select(F.sum("size")).first()[0] or 0
+    once_each = copies.distinct().coalesce(size // _PARTITION_BYTES + 1)
+    return lookup(texts, copied, ["digest"], "left_anti").unionByName(once_each)
 
 
 def cross_entropy_difference(
@@ -236,9 +240,9 @@ def cross_entropy_difference(
     target = target_ids.select(doc_id, F.lit(True).alias("in_target")).dropna().distinct()
     marked = lookup(texts, pin_for_join(target), ["doc_id"], "left").fillna({"in_target": False})
     marked = marked.fillna({"text": ""}).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    rows = pin(marked.drop("text"))
+    rows = pin(marked.withColumn("size", F.octet_length("text")).drop("text"))
     tallies = F.bool_or("in_target").alias("in_target"), F.count("*").alias("copies")
-    copied = pin_for_join(rows.groupBy("digest").agg(*tallies).where("copies > 1"))
+    copied = pin_for_join(rows.groupBy("digest", "size").agg(*tallies).where("copies > 1"))
     distinct = _distinct_texts(marked, copied)
 
     with ExitStack() as scope:
@@ -248,5 +252,5 @@ def cross_entropy_difference(
     models = _Models(order, smoothing, known_words + FIRST_WORD - 1)
     scores = blocks.visit(models.score, _SCORES, blocks.inquire(models.questions, TOTALS_BY_KEY))
     scores = scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
-    counted = lookup(scores, copied.drop("in_target"), ["digest"], "left").fillna({"copies": 1})
-    return lookup(rows, counted, ["digest"]).drop("digest")
+    counted = lookup(scores, copied.select("digest", "copies"), ["digest"], "left")
+    return lookup(rows, counted, ["digest"]).drop("digest", "size").fillna({"copies": 1})
