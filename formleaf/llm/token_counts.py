@@ -11,18 +11,21 @@ column expressions over it, which need neither Python nor the vocabulary.
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from formleaf.llm.arrays import offsets_of
+from formleaf.llm.arrays import offsets_of, ranges, sums
 from formleaf.llm.batches import annotate, per_worker
+from formleaf.llm.bpe import splitter
+from formleaf.llm.byte_pieces import ByteVocabulary, read_merge_file, read_rank_file
 from formleaf.llm.pieces import NO_PIECE, Vocabulary
 
 BATCH_BYTES = 1 << 20
@@ -33,6 +36,9 @@ FEW_WORDS = 48
 _SPACE_MARK = "▁"
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
+# The matches of the split pattern that fall into two bytes, and so two tokens, without their end.
+_LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
+
 _MEMO_BITS = 20
 _PROBE = "  Two  spaces,\ta tab, ﬁ Ａ ͸ <s> 2024\n"
 
@@ -146,12 +152,71 @@ class PrefixCounter:
         return counts, offsets
 
 
+class BytePrefixCounter(PrefixCounter):
+    """Runs the recurrence over bytes, anew for each match of the split pattern.
+
+    A prefix is split like the whole text, unless it ends within a contraction or a special string,
+    or with a whole run of white space. The counts at those places are put right afterwards.
+    """
+
+    def __init__(self, vocabulary: ByteVocabulary, few_words: int = FEW_WORDS):
+        super().__init__(vocabulary, few_words)
+        self._split, self._gaps = splitter(), regex.compile(r"\s{2,}").finditer
+        self._specials = regex.compile("|".join(map(regex.escape, vocabulary.special)))
+
+    def _growth_by_character(self, matches: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer("".join(matches).encode(), np.uint8).astype(np.int32)
+        characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        offsets = offsets_of(np.fromiter(map(len, matches), np.int64))
+        return sums(self._growth(data, characters[offsets]), characters), offsets
+
+    def _running_counts(self, texts: Sequence[str], offsets: np.ndarray) -> np.ndarray:
+        """Return the counts at all places of texts without special tokens, as one running total."""
+        matches = [match for text in texts for match in self._split(text)]
+        growth, borders = self._growth_by_character(matches)
+        counts = offsets_of(growth)
+        contractions = borders[[at for at, it in enumerate(matches) if it in _LONG_CONTRACTIONS]]
+        counts[contractions + 2] = counts[contractions] + 2
+
+        found = zip(offsets, map(self._gaps, texts))
+        if gaps := [(at + gap.start(), gap[0]) for at, in_text in found for gap in in_text]:
+            starts, spaces = zip(*gaps)
+            growth, borders = self._growth_by_character(spaces)
+            counts[starts + np.diff(borders)] = counts.take(starts) + sums(growth, borders)
+        return counts
+
+    def _parts(self, text: str) -> Iterator[tuple[str, int]]:
+        """Cut a text after each special string; yield the parts and the length of that string."""
+        start, is_plain = 0, not any(it in text for it in self._vocabulary.special)
+        for special in () if is_plain else self._specials.finditer(text):
+            yield text[start : special.end()], len(special[0])
+            start = special.end()
+        yield text[start:], 0
+
+    def counts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts, special = zip(("", 0), *(part for text in texts for part in self._parts(text)))
+        borders, special = offsets_of([*map(len, parts)]), np.array(special)
+        running = self._running_counts(parts, borders)
+        growth, ends = np.diff(running), borders[1:][special > 0]
+        growth[ends - 1] = running[ends - special[special > 0]] + 1 - running[ends - 1]
+
+        sizes, running = np.fromiter(map(len, texts), np.int64), offsets_of(growth)
+        starts = offsets_of(sizes)[:-1]
+        counts = running[ranges(starts, sizes + 1)] - running[starts].repeat(sizes + 1)
+        return counts.astype(np.int32), offsets_of(sizes + 1)
+
+
 def read_vocabulary(path: str) -> Vocabulary:
-    """Read a SentencePiece ``.model`` file, which only the driver needs to reach.
+    """Read a vocabulary file, which only the driver needs to reach.
 
-    The model must be BPE with byte fallback, put a space before a text and not normalise it. One
-    that counts a trial text differently is refused.
+    ``.json`` and ``.tiktoken`` files hold byte-level BPE, made with ``chunks.SPLIT_PATTERN``. Any
+    other is a SentencePiece model. That must be BPE with byte fallback, put a space before a text
+    and not normalise it; one that counts a trial text differently is refused.
     """
+    if path.endswith(".json"):
+        return read_merge_file(path)
+    if path.endswith(".tiktoken"):
+        return read_rank_file(path)
     model = SentencePieceProcessor(model_file=path)
     is_special = (model.is_unknown, model.is_control, model.is_byte, model.is_unused)
     ids = [it for it in range(len(model)) if not any(test(it) for test in is_special)]
@@ -169,13 +234,15 @@ def count_prefixes(
     """Add ``n_tokens``, and ``prefix_tokens``: the counts of the first 0, 1, 2, ... characters.
 
     Each count is what the model gives for that prefix as a text of its own, without begin or end
-    tokens. The name of a special token is ordinary text. One more character can lower the count.
+    tokens. The name of a special token is ordinary text, except that a ``.json`` vocabulary counts
+    it as one token, as its library does. One more character can lower the count.
 
     Rows are counted one by one without a shuffle, so ids, repeats and other columns do not matter,
     and an empty table stays empty. A null text is empty and has no tokens, a long one is counted
     whole, and bytes that are not UTF-8 count as U+FFFD.
     """
-    counter = per_worker(docs.sparkSession, partial(PrefixCounter, vocabulary))
+    kind = BytePrefixCounter if isinstance(vocabulary, ByteVocabulary) else PrefixCounter
+    counter = per_worker(docs.sparkSession, partial(kind, vocabulary))
 
     def compute(texts: pa.Array) -> list:
         cells = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
