@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.llm.arrays import Words, offsets_of, ranges, run_offsets, struct_lists
-from formleaf.llm.batches import annotate
+from formleaf.llm.arrays import Words, binary_array, offsets_of, ranges, run_offsets, struct_lists
+from formleaf.llm.batches import annotate, set_aside
 from formleaf.llm.common_extension import ExtensionIndex
 
 MIN_WORDS = 6
@@ -38,6 +38,12 @@ def _smallest_periods(found: np.ndarray) -> np.ndarray:
     return found[run_offsets(found[:, 0], found[:, 1])[:-1]]
 
 
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Mark those of ``size`` places that lie in none of the stretches, which may overlap."""
+    begun, over = (np.bincount(it, minlength=size + 1) for it in (starts, ends))
+    return np.cumsum(begun - over)[:-1] == 0
+
+
 @dataclass(frozen=True)
 class RunFinder:
     """Finds the runs of at least ``min_words`` words and ``min_turns`` periods in some texts."""
@@ -96,13 +102,21 @@ class RunFinder:
             length=ends - starts,
             period=periods,
         )
-        begun, over = (np.bincount(it, minlength=len(words) + 1) for it in (starts + periods, ends))
-        kept = np.cumsum(begun - over)[:-1] == 0
+        kept = _outside(starts + periods, ends, len(words))
         kept_offsets = offsets_of(kept)[words.offsets]
         left = pa.LargeListArray.from_arrays(kept_offsets, spelled.filter(kept))
         collapsed = pc.binary_join(left, pa.scalar(b" ", spelled.type)).view(pa.large_string())
         return [np.diff(words.offsets), np.diff(words.offsets - kept_offsets), collapsed, runs]
 
+    def cut(self, texts: pa.Array) -> list:
+        """Return the texts without their dropped words and the white space before each."""
+        words = Words(texts)
+        codes = words.array().dictionary_encode().indices.to_numpy()
+        starts, ends, periods = self.find(codes, words.offsets).T
+        kept = _outside(words.ends[starts + periods - 1], words.ends[ends - 1], len(words.data))
+        left = binary_array(words.data[kept], offsets_of(kept)[words.text_offsets])
+        return [pc.if_else(texts.is_valid(), left.view(pa.large_string()), None)]
+
 
 def find_runs(
     docs: DataFrame,
@@ -125,6 +139,23 @@ def find_runs(
     return annotate(docs, _ADDED, describe, dropped=dropped, batch_bytes=batch_bytes)
 
 
+def cut_loops(
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_turns: int = MIN_TURNS,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Take out of each ``text`` the words that :func:`find_runs` drops, and keep its layout.
+
+    A dropped word takes the white space before it along, so what follows a loop stays on its line.
+    A text without a run is unchanged, even a null or empty one, and a long one is searched whole.
+    All rows and other columns stay as they are, and an empty table stays empty.
+    """
+    rows, finder = set_aside(docs, "text"), RunFinder(min_words, min_turns)
+    cut = annotate(rows, "text string", finder.cut, batch_bytes=batch_bytes)
+    return cut.select(rows.columns).toDF(*docs.columns)
+
+
 def strongest_run(runs: Column) -> Column:
     """Return the run with the most turns, compared exactly; of equals the first, of none null."""
 

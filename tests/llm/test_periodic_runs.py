@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from formleaf.llm import queries
 from formleaf.llm.common_extension import COVER, MODULUS, ExtensionIndex, RangeMinima
-from formleaf.llm.periodic_runs import RunFinder, find_runs
+from formleaf.llm.periodic_runs import RunFinder, cut_loops, find_runs
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_ROWS, cluttered, corpus, given_texts, prose
 from tests.support.compare import final_plan
@@ -135,3 +135,25 @@ def test_the_report_on_given_documents_with_and_without_a_loop(spark, given_dir)
     docs = corpus(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
     found = [row[:8] for row in queries.run_report(docs).collect()]
     assert found == [by_hand.run_report(*item) for item in texts.items()]
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(LOOPS, min_size=1, max_size=4), st.randoms())
+def test_cutting_takes_each_dropped_word_with_the_space_before_it(sequences, chance):
+    finder, gaps = RunFinder(), [" ", "\n", "  ", "\r\n\t"]
+    spaced = [[chance.choice(gaps) + "éb" * (it + 1) for it in symbols] for symbols in sequences]
+    texts = pa.array(["".join(words) + "\n" for words in spaced])
+    runs, cut = finder.describe(texts)[-1].to_pylist(), finder.cut(texts)[0].to_pylist()
+    for words, found, left in zip(spaced, runs, cut, strict=True):
+        turns = (range(it["start"] + it["period"], it["start"] + it["length"]) for it in found)
+        dropped = set().union(*turns)
+        assert left == "".join(word for at, word in enumerate(words) if at not in dropped) + "\n"
+
+
+def test_cutting_loops_leaves_all_else_as_it_is(spark):
+    looped = [(8, "Title\n\n" + "buy now\n" * 100_000 + "\nThe end.")]
+    docs = cluttered(corpus(spark, ODD_ROWS + looped), "runs", "c1")
+    cut = cut_loops(docs, batch_bytes=30)
+    assert cut.columns == docs.columns
+    assert [row[:2] for row in cut.collect()] == [*ODD_ROWS, (8, "Title\n\nbuy now\n\nThe end.")]
+    assert cut_loops(corpus(spark, [])).collect() == []
