@@ -146,6 +146,34 @@ def audit_orders(
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, int], separator: str = "") -> DataFrame:
+    """Tell for each ``part`` of an audit the ``filter_order`` that does its work most cheaply.
+
+    All orders keep the same rows, but a filter is paid only for the rows that reach it. ``costs``
+    gives every audited filter a whole number per row, such as microseconds. Returned with the order
+    are its ``cost`` and the ``worst_cost`` of any. Of equally cheap orders the first by name is
+    taken. An empty audit gives no rows, and one of other filters fails the job.
+    """
+    if not 1 <= len(costs) <= MAX_FILTERS or min(costs.values()) < 0:
+        raise ValueError(f"Give 1 to {MAX_FILTERS} costs, and no negative one.")
+    orders = [
+        {"filter_order": separator.join(order), "prices": [costs[name] for name in order]}
+        for order in permutations(costs)
+    ]
+    prices = F.broadcast(audit.sparkSession.createDataFrame(pa.Table.from_pylist(orders)))
+    unpriced = F.raise_error("The costs do not name the filters of the audit.")
+    price = F.coalesce(F.element_at("prices", F.col("step")), unpriced)
+    steps = audit.selectExpr("part", "filter_order", "step", "kept + removed AS reaching")
+    totals = (
+        steps.join(prices, "filter_order", "left")
+        .groupBy("part", "filter_order")
+        .agg(F.sum(price * F.col("reaching")).alias("cost"))
+    )
+    best = F.min(F.struct("cost", "filter_order"))
+    chosen = (best[name].alias(name) for name in ("filter_order", "cost"))
+    return totals.groupBy("part").agg(*chosen, F.max("cost").alias("worst_cost"))
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Return each row's ``doc_id`` and ``source``, its verdicts under five filters, and its labels.
 

@@ -123,3 +123,27 @@ def test_a_flood_of_copies_is_split_and_stays_in_the_jvm(spark):
         plan = final_plan(judged)
     assert "skew=true" in plan and "text#" not in plan and "Arrow" not in plan
     assert judged.where("is_copy").count() == 9_999
+
+
+@pytest.mark.parametrize("costs", [{"x": 1, "y": 20, "z": 3}, {"z": 0, "y": 0, "x": 0}])
+def test_the_cheapest_order_is_that_of_paying_row_by_row(spark, costs):
+    chance, shares = random.Random(1), {"web": (0.1, 0.9, 0.5), "books": (0.6, 0.1, 0.1)}
+    rows = [(part, *(chance.random() < it for it in shares[part])) for part in [*shares] * 50]
+
+    def outcome(part):
+        paid = Counter()
+        for order in permutations("xyz"):
+            for row in (row for row in rows if row[0] == part):
+                fails = [row["xyz".index(name) + 1] for name in order]
+                reached = order[: [*fails, True].index(True) + 1]
+                paid[">".join(order)] += sum(map(costs.get, reached))
+        best = min(sorted(paid), key=paid.get)
+        return part, best, paid[best], max(paid.values())
+
+    verdicts = spark.createDataFrame(rows, ["source", *"xyz"])
+    audit = filter_audit.audit_orders(verdicts, {it: it for it in "xyz"}, separator=">")
+    found = filter_audit.cheapest_orders(audit, costs, ">").collect()
+    assert sorted(found) == [outcome("books"), outcome("web")]
+    assert filter_audit.cheapest_orders(audit.limit(0), costs, ">").collect() == []
+    with pytest.raises(Exception, match="do not name the filters"):
+        filter_audit.cheapest_orders(audit, {"x": 1}, ">").collect()
