@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formleaf.llm.arrays import binary_array, mix
+from formleaf.llm.arrays import binary_array, byte_view, mix
 from formleaf.llm.batches import BATCH_BYTES, annotate
 from formleaf.llm.gram_bands import GramBands
 from formleaf.llm.tiles import cut_into_tiles
@@ -263,6 +263,49 @@ def fewest_edits(counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
     return (np.abs(change).sum(axis=-1) + np.abs(change.sum(axis=-1))) / 4
 
 
+def _differing_middles(one: str, other: str) -> tuple[str, str]:
+    """Strip the start and the end that two texts share, which leaves their distance as it is."""
+    points, size = [*map(_code_points, (one, other))], min(len(one), len(other))
+    start = np.append(points[0][:size] != points[1][:size], True).argmax()
+    backwards = [it[::-1][: size - start] for it in points]
+    end = np.append(backwards[0] != backwards[1], True).argmax()
+    return one[start : len(one) - end], other[start : len(other) - end]
+
+
+def _are_near(one: str, other: str, max_share: float) -> bool:
+    allowed, middles = int(max_share * max(len(one), len(other))), _differing_middles(one, other)
+    if fewest_edits(*map(bigram_counts, middles)) > allowed:
+        return False
+    return within_edits(*middles, allowed)
+
+
+def compare_versions(
+    pairs: DataFrame,
+    one: str,
+    other: str,
+    max_share: float = MAX_EDIT_SHARE,
+    embedding: EditEmbedding = EditEmbedding(),
+) -> DataFrame:
+    """Fingerprint the text columns ``one`` and ``other``, and verify the rows that share a band.
+
+    Adds ``<column>_fingerprint`` for both, and ``verified``: whether the true edit distance is at
+    most ``max_share`` of the longer text. It is null where no band is shared, as nothing is tried.
+
+    A null text is empty, and long ones are compared whole. Rows are taken one by one, so ids and
+    repeats play no part, and an empty table stays empty.
+    """
+
+    def compare(*texts: pa.Array) -> list:
+        printed = embedding.fingerprints(*texts)
+        bands = [byte_view(it)[0].view("<u8").reshape(len(it), -1) for it in printed]
+        rows = zip((bands[0] == bands[1]).any(axis=1), *map(_decoded, texts))
+        verified = [_are_near(*pair, max_share) if shared else None for shared, *pair in rows]
+        return [*printed, pa.array(verified, pa.bool_())]
+
+    added = f"`{one}_fingerprint` binary, `{other}_fingerprint` binary, verified boolean"
+    return annotate(pairs, added, compare, [one, other], batch_bytes=6 * BATCH_BYTES)
+
+
 def _verify(tile: pa.Table, max_edits: float, max_share: float) -> pa.Table:
     """Link the classes of a tile's probes to those of its members, trying the likeliest first.
 

@@ -212,3 +212,36 @@ def test_the_job_puts_equal_texts_together_and_finds_edited_ones(spark, given_di
     assert sorted(row.doc_id for row in found) == sorted(texts)
     placed = {(texts[row.doc_id], row.class_id) for row in found}
     assert len({row.class_id for row in found}) < len(set(texts.values())) == len(placed)
+
+
+def plain_distance(one, other):
+    row = list(range(len(other) + 1))
+    for above, letter in enumerate(one):
+        before, row = row, [above + 1]
+        for at, theirs in enumerate(other):
+            row.append(min(row[-1] + 1, before[at + 1] + 1, before[at] + (letter != theirs)))
+    return row[-1]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("ab中", max_size=12), st.text("ab中", max_size=12), st.sampled_from([0, 0.2, 0.5]))
+def test_stripping_shared_ends_changes_no_verdict(one, other, share):
+    allowed = int(share * max(len(one), len(other)))
+    assert edit_embedding._are_near(one, other, share) == (plain_distance(one, other) <= allowed)
+
+
+def test_versions_that_share_a_band_are_verified(spark):
+    chance = random.Random(3)
+    texts = [made_up(chance, 120) for _ in range(40)]
+    pairs = [(text, text[: 120 - at] + made_up(chance, at)) for at, text in enumerate(texts)]
+    pairs += [(None, ""), ("a", "a"), ("a", "a"), (texts[0], texts[1]), (texts[0], None)]
+    table = cluttered(spark.createDataFrame(pairs, "old string, new string"), "verified")
+    compared = edit_embedding.compare_versions(table, "old", "new")
+    bands = edit_embedding.shared_bands("old_fingerprint", "new_fingerprint")
+    found = compared.select("old", "new", "verified", bands).collect()
+    for old, new, verified, shared in found:
+        old, new = old or "", new or ""
+        is_near = plain_distance(old, new) <= max(len(old), len(new)) // 10
+        assert verified == (is_near if shared else None)
+    assert len(found) == len(pairs) and {row.verified for row in found} == {True, False, None}
+    assert edit_embedding.compare_versions(table.limit(0), "old", "new").collect() == []
