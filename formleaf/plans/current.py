@@ -96,21 +96,40 @@ class CurrentDocuments:
 
 def _new_runs(runs: DataFrame, seen: DataFrame) -> list[Row] | None:
     """Return the ``runs`` that were not ``seen``, or None if adding them would not be enough."""
-    earlier = seen.toDF("run_id", "seen_decision", "seen_manifest").withColumn("seen", F.lit(True))
+    earlier = seen.selectExpr(
+        "run_id", "decision AS seen_decision", "manifest AS seen_manifest", "true AS seen"
+    )
     revised = F.expr("NOT decision <=> seen_decision OR manifest != seen_manifest").alias("revised")
     compared = runs.join(earlier, "run_id", "left").where(revised | F.isnull("seen"))
     news = compared.select("run_id", "adopted_at", revised).limit(MAX_NEW_RUNS + 1).collect()
     return None if len(news) > MAX_NEW_RUNS or any(run.revised for run in news) else news
 
 
-def _touched_loads(history: CoreTables, arrived: CoreTables, self_contained: bool) -> DataFrame:
-    """Return the current load of each document that the ``arrived`` rows may have changed.
+def _latest_loads(records: DataFrame) -> DataFrame:
+    return records.groupBy("run_id").agg(F.unix_micros(F.max("ingest_ts")).alias("latest"))
 
-    Rows that are ``self_contained`` hold whole loads, and change a document only by superseding it.
+
+def _rival_records(store: CoreStore, seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Read just those ``seen`` runs that are stamped late enough to outrank an ``arrived`` load.
+
+    Where runs come in the order of their stamps, there are none.
     """
-    if self_contained:
-        newest = current_loads(fetch(history.records, arrived.records, DOCUMENT))
-        return newest.join(arrived.records.select("doc_key").distinct(), "doc_key", "left_semi")
+    if (earliest := arrived.select(F.unix_micros(F.min("ingest_ts"))).first()[0]) is None:
+        return arrived
+    has_records = F.exists("manifest", lambda source: source["record_rows"] > 0)
+    rivals = seen.where(F.coalesce(F.col("latest") >= earliest, has_records)).select("run_id")
+    run_ids = [run.run_id for run in rivals.limit(MAX_NEW_RUNS + 1).collect()]
+    return store.read(RECORDS, None if len(run_ids) > MAX_NEW_RUNS or None in run_ids else run_ids)
+
+
+def _superseding_loads(rivals: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Return those of the whole loads that ``arrived`` which are now their document's newest."""
+    newest = current_loads(fetch(rivals, arrived, DOCUMENT).union(arrived))
+    return newest.join(arrived.select("doc_key").distinct(), "doc_key", "left_semi")
+
+
+def _touched_loads(history: CoreTables, arrived: CoreTables) -> DataFrame:
+    """Return the current load of each document that ``arrived`` parts of loads may have changed."""
     loads = arrived.records.select("doc_key").union(arrived.leaves.select("doc_key"))
     # A document that the filter lets through needlessly is only rebuilt as it was.
     touched = prefilter(history.records, loads, ["doc_key"])
@@ -129,8 +148,9 @@ def refresh_pivot_table(
     The table remembers the manifests of the runs that it has seen, and compares them with the
     ledger. If nothing is new, no file of the core tables is opened. Otherwise the documents of the
     new runs are replaced where those hold their newest load, however late the run is stamped or
-    finished; of earlier runs, no leaf is read. After a withdrawal, or a change to a run that it has
-    seen, all is rebuilt. The work of other writers is noticed once it has been adopted.
+    finished. Of earlier runs no leaf is read, and records only if they are stamped no earlier than
+    a new one. After a withdrawal, or a change to a run that it has seen, all is rebuilt. The work
+    of other writers is noticed once it has been adopted.
 
     ``view`` names a catalog view to keep over the table.
     """
@@ -141,10 +161,15 @@ def refresh_pivot_table(
         rows = pivot_current(core.records, core.leaves, anchor, answers, loads)
         return rows.select(*key, "node_seq", *[answer.name for answer in answers], "ingest_ts")
 
-    def remember(runs: DataFrame, others: DataFrame) -> None:
-        """Keep the ledger's manifests, and those of ``others`` where the ledger has none."""
-        both = runs.join(others.selectExpr("run_id", "manifest AS other"), "run_id", "full")
-        merged = both.selectExpr("run_id", "decision", "coalesce(manifest, other) AS manifest")
+    def remember(runs: DataFrame, others: DataFrame, records: DataFrame) -> None:
+        """Keep each run's latest load time, and its manifest: the ledger's, or else ``others``'."""
+        for more in (others.select("*", F.col("manifest").alias("other")), _latest_loads(records)):
+            runs = runs.unionByName(more.drop("decision", "manifest"), allowMissingColumns=True)
+        merged = runs.groupBy("run_id").agg(
+            F.max("decision").alias("decision"),
+            F.coalesce(F.max("manifest"), F.max("other")).alias("manifest"),
+            F.max("latest").alias("latest"),
+        )
         replace_table(pin(merged).coalesce(1), seen_folder)
 
     nothing = [filesystem.no_rows(spark, TABLE_SCHEMAS[it]) for it in (RECORDS, LEAVES, ERRORS)]
@@ -152,19 +177,23 @@ def refresh_pivot_table(
     table = KeyedTable(spark, folder, schema, ["source_table", "incident_id"], view)
     with pin_scope():
         runs = pin(store.ledger.runs().where(F.col("state") != OPEN))
-        seen_schema = runs.select("run_id", "decision", "manifest").schema
+        seen_schema = runs.selectExpr("run_id", "decision", "manifest", "0L AS latest").schema
         seen = filesystem.read_if_present(spark, seen_folder, seen_schema)
         is_built = table.exists() and bool(seen.inputFiles())
         if not is_built or (new := _new_runs(runs, seen)) is None:
             history = store.tables()
             table.rewrite(pivoted(history))
-            remember(runs, manifests.by_run(manifests.describe_tables(history)))
+            remember(runs, manifests.by_run(manifests.describe_tables(history)), history.records)
         elif new:
-            history, arrived = store.tables(), store.tables([run.run_id for run in new])
-            self_contained = not any(run.adopted_at for run in new)
-            loads = pin(_touched_loads(history, arrived, self_contained))
-            table.replace(loads.select(key), pivoted(arrived if self_contained else history, loads))
-            remember(runs, seen)
+            needed = arrived = store.tables([run.run_id for run in new])
+            if any(run.adopted_at for run in new):
+                needed = store.tables()
+                loads = pin(_touched_loads(needed, arrived))
+            else:
+                rivals = _rival_records(store, seen, arrived.records)
+                loads = pin(_superseding_loads(rivals, arrived.records))
+            table.replace(loads.select(key), pivoted(needed, loads))
+            remember(runs, seen, arrived.records)
         else:
             table.publish()
     return table.read()

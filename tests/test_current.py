@@ -168,6 +168,32 @@ def test_a_refresh_opens_no_file_without_news_and_no_earlier_leaves_with(spark,
         assert towns(store, folder) == [("A", "a"), ("B", "new")]
 
 
+@pytest.mark.parametrize("store", ["folder", "catalog"], indirect=True)
+def test_a_refresh_opens_no_run_that_is_stamped_before_the_new_ones(spark, store, tmp_path):
+    folder = tmp_path / "locations"
+
+    def arrive(day, *reports):
+        run = Run(loaded_at=JULY + timedelta(days=day))
+        load.load(store, payload_frame(spark, [("k", xml) for xml in reports]), run)
+        return towns(store, folder)
+
+    arrive(1, located("A", "first"), located("B", "first"))
+    with unreadable(files_of(*vars(store.tables()).values())):
+        assert arrive(5, located("A", "newest")) == [("A", "newest"), ("B", "first")]
+        late = arrive(3, located("A", "late"), located("B", "late"))
+        assert late == arrive(0, "<unparsed") == [("A", "newest"), ("B", "late")]
+
+
+def test_a_refresh_settles_tied_stamps_as_a_rebuild_does(spark, tmp_path):
+    store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
+    for run_id in ("one", "other"):
+        forms = [("k", located(name, run_id)) for name in "ABCDEFGH"]
+        load.load(store, payload_frame(spark, forms), Run(run_id, JULY))
+        shown = towns(store, folder)
+    assert shown == towns(store, tmp_path / "rebuilt")
+    assert {town for _, town in shown} == {"one", "other"}
+
+
 def test_a_refresh_follows_withdrawals_and_reinstatements(spark, tmp_path):
     store, folder = FolderStore(spark, tmp_path / "core"), tmp_path / "locations"
     for run_id in ("first", "second"):
