@@ -15,11 +15,12 @@ a long text. The search for near copies therefore adds :class:`GramBands`, sized
 """
 
 import math
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
-from itertools import count, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ _STEPS_AT_ONCE = 256
 _LONGEST_WALK = 1 << 34
 _BIGRAM_BITS = 10
 _COLUMNS_AT_ONCE = 192
+_FEWEST_COLUMNS = 12
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:
@@ -210,42 +212,55 @@ def _buckets(texts: DataFrame, embedding: EditEmbedding, grams: GramBands) -> Da
 
 def _match_masks(columns: np.ndarray, rows: np.ndarray) -> Iterator[int]:
     """Yield for each character of ``columns`` an integer with a bit for each equal of ``rows``."""
-    letters, places = np.unique(columns, return_inverse=True)
-    packed = np.packbits(letters[:, None] == rows, axis=1, bitorder="little")
-    return map([int.from_bytes(it, "little") for it in packed].__getitem__, places.tolist())
+    letters = list(set(points := columns.tolist()))
+    packed = np.packbits(np.array(letters, rows.dtype)[:, None] == rows, axis=1, bitorder="little")
+    masks = zip(letters, packed.view(f"V{packed.shape[1]}").ravel().tolist())
+    return map({letter: int.from_bytes(mask, "little") for letter, mask in masks}.get, points)
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
     """Tell whether ``allowed`` insertions, deletions and substitutions turn one text into another.
 
     A column of distances is held as the bits of its rises and falls (Myers, 1999), and only in the
-    rows that so few edits can reach. Distances never fall along a diagonal, so texts that are far
-    apart are given up early.
+    rows that so few edits can reach. Distances never fall along a diagonal, so that band narrows
+    as the edits are used up, and texts that are far apart are given up early.
     """
     columns, rows = sorted(map(_code_points, (one, other)), key=len)
     goal = len(rows) - len(columns)
     if goal > allowed:
         return False
-    spare = (allowed - goal) // 2
+    above, below = (allowed + goal) // 2, (allowed - goal) // 2
     top = bottom = at_top = rises = falls = 0
 
     def distance(row: int) -> int:
-        above = (1 << row - top) - 1
-        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+        before = (1 << row - top) - 1
+        return at_top + (rises & before).bit_count() - (falls & before).bit_count()
+
+    def narrowed(width: int, outwards: range) -> int:
+        """Tell how many rows beside the goal's diagonal leave enough edits to get back to it."""
+        hopeful = bisect(outwards, allowed, key=lambda row: distance(row) + abs(row - outwards[0]))
+        return min(width, hopeful - 1) if hopeful < len(outwards) else width
 
     for start in range(0, len(columns), _COLUMNS_AT_ONCE):
         end = min(start + _COLUMNS_AT_ONCE, len(columns))
-        first, last = max(0, start - spare), min(len(rows), end + goal + spare)
+        if above + below > _COLUMNS_AT_ONCE and start:
+            above = narrowed(above, range(start + goal, top - 1, -1))
+            below = narrowed(below, range(start + goal, bottom + 1))
+        first, last = max(0, start + goal - above), max(bottom, min(len(rows), end + goal + below))
         rises |= (1 << last - top) - (1 << bottom - top)
         at_top, rises, falls = distance(first), rises >> first - top, falls >> first - top
         top, bottom, window = first, last, (1 << last - first) - 1
-        for equal in _match_masks(columns[start:end], rows[top:bottom]):
-            level = ((equal & rises) + rises ^ rises) | equal | falls
-            gains = (falls | (level | rises) ^ window) << 1 | 1
-            rises = ((rises & level) << 1 | (level | gains) ^ window) & window
-            falls = gains & level & window
-        at_top += end - start
-        if distance(end + goal) > allowed:
+        masks, done = _match_masks(columns[start:end], rows[top:bottom]), start
+        while (left := allowed - distance(done + goal)) >= 0 and done < end:
+            # A column costs one edit at most, so there is no use in looking again any sooner.
+            steps = min(end - done, max(left + 1, _FEWEST_COLUMNS))
+            for equal in islice(masks, steps):
+                level = ((equal & rises) + rises ^ rises) | equal | falls
+                gains = (falls | (level | rises) ^ window) << 1 | 1
+                rises = ((rises & level) << 1 | (level | gains) ^ window) & window
+                falls = gains & level & window
+            at_top, done = at_top + steps, done + steps
+        if left < 0:
             return False
     return True
 
@@ -273,10 +288,10 @@ def _differing_middles(one: str, other: str) -> tuple[str, str]:
 
 
 def _are_near(one: str, other: str, max_share: float) -> bool:
-    allowed, middles = int(max_share * max(len(one), len(other))), _differing_middles(one, other)
-    if fewest_edits(*map(bigram_counts, middles)) > allowed:
+    allowed = int(max_share * max(len(one), len(other)))
+    if abs(len(one) - len(other)) > allowed:
         return False
-    return within_edits(*middles, allowed)
+    return within_edits(*_differing_middles(one, other), allowed)
 
 
 def compare_versions(

@@ -230,6 +230,18 @@ def test_stripping_shared_ends_changes_no_verdict(one, other, share):
     assert edit_embedding._are_near(one, other, share) == (plain_distance(one, other) <= allowed)
 
 
+@pytest.mark.parametrize("columns_at_once", [1, 5, 16])
+def test_a_narrowing_band_loses_no_alignment(monkeypatch, columns_at_once):
+    monkeypatch.setattr(edit_embedding, "_COLUMNS_AT_ONCE", columns_at_once)
+    chance = random.Random(columns_at_once)
+    for _ in range(200):
+        one = "".join(chance.choices("abc", k=50))
+        other = edited(chance, one, chance.randrange(30))[chance.randrange(9) :]
+        distance = plain_distance(one, other)
+        assert edit_embedding.within_edits(one, other, distance)
+        assert not edit_embedding.within_edits(one, other, distance - 1)
+
+
 def test_versions_that_share_a_band_are_verified(spark):
     chance = random.Random(3)
     texts = [made_up(chance, 120) for _ in range(40)]
