@@ -11,6 +11,7 @@ from formleaf.functions.transport import TRANSPORTS
 from formleaf.operators.reports import for_sources
 from formleaf.operators.shred import Run
 from formleaf.plans import current, dashboards, incremental, load, publish, reporting, runs
+from formleaf.plans.compaction import compact_store
 from formleaf.queries import cases, forms, learning, loading, quality, views
 from formleaf.schemas import ERRORS, LEAVES, RECORDS, RUN
 from formleaf.session import LARGE_STATE_SETTINGS, build_session
@@ -75,7 +76,7 @@ def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    files = args.source_name, args.prefix or WHOLE_FOLDER
+    files = args.source_name, args.prefix or WHOLE_FOLDER, args.recursive
     _, counts = load.export_folder(spark, args.folder, args.output, *files)
     print(f"{counts[RECORDS]} records, {counts[LEAVES]} leaves, {counts[ERRORS]} errors")
 
@@ -142,11 +143,18 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{written.records.count()} records in {args.output}")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = open_store(spark, args.target, args.format)
+    copied = compact_store(open_store(spark, args.store), target)
+    count, records = copied.selectExpr("count(DISTINCT run_id)", "sum(record_rows)").first()
+    print(f"{count} runs with {records or 0} records in {args.target}")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     target = (open_store(spark, args.store), args.checkpoint, args.interval)
     if args.folder:
-        prefixes = args.prefix or WHOLE_FOLDER
-        query = ingest.ingest_folder(args.folder, *target, args.source_name, prefixes=prefixes)
+        files = {"prefixes": args.prefix or WHOLE_FOLDER, "recursive": args.recursive}
+        query = ingest.ingest_folder(args.folder, *target, args.source_name, **files)
     else:
         query = ingest.ingest_forms(base.stream_forms(spark, dict(args.source)), *target)
     query.awaitTermination()
@@ -182,10 +190,15 @@ def _add_source_names(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--vc-source", default="vc", help="the name that vc forms were loaded under")
 
 
+def _add_file_options(sub: argparse.ArgumentParser) -> None:
+    prefix = "read only files that start so, as '2024-07/' or 'va_'"
+    sub.add_argument("--prefix", action="append", help=prefix)
+    sub.add_argument("--recursive", action="store_true", help="read all subfolders as well")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="formleaf", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    prefix = {"action": "append", "help": "read only files that start so, as '2024-07/' or 'va_'"}
 
     def command(name: str, action: Callable | None, summary: str, **positionals: str):
         sub = commands.add_parser(name, help=summary, description=summary)
@@ -215,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     summary = "Shred a folder of XML files into Parquet, replacing earlier output."
     sub = command("export", _export, summary, folder="the XML files", output="the target folder")
     sub.add_argument("--source-name", default=DEFAULT_SOURCE)
-    sub.add_argument("--prefix", **prefix)
+    _add_file_options(sub)
 
     sub = command("publish", _publish, "Create or replace the views.", store=store)
     sub.add_argument("--validation-schema", default=publish.DEFAULT_SCHEMAS.validation)
@@ -256,13 +269,17 @@ def _parser() -> argparse.ArgumentParser:
     summary = "Copy the visible rows to a data folder, as the ready-made jobs read it."
     command("snapshot", _snapshot, summary, store=store, output="a folder without those tables")
 
+    summary = "Copy the visible rows and the ledger to a new store with a partition for each run."
+    sub = command("compact", _compact, summary, store=store, target="an unused folder or schema")
+    sub.add_argument("--format", default="parquet", help="the format of new catalog tables")
+
     summary = "Shred forms or files as they arrive."
     sub = command("stream", _stream, summary, store=store, checkpoint="where progress is kept")
     origin = sub.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="a growing Parquet folder of forms", **_SOURCE)
     origin.add_argument("--folder", help="a drop folder of XML files")
     sub.add_argument("--source-name", default=DEFAULT_SOURCE, help="the source of dropped files")
-    sub.add_argument("--prefix", **prefix)
+    _add_file_options(sub)
     sub.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     return parser
 

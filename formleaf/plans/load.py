@@ -28,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 # Readers of the store see none of these before the last. For those who read the bare files,
 # records go in after their leaves, so that a load never counts as current while it lacks them.
-_WRITE_STEPS = ((LEAVES, ERRORS, SUBMISSIONS), (RECORDS,))
+WRITE_STEPS = ((LEAVES, ERRORS, SUBMISSIONS), (RECORDS,))
 
 
 class WithdrawnRunError(RuntimeError):
@@ -48,6 +48,11 @@ def _progress_name(run_id: str) -> str:
     return f"runs/{run_id}"
 
 
+def note_as_begun(store: CoreStore, run_id: str) -> None:
+    """Have a load under this id ask the ledger whether the run has finished."""
+    store.save_note(_progress_name(run_id), {})
+
+
 def _report(run_id: str, manifest: Sequence) -> LoadReport:
     loaded, failed = (sum(it[name] for it in manifest) for name in ("parsed_rows", "errored_rows"))
     return LoadReport(run_id, loaded, failed)
@@ -89,7 +94,7 @@ def _write_tables(store: CoreStore, documents: DataFrame, run: Run, progress: di
     def write(table: str) -> None:
         store.write_run(table, table_rows(documents, table, run), run.run_id, is_new)
 
-    for tables in _WRITE_STEPS:
+    for tables in WRITE_STEPS:
         if missing := [table for table in tables if table not in progress["written"]]:
             concurrently(documents.sparkSession, write, missing)
             progress["written"] += missing
@@ -123,7 +128,7 @@ def store_run(
     found = {"loaded": report.loaded, "quarantined": report.quarantined, "digest": digest}
     if found != progress.get("input"):
         if not is_new:
-            concurrently(store.spark, check, chain(*_WRITE_STEPS))
+            concurrently(store.spark, check, chain(*WRITE_STEPS))
         progress.update(input=found, written=[], finished=False)
     store.save_note(note, progress)
 
@@ -209,9 +214,10 @@ def export_folder(
     output: str,
     source: str = DEFAULT_SOURCE,
     prefixes: Sequence[str] = WHOLE_FOLDER,
+    recursive: bool = False,
 ) -> tuple[CoreTables, dict[str, int]]:
     """Export a folder of XML files as Parquet. Returns the tables and the row count of each."""
-    tables = export_parquet(read_xml_files(spark, folder, source, prefixes), output)
+    tables = export_parquet(read_xml_files(spark, folder, source, prefixes, recursive), output)
     written = {RECORDS: tables.records, LEAVES: tables.leaves, ERRORS: tables.errors}
     counts = dict(zip(written, concurrently(spark, lambda rows: rows.count(), written.values())))
     _log.info("Exported %s to %s: %s", folder, output, counts)

@@ -2,7 +2,8 @@
 
 A load *opens* its run before it writes any row, and *finishes* it after the last. Readers skip the
 runs that are open or *withdrawn*, so a run appears in all tables at once or not at all, and no data
-file ever has to be changed. A run that the ledger does not know counts as it stands.
+file ever has to be changed. A run that the ledger does not know counts as it stands. In a compacted
+copy of a store, a withdrawn run is *purged*: its rows were left behind, so it stays withdrawn.
 """
 
 import json
@@ -20,19 +21,19 @@ if TYPE_CHECKING:
     from formleaf.sources.stores import CoreStore
 
 OPENED, FINISHED, ADOPTED = "opened", "finished", "adopted"
-WITHDRAWN, REINSTATED = "withdrawn", "reinstated"
+WITHDRAWN, REINSTATED, PURGED = "withdrawn", "reinstated", "purged"
 OPEN = "open"
 
 # Hidden run ids are listed in plans and broadcast by views, so their number needs a bound.
 MAX_HIDDEN_RUNS = 100_000
 
-_DECISION = f"event IN ('{WITHDRAWN}', '{REINSTATED}')"
+_DECISION = f"event IN ('{WITHDRAWN}', '{REINSTATED}', '{PURGED}')"
 _LATEST = f"struct(turn, event = '{FINISHED}', noted_at)"
 
 # One row per run. A load's own events all have turn 0; whatever is entered later counts on from 1.
 RUNS_SQL = f"""
     SELECT run_id,
-           CASE WHEN max_by(event, turn) FILTER (WHERE {_DECISION}) = '{WITHDRAWN}'
+           CASE WHEN max_by(event, turn) FILTER (WHERE {_DECISION}) != '{REINSTATED}'
                 THEN '{WITHDRAWN}'
                 WHEN bool_or(event = '{OPENED}') AND NOT bool_or(event = '{FINISHED}')
                 THEN '{OPEN}'
@@ -104,8 +105,19 @@ class RunLedger:
         return self._decide(WITHDRAWN, changed, reason)
 
     def reinstate(self, run_ids: Iterable[str], reason: str | None = None) -> list[str]:
-        """Undo :meth:`withdraw`. Returns the runs that were withdrawn."""
-        return self._decide(REINSTATED, id_set(run_ids) & self.withdrawn(), reason)
+        """Undo :meth:`withdraw`, unless a run is purged. Returns the runs that were withdrawn."""
+        changed = id_set(run_ids) & self.withdrawn()
+        is_purged = (F.col("event") == PURGED) & F.col("run_id").isin(sorted(changed))
+        if purged := self.events().where(is_purged).first():
+            raise ValueError(f"The rows of run {purged.run_id} are not in this store any more.")
+        return self._decide(REINSTATED, changed, reason)
+
+    def take_over(self, earlier: "RunLedger") -> None:
+        """Start with the entries of a store whose hidden rows were left behind."""
+        withdrawn = earlier.runs().where(F.col("state") == WITHDRAWN).select("run_id", "decision")
+        event = F.when(F.col("turn") == F.col("decision"), PURGED).otherwise(F.col("event"))
+        entries = earlier.events().join(withdrawn, "run_id", "left").withColumn("event", event)
+        self._store.append(RUN_EVENTS, entries.drop("decision").hint("rebalance"))
 
     def _decide(self, event: str, run_ids: set[str], reason: str | None) -> list[str]:
         if run_ids:

@@ -7,34 +7,44 @@ into *slices*, and the driver sees those but never the name of a file:
   that subfolder; this is the only way to divide the listing of an object store.
 - In a mounted folder, names are cheap and the cost lies in looking up each file. So there, a prefix
   is further shared out among tasks by a hash of the name.
+- A *recursive* listing finds the subfolders by itself. They are rows of a table like the files, and
+  each level of them is dealt out among the tasks anew.
 """
 
 import json
 import os
+import re
 import time
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import astuple, dataclass
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from formleaf.sources import filesystem
+from formleaf.workspace import pin
 
 WHOLE_FOLDER = ("",)
 # Every share of a folder reads all its names, so more of them than this would not pay.
 MAX_SHARES = 16
+# A mounted folder's own size grows with its names. One that is found gets a share per this much.
+FOLDER_BYTES_PER_SHARE = 256 << 10
+SLICES_PER_TASK = 64
 # A folder's time of change may be this coarse, so it is listed once more this long after a change.
 SETTLE_SECONDS = 2
 # Some mounts never update that time, so even a folder that seems unchanged is listed this often.
 IDLE_SECONDS = 300
 
 _LISTING = "name string, size long"
+_ARROW_LISTING = pa.schema({"name": pa.string(), "size": pa.int64()})
 _NAMES_PER_BATCH = 10_000
 
 
@@ -46,15 +56,31 @@ def connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, '/:@')}")
 
 
+def _spelled(name: bytes) -> str:
+    """Write the bytes of a name that are not UTF-8, which no table can hold, as ``\\xNN``."""
+    return name.decode(errors="backslashreplace")
+
+
+def mounted_path(root: str, name: str) -> bytes:
+    """Return where a listed name lies in a mounted folder: as it is written, if that exists."""
+    folder, written = f"{root}/".encode(), name.encode()
+    raw = re.sub(rb"\\x([89a-f][0-9a-f])", lambda it: bytes([int(it[1], 16)]), written)
+    return folder + (written if raw == written or os.path.lexists(folder + written) else raw)
+
+
 @dataclass(frozen=True)
 class Slice:
-    """One task's part of a listing: one of some ``shares`` of the files with a ``prefix``."""
+    """One task's part of a listing: one of some ``shares`` of the files with a ``prefix``.
+
+    If it is ``recursive``, it also names the subfolders with that prefix, each ending in a slash.
+    """
 
     uri: str
     is_mounted: bool
     prefix: str
     share: int = 0
     shares: int = 1
+    recursive: bool = False
 
     @property
     def subfolder(self) -> str:
@@ -62,45 +88,59 @@ class Slice:
 
     def _takes(self, name: str) -> bool:
         return (
-            name.endswith(".xml")
-            and zlib.crc32(os.fsencode(name)) % self.shares == self.share
+            (self.recursive or name.endswith(".xml"))
+            and zlib.crc32(name.encode()) % self.shares == self.share
             and not name.startswith(".")
             and (self.subfolder + name).startswith(self.prefix)
         )
 
     def _files(self) -> Iterator[tuple[str, int]]:
         file_system, root = connect(self.uri)
-        folder = f"{root}/{self.subfolder}".rstrip("/")
         if not self.is_mounted:
+            folder = f"{root}/{self.subfolder}".rstrip("/")
             for entry in file_system.get_file_info(arrow_fs.FileSelector(folder)):
-                if entry.is_file and self._takes(entry.base_name):
+                if not self._takes(entry.base_name):
+                    continue
+                if entry.is_file and entry.base_name.endswith(".xml"):
                     yield self.subfolder + entry.base_name, entry.size
+                elif self.recursive and entry.type == arrow_fs.FileType.Directory:
+                    yield f"{self.subfolder}{entry.base_name}/", 0
             return
-        with os.scandir(folder) as entries:
-            for entry in (it for it in entries if self._takes(it.name) and it.is_file()):
+        with os.scandir(mounted_path(root, self.subfolder)) as entries:
+            for entry in entries:
+                if not self._takes(name := _spelled(entry.name)):
+                    continue
                 with suppress(FileNotFoundError):
-                    yield self.subfolder + entry.name, entry.stat().st_size
+                    if name.endswith(".xml") and entry.is_file():
+                        yield self.subfolder + name, entry.stat().st_size
+                    elif self.recursive and entry.is_dir(follow_symlinks=False):
+                        yield f"{self.subfolder}{name}/", entry.stat().st_size
 
     def batches(self) -> Iterator[pa.RecordBatch]:
         """Yield names and sizes. A subfolder need not exist yet, but the folder itself must."""
         files = self._files()
         try:
             while some := list(islice(files, _NAMES_PER_BATCH)):
-                yield pa.record_batch(list(zip(*some)), names=["name", "size"])
+                yield pa.record_batch(list(zip(*some)), schema=_ARROW_LISTING)
         except FileNotFoundError:
             if not self.subfolder:
                 raise
 
     def changed_at(self) -> int:
-        """Return a number that changes when a file comes or goes. An object store cannot tell."""
-        if not self.is_mounted:
+        """Return a number that changes when a file comes or goes, or always if there is no telling.
+
+        An object store keeps no such time, and a folder's does not follow its subfolders.
+        """
+        if self.recursive or not self.is_mounted:
             return time.time_ns()
         with suppress(FileNotFoundError):
             return os.stat(f"{connect(self.uri)[1]}/{self.subfolder}").st_ctime_ns
         return 0
 
 
-def plan_slices(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> list[Slice]:
+def plan_slices(
+    spark: SparkSession, folder: str, prefixes: Sequence[str], recursive: bool = False
+) -> list[Slice]:
     """Divide a listing so that each file is in one slice, even where ``prefixes`` overlap."""
     if not prefixes:
         raise ValueError("Give at least one prefix; the empty one stands for the whole folder.")
@@ -112,25 +152,60 @@ def plan_slices(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> li
             distinct.append((subfolder, slash, start))
     spare_cores = spark.sparkContext.defaultParallelism // len(distinct)
     shares = min(MAX_SHARES, max(1, spare_cores)) if is_mounted else 1
-    wanted = map("".join, distinct)
-    return [Slice(uri, is_mounted, it, share, shares) for it in wanted for share in range(shares)]
+    return [
+        Slice(uri, is_mounted, prefix, share, shares, recursive)
+        for prefix in map("".join, distinct)
+        for share in range(shares)
+    ]
+
+
+def _shares_of(subfolders: DataFrame) -> DataFrame:
+    wanted = F.least(F.floor(F.col("size") / FOLDER_BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
+    share = F.explode(F.sequence(F.lit(0), wanted - 1))
+    return subfolders.select("name", share.alias("share"), wanted.alias("shares"))
+
+
+def descend(listed: DataFrame, folder: str) -> DataFrame:
+    """Replace the subfolders that recursive slices have ``listed`` by all XML files below them.
+
+    It takes one job per level, however many subfolders there are.
+    """
+    spark, is_subfolder = listed.sparkSession, F.col("name").endswith("/")
+    uri = filesystem.qualified(spark, folder)
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in zip(*batch.to_pydict().values()):
+                yield from Slice(uri, uri.startswith("file:"), *part, recursive=True).batches()
+
+    levels = [pin(listed)]
+    while count := (slices := _shares_of(levels[-1].where(is_subfolder))).count():
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // SLICES_PER_TASK)
+        levels.append(pin(slices.repartition(tasks).mapInArrow(enter, _LISTING)))
+    # One prefix may name a subfolder that is also reached from another.
+    return reduce(DataFrame.union, levels).where(~is_subfolder).dropDuplicates(["name"])
 
 
 def list_xml_files(
-    spark: SparkSession, folder: str, prefixes: Sequence[str] = WHOLE_FOLDER
+    spark: SparkSession,
+    folder: str,
+    prefixes: Sequence[str] = WHOLE_FOLDER,
+    recursive: bool = False,
 ) -> DataFrame:
     """Return the ``name`` and ``size`` of every XML file in ``folder`` with one of the prefixes.
 
-    A subfolder is entered only if a prefix names it, and is then part of its files' names.
+    A subfolder is entered if a prefix names it, and is then part of its files' names. A
+    ``recursive`` listing also enters all others, except links and those that start with a dot.
     """
-    slices = plan_slices(spark, folder, prefixes)
+    slices = plan_slices(spark, folder, prefixes, recursive)
 
     def list_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
                 yield from slices[number].batches()
 
-    return spark.range(len(slices), numPartitions=len(slices)).mapInArrow(list_slices, _LISTING)
+    listed = spark.range(len(slices), numPartitions=len(slices)).mapInArrow(list_slices, _LISTING)
+    return descend(listed, folder) if recursive else listed
 
 
 class FolderWatcher(DataSourceStreamReader):
@@ -172,12 +247,16 @@ class _DropFolder(DataSource):
 
 
 def watch_xml_files(
-    spark: SparkSession, folder: str, prefixes: Sequence[str] = WHOLE_FOLDER
+    spark: SparkSession,
+    folder: str,
+    prefixes: Sequence[str] = WHOLE_FOLDER,
+    recursive: bool = False,
 ) -> DataFrame:
     """Stream the whole of :func:`list_xml_files` at the start and whenever files may have come.
 
-    Every batch holds all names, however old, so take out those that have been handled.
+    Every batch holds all names, however old, so take out those that have been handled. A
+    ``recursive`` stream has a batch at every trigger, which :func:`descend` has to complete.
     """
     spark.dataSource.register(_DropFolder)
-    slices = json.dumps([astuple(it) for it in plan_slices(spark, folder, prefixes)])
+    slices = json.dumps([astuple(it) for it in plan_slices(spark, folder, prefixes, recursive)])
     return spark.readStream.format(_DropFolder.name()).option("slices", slices).load()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from formleaf.functions.quoting import dotted, literal
+from formleaf.operators.skew import lookup, pin_for_join
 from formleaf.schemas import (
     ERRORS,
     LEAVES,
@@ -23,6 +24,8 @@ from formleaf.sources import filesystem
 from formleaf.sources.ledger import RunLedger, id_set
 from formleaf.sources.tables import replace_table
 
+ROWS_PER_FILE = 5_000_000
+
 _SCHEMAS = TABLE_SCHEMAS | LEDGER_SCHEMAS
 _PARTITIONED_BY_RUN = ["# Partition Information", "# col_name", "run_id"]
 
@@ -38,6 +41,15 @@ def among_runs(run_ids: Collection[str]) -> Column:
     return F.isnotnull("run_id") & F.col("run_id").isin(sorted(id_set(run_ids)))
 
 
+def _in_even_files(table: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
+    """Gather each run and bucket in one task, or in as many as its number of rows calls for."""
+    files = F.ceil(F.count("*") / (ROWS_PER_FILE * max(1, buckets))).alias("files")
+    sized = lookup(rows, pin_for_join(rows.groupBy("run_id").agg(files)), ["run_id"])
+    together = ["doc_key"] if table in (RECORDS, LEAVES) else rows.columns
+    bucket = F.pmod(F.hash(*together), max(1, buckets))
+    return sized.repartition("run_id", bucket, F.pmod(F.xxhash64(*together), "files")).drop("files")
+
+
 class ChangedInputError(RuntimeError):
     """A run has stored rows that its input no longer gives, in a table that can only grow."""
 
@@ -75,6 +87,10 @@ class CoreStore(ABC):
     def _write(self, table: str, rows: DataFrame, run_id: str, is_new: bool) -> None:
         """Replace the partition of an earlier attempt if there is one, and otherwise append."""
 
+    @abstractmethod
+    def fill(self, table: str, rows: DataFrame) -> None:
+        """Create a table from the rows of many runs, each a partition with files of even size."""
+
     @cached_property
     def ledger(self) -> RunLedger:
         """The account of this store's runs."""
@@ -165,10 +181,10 @@ class FolderStore(CoreStore):
         if not filesystem.count_entries(self.spark, place, "run=*"):
             return self.spark.read.schema(schema).parquet(place)
         folders = [place]
-        if run_ids is not None:
-            # Naming the partitions saves even listing the files of all other runs.
-            valid = filter(re.compile(RUN_ID_PATTERN).fullmatch, id_set(run_ids))
-            wanted = (f"{place}/run={run_id}" for run_id in valid)
+        # Naming the partitions saves even listing the files of all other runs. The folders of odd
+        # ids have escaped names, and are left to the partition filter.
+        if run_ids is not None and all(map(re.compile(RUN_ID_PATTERN).fullmatch, id_set(run_ids))):
+            wanted = (f"{place}/run={run_id}" for run_id in id_set(run_ids))
             if not (folders := [it for it in wanted if filesystem.exists(self.spark, it)]):
                 return filesystem.no_rows(self.spark, schema)
         reader = self.spark.read.schema(StructType([*schema, StructField("run", StringType())]))
@@ -186,6 +202,13 @@ class FolderStore(CoreStore):
         else:
             self._append(table, rows)
 
+    def fill(self, table: str, rows: DataFrame) -> None:
+        by_run = _in_even_files(table, rows).withColumn("run", F.col("run_id"))
+        by_run.write.partitionBy("run").parquet(self.place(table))
+        # A view takes its schema from a file, so even a table without rows needs one.
+        if not filesystem.count_entries(self.spark, self.place(table), "run=*"):
+            replace_table(rows.limit(0), f"{self.place(table)}/run=none")
+
 
 class CatalogStore(CoreStore):
     """Tables ``<schema>.<table>`` in any format that the session can write.
@@ -236,15 +259,26 @@ class CatalogStore(CoreStore):
         lines = self.spark.sql(f"DESCRIBE TABLE {dotted(self.place(table))}").collect()
         return [line.col_name for line in lines[-3:]] == _PARTITIONED_BY_RUN
 
+    def _buckets_of(self, table: str) -> int:
+        return self.buckets if table in (RECORDS, LEAVES) else 0
+
+    def _create_by_run(self, table: str) -> None:
+        layout = "PARTITIONED BY (run_id)"
+        if buckets := self._buckets_of(table):
+            layout += f" CLUSTERED BY (doc_key) INTO {buckets:d} BUCKETS"
+        self._create(table, layout)
+
+    def fill(self, table: str, rows: DataFrame) -> None:
+        self._create_by_run(table)
+        name = dotted(self.place(table))
+        by_run = _in_even_files(table, rows, self._buckets_of(table))
+        by_run.select(self.spark.table(name).columns).write.insertInto(name)
+
     def _write(self, table: str, rows: DataFrame, run_id: str, is_new: bool) -> None:
         name = dotted(self.place(table))
-        buckets = self.buckets if table in (RECORDS, LEAVES) else 0
         if not self.has(table):
-            layout = "PARTITIONED BY (run_id)"
-            if buckets:
-                layout += f" CLUSTERED BY (doc_key) INTO {buckets:d} BUCKETS"
-            self._create(table, layout)
-        if buckets:
+            self._create_by_run(table)
+        if buckets := self._buckets_of(table):
             rows = rows.repartition(buckets, "doc_key")
         rows = rows.select(self.spark.table(name).columns)
         if not is_new and self.keeps_runs_apart(table):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formleaf.sources import filesystem
-from formleaf.sources.listing import WHOLE_FOLDER, connect, list_xml_files
+from formleaf.sources.listing import WHOLE_FOLDER, connect, list_xml_files, mounted_path
 from formleaf.workspace import pin
 
 DEFAULT_SOURCE = "va"
@@ -28,10 +28,16 @@ _OPENED = pa.schema({"source_record_key": pa.string(), "payload": pa.binary()})
 
 def _fetch(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = connect(uri)
+
+    def open_file(name: str):
+        if uri.startswith("file:"):
+            return open(mounted_path(folder, name), "rb")
+        return file_system.open_input_file(f"{folder}/{name}")
+
     files, size = [], 0
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
         try:
-            with file_system.open_input_file(f"{folder}/{name}") as file:
+            with open_file(name) as file:
                 payload = file.read()
         except FileNotFoundError:
             payload = None
@@ -69,6 +75,7 @@ def read_xml_files(
     folder: str,
     source: str = DEFAULT_SOURCE,
     prefixes: Sequence[str] = WHOLE_FOLDER,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Read every XML file that lies directly in ``folder``, or those with one of the prefixes."""
-    return open_xml_files(pin(list_xml_files(spark, folder, prefixes)), folder, source)
+    """Read every file that :func:`list_xml_files` finds, keyed by its path within ``folder``."""
+    return open_xml_files(pin(list_xml_files(spark, folder, prefixes, recursive)), folder, source)

@@ -15,7 +15,7 @@ from formleaf.plans.incremental import load_or_resume
 from formleaf.plans.load import store_run
 from formleaf.schemas import SUBMISSION, SUBMISSIONS
 from formleaf.sources import filesystem
-from formleaf.sources.listing import WHOLE_FOLDER, watch_xml_files
+from formleaf.sources.listing import WHOLE_FOLDER, descend, watch_xml_files
 from formleaf.sources.stores import CoreStore
 from formleaf.sources.xml_files import DEFAULT_SOURCE, open_xml_files
 from formleaf.streaming.base import first_arrivals, start
@@ -64,6 +64,7 @@ def ingest_folder(
     source: str = DEFAULT_SOURCE,
     rules: TagRules = DEFAULT_RULES,
     prefixes: Sequence[str] = WHOLE_FOLDER,
+    recursive: bool = False,
 ) -> StreamingQuery:
     """Watch a drop folder and load or quarantine each XML file once.
 
@@ -71,14 +72,19 @@ def ingest_folder(
     before anything is opened, so no file is read again, even if it has been rewritten. Only a file
     that vanished before it could be read is tried again if it comes back. A look at the folder that
     finds nothing new starts no run.
+
+    With ``recursive``, subfolders are watched too, also new ones, and a file's name is its path
+    within the folder. All of them are then listed at every trigger.
     """
 
     def load_files(listed: DataFrame, _batch_id: int) -> None:
-        present, submissions = pin(listed), store.read(SUBMISSIONS)
+        present = pin(descend(listed, folder) if recursive else listed)
+        submissions = store.read(SUBMISSIONS)
         was_read = (F.col("source_table") == source) & F.isnotnull("content_hash")
         handled = submissions.where(was_read).select(F.col("source_record_key").alias("name"))
         new = pin(present.join(prefilter(handled, present, ["name"]), "name", "left_anti"))
         if not new.isEmpty():
             load_or_resume(store, open_xml_files(new, folder, source), None, rules, [source])
 
-    return start(watch_xml_files(store.spark, folder, prefixes), load_files, checkpoint, interval)
+    listings = watch_xml_files(store.spark, folder, prefixes, recursive)
+    return start(listings, load_files, checkpoint, interval)

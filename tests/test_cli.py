@@ -44,6 +44,12 @@ def test_export_and_watch_a_folder(spark, tmp_path, run):
     store = FolderStore(spark, tmp_path / "core")
     assert (store.read(RECORDS).count(), store.read(SUBMISSIONS).count()) == (9, 2)
 
+    (tmp_path / "drop" / "july").mkdir()
+    (tmp_path / "drop" / "july" / "a.xml").write_text("<r/>")
+    assert run(f"export {tmp_path}/drop {tmp_path}/out --recursive").startswith("10 records")
+    run(f"stream {tmp_path}/core {tmp_path}/progress --folder {tmp_path}/drop --recursive")
+    assert store.read(RECORDS).count() == 10
+
 
 def test_list_and_run_ready_made_jobs(spark, given_dir, tmp_path, run):
     assert "run_health" in run("list").split()
@@ -73,6 +79,7 @@ def test_the_nightly_job_and_the_care_of_its_runs(spark, tmp_path, run):
     run(f"withdraw {core} night-1 --reason mistaken")
     assert "mistaken" in run(f"runs {core}")
     assert run(f"snapshot {core} {tmp_path}/copy").startswith("9 records")
+    assert run(f"compact {core} {tmp_path}/compacted").startswith("1 runs with 9 records")
     assert run(f"reinstate {core} night-1 night-2") == "1 runs reinstated\n"
 
     assert "intact" in run(f"verify {core}")

@@ -1,14 +1,18 @@
 """Listing and opening the files of a drop folder."""
 
+import os
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from formleaf.plans import load
+from formleaf.schemas import RECORDS
 from formleaf.sources import listing
 from formleaf.sources.listing import FolderWatcher, list_xml_files, plan_slices
+from formleaf.sources.stores import FolderStore
 from formleaf.sources.xml_files import open_xml_files, read_xml_files
+from formleaf.streaming.ingest import ingest_folder
 from formleaf.workspace import pin
 
 ODD_NAMES = ["_a.xml", "[b]{1}*.xml", "c:d.xml", "é %20+.xml"]
@@ -88,3 +92,49 @@ def test_the_watcher_of_an_object_store_ticks_every_time(spark, tmp_path):
     slices = [replace(it, is_mounted=False) for it in plan_slices(spark, str(tmp_path), [""])]
     watcher = FolderWatcher(slices)
     assert watcher.latestOffset() != watcher.latestOffset()
+
+
+NESTED = ["top.xml", "2024/07/01/a.xml", "2024/07/02/a.xml", "2024/b.xml", "[x]* é.xml/c:d.xml"]
+
+
+@pytest.mark.parametrize(
+    "prefixes, wanted",
+    [([""], NESTED), (["20"], NESTED[1:4]), (["", "2024/07/", "2024/07/01/a"], NESTED)],
+)
+def test_a_recursive_listing_finds_each_file_below_once(spark, tmp_path, prefixes, wanted):
+    folder = fill(tmp_path, [*NESTED, ".partial/a.xml", "2024/.a.xml", "2024/08/notes.txt"], "<r/>")
+    (tmp_path / "2024" / "loop").symlink_to(tmp_path)
+    listed = list_xml_files(spark, folder, prefixes, recursive=True)
+    assert sorted(listed.collect()) == [(name, 4) for name in sorted(wanted)]
+
+
+def test_an_object_store_names_its_subfolders_too(spark, tmp_path):
+    slices = plan_slices(spark, fill(tmp_path, NESTED + IGNORED[:3]), [""], recursive=True)
+    found = names_in(replace(it, is_mounted=False) for it in slices)
+    assert found == names_in(slices) == ["2024/", "[x]* é.xml/", "top.xml"]
+
+
+def test_a_large_subfolder_is_shared_out_and_a_vanished_one_is_empty(spark, tmp_path):
+    names = sorted(f"large/{number}/a.xml" for number in range(40))
+    size = 5 * listing.FOLDER_BYTES_PER_SHARE
+    subfolders = spark.createDataFrame([("large/", size), ("gone/", 0)], ["name", "size"])
+    assert listing._shares_of(subfolders).count() == 6 + 1
+    found = listing.descend(subfolders, fill(tmp_path, names)).collect()
+    assert sorted(row.name for row in found) == names
+
+
+def test_names_that_are_not_utf8_are_read_and_spelled_out(spark, tmp_path):
+    # Made-up names in Latin-1, and one that only looks as if it had been spelled out.
+    names = [os.fsdecode(it) for it in (b"caf\xe9.xml", b"m\xe4rz/\xff.xml", rb"as\xe9is.xml")]
+    files = read_xml_files(spark, fill(tmp_path, names, "<r/>"), recursive=True).collect()
+    spelled = [r"as\xe9is.xml", r"caf\xe9.xml", r"m\xe4rz/\xff.xml"]
+    assert sorted(row[1:] for row in files) == [(name, b"<r/>") for name in spelled]
+
+
+def test_a_recursive_stream_finds_new_subfolders_and_rereads_nothing(spark, tmp_path):
+    store, drop = FolderStore(spark, tmp_path / "core"), tmp_path / "drop"
+    for names, content in ((NESTED[:2], "<first/>"), (NESTED, "<second/>")):
+        folder = fill(drop, names, content)
+        ingest_folder(folder, store, f"{tmp_path}/progress", recursive=True).awaitTermination()
+    loaded = store.read(RECORDS).select("source_record_key", "tag").collect()
+    assert sorted(loaded) == sorted(zip(NESTED, ["first"] * 2 + ["second"] * 3))
