@@ -99,14 +99,23 @@ def _candidates(
     """Pair each ``profile`` with the groups of known people that share one of its ``keys``.
 
     People with the same details form a group, with its ``mentions`` and its ``likeliest`` member.
+    A pair counts only under the least key that it shares, so no task has to remember its pairs.
     """
+
+    def keyed(rows: DataFrame, column: str) -> DataFrame:
+        listed = rows.withColumn("keys", F.sort_array(F.array_distinct(keys(F.col(column)))))
+        each = listed.select("*", F.posexplode_outer("keys").alias("place", "key"))
+        lesser = F.slice("keys", 1, F.col("place")).alias(f"{column}_keys")
+        return each.dropna(subset="key").select(*rows.columns, "key", lesser)
+
     groups = register.groupBy(F.struct(*DETAILS).alias("details")).agg(
         F.sum("mentions").alias("mentions"),
         F.max(F.struct("mentions", "known_id")).alias("likeliest"),
     )
-    asking = newcomers.select("profile", F.explode(keys(F.col("profile"))).alias("key"))
-    listed = groups.withColumn("key", F.explode(keys(F.col("details"))))
-    return lookup(asking, listed, ["key"]).drop("key").distinct()
+    # Spark takes both sides for as small as they are without their keys, and would broadcast one.
+    pairs = lookup(keyed(newcomers, "profile"), keyed(groups, "details").hint("merge"), ["key"])
+    lesser_keys = "profile_keys", "details_keys"
+    return pairs.where(~F.arrays_overlap(*lesser_keys)).drop("key", *lesser_keys)
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -177,7 +186,7 @@ def _weigh(
         rated = pairs.withColumns({"odds": odds(details), "counted": counted_already})
         weight = F.expr("mentions * greatest(odds - counted, 0)").alias("weight")
         best = F.expr("struct(likeliest.mentions * odds AS weight, likeliest.known_id)")
-        return rated.select("profile", weight, best.alias("best"))
+        return rated.select(*newcomers.columns, weight, best.alias("best"))
 
     blurred = register.withColumn("date_of_birth", _some_other_date(F.col("date_of_birth")))
     namesakes = weighed(_candidates(newcomers, blurred, _name_keys), F.lit(0.0))
@@ -187,6 +196,25 @@ def _weigh(
     return namesakes.union(weighed(_candidates(newcomers, register, _date_keys), counted))
 
 
+def _best_matches(
+    newcomers: DataFrame,
+    weigh: Callable[[DataFrame], DataFrame],
+    stranger_weight: int,
+    min_score: float,
+) -> DataFrame:
+    """Return the ``matched_person_id`` and ``score`` of each profile that reaches ``min_score``.
+
+    There are far more pairs than people. Spark folds numbers as the pairs pass by, but would sort
+    them all to carry an id along. So the weights come first, and then the ids of the winners.
+    """
+    top, total = F.max("best.weight"), F.sum("weight") + stranger_weight
+    score = F.round(top / total, 9).alias("score")
+    scored = weigh(newcomers.select("profile")).groupBy("profile").agg(top.alias("top"), score)
+    winners = weigh(pin(scored.where(F.col("score") >= min_score))).where("best.weight = top")
+    chosen = F.max("best.known_id").alias("matched_person_id"), F.max("score").alias("score")
+    return winners.groupBy("profile").agg(*chosen)
+
+
 def match_people(
     people: DataFrame,
     is_known: Column,
@@ -215,13 +243,7 @@ def match_people(
     # Strangers turn up about as often as people who have been named just once (Good and Turing).
     stranger_weight = register.where("mentions = 1").count() + 1
 
-    best, total = F.max("best"), F.sum("weight") + stranger_weight
-    scored = (
-        _weigh(unknown, register, odds)
-        .groupBy("profile")
-        .agg(best["known_id"], F.round(best["weight"] / total, 9))
-        .toDF("profile", "matched_person_id", "score")
-    )
-    accepted = scored.where(F.col("score") >= min_score)
+    weigh = partial(_weigh, register=register, odds=odds)
+    accepted = _best_matches(unknown, weigh, stranger_weight, min_score)
     matched = lookup(rows.where(F.isnull("known_id")), accepted, ["profile"], "left")
     return matched.drop("known_id", "profile")

@@ -14,7 +14,7 @@ from formleaf.queries import learning, plain_sql
 from formleaf.schemas import SUBMISSION
 from formleaf.sources.dataset import Dataset
 from tests.support import by_hand
-from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.compare import assert_rows, final_plan, rows_of, run_sql
 from tests.support.samples import payload_frame, person, report, section
 
 NODE = ("source_table", "doc_id", "node_seq")
@@ -177,6 +177,17 @@ def test_thousands_of_namesakes_are_told_apart_by_their_dates(spark):
     assert matched_ids(spark, known, newcomers) == [None, *days]
 
 
+def test_candidates_come_once_each_without_being_broadcast_or_remembered(spark):
+    # Made-up namesakes, who share all their keys.
+    details = ["'JO' AS forename", "'LEE' AS surname", "string(id) AS date_of_birth", "'F' AS sex"]
+    register = spark.range(20).selectExpr("string(id) AS known_id", "1L AS mentions", *details)
+    newcomers = register.select(F.struct(*matching.DETAILS).alias("profile"))
+    pairs = matching._candidates(newcomers, register, matching._name_keys)
+    plan = final_plan(pairs)
+    assert "Broadcast" not in plan and "Aggregate" not in plan.partition("Join")[0]
+    assert pairs.count() == pairs.distinct().count() == 400
+
+
 def test_matching_learns_how_far_a_detail_can_be_trusted(spark):
     def entered_twice(second_date):
         dates = ["1950-06-15", second_date]
