@@ -186,6 +186,23 @@ def test_a_chain_within_crowded_buckets_loses_no_link(spark, monkeypatch):
     assert [row.class_id for row in sorted(found.collect())] == [0] * 7 + [7] * 5
 
 
+def test_a_text_travels_a_few_times_however_many_bands_it_shares(spark, monkeypatch):
+    sent, verify = spark.sparkContext.accumulator(0), edit_embedding._verify
+    chance = random.Random(8)
+    opening = made_up(chance, 800)
+    texts = [opening + made_up(chance, 200) for _ in range(30)]
+    texts.append(edited(chance, texts[-1], 20))
+
+    def counted(tile, *limits):
+        sent.add(len(tile))
+        return verify(tile, *limits)
+
+    monkeypatch.setattr(edit_embedding, "_verify", counted)
+    found = edit_embedding.near_copies(corpus(spark, enumerate(texts)))
+    assert [row.class_id for row in sorted(found.collect())] == [*range(30), 29]
+    assert len(texts) <= sent.value <= 8 * len(texts)
+
+
 def test_near_copies_are_found_and_texts_that_only_start_alike_are_not(spark):
     chance = random.Random(1)
     opening = made_up(chance, 70)
