@@ -11,11 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formleaf.functions.quoting import identifier, literal
 from formleaf.operators.pivot import DEPTHS, Answer, pivot_current
+from formleaf.operators.skew import lookup, prefilter
+from formleaf.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -216,6 +218,64 @@ def linked_by_id(report: Report, records: DataFrame, leaves: DataFrame) -> DataF
     return run_over(partial(linked_by_id_sql, report), records, leaves)
 
 
+def _any_anchor(reports: Sequence[Report]) -> Column:
+    return F.expr(" OR ".join(f"({report.anchor_sql})" for report in reports) or "false")
+
+
+def all_linked_by_id(
+    reports: Sequence[Report], records: DataFrame, leaves: DataFrame
+) -> dict[str, DataFrame]:
+    """Give the rows of :func:`linked_by_id` for several reports, by their names.
+
+    The leaves are scanned, pivoted and joined once for all of them, into a pinned table.
+    """
+    fields = dict.fromkeys(field for report in reports for field in report.fields.values())
+    cells = {field: f"answer_{number}" for number, field in enumerate(fields)}
+    flags = [F.expr(it.anchor_sql).alias(f"anchor_{number}") for number, it in enumerate(reports)]
+    flat, nested = ([it for it in reports if it.depth == depth] for depth in DEPTHS)
+
+    def anchors(of: Sequence[Report]) -> DataFrame:
+        chosen = records.where(_any_anchor(of) & F.isnotnull("record_id"))
+        return chosen.select("record_id", "doc_id", "source_table", "ingest_ts", *flags)
+
+    place = F.array_position(F.lit(list(fields)).cast("array<string>"), F.col("field"))
+    slim = leaves.where(F.isnotnull("record_id")).withColumn("place", place)
+    slim = slim.selectExpr("record_id", "place", "if(place > 0, value, NULL) AS value")
+    greatest = [
+        F.expr(f"max(value) FILTER (WHERE place = {number}) AS {cell}")
+        for number, cell in enumerate(cells.values(), 1)
+    ]
+    answers = slim.groupBy("record_id").agg(F.count("*").alias("leaves"), *greatest).drop("leaves")
+
+    parents = anchors(nested).select(F.col("record_id").alias("parent_id"))
+    children = records.select("record_id", F.col("parent_record_id").alias("parent_id"))
+    children = prefilter(children.dropna(), parents, ["parent_id"])
+    takers = anchors(flat).unionByName(children, allowMissingColumns=True)
+    takers = takers.groupBy(takers.drop("ingest_ts").columns).agg(F.expr(_greatest(["ingest_ts"])))
+    answered = {0: pin(lookup(takers, answers.hint("merge"), ["record_id"]))}
+    if nested:
+        read = sorted({cells[field] for report in nested for field in report.fields.values()})
+        families = answered[0].dropna(subset="parent_id").groupBy(F.expr("parent_id AS record_id"))
+        pooled = families.agg(F.count("*").alias("children"), *(F.max(it).alias(it) for it in read))
+        pooled = pooled.drop("children").hint("merge")
+        answered[1] = pin(lookup(anchors(nested), pooled, ["record_id"]))
+
+    def shown(number: int, report: Report) -> DataFrame:
+        rows = answered[report.depth].where(f"anchor_{number}")
+        source = {column: cells[field] for column, field in report.fields.items()}
+        if report.pooled_on:
+            pooled = [F.max(it).alias(it) for it in sorted({*source.values(), "ingest_ts"})]
+            rows = rows.groupBy("doc_id", "source_table").agg(*pooled)
+            rows = rows.where(F.isnotnull(source.get(report.pooled_on, report.pooled_on)))
+        else:
+            keys = "record_id", "doc_id", "source_table"
+            rows = rows.select(*keys, *sorted(set(source.values()))).distinct()
+        source |= {"incident_id": "doc_id", report.id_column: "record_id"}
+        return rows.select([F.col(source.get(name, name)).alias(name) for name in report.columns])
+
+    return {report.name: shown(number, report) for number, report in enumerate(reports)}
+
+
 def _answer_name(report: Report, column: str) -> str:
     return f"{column}_at_{report.depth}_of_{report.name}"
 
@@ -224,13 +284,12 @@ def pivot_for_reports(
     reports: Sequence[Report], records: DataFrame, leaves: DataFrame
 ) -> DataFrame:
     """Pivot the current anchors of several reports in one pass; see :func:`current_report_from`."""
-    any_anchor = F.expr(" OR ".join(f"({report.anchor_sql})" for report in reports))
     answers = [
         Answer(_answer_name(report, column), field, report.depth)
         for report in reports
         for column, field in report.fields.items()
     ]
-    return pivot_current(records, leaves, any_anchor, answers)
+    return pivot_current(records, leaves, _any_anchor(reports), answers)
 
 
 def current_report_from(report: Report, pivoted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from formleaf.functions.quoting import dotted, literal
-from formleaf.operators.reports import REPORTS, Report, linked_by_id
+from formleaf.operators.reports import REPORTS, Report, all_linked_by_id
 from formleaf.operators.shred import Run
 from formleaf.plans.incremental import load_new_files
 from formleaf.plans.load import LoadReport, load_tables
@@ -16,7 +16,7 @@ from formleaf.sources import filesystem
 from formleaf.sources.payloads import DEFAULT_LAYOUT, PayloadLayout
 from formleaf.sources.stores import CoreStore
 from formleaf.sources.tables import claim_folder, replace_table
-from formleaf.workspace import concurrently
+from formleaf.workspace import concurrently, pin_scope
 
 TABLE_PREFIX = "gold_"
 
@@ -129,8 +129,9 @@ def store_reports(
 ) -> None:
     """Replace the tables of all ``reports`` together, from one and the same state of the store."""
     core = store.tables()
-    contents = {tables[it.name]: linked_by_id(it, core.records, core.leaves) for it in reports}
-    replace_together(store.spark, contents)
+    with pin_scope():
+        shown = all_linked_by_id(reports, core.records, core.leaves)
+        replace_together(store.spark, {tables[name]: rows for name, rows in shown.items()})
 
 
 def refresh_dashboards(

@@ -1,16 +1,20 @@
 """Stored reports stay whole and readable, wherever their replacement stops."""
 
 import uuid
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from formleaf.operators import reports
 from formleaf.operators.shred import Run
 from formleaf.plans import dashboards, load
 from formleaf.plans.dashboards import ExternalTable, replace_together
+from formleaf.schemas import CoreTables
+from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
-from tests.support.compare import sizes
+from tests.support.compare import assert_rows, rows_of, sizes
 from tests.support.faults import unreadable
 from tests.support.samples import TWO_PEOPLE, arrow_table
 
@@ -109,3 +113,29 @@ def test_the_nightly_job_is_finished_without_loading_again(spark, tmp_path, monk
             report = dashboards.refresh_dashboards(store, sources, gold, Run("tuesday"))
             assert by_name(gold.values()) == by_path(gold.values()) == [2, 0, 4, 0, 4, 2, 2]
     assert (report, sizes(store)) == (load.LoadReport("tuesday", 1, 1), (18, 26, 1))
+
+
+def test_all_reports_are_stored_from_one_pass_over_the_leaves(spark, data_dir, tmp_path):
+    data, scanned = Dataset(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    core = CoreTables(data.records, data.leaves.mapInArrow(counted, data.leaves.schema), None)
+    gold = dashboards.dashboard_tables(spark, f"{tmp_path}/gold", f"g{uuid.uuid4().hex}_")
+    dashboards.store_reports(SimpleNamespace(spark=spark, tables=lambda: core), gold)
+    assert scanned.value == data.leaves.count()
+    for report in reports.REPORTS:
+        stored = gold[report.name].read()
+        alone = reports.linked_by_id(report, data.records, data.leaves)
+        assert stored.dtypes == alone.dtypes
+        assert_rows(stored, rows_of(alone))
+
+
+@pytest.mark.parametrize("report", [reports.VA_INCIDENT, reports.PERSON_ROLE])
+def test_a_shared_pass_serves_reports_of_just_one_depth(spark, messy_dir, report):
+    data = Dataset(spark, messy_dir)
+    shown = reports.all_linked_by_id([report], data.records, data.leaves)[report.name]
+    assert_rows(shown, rows_of(reports.linked_by_id(report, data.records, data.leaves)))
