@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formleaf.operators.hierarchy import sections_around
 from formleaf.operators.reports import PERSON, PERSON_FIELDS
-from formleaf.operators.skew import add_up, lookup, pin_for_join
+from formleaf.operators.skew import add_up, discard, fetch, lookup
 from formleaf.schemas import DOCUMENT, LEAVES, NODE, RECORDS
 from formleaf.sources import filesystem
 from formleaf.sources.tables import replace_table
@@ -51,22 +51,22 @@ def archive_loads(
     """
     spark, inputs = records.sparkSession, {RECORDS: records, LEAVES: leaves}
     _refuse_to_overwrite(inputs, live_folder)
-    moving = pin_for_join(superseded_loads(records, cutoff))
+    moving = pin(superseded_loads(records, cutoff))
 
     def archive(table: str) -> DataFrame:
         folder, schema = f"{archive_folder}/{table}", inputs[table].schema
 
         def arrived() -> DataFrame:
             stored = filesystem.read_if_present(spark, folder, schema)
-            return lookup(stored, moving, ["doc_key"], "left_semi")
+            return fetch(stored, moving, ["doc_key"])
 
-        rows, earlier = lookup(inputs[table], moving, ["doc_key"], "left_semi"), arrived()
+        rows, earlier = fetch(inputs[table], moving, ["doc_key"]), arrived()
         missing = rows if earlier.isEmpty() else rows.exceptAll(earlier)
         missing.write.mode("append").parquet(folder)
         return arrived()
 
     def keep(table: str) -> DataFrame:
-        staying = lookup(inputs[table], moving, ["doc_key"], "left_anti")
+        staying = discard(inputs[table], moving, ["doc_key"])
         return replace_table(staying, f"{live_folder}/{table}")
 
     counted = []
@@ -109,7 +109,7 @@ def erase_expired_people(
         erased = {RECORDS: sections, LEAVES: sections.union(references)}
 
         def write(table: str) -> DataFrame:
-            kept = lookup(inputs[table], pin_for_join(erased[table]), NODE, "left_anti")
+            kept = discard(inputs[table], erased[table], NODE)
             return replace_table(kept, f"{folder}/{table}")
 
         kept_records, kept_leaves = concurrently(records.sparkSession, write, inputs)

@@ -176,6 +176,17 @@ def test_fetching_is_exact_and_shuffles_few_other_rows(spark, max_bytes):
         assert shuffled_rows(fetched, "payload") <= 210
 
 
+@pytest.mark.parametrize(("max_bytes", "word_bits"), [(0, 21), (0, 4), (10**6, 21)])
+def test_discarding_is_exact_and_shuffles_few_other_rows(spark, monkeypatch, max_bytes, word_bits):
+    monkeypatch.setattr(skew, "BLOOM_WORD_BITS", word_bits)
+    rows = spark.range(20_000).selectExpr("nullif(id DIV 2, 0) AS key", "id AS payload")
+    with settings(spark, NO_BROADCAST):
+        kept = skew.discard(rows, rows.where("payload % 100 = 0"), ["key"], max_bytes)
+        expected = [number for number in range(20_000) if number % 100 > 1]
+        assert sorted(row.payload for row in kept.collect()) == expected
+        assert shuffled_rows(kept, "payload") <= (4000 if word_bits == 4 else 10)
+
+
 def test_bucketed_tables_are_pivoted_without_shuffling_the_leaves(spark):
     store = CatalogStore(spark, "bucketed_core", buckets=4)
     load.load(store, payload_frame(spark, [("k", TWO_PEOPLE)]))
