@@ -8,7 +8,7 @@ has parsed before, so no group is larger than that. Copies collapse ahead of the
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +25,9 @@ from formleaf.operators.skew import prefilter
 from formleaf.schemas import DOCUMENT, NODE
 
 _TEXT_PER_BATCH = 16 << 20
+# Loads are walked this many bytes at a time, which bounds the Python objects that are alive at
+# once. A larger one is walked by itself.
+_BYTES_PER_WALK = 1 << 20
 
 
 class _Links:
@@ -77,14 +80,23 @@ class _Links:
             yield self.results(*zip(*some))
 
 
+def _in_parts(loads: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is small enough to walk, or is a single load."""
+    if len(loads) > 1 and loads.nbytes > _BYTES_PER_WALK:
+        yield from _in_parts(loads[: len(loads) // 2])
+        yield from _in_parts(loads[len(loads) // 2 :])
+    else:
+        yield loads
+
+
 def _per_load(nodes: DataFrame, walk: Callable[[_Links], Iterable], *added: str) -> DataFrame:
     """Run ``walk`` over the distinct ``nodes`` of each load, ordered by their numbers."""
     schema = StructType.fromDDL(", ".join(["doc_key string, node_seq long", *added]))
     open_batch = partial(_Links, schema=to_arrow_schema(schema))
 
     def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from walk(open_batch(batch))
+        for part in chain.from_iterable(map(_in_parts, batches)):
+            yield from walk(open_batch(part))
 
     node = F.struct("node_seq", *nodes.drop(*NODE).columns)
     loads = nodes.groupBy("doc_key").agg(F.sort_array(F.collect_set(node)).alias("nodes"))

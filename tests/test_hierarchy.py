@@ -86,3 +86,20 @@ def test_a_rebuilt_document_shreds_to_the_same_answers(spark, tmp_path):
         return [(it["record_id"], it["field"], it["value"]) for it in Form("va", "k1", text).leaves]
 
     assert answers(rebuilt.xml) == answers(xml)
+
+
+def test_loads_are_walked_whole_and_about_a_megabyte_at_a_time(spark):
+    nodes = spark.range(3000).selectExpr(
+        "string(id DIV 3) AS doc_key",
+        "id % 3 AS node_seq",
+        "nullif(id % 3 - 1, -1) AS parent_node_seq",
+        "repeat('x', if(id = 0, 3000000, 4000)) AS text",
+    )
+
+    def weigh(links):
+        reached = [row for row, _ in links.descend(links.roots)]
+        yield links.results(reached, [sum(map(len, links.column("text")))] * len(reached))
+
+    walked = hierarchy._per_load(nodes, weigh, "held long").collect()
+    assert len(walked) == len(set(walked)) == 3000
+    assert max(row.held for row in walked if row.doc_key != "0") <= 1 << 20
