@@ -16,6 +16,9 @@ from formleaf.workspace import pin_scope
 
 FILES_PER_BATCH = 10_000
 
+# Rows go back to Spark about this many bytes at a time, so that no batch is held twice.
+_BYTES_PER_COPY = 1 << 20
+
 
 def _stream_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
@@ -52,7 +55,8 @@ def _first_per_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
     for batch in batches:
         numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
         firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+        parts = np.array_split(firsts["row_min"].to_numpy(), batch.nbytes // _BYTES_PER_COPY + 1)
+        yield from map(batch.take, filter(len, parts))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -222,3 +223,11 @@ def test_a_coverage_batch_reads_and_updates_only_its_own_keys(spark, tmp_path):
     assert state.customMetrics["rocksdbGetCount"] < 10
     assert monitors.field_coverage(spark, folder).first()[:4] == ("va", "Town", 5003, 5001)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_repeats_are_thinned_out_without_copying_a_whole_batch():
+    keys = [None, *range(299)] * 2
+    batch = pa.record_batch({"key": keys, "place": range(600), "payload": [b"x" * 50_000] * 600})
+    parts = list(base._first_per_key([batch], ["key"]))
+    assert sorted(pa.Table.from_batches(parts)["place"].to_pylist()) == list(range(300))
+    assert max(part.nbytes for part in parts) <= 1 << 20
