@@ -44,10 +44,13 @@ def among_runs(run_ids: Collection[str]) -> Column:
 def _in_even_files(table: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
     """Gather each run and bucket in one task, or in as many as its number of rows calls for."""
     files = F.ceil(F.count("*") / (ROWS_PER_FILE * max(1, buckets))).alias("files")
-    sized = lookup(rows, pin_for_join(rows.groupBy("run_id").agg(files)), ["run_id"])
+    sizes = pin_for_join(rows.groupBy("run_id").agg(files))
     together = ["doc_key"] if table in (RECORDS, LEAVES) else rows.columns
     bucket = F.pmod(F.hash(*together), max(1, buckets))
-    return sized.repartition("run_id", bucket, F.pmod(F.xxhash64(*together), "files")).drop("files")
+    share = F.pmod(F.xxhash64(*together), "files")
+    # Unless the number of tasks is stated, adaptive execution merges a run's shares again.
+    tasks = (sizes.agg(F.sum("files")).first()[0] or 1) * max(1, buckets)
+    return lookup(rows, sizes, ["run_id"]).repartition(tasks, "run_id", bucket, share).drop("files")
 
 
 class ChangedInputError(RuntimeError):
