@@ -1,6 +1,8 @@
 """Estimate a questionnaire's vulnerability flag from its other answers, for those that lack it."""
 
-from pyspark.ml.classification import LogisticRegression
+from contextlib import ExitStack
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from formleaf.operators.pivot import current_records
 from formleaf.operators.reports import QUESTIONNAIRE, RISK_FIELDS
 from formleaf.operators.skew import lookup, prefilter
 from formleaf.schemas import DOCUMENT, NODE
-from formleaf.workspace import pin
+from formleaf.workspace import pin, scratch_folder
 
 FLAG_FIELD = RISK_FIELDS["vulnerability_flag"]
 FEATURE_SLOTS = 2**13
@@ -47,6 +49,19 @@ def _questionnaires(records: DataFrame, leaves: DataFrame) -> DataFrame:
     )
 
 
+def _fit(learner: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
+    """Fit a model, and save and load it to shed its training summary.
+
+    The summary holds the session, which cannot be sent to a task once it has observed a metric,
+    as a load does when it counts its source rows.
+    """
+    spark = examples.sparkSession
+    with ExitStack() as scope:
+        folder = f"{scratch_folder(spark, 'model', scope)}/fitted"
+        learner.fit(examples).write().session(spark).save(folder)
+        return LogisticRegressionModel.read().session(spark).load(folder)
+
+
 def predict_vulnerability(records: DataFrame, leaves: DataFrame) -> DataFrame:
     """Give every current questionnaire the ``probability`` that its flag is "Yes".
 
@@ -66,6 +81,6 @@ def predict_vulnerability(records: DataFrame, leaves: DataFrame) -> DataFrame:
     learner = LogisticRegression(
         weightCol="count", regParam=PRIOR_STRENGTH / total, standardization=False, tol=1e-4
     )
-    scored = learner.fit(encoder.transform(examples)).transform(encoder.transform(rows))
+    scored = _fit(learner, encoder.transform(examples)).transform(encoder.transform(rows))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*rows.drop("terms").columns, probability.alias("probability"))

@@ -6,6 +6,7 @@ from hashlib import md5
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from formleaf.models import holdout, matching, outliers, sections, variants, vulnerability
@@ -57,6 +58,13 @@ def test_every_questionnaire_gets_a_probability(spark, data_dir):
     assert_rows(result.where("probability BETWEEN 0 AND 1").drop("probability"), expected)
 
 
+def test_a_session_that_has_observed_a_metric_can_still_predict(spark, messy_dir):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    rows = learning.predict_vulnerability_flag(spark, messy_dir).collect()
+    probabilities = {row.probability for row in rows}
+    assert len(probabilities) > 1 and all(0 < it < 1 for it in probabilities)
+
+
 def test_vulnerability_ranks_as_well_as_counting_yes(spark, realistic_dir):
     leaves = defined("current_leaves", realistic_dir)
     others = [leaf for leaf in leaves if leaf["field"] != "MoreVulnerable"]
