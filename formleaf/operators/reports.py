@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from formleaf.functions.quoting import identifier, literal
 from formleaf.operators.pivot import DEPTHS, Answer, pivot_current
 from formleaf.operators.skew import lookup, prefilter
+from formleaf.schemas import DOCUMENT
 from formleaf.workspace import pin
 
 
@@ -222,21 +223,35 @@ def _any_anchor(reports: Sequence[Report]) -> Column:
     return F.expr(" OR ".join(f"({report.anchor_sql})" for report in reports) or "false")
 
 
+def _greatest_per(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Return one row per ``keys``, with the greatest value of each other column, if any."""
+    others = [F.expr(_greatest([name])) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*others) if others else rows.distinct()
+
+
 def all_linked_by_id(
     reports: Sequence[Report], records: DataFrame, leaves: DataFrame
 ) -> dict[str, DataFrame]:
     """Give the rows of :func:`linked_by_id` for several reports, by their names.
 
-    The leaves are scanned, pivoted and joined once for all of them, into a pinned table.
+    The leaves are scanned, pivoted and joined once for all of them, into a pinned table. The
+    records are scanned twice: for the anchors that read their children, and for all that take
+    answers. Repeated anchors are merged before the joins, so no report has to do that for itself.
     """
     fields = dict.fromkeys(field for report in reports for field in report.fields.values())
     cells = {field: f"answer_{number}" for number, field in enumerate(fields)}
-    flags = [F.expr(it.anchor_sql).alias(f"anchor_{number}") for number, it in enumerate(reports)]
     flat, nested = ([it for it in reports if it.depth == depth] for depth in DEPTHS)
-
-    def anchors(of: Sequence[Report]) -> DataFrame:
-        chosen = records.where(_any_anchor(of) & F.isnotnull("record_id"))
-        return chosen.select("record_id", "doc_id", "source_table", "ingest_ts", *flags)
+    records, keys = records.where(F.isnotnull("record_id")), ["record_id", *DOCUMENT]
+
+    def described(depth: int) -> dict[str, Column]:
+        """Tell a record's document, which reports it anchors and, for pooled ones, as of when."""
+        columns = {name: F.col(name) for name in DOCUMENT}
+        for number, report in enumerate(reports):
+            if report.depth == depth:
+                columns[f"anchor_{number}"] = is_anchor = F.expr(report.anchor_sql)
+                if report.pooled_on:
+                    columns[f"loaded_{number}"] = F.when(is_anchor, F.col("ingest_ts"))
+        return columns
 
     place = F.array_position(F.lit(list(fields)).cast("array<string>"), F.col("field"))
     slim = leaves.where(F.isnotnull("record_id")).withColumn("place", place)
@@ -247,29 +262,37 @@ def all_linked_by_id(
     ]
     answers = slim.groupBy("record_id").agg(F.count("*").alias("leaves"), *greatest).drop("leaves")
 
-    parents = anchors(nested).select(F.col("record_id").alias("parent_id"))
-    children = records.select("record_id", F.col("parent_record_id").alias("parent_id"))
-    children = prefilter(children.dropna(), parents, ["parent_id"])
-    takers = anchors(flat).unionByName(children, allowMissingColumns=True)
-    takers = takers.groupBy(takers.drop("ingest_ts").columns).agg(F.expr(_greatest(["ingest_ts"])))
+    of_parent = [column.alias(name) for name, column in described(1).items()]
+    parents = records.where(_any_anchor(nested)).select("record_id", *of_parent)
+    if nested:
+        parents = pin(_greatest_per(keys, parents))
+
+    # A record takes answers for itself, for its parent, or for both.
+    for_parent, parent_id = F.col("for_parent"), F.col("parent_record_id")
+    roles = records.withColumn("for_parent", F.explode(F.lit([False, True])))
+    roles = roles.where(F.when(for_parent, F.isnotnull(parent_id)).otherwise(_any_anchor(flat)))
+    own = [F.when(~for_parent, column).alias(name) for name, column in described(0).items()]
+    takers = roles.select("record_id", F.when(for_parent, parent_id).alias("parent_id"), *own)
+    # Those that take for themselves name no parent, so the filter has to let null through.
+    no_parent = records.sparkSession.sql("SELECT string(NULL) AS parent_id")
+    takers = prefilter(takers, no_parent.union(parents.select("record_id")), ["parent_id"])
+    takers = _greatest_per([*keys, "parent_id"], takers)
     answered = {0: pin(lookup(takers, answers.hint("merge"), ["record_id"]))}
     if nested:
         read = sorted({cells[field] for report in nested for field in report.fields.values()})
         families = answered[0].dropna(subset="parent_id").groupBy(F.expr("parent_id AS record_id"))
         pooled = families.agg(F.count("*").alias("children"), *(F.max(it).alias(it) for it in read))
         pooled = pooled.drop("children").hint("merge")
-        answered[1] = pin(lookup(anchors(nested), pooled, ["record_id"]))
+        answered[1] = pin(lookup(parents, pooled, ["record_id"]))
 
     def shown(number: int, report: Report) -> DataFrame:
         rows = answered[report.depth].where(f"anchor_{number}")
         source = {column: cells[field] for column, field in report.fields.items()}
         if report.pooled_on:
             pooled = [F.max(it).alias(it) for it in sorted({*source.values(), "ingest_ts"})]
+            rows = rows.withColumnRenamed(f"loaded_{number}", "ingest_ts")
             rows = rows.groupBy("doc_id", "source_table").agg(*pooled)
             rows = rows.where(F.isnotnull(source.get(report.pooled_on, report.pooled_on)))
-        else:
-            keys = "record_id", "doc_id", "source_table"
-            rows = rows.select(*keys, *sorted(set(source.values()))).distinct()
         source |= {"incident_id": "doc_id", report.id_column: "record_id"}
         return rows.select([F.col(source.get(name, name)).alias(name) for name in report.columns])
 

@@ -73,6 +73,18 @@ def shuffled_rows(frame, column):
     return total
 
 
+def counting(frame):
+    """Return the rows of ``frame``, and an accumulator that counts each time one is read."""
+    scanned = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), scanned
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

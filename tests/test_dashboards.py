@@ -1,6 +1,7 @@
 """Stored reports stay whole and readable, wherever their replacement stops."""
 
 import uuid
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from formleaf.plans.dashboards import ExternalTable, replace_together
 from formleaf.schemas import CoreTables
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
-from tests.support.compare import assert_rows, rows_of, sizes
+from tests.support.compare import assert_rows, counting, final_plan, rows_of, sizes
 from tests.support.faults import unreadable
 from tests.support.samples import TWO_PEOPLE, arrow_table
 
@@ -139,3 +140,48 @@ def test_a_shared_pass_serves_reports_of_just_one_depth(spark, messy_dir, report
     data = Dataset(spark, messy_dir)
     shown = reports.all_linked_by_id([report], data.records, data.leaves)[report.name]
     assert_rows(shown, rows_of(reports.linked_by_id(report, data.records, data.leaves)))
+
+
+def test_all_reports_share_two_passes_over_the_records(spark, messy_dir):
+    data = Dataset(spark, messy_dir)
+    records, scanned = counting(data.records)
+    shown = reports.all_linked_by_id(reports.REPORTS, records, data.leaves)
+    shuffling = [name for name, rows in shown.items() if "Exchange" in final_plan(rows)]
+    assert scanned.value == 2 * data.records.count()
+    assert shuffling == ["va_incident", "vc_incident"]
+
+
+def test_a_shared_pass_agrees_with_the_views_on_null_and_repeated_ids(spark):
+    # These sections and answers are made up for the test.
+    section = reports.SECTION_TAG
+    sections = [
+        ("p", None, "A", "va", section, "Person", 1),
+        ("p", None, "A", "va", section, "Person", 2),
+        ("p", None, None, None, None, "Person", None),
+        ("p", "p", "B", "vc", section, "Person", 3),
+        ("childless", None, "A", "va", section, "Person", 4),
+        (None, None, "A", "va", section, "Person", 5),
+        (None, "p", "A", "va", section, "Location", 5),
+        ("home", "p", "A", "va", section, "Location", 6),
+        ("home", "p", "A", "va", "SimpleRecord", "Location", 9),
+        ("home", "lost", None, "va", section, "Location", None),
+        ("bare", None, "A", "va", section, "Location", 8),
+        ("odd", None, "C", None, None, "VAQuestions", 7),
+        ("odd", "lost", "C", "vc", None, None, 7),
+    ]
+    answers = [
+        ("home", "IncidentDate", "2024-07-01"),
+        ("home", "Forename", "Ann"),
+        ("home", "Town", None),
+        ("p", "Surname", ""),
+        ("odd", None, "unnamed"),
+        (None, "Town", "Nowhere"),
+    ]
+    columns = ["record_id", "parent_record_id", "doc_id", "source_table", "tag", "field", "second"]
+    records = spark.createDataFrame(sections * 2, columns)
+    records = records.selectExpr("*", "timestamp_seconds(second) AS ingest_ts")
+    leaves = spark.createDataFrame(answers * 2, ["record_id", "field", "value"])
+    wanted = [*reports.REPORTS, replace(reports.PERSON_ROLE, name="roles", pooled_on="ingest_ts")]
+    shown = reports.all_linked_by_id(wanted, records, leaves)
+    for report in wanted:
+        assert_rows(shown[report.name], rows_of(reports.linked_by_id(report, records, leaves)))
