Read the leaf history once when upsert_current_documents starts its tables

Symptom: Starting the current tables scanned xml_attribute three times, shuffled the leaves of superseded loads, and wrote the current records twice.
Evidence: On 0.09 GB the query read 18,686,355 rows in 41 stages, shuffled 518 MB and used 0.46 GB of disk; its largest task held 128 MB.
Fix: Stage only a list of the loads and write the records straight to their table. Drop superseded leaves at the scan and copies in the shuffle of the owner join; if a load is hot, copies still collapse before that join.
Effect: at 1 GB of input CPU 1888 -> 1786 s, shuffle 5.93 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.65 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 790 -> 790 MB; at 6 GB of input CPU 8742 -> 8568 s, shuffle 50.41 -> 45.27 GB, spill 0.13 -> 0.13 GB, read 23.89 -> 16.65 GB, longest task 95 -> 105 s, peak JVM execution memory of a task 1711 -> 2114 MB; with hot keys, at 1 GB of input CPU 1776 -> 1754 s, shuffle 5.83 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.62 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 655 -> 655 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LISTED_RUNS = 1000
@@ -46,13 +46,23 @@ def by_load(records: DataFrame, leaves: DataFrame) -> DataFrame:
     return loads.select("doc_key", F.inline(F.coalesce(F.concat("records", "leaves"), "records")))
 
 
-def without_copies(table: DataFrame, max_listed_runs: int = MAX_LISTED_RUNS) -> DataFrame:
+def without_copies(
+    table: DataFrame, max_listed_runs: int = MAX_LISTED_RUNS, joined_on: Sequence[str] = ()
+) -> DataFrame:
     """Return the distinct rows of a record or leaf table, or of some columns that include its key.
 
     Copies come from the few runs that were retried. A narrow scan finds those by ``run_id``, and
     the rows of all other runs pass without a shuffle. If they are many, all rows are compared.
+
+    If the result will be ``joined_on`` columns in which no key is hot, name them. The table is then
+    read only once, and its copies are dropped in the shuffle and sort that the join needs anyway.
     """
     number = "leaf_seq" if "leaf_seq" in table.columns else "node_seq"
+    if joined_on:
+        in_order = Window.partitionBy(*joined_on).orderBy(number, *table.drop(number).columns)
+        # Equal rows share a rank, which is the row number of the first of them.
+        is_first = F.rank().over(in_order) == F.row_number().over(in_order)
+        return table.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
     surplus = _tallies(table, ["doc_key", "run_id"], number).where("stored_rows > distinct_rows")
     runs = surplus.select("run_id").distinct().limit(max_listed_runs + 1).collect()
     if len(runs) > max_listed_runs:

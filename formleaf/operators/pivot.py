@@ -47,11 +47,17 @@ def current_loads(records: DataFrame) -> DataFrame:
     return named.groupBy(DOCUMENT).agg(newest["doc_key"].alias("doc_key"))
 
 
-def current_records(records: DataFrame, where: Column | None = None) -> DataFrame:
-    """Return the records of each document's newest load that satisfy ``where``, each once."""
+def current_records(
+    records: DataFrame, where: Column | None = None, loads: DataFrame | None = None
+) -> DataFrame:
+    """Return the records of each document's newest load that satisfy ``where``, each once.
+
+    If the current ``loads`` are known already, naming them saves a scan.
+    """
     wanted = records if where is None else records.where(where)
+    loads = current_loads(records) if loads is None else loads
     # With doc_key in the join, the loads of a hot document are spread over all tasks.
-    current = wanted.join(current_loads(records), ["doc_key", *DOCUMENT], "left_semi")
+    current = wanted.join(loads, ["doc_key", *DOCUMENT], "left_semi")
     return current.dropDuplicates(NODE).select(records.columns)
 
 

@@ -22,6 +22,8 @@ from formleaf.workspace import concurrently, pin, pin_scope, staged
 
 # New runs are named in the plan. With more of them than this, a table is rebuilt instead.
 MAX_NEW_RUNS = 10_000
+# A load with more record rows than this, such as a form resent over and over, is a hot key.
+HOT_LOAD_ROWS = 10_000
 
 
 class CurrentDocuments:
@@ -43,12 +45,19 @@ class CurrentDocuments:
         """Fill the tables that do not exist yet with each document's newest load in a history."""
         if not (missing := [name for name, table in self.tables.items() if not table.exists()]):
             return
-        with staged(current_records(records)) as current:
-            # A leaf belongs to its owner's document, and is replaced along with it.
-            owners = current.select(*NODE, *DOCUMENT)
-            owned = without_copies(leaves).drop(*DOCUMENT).join(owners, NODE)
-            rows = {RECORDS: current, LEAVES: owned}
-            concurrently(self.spark, lambda name: self.tables[name].create(rows[name]), missing)
+        with staged(records.groupBy(*DOCUMENT, "ingest_ts", "doc_key").count()) as loads:
+            newest = current_loads(loads)
+            current = current_records(records, loads=newest)
+            if RECORDS in missing:
+                self.tables[RECORDS].create(current)
+                current = self.tables[RECORDS].read()
+            if LEAVES in missing:
+                # The copies of a hot load must collapse before the join, or they fill a few tasks.
+                joined_on = NODE if loads.where(F.col("count") > HOT_LOAD_ROWS).isEmpty() else ()
+                leaves = without_copies(prefilter(leaves, newest, ["doc_key"]), joined_on=joined_on)
+                # A leaf belongs to its owner's document, and is replaced along with it.
+                owners = current.select(*NODE, *DOCUMENT)
+                self.tables[LEAVES].create(leaves.drop(*DOCUMENT).join(owners, NODE))
 
     def merge(self, payloads: DataFrame, run: Run | None = None) -> DataFrame:
         """Put each document's newest parseable payload in place of all that the document had.

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from formleaf.operators.shred import Run
 from formleaf.plans import current, load, recovery, runs
 from formleaf.queries import loading, plain_sql
-from formleaf.schemas import ERRORS, LEAVES, RECORDS
+from formleaf.schemas import ERRORS, LEAVES, RECORDS, TABLE_SCHEMAS
 from formleaf.sources import tables
 from formleaf.sources.dataset import Dataset
 from formleaf.sources.stores import FolderStore
 from formleaf.sources.tables import KeyedTable
 from tests.support import by_hand
-from tests.support.compare import assert_rows, run_sql, stored_rows
+from tests.support.compare import assert_rows, counting, run_sql, stored_rows
 from tests.support.faults import files_of, stopping_at, unreadable
 from tests.support.samples import JULY, payload_frame, report, section
 
@@ -47,6 +47,62 @@ def test_upsert_current_documents(spark, data_dir):
     assert_rows(loading.upsert_current_documents(spark, data_dir), expected.values())
 
 
+def test_starting_from_a_history_reads_its_leaves_once(spark, messy_dir, tmp_path):
+    data = Dataset(spark, messy_dir)
+    leaves, scanned = counting(data.leaves)
+    current.CurrentDocuments(spark, str(tmp_path)).start_from(data.records, leaves)
+    assert scanned.value == data.leaves.count()
+
+
+@pytest.fixture
+def odd_history(spark):
+    """Records and leaves that are made up for the tests. Each row is stored twice."""
+
+    def table(name, columns, rows):
+        rows = [dict(zip(columns, row), source_table="va", run_id="r") for row in rows]
+        return spark.createDataFrame(rows * 2, TABLE_SCHEMAS[name])
+
+    records = [("A", "old", 1, None), ("A", "new", 1, JULY), (None, "nobody's", 1, JULY)]
+    leaves = [
+        ("A", "old", 1, 1, "superseded"),
+        ("A", "new", 1, 1, None),
+        ("A", "new", 1, 2, "twin"),
+        ("A", "new", 1, 3, "twin"),
+        ("A", "new", 1, 3, "same key"),
+        (None, "new", 1, None, "unnumbered"),
+        ("A", "new", 2, 4, "no owner"),
+        ("A", "new", None, 5, "no owner"),
+        ("A", None, 1, 6, "no load"),
+        (None, "nobody's", 1, 1, "no document"),
+    ]
+    return (
+        table(RECORDS, ["doc_id", "doc_key", "node_seq", "ingest_ts"], records),
+        table(LEAVES, ["doc_id", "doc_key", "node_seq", "leaf_seq", "value"], leaves),
+    )
+
+
+def assert_odd_leaves(target):
+    values = [None, "twin", "twin", "same key", "unnumbered"]
+    stored = target.tables[LEAVES].read().select("doc_id", "value")
+    assert_rows(stored, [{"doc_id": "A", "value": value} for value in values])
+
+
+@pytest.mark.parametrize("resends", [1, 6000])
+def test_starting_keeps_each_owned_leaf_once(spark, odd_history, tmp_path, resends):
+    target = current.CurrentDocuments(spark, str(tmp_path))
+    target.start_from(*(rows.crossJoin(spark.range(resends).drop("id")) for rows in odd_history))
+    assert target.tables[RECORDS].read().select("doc_key").collect() == [("new",)]
+    assert_odd_leaves(target)
+
+
+def test_a_missing_leaf_table_is_started_from_the_history_alone(spark, odd_history, tmp_path):
+    target = current.CurrentDocuments(spark, str(tmp_path))
+    target.tables[RECORDS].create(odd_history[0].limit(0))
+    target.start_from(*odd_history)
+    assert target.tables[RECORDS].read().isEmpty()
+    assert_odd_leaves(target)
+
+
 def test_merging_replaces_whole_documents_and_can_be_repeated(spark, tmp_path):
     target = current.CurrentDocuments(spark, str(tmp_path))
     first = [("a", located("A", "x", "y")), ("b", located("B", "kept"))]
